@@ -44,15 +44,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, skew_of: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join of skewed `rows` to a large `table` that has few rows per key.
 
     Calling this runs one pass over the keys of `rows` to find the hot ones, of which there are at most
     1 / HOT_KEY_SHARE. Their rows are dealt out over all partitions, and only their partners are copied to
     each. The salt is a hash of the row, not a random number, so a retried task deals the same way.
+
+    Where `rows` are costly to compute, `skew_of` names a cheaper table that has the same hot keys.
     """
     key_hash = F.xxhash64(*keys)
-    hot_hashes = frequent_candidates(rows, key_hash, HOT_KEY_SHARE)
+    hot_hashes = frequent_candidates(rows if skew_of is None else skew_of, key_hash, HOT_KEY_SHARE)
     if not hot_hashes:
         return rows.join(table, list(keys), how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

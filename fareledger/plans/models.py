@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareledger.operators.cleanse import conform
 from fareledger.operators.joins import orphans
+from fareledger.parallel import for_each
 from fareledger.plans import bookings, settlement, staging
 from fareledger.plans.net_bookings import in_mart_order, net_metrics
 from fareledger.plans.vocabulary import REPORTING_CURRENCY
@@ -137,8 +138,8 @@ class Models:
 class StoredModels(Models):
     """The same models, for a run that reads many of them.
 
-    The event logs are collapsed once and the mart is computed once. `write` stores each when it is first
-    needed, and all the booking models are then projections of the one stored table.
+    The collapsed bookings and the two marts are computed once: `write` stores each when it is first needed. All
+    the booking models are then projections of one stored table.
     """
 
     def __init__(
@@ -150,6 +151,10 @@ class StoredModels(Models):
         super().__init__(tables, default_currency)
         self._write = write
 
+    def compute(self, names: Iterable[str]) -> None:
+        """Store the collapsed bookings, then ask for the named models side by side."""
+        for_each(self.priced_copies.sparkSession, names, self.__getitem__)
+
     @cached_property
     def priced_copies(self) -> DataFrame:
         copies = Models(self.tables, self.default_currency).priced_copies
@@ -167,3 +172,7 @@ class StoredModels(Models):
     @cached_property
     def net_bookings_mart(self) -> DataFrame:
         return self._write(in_mart_order(net_metrics(self.bookings_fx_converted)), "net_bookings_mart")
+
+    @cached_property
+    def payment_reconciliation(self) -> DataFrame:
+        return self._write(self.reconciled_bookings.select(*settlement.REPORT_COLUMNS), "payment_reconciliation")

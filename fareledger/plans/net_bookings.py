@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareledger.plans.bookings import has_status
 from fareledger.plans.vocabulary import CONFIRMED
 
+MART = "net_bookings_mart"
 SLICE = ("airline_code", "departure_date_local")
 MEASURES = ("net_confirmed_bookings", "net_pax", "net_revenue_pkr")
 

@@ -1,0 +1,7 @@
+-- uses: event_index
+SELECT source_name, booking_ref, (sum(count(*)) OVER (PARTITION BY source_name))::BIGINT AS source_rows,
+       count(*) AS approx_events
+FROM event_index
+WHERE booking_ref IS NOT NULL
+GROUP BY source_name, booking_ref
+QUALIFY approx_events * 100 >= source_rows

@@ -1,0 +1,106 @@
+"""Records that belong together although their references differ: mistyped payments and resubmitted bookings."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fareledger.functions.dates import time_cell
+from fareledger.functions.text import normalize_reference, without_character
+from fareledger.operators.components import connected_components
+from fareledger.operators.joins import salted_join
+from fareledger.operators.sessions import number_sessions, to_cells
+from fareledger.plans.bookings import BOOKING_KEY
+from fareledger.plans.models import Models
+from fareledger.scratch import materialize
+
+RESUBMISSION_GAP_SECONDS = 15 * 60
+
+# Two bookings are for the same trip if they agree in all of these.
+TRIP = ("carrier", "flight_no", "origin", "pax_count", "fare_amount", "fare_currency")
+
+
+def match_orphans(payments: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The bookings that each orphaned payment reference may have meant.
+
+    A match is 'normalised' if the references differ only in case and padding. It is 'one_character' if they then
+    still differ in one place and a payment is for the booking's exact fare. Both kinds come out of one equi-join
+    on the keys of `_spellings`, so the only pairs ever formed are matches.
+    """
+    fares = materialize(
+        bookings.where(F.col("pnr").isNotNull()).select(*BOOKING_KEY, "fare_amount", "fare_currency"), "fares"
+    )
+    charges = payments.where(F.col("booking_ref").isNotNull()).groupBy("booking_ref", "amount", "currency").count()
+    known = fares.select(F.col("pnr").alias("booking_ref"))
+    orphaned = materialize(salted_join(charges, known, ["booking_ref"], "left_anti", skew_of=payments), "orphans")
+
+    typed = _spellings(orphaned, "booking_ref", "amount", "currency").select("booking_ref", "spelling", "position").distinct()
+    meant = _spellings(fares, "pnr", "fare_amount", "fare_currency").select(*BOOKING_KEY, "spelling", "position")
+    same = normalize_reference("booking_ref") == normalize_reference("pnr")
+    matches = typed.join(meant, ["spelling", "position"]).where(same == (F.col("position") == 0))
+
+    events = orphaned.groupBy("booking_ref").agg(F.sum("count").alias("orphan_events"))
+    return matches.join(events, "booking_ref").select(
+        "booking_ref",
+        *BOOKING_KEY,
+        F.when(F.col("position") == 0, "normalised").otherwise("one_character").alias("match_kind"),
+        "orphan_events",
+        F.count("*").over(Window.partitionBy("booking_ref")).alias("candidates"),
+    )
+
+
+def cluster_resubmissions(copies: DataFrame, gap_seconds: int = RESUBMISSION_GAP_SECONDS) -> DataFrame:
+    """References that are linked, in any number of steps, by booking the same trip within `gap_seconds`.
+
+    No pairs are formed. The bookings of one trip fall into sessions, and a session's members are all linked. Only
+    a reference whose two copies lie in different sessions can join sessions, which leaves a very small graph.
+    """
+    trips = materialize(copies.select("pnr", *TRIP, "booking_made_at").dropna(), "trips")
+    cells = to_cells(trips, TRIP, "booking_made_at", gap_seconds, least=F.min("pnr"), greatest=F.max("pnr"))
+    session = Window.partitionBy(*TRIP, "session")
+    shared_cells = (
+        number_sessions(cells, TRIP, gap_seconds)
+        .select(*TRIP, "cell", F.min("least").over(session).alias("label"), F.max("greatest").over(session).alias("last"))
+        .where(F.col("label") != F.col("last"))
+    )
+    placed = trips.withColumn("cell", time_cell("booking_made_at", gap_seconds))
+    members = materialize(
+        salted_join(placed, shared_cells, [*TRIP, "cell"], "inner")
+        .groupBy("pnr")
+        .agg(F.min("label").alias("node"), F.max("label").alias("other_node")),
+        "members",
+    )
+
+    roots = connected_components(members, "node", "other_node")
+    sessions = members.groupBy("node").count().join(roots, "node", "left")
+    sessions = materialize(sessions.withColumn("cluster_ref", F.coalesce("root", "node")), "sessions")
+    sizes = sessions.groupBy("cluster_ref").agg(F.sum("count").alias("cluster_size"))
+    clusters = salted_join(sessions, sizes, ["cluster_ref"], "inner")
+    return salted_join(members, clusters, ["node"], "inner").select("pnr", "cluster_ref", "cluster_size")
+
+
+def orphan_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested bookings for payments whose reference was padded, lower-cased or mistyped in one character."""
+    models = Models.open(spark, data_dir)
+    return match_orphans(models.stage_payments, models.bookings_deduped)
+
+
+def duplicate_booking_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of references that look like one booking submitted several times."""
+    return cluster_resubmissions(Models.open(spark, data_dir).booking_copies)
+
+
+def _spellings(rows: DataFrame, reference: str, amount: str, currency: str) -> DataFrame:
+    """Join keys of a reference: at `position` 0 its normal form; elsewhere that less one character, and the price."""
+    normal, position = F.col("_normal"), F.col("position")
+    last_position = F.when(F.isnotnull(amount) & F.isnotnull(currency), F.length(normal)).otherwise(0)
+    positions = rows.withColumn("_normal", normalize_reference(reference)).withColumn(
+        "position", F.explode(F.sequence(F.lit(0), last_position))
+    )
+
+    def priced(text: Column) -> Column:
+        # The length keeps the currency apart from the reference, whatever characters either holds.
+        return F.concat_ws(":", amount, F.length(currency), currency, text)
+
+    spelling = F.when(position == 0, normal).otherwise(priced(without_character(normal, position)))
+    return positions.withColumn("spelling", spelling)

@@ -9,6 +9,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, without looking inside them. A missing folder has none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [match.getPath().getName() for match in matches or []]
+
+
 class Journal:
     """Numbered JSON records in a folder of any Hadoop file system, for one writer at a time.
 

@@ -12,6 +12,9 @@ REFERENCE_DATA = "reference_data"
 BOOKING_FEEDS = (GDS, LCC)
 EVENT_LOGS = (GDS, LCC, PAYMENTS)
 
+# The sources that are ingested by cursor, and the input table that holds each one's rows.
+SOURCE_TABLES = {GDS: GDS, LCC: LCC, PAYMENTS: PAYMENTS, REFERENCE_DATA: "reference_changes"}
+
 LOOKUP_KEYS = {
     "airlines": ("airline_code",),
     "airports": ("iata_code",),

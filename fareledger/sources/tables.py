@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.functions.dates import from_epoch_seconds
-from fareledger.sources.schemas import GDS, LCC, PAYMENTS, REFERENCE_DATA, SCHEMAS
+from fareledger.operators.frames import union_feeds
+from fareledger.sources.schemas import EVENT_LOGS, GDS, LCC, PAYMENTS, REFERENCE_DATA, SCHEMAS
 
 # Whatever takes `Tables` accepts a plain dict of DataFrames, from any source, batch or streaming.
 Tables = Mapping[str, DataFrame]
@@ -23,6 +24,16 @@ def event_time(source: str) -> Column:
     return from_epoch_seconds(time) if source == LCC else time
 
 
+def event_index(logs: Tables, sources: Sequence[str] = EVENT_LOGS) -> DataFrame:
+    """One row per raw row of these logs, with `source_name`, `booking_ref`, `event_at` and `received_at`."""
+
+    def index(source: str) -> DataFrame:
+        reference = F.col(REFERENCE_COLUMN[source]).alias("booking_ref")
+        return logs[source].select(reference, event_time(source).alias("event_at"), "received_at")
+
+    return union_feeds({source: index(source) for source in sources}, "source_name")
+
+
 class ParquetTables(Mapping[str, DataFrame]):
     """The tables `<folder>/<name>.parquet`, each opened with its declared schema when first asked for."""
 

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect. The tests hold the queries to them.
 
 Each is a file `sql/<name>.sql` beside the query's code. A line `-- uses: a, b` names the other statements
-that it selects from.
+that it selects from. A line `-- include: a` stands for that whole statement, so that it can be run over
+other inputs.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
 
 
 def has_sql(name: str) -> bool:
@@ -34,7 +36,7 @@ def with_dependencies(statement: str) -> str:
                 steps[name] = step
 
     gather(statement)
-    if not steps:
-        return statement
-    definitions = ",\n".join(f"{name} AS (\n{step})" for name, step in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
+    if steps:
+        definitions = ",\n".join(f"{name} AS (\n{step})" for name, step in steps.items())
+        statement = f"WITH {definitions}\nSELECT * FROM (\n{statement})"
+    return _INCLUDE.sub(lambda line: sql_for(line[1]), statement)
