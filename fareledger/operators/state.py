@@ -30,12 +30,9 @@ def latest_state(events: DataFrame, keys: Sequence[str], time: str, **extra: Col
 
     Ties go to the greatest of the remaining columns, from left to right. Nulls are lowest throughout.
     """
-    return _extreme_event(events, keys, time, F.max, extra)
-
-
-def earliest_state(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The whole oldest event per key, among those that have a time. Ties go to the least remaining columns."""
-    return _extreme_event(events.where(F.col(time).isNotNull()), keys, time, F.min, {})
+    winner = F.max(_ranked_event(events, keys, time)).alias("_winner")
+    states = events.groupBy(*keys).agg(winner, *[value.alias(name) for name, value in extra.items()])
+    return states.select(*keys, "_winner.*", *extra)
 
 
 @dataclass(frozen=True)
@@ -90,11 +87,3 @@ class SourceStates:
 
 def _ranked_event(events: DataFrame, keys: Sequence[str], time: str) -> Column:
     return F.struct(time, *[name for name in events.columns if name != time and name not in keys])
-
-
-def _extreme_event(
-    events: DataFrame, keys: Sequence[str], time: str, pick: Callable[[Column], Column], extra: Mapping[str, Column]
-) -> DataFrame:
-    winner = pick(_ranked_event(events, keys, time)).alias("_winner")
-    states = events.groupBy(*keys).agg(winner, *[value.alias(name) for name, value in extra.items()])
-    return states.select(*keys, "_winner.*", *extra)

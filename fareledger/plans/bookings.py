@@ -9,7 +9,7 @@ doesn't know, so the same steps serve the batch, incremental and streaming jobs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,13 +104,19 @@ def to_copies(states: DataFrame, status_codes: DataFrame, default_currency: str
     return map_codes(aligned, status_codes, "raw_status", "source_feed")
 
 
+def copies_with(logs: Tables, status_codes: DataFrame, column: str, combine: Callable[[str], Column]) -> DataFrame:
+    """The copies of all bookings, with a further `column` of the raw logs aggregated over each copy's events."""
+    per_feed = {f"{column}_{feed}": F.when(FEED_STATES.has(feed), F.col(column)) for feed in BOOKING_FEEDS}
+    rules = {**FEED_STATES.rules, **dict.fromkeys(per_feed, combine)}
+    copies = to_copies(fold(event_states(logs, [column]).withColumns(per_feed), ["pnr"], rules), status_codes)
+    own = [F.when(F.col("source_feed") == feed, F.col(f"{column}_{feed}")) for feed in BOOKING_FEEDS]
+    return copies.withColumn(column, F.coalesce(*own)).drop(*per_feed)
+
+
 def counted_copies(logs: Tables, status_codes: DataFrame) -> DataFrame:
     """The copies of all bookings, each with the `event_count` of raw rows behind it."""
-    counters = {f"events_{feed}": FEED_STATES.has(feed).cast("bigint") for feed in BOOKING_FEEDS}
-    rules = {**FEED_STATES.rules, **dict.fromkeys(counters, F.sum)}
-    copies = to_copies(fold(event_states(logs).withColumns(counters), ["pnr"], rules), status_codes)
-    own_events = F.coalesce(*[F.when(F.col("source_feed") == feed, F.col(f"events_{feed}")) for feed in BOOKING_FEEDS])
-    return copies.withColumn("event_count", own_events).drop(*counters)
+    counted = {feed: logs[feed].withColumn("event_count", F.lit(1)) for feed in BOOKING_FEEDS}
+    return copies_with(counted, status_codes, "event_count", F.sum)
 
 
 def feed_copies(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.dates import utc_month, utc_week
@@ -55,38 +57,40 @@ def bridge_to_net(bookings: DataFrame) -> DataFrame:
     )
 
 
-def position_by_week(tables: Tables) -> DataFrame:
-    """Each airline's net figures as they stood every Monday at 00:00 UTC, from the events received by then.
+def net_movements(tables: Tables, period: Column, by: Sequence[str]) -> DataFrame:
+    """By how much the mart's measures moved, per group and `period`, which is derived from the time of arrival.
 
-    The logs are read once, not once per week. A booking has a state for each week in which it got events. That
-    state adds to its airline on the next Monday and is taken off again when the following state takes over, so
-    the running total of these movements is the position.
+    The logs are read once, not once per period. A booking has a state for each period in which it got events.
+    That state adds to the figures in its period, and is taken off again when the next state takes over.
     """
-    next_monday = F.date_add(utc_week("received_at"), 7)
-    logs = {feed: tables[feed].withColumn("known_from", next_monday) for feed in BOOKING_FEEDS}
-    weekly = fold(event_states(logs, carry=["known_from"]), ["pnr", "known_from"], FEED_STATES.rules)
+    logs = {feed: tables[feed].withColumn("known_from", period) for feed in BOOKING_FEEDS}
+    per_period = fold(event_states(logs, carry=["known_from"]), ["pnr", "known_from"], FEED_STATES.rules)
     so_far = Window.partitionBy("pnr").orderBy("known_from")
-    states = weekly.select(
+    states = per_period.select(
         "pnr",
         "known_from",
         F.lead("known_from").over(so_far).alias("known_until"),
         *[combine(name).over(so_far).alias(name) for name, combine in FEED_STATES.rules.items()],
     )
-
-    spans = net_metrics(to_bookings(states, tables), ["airline_code", "known_from", "known_until"])
-    ends = spans.unpivot(["airline_code", *MEASURES], ["known_from", "known_until"], "end", "monday").dropna(subset="monday")
+    spans = net_metrics(to_bookings(states, tables), [*by, "known_from", "known_until"])
+    ends = spans.unpivot([*by, *MEASURES], ["known_from", "known_until"], "end", "period").dropna(subset="period")
     adds = F.col("end") == "known_from"
     signed = ends.withColumns({name: F.when(adds, F.col(name)).otherwise(-F.col(name)) for name in MEASURES})
+    return sum_measures(signed, *by, "period")
 
-    in_time = Window.partitionBy("airline_code").orderBy("monday")
+
+def position_by_week(tables: Tables) -> DataFrame:
+    """Each airline's net figures as they stood every Monday at 00:00 UTC, from the events received by then."""
+    next_monday = F.date_add(utc_week("received_at"), 7)
     last_monday = event_index(tables, BOOKING_FEEDS).agg(F.max(next_monday)).scalar()
-    positions = sum_measures(signed, "airline_code", "monday").select(
+    in_time = Window.partitionBy("airline_code").orderBy("period")
+    positions = net_movements(tables, next_monday, ["airline_code"]).select(
         "airline_code",
-        "monday",
-        F.coalesce(F.date_sub(F.lead("monday").over(in_time), 7), last_monday).alias("holds_until"),
+        "period",
+        F.coalesce(F.date_sub(F.lead("period").over(in_time), 7), last_monday).alias("holds_until"),
         *[F.sum(measure).over(in_time).alias(measure) for measure in MEASURES],
     )
-    mondays = F.sequence("monday", "holds_until", F.expr("INTERVAL 7 DAYS"))
+    mondays = F.sequence("period", "holds_until", F.expr("INTERVAL 7 DAYS"))
     return positions.where(F.col("net_confirmed_bookings") > 0).select(
         F.explode(mondays).alias("as_of_date"), "airline_code", *MEASURES
     )
