@@ -13,17 +13,17 @@ def element_count(array: Column | str) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
 
 
-def first_by(array: Column | str, order_field: str, field: str) -> Column:
+def first_by(array: str, order_field: str, field: str) -> Column:
     """`field` of the element with the lowest `order_field`, among those where neither is null.
 
-    The position in the array plays no role: of tied elements, the smallest value wins.
+    The position in the array plays no role: of tied elements, the smallest value wins. Lambdas are slow, so the
+    usual case, in which a single element is lowest and has the field, is answered without one.
     """
-
-    def ranked(element: Column) -> Column:
-        rank, value = element[order_field], element[field]
-        return F.when(rank.isNotNull() & value.isNotNull(), F.struct(rank.alias("rank"), value.alias("value")))
-
-    return F.array_min(F.transform(array, ranked))["value"]
+    ranks, rank, value = f"`{array}`.`{order_field}`", f"e.`{order_field}`", f"e.`{field}`"
+    is_clear = f"size(array_remove({ranks}, array_min({ranks}))) = size({ranks}) - 1"
+    lowest = f"get(`{array}`, int(array_position({ranks}, array_min({ranks}))) - 1)"
+    stated = f"transform(`{array}`, e -> if(isnotnull({rank}) AND isnotnull({value}), ({rank}, {value} AS v), NULL))"
+    return F.expr(f"coalesce(if({is_clear}, {lowest}.`{field}`, NULL), array_min({stated}).v)")
 
 
 def sort_by(array: Column | str, fields: Sequence[str]) -> Column:

@@ -15,14 +15,12 @@ CONVERTED = "decimal(37,8)"
 
 
 def convert_total(amount: Column, rate: Column) -> Column:
-    """A sum of amounts times a rate, exact even when the sum has outgrown the money type.
+    """A sum of amounts times a rate, of type CONVERTED, and exact even when the sum has outgrown MONEY.
 
-    Such a sum is multiplied in two pieces, whole units and cents, neither of which loses a digit.
+    The product is taken in cents: it then has only six decimals, which Spark keeps at any size.
     """
-    cents = (amount % 1).cast("decimal(2,2)")
-    units = (amount - cents).cast("decimal(28,0)")
-    in_pieces = ((units * rate).cast(CONVERTED) + cents * rate).cast(CONVERTED)
-    return F.coalesce(amount.try_cast(MONEY) * rate, in_pieces)
+    cents = (amount * 100).cast("decimal(31,0)")
+    return (cents * rate).cast("decimal(34,6)") * F.lit("0.01").cast("decimal(2,2)")
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:

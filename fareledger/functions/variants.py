@@ -1,7 +1,7 @@
 """Strict JSON decoding on Spark's variant type.
 
-`from_json` coerces: it turns a number into text, reads "12" as an amount and a number as a time. A variant
-keeps each value's JSON type, so a value that doesn't fit its declared field can be told from one that does.
+Given a typed schema, `from_json` coerces: it turns a number into text, reads "12" as an amount and a number as a
+time. So it is asked for variants instead. These keep each value's JSON type, which can then be checked.
 """
 
 from __future__ import annotations
@@ -15,27 +15,39 @@ from pyspark.sql import types as T
 
 from fareledger.functions.dates import parse_instant, parse_wall_clock
 
-_MEMBERS = "map<string,variant>"
+MEMBERS = "map<string,variant>"
+
 _ELEMENTS = "array<variant>"
 _NODES = "array<struct<path:string,json_type:string,value:variant>>"
 _PATHS = "array<struct<path:string,json_type:string>>"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def parse_object(line: Column) -> Column:
-    """The line as a variant if it is exactly one JSON object, else null.
+def parse_object(line: Column, shape: str = MEMBERS) -> Column:
+    """The line as a map or struct of variants; null unless it is exactly one JSON object of that `shape`.
 
-    Spark's parser ignores whatever follows the first value. So the line is parsed as the first element of an
-    array whose second is the line's own hash, which turns up in its place only if nothing trails the object.
+    Spark's parser ignores whatever follows the first value. So the line is put in an envelope that ends with the
+    line's own hash, which the parser reaches only if the line is complete and nothing trails it.
     """
     seal = F.xxhash64(line)
-    sealed = F.try_parse_json(F.concat(F.lit("[["), line, F.lit(","), seal.cast("string"), F.lit("]]")))
-    intact = F.filter(sealed.try_cast(_ELEMENTS), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.when(line.rlike(r"\A\s*\{"), F.try_variant_get(F.get(intact, 0), "$[0]", "variant"))
+    text = F.concat(F.lit('{"objects":['), line, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(text, f"objects array<{shape}>, seal bigint, error string", _STANDARD_JSON)
+
+    def content(envelope: Column) -> Column:
+        intact = envelope["error"].isNull() & (envelope["seal"] == seal) & (F.size(envelope["objects"]) == 1)
+        return F.when(intact, F.get(envelope["objects"], 0))
+
+    # The array of one binds the parse to a variable, so that it runs once.
+    return F.get(F.transform(F.array(parsed), content), 0)
 
 
-def object_keys(value: Column) -> Column:
-    """The keys of a JSON object."""
-    return F.map_keys(value.try_cast(_MEMBERS))
+def shape_of(data_type: T.DataType) -> str:
+    """The type with the same structs and arrays, and a variant in place of every plain value."""
+    if isinstance(data_type, T.StructType):
+        return "struct<" + ",".join(f"`{field.name}`:{shape_of(field.dataType)}" for field in data_type) + ">"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{shape_of(data_type.elementType)}>"
+    return "variant"
 
 
 def json_type(value: Column) -> Column:
@@ -46,12 +58,12 @@ def json_type(value: Column) -> Column:
 
 
 def decode(value: Column, data_type: T.DataType) -> Column:
-    """The value as `data_type`. Absent keys give null and unknown keys are ignored; check `fits` first."""
+    """A value of `shape_of(data_type)` as `data_type`. The result means something only where it `fits`."""
     if isinstance(data_type, T.StructType):
-        fields = [decode(_member(value, field.name), field.dataType).alias(field.name) for field in data_type]
-        return F.when(~_is_null(value), F.struct(*fields))
+        fields = [decode(value[field.name], field.dataType).alias(field.name) for field in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, T.ArrayType):
-        return F.transform(value.try_cast(_ELEMENTS), lambda element: decode(element, data_type.elementType))
+        return F.transform(value, lambda element: decode(element, data_type.elementType))
     if isinstance(data_type, T.TimestampType):
         return parse_instant(value.try_cast("string"))
     if isinstance(data_type, T.TimestampNTZType):
@@ -59,25 +71,23 @@ def decode(value: Column, data_type: T.DataType) -> Column:
     return value.try_cast(data_type.simpleString())
 
 
-def fits(value: Column, data_type: T.DataType) -> Column:
-    """Whether the value is null or, at every depth, of the JSON type that `data_type` calls for."""
+def fits(value: Column, decoded: Column, data_type: T.DataType) -> Column:
+    """Whether every variant in `value` is null, or is of the JSON type called for and was `decoded` to a value."""
     if isinstance(data_type, T.StructType):
-        members = [fits(_member(value, field.name), field.dataType) for field in data_type]
-        matches = reduce(and_, members, value.try_cast("struct<>").isNotNull())
-    elif isinstance(data_type, T.ArrayType):
-        every = F.forall(value.try_cast(_ELEMENTS), lambda element: fits(element, data_type.elementType))
-        matches = F.coalesce(every, F.lit(False))
-    elif isinstance(data_type, T.DecimalType):
-        matches = (json_type(value) == "number") & decode(value, data_type).isNotNull()
-    elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        matches = decode(value, data_type).isNotNull()
+        return reduce(and_, [fits(value[field.name], decoded[field.name], field.dataType) for field in data_type])
+    if isinstance(data_type, T.ArrayType):
+        verdicts = F.zip_with(value, decoded, lambda raw, typed: fits(raw, typed, data_type.elementType))
+        return F.coalesce(F.array_min(verdicts), F.lit(True))
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    if isinstance(data_type, T.DecimalType):
+        right_kind = ~kind.isin("STRING", "BOOLEAN")
     else:
-        matches = F.schema_of_variant(value) == data_type.simpleString().upper()
-    return _is_null(value) | matches
+        right_kind = kind == ("BIGINT" if isinstance(data_type, T.LongType) else "STRING")
+    return (right_kind & decoded.isNotNull()) | (kind == "VOID")
 
 
 def value_paths(root: Column, max_depth: Column) -> Column:
-    """A struct of `path` and `json_type` for every value below a JSON object, walking it level by level.
+    """A struct of `path` and `json_type` for every value in a map of variants, walking it level by level.
 
     Paths join keys with '.' and mark an array's elements with '[]'. `max_depth` is any upper bound on the
     row's nesting; the walk does no work past the deepest level.
@@ -86,14 +96,14 @@ def value_paths(root: Column, max_depth: Column) -> Column:
     def node(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), json_type(value).alias("json_type"), value.alias("value"))
 
-    def members(prefix: Column, value: Column) -> Column:
-        entries = F.map_entries(value.try_cast(_MEMBERS))
-        return F.transform(entries, lambda entry: node(F.concat(prefix, entry["key"]), entry["value"]))
+    def members(prefix: Column, by_key: Column) -> Column:
+        return F.transform(F.map_entries(by_key), lambda entry: node(F.concat(prefix, entry["key"]), entry["value"]))
 
     def children(parent: Column) -> Column:
         path, value = parent["path"], parent["value"]
         elements = F.transform(value.try_cast(_ELEMENTS), lambda item: node(F.concat(path, F.lit("[]")), item))
-        return F.when(parent["json_type"] == "object", members(F.concat(path, F.lit(".")), value)).otherwise(elements)
+        fields = members(F.concat(path, F.lit(".")), value.try_cast(MEMBERS))
+        return F.when(parent["json_type"] == "object", fields).otherwise(elements)
 
     def walk(level: Column, seen: Column) -> Column:
         return F.struct(level.cast(_NODES).alias("level"), seen.cast(_PATHS).alias("seen"))
@@ -106,11 +116,3 @@ def value_paths(root: Column, max_depth: Column) -> Column:
 
     start = walk(members(F.lit(""), root), F.array())
     return F.aggregate(F.sequence(F.lit(1), max_depth), start, descend)["seen"]
-
-
-def _member(value: Column, key: str) -> Column:
-    return F.try_variant_get(value, f'$["{key}"]', "variant")
-
-
-def _is_null(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)

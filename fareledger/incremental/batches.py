@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fareledger.functions.dates import utc_month
-from fareledger.parallel import for_each
 from fareledger.scratch import scratch_folder
 from fareledger.sources.journal import list_names
 from fareledger.sources.store import Revision, TableStore
-from fareledger.sources.tables import Tables
 
 _MONTH = "received_month"
 
@@ -26,24 +23,21 @@ def split_by_arrival(log: DataFrame) -> tuple[str, dict[date, str]]:
     return root, {date.fromisoformat(name.removeprefix(f"{_MONTH}=")): f"{root}/{name}" for name in names}
 
 
-def apply_months(
-    store: TableStore, tables: Tables, sources: Sequence[str], apply: Callable[[Revision, Tables, date], None]
-) -> None:
-    """Call `apply` with the logs' rows of each month that the store hasn't had yet, in order.
+def apply_months(store: TableStore, log: DataFrame, apply: Callable[[Revision, DataFrame, date], None]) -> None:
+    """Call `apply`, in order, with the rows of each month of `received_at` that the store hasn't had yet.
 
     A month's writes and its number are committed together, so a stopped run resumes with the first unfinished
     month. A month is final once applied: offer only months that are over.
     """
-    spark = store.spark
-    folders = for_each(spark, sources, lambda source: split_by_arrival(tables[source])[1])
-
-    def rows_of(source: str, month: date) -> DataFrame:
-        log = tables[source]
-        return spark.read.schema(log.schema).parquet(folders[source][month]) if month in folders[source] else log.limit(0)
-
-    # Without any rows, one empty batch still creates the tables.
-    for month in sorted(set().union(*folders.values())) or [date.min]:
+    last_batch = store.begin().last_batch
+    if last_batch is not None:
+        log = log.where(utc_month("received_at") > date.fromordinal(last_batch))
+    rows = log.drop("received_at")
+    batches = {month: store.spark.read.schema(rows.schema).parquet(path) for month, path in split_by_arrival(log)[1].items()}
+    if last_batch is None and not batches:
+        # One batch without rows still creates the tables.
+        batches = {date(1970, 1, 1): rows.limit(0)}
+    for month in sorted(batches):
         revision = store.begin()
-        if not revision.has_applied(month.toordinal()):
-            apply(revision, {source: rows_of(source, month) for source in sources}, month)
-            revision.commit(month.toordinal())
+        apply(revision, batches[month], month)
+        revision.commit(month.toordinal())

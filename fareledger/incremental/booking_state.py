@@ -31,9 +31,11 @@ def merge_events(revision: Revision, logs: Tables, status_codes: DataFrame) -> D
     added = materialize(collapse(logs), "new-states")
     touched = added.select("pnr")
     before = BOOKING_STATE.read(revision, touched) if revision.has(BOOKING_STATE.name) else added.limit(0)
+    before = materialize(before, "old-states")
     after = fold(before.unionByName(added), ["pnr"], FEED_STATES.rules)
-    BOOKING_STATE.refresh(revision, touched, after)
-    return differences(_copies(before, status_codes), _copies(after, status_codes), BOOKING_KEY).select(*BOOKING_KEY, "change")
+    BOOKING_STATE.rewrite(revision, before, after)
+    changes = differences(_copies(before, status_codes), _copies(after, status_codes), BOOKING_KEY)
+    return materialize(changes.select(*BOOKING_KEY, "change"), "changes")
 
 
 def merge_exports(store: TableStore, export_dir: str, status_codes: DataFrame) -> DataFrame:

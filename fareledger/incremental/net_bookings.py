@@ -60,10 +60,10 @@ def incremental_net_bookings(spark: SparkSession, data_dir: str, output_dir: str
     """Maintain the mart month by month, and return the log of the slices each month inserted, updated or deleted."""
     tables, store = ParquetTables(spark, data_dir), TableStore(spark, output_dir)
 
-    def apply(revision: Revision, logs: Tables, month: date) -> None:
-        update_mart(revision, event_states(logs), tables, F.lit(month).alias("batch_month"))
+    def apply(revision: Revision, states: DataFrame, month: date) -> None:
+        update_mart(revision, states, tables, F.lit(month).alias("batch_month"))
 
-    apply_months(store, tables, BOOKING_FEEDS, apply)
+    apply_months(store, event_states(tables, carry=["received_at"]), apply)
     return store.read(CHANGE_LOG)
 
 

@@ -6,6 +6,7 @@ payment that precedes its booking simply waits there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from fareledger.operators.frames import union_all
 from fareledger.plans.bookings import FEED_STATES, event_states, to_bookings
 from fareledger.plans.settlement import LEDGER_RULES, REPORT_COLUMNS, REPORT_KEY, ledger_entries, settle
 from fareledger.plans.staging import stage_gateway
-from fareledger.sources.schemas import EVENT_LOGS, PAYMENTS
+from fareledger.sources.schemas import PAYMENTS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import ParquetTables, Tables
 
@@ -25,10 +26,10 @@ ACCOUNTS = FoldedTable("accounts", ["pnr"], {**FEED_STATES.rules, **LEDGER_RULES
 REPORT = KeyedTable("payment_reconciliation", REPORT_KEY)
 
 
-def account_entries(logs: Tables) -> DataFrame:
+def account_entries(logs: Tables, carry: Sequence[str] = ()) -> DataFrame:
     """Each raw row of the three logs as a one-event account. A payment without a reference belongs to none."""
-    payments = ledger_entries(stage_gateway(logs[PAYMENTS])).where(F.isnotnull("pnr"))
-    return union_all([event_states(logs), payments])
+    payments = ledger_entries(stage_gateway(logs[PAYMENTS], carry), carry).where(F.isnotnull("pnr"))
+    return union_all([event_states(logs, carry), payments])
 
 
 def reconcile_accounts(accounts: DataFrame, lookups: Tables) -> DataFrame:
@@ -36,9 +37,9 @@ def reconcile_accounts(accounts: DataFrame, lookups: Tables) -> DataFrame:
     return settle(to_bookings(accounts, lookups), lookups["fx_rates"]).select(*REPORT_COLUMNS)
 
 
-def update_report(revision: Revision, logs: Tables, lookups: Tables, month: date) -> None:
+def update_report(revision: Revision, entries: DataFrame, lookups: Tables, month: date) -> None:
     """Fold a batch into the accounts and reconcile the ones it touched. Rows that change are stamped `month`."""
-    earlier, added = ACCOUNTS.add(revision, account_entries(logs))
+    earlier, added = ACCOUNTS.add(revision, entries)
     touched = added.select("pnr")
     rows = reconcile_accounts(ACCOUNTS.fold(within(earlier, touched).unionByName(added)), lookups)
     REPORT.refresh(revision, touched.toDF("booking_ref"), rows, last_changed_month=F.lit(month))
@@ -47,5 +48,6 @@ def update_report(revision: Revision, logs: Tables, lookups: Tables, month: date
 def incremental_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the reconciliation month by month, and return it with the month in which each row last changed."""
     tables, store = ParquetTables(spark, data_dir), TableStore(spark, output_dir)
-    apply_months(store, tables, EVENT_LOGS, lambda revision, logs, month: update_report(revision, logs, tables, month))
+    entries = account_entries(tables, carry=["received_at"])
+    apply_months(store, entries, lambda revision, batch, month: update_report(revision, batch, tables, month))
     return REPORT.read(store.begin())

@@ -48,23 +48,33 @@ class KeyedTable:
 
     def read(self, revision: Revision, scope: DataFrame | None = None) -> DataFrame:
         """The current rows. A `scope` limits them to those that share its columns, which must be among the keys."""
-        versions = revision.read(self.name)
-        if scope is not None:
-            versions = within(versions, scope)
+
+        def versions(folders: slice) -> DataFrame:
+            rows = revision.read(self.name, folders)
+            return rows if scope is None else within(rows, scope)
+
+        # The first folder holds most of a compacted table. It is only filtered, and just the others are grouped.
+        current = versions(slice(1))
         if len(revision.folders(self.name)) > 1:
-            versions = latest_state(versions, self.keys, "_revision").select(*versions.columns)
-        return versions.where(~F.col("_deleted")).drop("_revision", "_deleted")
+            later = versions(slice(1, None))
+            untouched = null_safe_join(current, later.select(*self.keys), self.keys, "left_anti")
+            current = untouched.unionByName(latest_state(later, self.keys, "_revision"))
+        return current.where(~F.col("_deleted")).drop("_revision", "_deleted")
 
     def upsert(self, revision: Revision, rows: DataFrame) -> None:
         """Insert the rows, replacing any with the same key. Nothing stored is read."""
         self._append(revision, rows.withColumn("_deleted", F.lit(False)))
 
     def refresh(self, revision: Revision, scope: DataFrame, rows: DataFrame, **stamps: Column) -> None:
-        """Make `rows` the table's whole content within `scope`, writing only what differs.
+        """Make `rows` the table's whole content within `scope`."""
+        stored = self.read(revision, scope) if revision.has(self.name) else rows.limit(0)
+        self.rewrite(revision, stored, rows, **stamps)
+
+    def rewrite(self, revision: Revision, stored: DataFrame, rows: DataFrame, **stamps: Column) -> None:
+        """Put `rows` in the place of some `stored` ones, writing only what differs.
 
         The `stamps` are further columns that a row gets when it changes and keeps as long as it doesn't.
         """
-        stored = self.read(revision, scope) if revision.has(self.name) else rows.limit(0)
         changes = differences(stored, rows, self.keys).select(*self.keys, "new.*", "change")
         self._append(
             revision,

@@ -60,8 +60,7 @@ def build(tables: Tables, store: TableStore, default_currency: str = REPORTING_C
     Either way, the staging and intermediate models become SQL views and the table `check_results` is replaced.
     """
     revision = store.begin()
-    models = StoredModels(tables, default_currency, write=revision.replace)
-    models.compute([*LAYERS["mart"], "orphaned_payments"])
+    models = StoredModels(tables, write=revision.replace, default_currency=default_currency)
     for name in (*LAYERS["staging"], *LAYERS["intermediate"]):
         publish_view(models[name], name)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareledger.operators.frames import union_all, union_feeds
 from fareledger.parallel import for_each
-from fareledger.plans.models import LAYERS, StoredModels
+from fareledger.plans.models import StoredModels
 from fareledger.plans.staging import stage_gateway, stage_gds, stage_lcc
 from fareledger.scratch import scratch_folder
 from fareledger.sources.exports import LoadedExport, is_rejected, judge_lines, load_export, write_export_files
@@ -33,8 +33,7 @@ def build_from_exports(export_dir: str, lookup_dir: str, store: TableStore) -> N
     logs = {source: export.records for source, export in exports.items()}
 
     revision = store.begin()
-    models = StoredModels({**logs, **read_lookup_files(spark, lookup_dir)}, write=revision.replace)
-    models.compute(LAYERS["mart"])
+    StoredModels({**logs, **read_lookup_files(spark, lookup_dir)}, write=revision.replace)
     revision.replace(union_feeds({source: export.rejected for source, export in exports.items()}, "source_name"), "rejected_lines")
     revision.commit()
 

@@ -46,9 +46,10 @@ def relationships(rows: DataFrame, column: str, lookup: DataFrame, lookup_column
     return rows.where(F.col(column).isNotNull()).join(listed, F.col(column) == F.col("_listed"), "left_anti")
 
 
-def single_source(rows: DataFrame, key: str, source: str) -> DataFrame:
-    """The keys that occur under more than one source, with their `feed_count`."""
-    return rows.groupBy(key).agg(F.count_distinct(source).alias("feed_count")).where(F.col("feed_count") > 1)
+def single_source(rows: DataFrame, key: str, source: str, sources: Sequence[str]) -> DataFrame:
+    """The keys that occur under more than one of the `sources`, with their `feed_count`."""
+    feed_count = sum(F.bool_or(F.col(source).eqNullSafe(name)).cast("bigint") for name in sources)
+    return rows.groupBy(key).agg(feed_count.alias("feed_count")).where(F.col("feed_count") > 1)
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,12 @@ from pyspark.sql import functions as F
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) == 1:
+        return frames[0]
+    # Spark analyses the whole plan at every union, so halving is much quicker than adding one frame at a time.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def union_feeds(feeds: Mapping[str, DataFrame], source: str) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.operators.sketches import frequent_candidates
+from fareledger.operators.sketches import heavy_hitters
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
-# A key with more than this share of a table's rows is spread over all shuffle partitions.
-HOT_KEY_SHARE = 0.002
+# Keys with a smaller share of a table's rows than this are never treated as hot.
+LEAST_HOT_SHARE = 0.001
+
+# Salts are hashed to partitions, so it takes many more of them than partitions to fill those evenly.
+SALTS_PER_PARTITION = 32
 
 
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -49,20 +53,21 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of skewed `rows` to a large `table` that has few rows per key.
 
-    Calling this runs one pass over the keys of `rows` to find the hot ones, of which there are at most
-    1 / HOT_KEY_SHARE. Their rows are dealt out over all partitions, and only their partners are copied to
-    each. The salt is a hash of the row, not a random number, so a retried task deals the same way.
+    Calling this runs one pass over the keys of `rows` to find the hot ones. Each gets a number of salts in
+    proportion to its share. Its rows are dealt out over those, and only its partners are copied to each. The salt
+    is a hash of the row and of the partition that it is in. So even identical rows are spread, yet a retried task
+    deals the same way, which a random salt wouldn't guarantee.
 
     Where `rows` are costly to compute, `skew_of` names a cheaper table that has the same hot keys.
     """
     key_hash = F.xxhash64(*keys)
-    hot_hashes = frequent_candidates(rows if skew_of is None else skew_of, key_hash, HOT_KEY_SHARE)
-    if not hot_hashes:
+    salts = _salts_per_hot_value(rows if skew_of is None else skew_of, key_hash)
+    if not salts:
         return rows.join(table, list(keys), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.expr(f"_key_hash IN ({', '.join(map(str, hot_hashes))})")
-    spread = F.when(is_hot, salts).otherwise(1).cast("bigint")
-    dealt = rows.withColumn("_key_hash", key_hash).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), spread))
+    cases = " ".join(f"WHEN {value} THEN {count}" for value, count in salts.items())
+    spread = F.expr(f"if(_key_hash IN ({', '.join(map(str, salts))}), CASE _key_hash {cases} END, 1L)")
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    dealt = rows.withColumn("_key_hash", key_hash).withColumn("_salt", F.pmod(row_hash, spread))
     copied = table.withColumn("_key_hash", key_hash).withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return dealt.drop("_key_hash").join(copied.drop("_key_hash"), [*keys, "_salt"], how).drop("_salt")
 
@@ -71,3 +76,10 @@ def orphans(children: DataFrame, parents: DataFrame, key: str, parent_key: str)
     """The child rows, repeats included, whose key is null or names no parent."""
     known = parents.select(F.col(parent_key).alias(key))
     return salted_join(children, known, [key], "left_anti").select(*children.columns)
+
+
+def _salts_per_hot_value(rows: DataFrame, value: Column) -> dict[int, int]:
+    """The values that would fill much of a shuffle partition by themselves, of which there are boundedly many."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hitters = heavy_hitters(rows, value, max(0.5 / partitions, LEAST_HOT_SHARE)).collect()
+    return {hot.value: math.ceil(SALTS_PER_PARTITION * partitions * hot.occurrences / hot.total_rows) for hot in hitters}

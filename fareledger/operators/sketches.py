@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,24 +11,21 @@ from pyspark.sql import functions as F
 # 2 ** 15 HyperLogLog registers take at most 32 KB and give a standard error of 0.6%.
 HLL_PRECISION = 15
 
+# A frequent-items sketch overcounts by at most 3.5 times the rows divided by its counters.
+COUNTERS_PER_HITTER = 18
 
-def frequent_candidates(rows: DataFrame, value: Column, share: float) -> list[Any]:
-    """At most 1 / `share` values, among them every one that more than that share of the rows has."""
-    return rows.select(value.alias("value")).stat.freqItems(["value"], share).first()[0]
 
+def heavy_hitters(rows: DataFrame, value: Column, share: float) -> DataFrame:
+    """Each non-null `value` that at least `share` of the rows with a value have, from one pass and no shuffle.
 
-def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The non-null values that at least `share` of the non-null rows have, with `occurrences` and `total_rows`.
-
-    A Misra-Gries summary names the candidates and a second pass counts just those, so the counts are exact
-    and the distinct values are never shuffled.
+    `total_rows` is exact. `occurrences` is never too low, and too high by at most a tenth of the threshold, so a
+    value just below the threshold may be listed too.
     """
-    value = F.col(column)
-    present = rows.where(value.isNotNull())
-    candidate = F.when(value.isin(frequent_candidates(present, value, share)), value)
-    counts = present.groupBy(candidate.alias(column)).agg(F.count("*").alias("occurrences"))
-    counts = counts.withColumn("total_rows", counts.agg(F.sum("occurrences")).scalar())
-    return counts.where(value.isNotNull() & (F.col("occurrences") / F.col("total_rows") >= share))
+    most = math.ceil(2 / share)
+    frequent = F.call_function("approx_top_k", value, F.lit(most), F.lit(COUNTERS_PER_HITTER * most))
+    summary = rows.where(value.isNotNull()).agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
+    counts = summary.select(F.inline("frequent").alias("value", "occurrences"), "total_rows")
+    return counts.where(F.col("occurrences") / F.col("total_rows") >= share)
 
 
 def distinct_sketches(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:

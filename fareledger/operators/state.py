@@ -70,18 +70,21 @@ class SourceStates:
 
     def unstack(self, states: DataFrame, source_column: str, first_seen: str, copy_count: str) -> DataFrame:
         """One row per state and source that it has, with the union of the sources' columns. No shuffle."""
-        chosen = {source: F.col(source_column) == source for source in self.sources}
-        choices = {first_seen: [F.when(chosen[source], F.col(f"first_{source}")) for source in self.sources]}
+        choices = {first_seen: {source: f"first_{source}" for source in self.sources}}
         for source in self.sources:
             for name in states.schema[f"latest_{source}"].dataType.fieldNames():
-                choices.setdefault(name, []).append(F.when(chosen[source], F.col(f"latest_{source}.{name}")))
+                choices.setdefault(name, {})[source] = f"latest_{source}.`{name}`"
+
+        def by_source(values: Mapping[str, str]) -> str:
+            branches = " ".join(f"WHEN '{source}' THEN {value}" for source, value in values.items())
+            return f"CASE `{source_column}` {branches} END"
 
         present = F.array(*[F.when(self.has(source), source) for source in self.sources])
-        copies = states.withColumn(source_column, F.explode(present)).where(F.col(source_column).isNotNull())
-        return copies.select(
-            *[name for name in copies.columns if name not in self.rules],
-            sum(self.has(source).cast("int") for source in self.sources).alias(copy_count),
-            *[F.coalesce(*values).alias(name) for name, values in choices.items()],
+        copies = states.withColumn(source_column, F.explode(present)).where(F.isnotnull(source_column))
+        return copies.selectExpr(
+            *[f"`{name}`" for name in copies.columns if name not in self.rules],
+            " + ".join(f"int(isnotnull(latest_{source}))" for source in self.sources) + f" AS `{copy_count}`",
+            *[f"{by_source(values)} AS `{name}`" for name, values in choices.items()],
         )
 
 

@@ -138,41 +138,26 @@ class Models:
 class StoredModels(Models):
     """The same models, for a run that reads many of them.
 
-    The collapsed bookings and the two marts are computed once: `write` stores each when it is first needed. All
-    the booking models are then projections of one stored table.
+    Creating this collapses the logs once and stores the result with `write`; every booking model is then a
+    projection of that table. The models named in `marts` are stored too, side by side.
     """
 
     def __init__(
         self,
         tables: Tables,
-        default_currency: str = REPORTING_CURRENCY,
+        marts: Iterable[str] = LAYERS["mart"],
         write: Callable[[DataFrame, str], DataFrame] = materialize,
+        default_currency: str = REPORTING_CURRENCY,
     ):
         super().__init__(tables, default_currency)
-        self._write = write
-
-    def compute(self, names: Iterable[str]) -> None:
-        """Store the collapsed bookings, then ask for the named models side by side."""
-        for_each(self.priced_copies.sparkSession, names, self.__getitem__)
-
-    @cached_property
-    def priced_copies(self) -> DataFrame:
-        copies = Models(self.tables, self.default_currency).priced_copies
-        return self._write(copies.select(*PRICED_COLUMNS, "fare_base", "fare_tax", "copy_count", "kept"), "priced_copies")
-
-    @property
-    def copies(self) -> DataFrame:
-        return self.priced_copies
-
-    judged_copies = dated_copies = copies
+        stored = write(self.priced_copies.select(*PRICED_COLUMNS, "fare_base", "fare_tax", "copy_count", "kept"), "priced_copies")
+        self.copies = self.judged_copies = self.dated_copies = self.priced_copies = stored
+        for name, mart in for_each(stored.sparkSession, marts, lambda name: write(self[name], name)).items():
+            setattr(self, name, mart)
 
     def feed_copies(self, feed: str) -> DataFrame:
         return self.priced_copies.where(F.col("source_feed") == feed)
 
     @cached_property
     def net_bookings_mart(self) -> DataFrame:
-        return self._write(in_mart_order(net_metrics(self.bookings_fx_converted)), "net_bookings_mart")
-
-    @cached_property
-    def payment_reconciliation(self) -> DataFrame:
-        return self._write(self.reconciled_bookings.select(*settlement.REPORT_COLUMNS), "payment_reconciliation")
+        return in_mart_order(net_metrics(self.bookings_fx_converted))

@@ -44,7 +44,7 @@ def is_payment(status: str) -> Column:
     return F.col("payment_status") == status
 
 
-def ledger_entries(payments: DataFrame) -> DataFrame:
+def ledger_entries(payments: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each staged payment as a one-event ledger of its reference, ready to fold with LEDGER_RULES."""
     return payments.select(
         F.col("booking_ref").alias("pnr"),
@@ -52,6 +52,7 @@ def ledger_entries(payments: DataFrame) -> DataFrame:
         F.col("currency").alias("payment_currency"),
         F.when(is_payment(CAPTURED), F.col("amount")).alias("captured"),
         F.when(is_payment(REFUNDED), F.col("amount")).alias("refunded"),
+        *carry,
     )
 
 

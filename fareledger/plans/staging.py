@@ -1,4 +1,7 @@
-"""Staging: one flat, typed row per raw event. Nothing is dropped, trimmed or repaired here."""
+"""Staging: one flat, typed row per raw event. Nothing is dropped, trimmed or repaired here.
+
+Wherever a function takes `carry`, it passes those further input columns through.
+"""
 
 from __future__ import annotations
 
@@ -48,9 +51,9 @@ def stage_lcc(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return events.withColumnRenamed("departure_utc", "departure_utc_raw")
 
 
-def stage_gateway(raw: DataFrame) -> DataFrame:
+def stage_gateway(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Give the payment gateway's events their warehouse names."""
-    events = raw.select(*EXPORT_SCHEMAS[PAYMENTS].fieldNames())
+    events = raw.select(*EXPORT_SCHEMAS[PAYMENTS].fieldNames(), *carry)
     return events.withColumnsRenamed({"event_ts_utc": "event_at_utc", "status": "payment_status"})
 
 

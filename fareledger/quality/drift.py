@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareledger.functions.variants import object_keys, value_paths
+from fareledger.functions.variants import value_paths
 from fareledger.operators.frames import literal_rows, union_all
 from fareledger.operators.joins import look_up
 from fareledger.scratch import materialize
@@ -25,7 +25,7 @@ LOGGED_FIELDS = 50
 def field_drift(feed_lines: DataFrame) -> DataFrame:
     """Per booking feed and top-level field, declared or not: how many JSON objects have it, and what that means."""
     # A null stands for the line itself among its keys, so that one pass also counts each feed's lines.
-    keys = F.concat(object_keys(F.col("parsed")), F.array(F.lit(None)))
+    keys = F.concat(F.array_distinct(F.map_keys("members")), F.array(F.lit(None)))
     seen = _booking_objects(feed_lines).select("source_name", F.explode(keys).alias("field"))
     declared = [(feed, name, True) for feed in BOOKING_FEEDS for name in EXPORT_SCHEMAS[feed].fieldNames()]
     counts = (
@@ -45,7 +45,7 @@ def field_drift(feed_lines: DataFrame) -> DataFrame:
 def observed_schema(feed_lines: DataFrame) -> DataFrame:
     """Per booking feed, every path and JSON type that occurs, with its numbers of values and of lines."""
     containers = F.regexp_count("line_text", F.lit(r"[{\[]"))
-    lines = _booking_objects(feed_lines).select("source_name", value_paths(F.col("parsed"), containers).alias("paths"))
+    lines = _booking_objects(feed_lines).select("source_name", value_paths(F.col("members"), containers).alias("paths"))
     # Each line's paths are listed twice, once as they are and once without repeats, and so counted both ways.
     lists = lines.select("source_name", F.posexplode(F.array("paths", F.array_distinct("paths"))).alias("list", "paths"))
     counts = (
@@ -82,7 +82,7 @@ def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _booking_objects(feed_lines: DataFrame) -> DataFrame:
-    return json_objects(feed_lines.where(F.col("source_name").isin(*BOOKING_FEEDS))).where(F.isnotnull("parsed"))
+    return json_objects(feed_lines.where(F.col("source_name").isin(*BOOKING_FEEDS)))
 
 
 def _leaf_types(data_type: T.DataType, path: str = "") -> dict[str, str]:

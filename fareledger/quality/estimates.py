@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.functions.dates import utc_month
+from fareledger.operators.cleanse import conform
 from fareledger.operators.frames import union_feeds
 from fareledger.operators.sketches import cube_sketches, distinct_sketches, heavy_hitters
-from fareledger.parallel import for_each
 from fareledger.plans.models import Models
 from fareledger.plans.settlement import is_billed
 from fareledger.sources.schemas import EVENT_LOGS
@@ -58,13 +58,11 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_references(spark: SparkSession, data_dir: str, share: float = FLOODING_SHARE) -> DataFrame:
     """The references that make up at least `share` of a log, such as stuck retries and test bookings."""
     tables = ParquetTables(spark, data_dir)
-
-    def flooding(source: str) -> DataFrame:
-        hitters = heavy_hitters(tables[source], REFERENCE_COLUMN[source], share)
-        return hitters.select(
-            F.col(REFERENCE_COLUMN[source]).alias("booking_ref"),
-            F.col("total_rows").alias("source_rows"),
-            F.col("occurrences").alias("approx_events"),
-        )
-
-    return union_feeds(for_each(spark, EVENT_LOGS, flooding), "source_name")
+    hitters = {source: heavy_hitters(tables[source], F.col(REFERENCE_COLUMN[source]), share) for source in EVENT_LOGS}
+    return conform(
+        union_feeds(hitters, "source_name"),
+        ["source_name", "booking_ref", "source_rows", "approx_events"],
+        booking_ref="value",
+        source_rows="total_rows",
+        approx_events="occurrences",
+    )

@@ -13,8 +13,8 @@ from fareledger.plans.models import Models, StoredModels
 from fareledger.plans.net_bookings import MART, MEASURES, SLICE
 from fareledger.plans.settlement import beyond_tolerance
 from fareledger.plans.vocabulary import CANCELLED, CONFIRMED, PENDING
-from fareledger.sources.schemas import GDS, LCC, PAYMENTS
-from fareledger.sources.tables import publish_view
+from fareledger.sources.schemas import BOOKING_FEEDS, GDS, LCC, PAYMENTS
+from fareledger.sources.tables import ParquetTables, publish_view
 
 REQUIRED_COLUMNS = {
     PAYMENTS: ("payment_id", "booking_ref"),
@@ -65,7 +65,7 @@ def unknown_airlines(mart: DataFrame, airlines: DataFrame) -> DataFrame:
 
 def double_counted(bookings: DataFrame) -> DataFrame:
     """References that deduplication left in both feeds."""
-    return checks.single_source(bookings, "pnr", "source_feed")
+    return checks.single_source(bookings, "pnr", "source_feed", BOOKING_FEEDS)
 
 
 def status_leaks(mart: DataFrame, bookings: DataFrame, status: str) -> DataFrame:
@@ -98,7 +98,7 @@ def defaulted_bookings(bookings: DataFrame) -> DataFrame:
 
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of the build with its number of failures and its result: PASS, WARN or ERROR."""
-    return checks.summarize(build_checks(StoredModels.open(spark, data_dir)))
+    return checks.summarize(build_checks(StoredModels(ParquetTables(spark, data_dir), [MART])))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,13 +34,12 @@ def match_orphans(payments: DataFrame, bookings: DataFrame) -> DataFrame:
     known = fares.select(F.col("pnr").alias("booking_ref"))
     orphaned = materialize(salted_join(charges, known, ["booking_ref"], "left_anti", skew_of=payments), "orphans")
 
-    typed = _spellings(orphaned, "booking_ref", "amount", "currency").select("booking_ref", "spelling", "position").distinct()
-    meant = _spellings(fares, "pnr", "fare_amount", "fare_currency").select(*BOOKING_KEY, "spelling", "position")
-    same = normalize_reference("booking_ref") == normalize_reference("pnr")
-    matches = typed.join(meant, ["spelling", "position"]).where(same == (F.col("position") == 0))
+    typed = _spellings(orphaned, "booking_ref", "amount", "currency")
+    meant = _spellings(fares, "pnr", "fare_amount", "fare_currency")
+    matches = typed.join(meant.drop("position"), "spelling").where(_is_match()).select("booking_ref", *BOOKING_KEY, "position")
 
     events = orphaned.groupBy("booking_ref").agg(F.sum("count").alias("orphan_events"))
-    return matches.join(events, "booking_ref").select(
+    return matches.join(events, "booking_ref").distinct().select(
         "booking_ref",
         *BOOKING_KEY,
         F.when(F.col("position") == 0, "normalised").otherwise("one_character").alias("match_kind"),
@@ -91,16 +90,18 @@ def duplicate_booking_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spellings(rows: DataFrame, reference: str, amount: str, currency: str) -> DataFrame:
-    """Join keys of a reference: at `position` 0 its normal form; elsewhere that less one character, and the price."""
-    normal, position = F.col("_normal"), F.col("position")
-    last_position = F.when(F.isnotnull(amount) & F.isnotnull(currency), F.length(normal)).otherwise(0)
-    positions = rows.withColumn("_normal", normalize_reference(reference)).withColumn(
-        "position", F.explode(F.sequence(F.lit(0), last_position))
-    )
-
-    def priced(text: Column) -> Column:
-        # The length keeps the currency apart from the reference, whatever characters either holds.
-        return F.concat_ws(":", amount, F.length(currency), currency, text)
-
-    spelling = F.when(position == 0, normal).otherwise(priced(without_character(normal, position)))
-    return positions.withColumn("spelling", spelling)
+    """Hashes of a reference: at `position` 0 its normal form; elsewhere that less one character, and the price."""
+    normal, price, position = F.col("_normal"), F.col("_price"), F.col("position")
+    known_price = F.when(F.isnotnull(amount) & F.isnotnull(currency), F.xxhash64(amount, currency))
+    prepared = rows.withColumns({"_normal": normalize_reference(reference), "_price": known_price})
+    positions = F.sequence(F.lit(0), F.when(price.isNull(), 0).otherwise(F.length(normal)))
+    spelling = F.when(position > 0, F.xxhash64(price, position, without_character(normal, position))).otherwise(F.xxhash64(normal))
+    return prepared.withColumn("position", F.explode(positions)).withColumn("spelling", spelling).drop("_normal", "_price")
+
+
+def _is_match() -> Column:
+    """Confirms on the values themselves what two equal hashes suggest."""
+    typed, meant, position = normalize_reference("booking_ref"), normalize_reference("pnr"), F.col("position")
+    same_price = (F.col("amount") == F.col("fare_amount")) & (F.col("currency") == F.col("fare_currency"))
+    one_apart = (typed != meant) & (without_character(typed, position) == without_character(meant, position))
+    return F.when(position == 0, typed == meant).otherwise(one_apart & same_price)

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Each process works in a folder of its own, under a name that no other can have.
+_OWN_NAME = f"fareledger-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -28,7 +32,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/fareledger-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    own = f"{shared_folder(spark)}/{_OWN_NAME}"
+    _own_folders.add(own)
+    return f"{own}/{label}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the working folders that this process made. DataFrames that read from them stop working."""
+    while _own_folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_own_folders.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

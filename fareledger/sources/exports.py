@@ -45,8 +45,8 @@ class LoadedExport:
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
-    """Add `parsed`: the `line_text` as a variant, or null if it isn't exactly one JSON object."""
-    return _parsed_once(lines, variants.parse_object(F.col("line_text")))
+    """The lines whose `line_text` is exactly one JSON object, with its `members` as a map of variants."""
+    return _computed_once(lines, "members", variants.parse_object(F.col("line_text"))).where(F.isnotnull("members"))
 
 
 def judge_lines(lines: DataFrame, source: str) -> DataFrame:
@@ -55,17 +55,19 @@ def judge_lines(lines: DataFrame, source: str) -> DataFrame:
     A line is MALFORMED if it isn't one JSON object or hasn't the right number of CSV fields, and has a BAD_VALUE
     if a declared field doesn't fit its type. Unknown keys, absent keys and nulls are no faults.
     """
-    schema, parsed = EXPORT_SCHEMAS[source], F.col("parsed")
+    schema, text, parsed, record = EXPORT_SCHEMAS[source], F.col("line_text"), F.col("parsed"), F.col("record")
     if source == PAYMENTS:
-        lines = _parsed_once(lines, csv_fields(F.col("line_text"), len(schema)))
-        values = [_csv_value(parsed[index], field.dataType).alias(field.name) for index, field in enumerate(schema)]
-        record = F.struct(*values)
-        fits = reduce(and_, [parsed[index].isNull() | value.isNotNull() for index, value in enumerate(values)])
+        parse, malformed = csv_fields(text, len(schema)), parsed.isNull()
+        decode = F.struct(*[_csv_value(parsed[n], field.dataType).alias(field.name) for n, field in enumerate(schema)])
+        fits = reduce(and_, [parsed[n].isNull() | record[field.name].isNotNull() for n, field in enumerate(schema)])
     else:
-        lines = json_objects(lines)
-        record, fits = variants.decode(parsed, schema), variants.fits(parsed, schema)
-    verdict = F.when(is_blank(F.col("line_text")), BLANK).when(parsed.isNull(), MALFORMED).when(fits, ACCEPTED)
-    return lines.withColumns({"verdict": verdict.otherwise(BAD_VALUE), "record": record}).drop("parsed")
+        # Only the few lines that are turned down get the second parse, which tells the two faults apart.
+        parse, malformed = variants.parse_object(text, variants.shape_of(schema)), variants.parse_object(text).isNull()
+        decode, fits = variants.decode(parsed, schema), variants.fits(parsed, record, schema)
+    verdict = F.when(parsed.isNotNull() & fits, ACCEPTED).when(is_blank(text), BLANK).when(malformed, MALFORMED)
+    for name, value in {"parsed": parse, "record": decode, "verdict": verdict.otherwise(BAD_VALUE)}.items():
+        lines = _computed_once(lines, name, value)
+    return lines.drop("parsed")
 
 
 def is_rejected() -> Column:
@@ -128,9 +130,9 @@ def write_export_files(
     for_each(feed_lines.sparkSession, sources, write)
 
 
-def _parsed_once(lines: DataFrame, parsed: Column) -> DataFrame:
-    """Add `parsed` through a generator. As a plain column, a later filter would repeat the parse at every use."""
-    return lines.withColumn("parsed", F.explode_outer(F.array(parsed)))
+def _computed_once(lines: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator. As a plain column, a later filter would compute it anew at every use."""
+    return lines.withColumn(name, F.explode_outer(F.array(value)))
 
 
 def _csv_value(text: Column, data_type: T.DataType) -> Column:

@@ -19,9 +19,12 @@ from fareledger.sources.tables import event_time
 _DATED_FOLDER = re.compile(r"created_date=(\d{4}-\d{2}-\d{2})")
 
 
-def with_created_date(rows: DataFrame, source: str) -> DataFrame:
-    """Add the column that raw rows land by: the UTC date of their event time."""
-    return rows.withColumn("created_date", utc_date(event_time(source)))
+def by_created_date(rows: DataFrame, source: str) -> DataFrame:
+    """Add the UTC date of each raw row's event, and arrange the rows for writing by that date.
+
+    Rebalancing gives a quiet day one file, and spreads a busy day over as many tasks as it needs.
+    """
+    return rows.withColumn("created_date", utc_date(event_time(source))).hint("rebalance", "created_date")
 
 
 class LandingZone:
@@ -37,9 +40,8 @@ class LandingZone:
         return f"{self.root}/{'reference' if source == REFERENCE_DATA else source}"
 
     def land(self, rows: DataFrame, source: str) -> None:
-        """Append rows unchanged. Rebalancing gives a quiet day one file and spreads a busy day over many tasks."""
-        dated = with_created_date(rows, source).hint("rebalance", "created_date")
-        dated.write.mode("append").partitionBy("created_date").parquet(self.folder(source))
+        """Append rows unchanged. Those without an event time land under no date."""
+        by_created_date(rows, source).write.mode("append").partitionBy("created_date").parquet(self.folder(source))
 
     def read(
         self, source: str, first: date | None = None, last: date | None = None, schema: StructType | None = None

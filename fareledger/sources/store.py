@@ -51,25 +51,26 @@ class Revision:
         last = store.journal.last() or {"entry": 0, "batch": None, "tables": {}}
         self._store = store
         self._tables = last["tables"]
-        self._last_batch = last["batch"]
+        self.last_batch = last["batch"]
         self.number = last["entry"] + 1
 
     def has_applied(self, batch: int) -> bool:
         """Whether this batch, or a later one, has been committed already."""
-        return self._last_batch is not None and batch <= self._last_batch
+        return self.last_batch is not None and batch <= self.last_batch
 
     def has(self, name: str) -> bool:
         return name in self._tables
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up the table."""
+        """The Parquet folders that make up the table, oldest first."""
         return [f"{self._store.root}/{folder}" for folder in self._tables[name]["folders"]]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, folders: slice = slice(None)) -> DataFrame:
+        """The whole table, or the rows of some of its folders."""
         if not self.has(name):
             raise KeyError(f"{self._store.root} has no table {name!r}.")
         schema = StructType.fromJson(self._tables[name]["schema"])
-        return self._store.spark.read.schema(schema).parquet(*self.folders(name))
+        return self._store.spark.read.schema(schema).parquet(*self.folders(name)[folders])
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Add rows to a table, and return them as read back from storage."""
@@ -81,7 +82,7 @@ class Revision:
 
     def commit(self, batch: int | None = None) -> None:
         """Publish all writes at once, together with the number of the input batch that they complete."""
-        record = {"batch": self._last_batch if batch is None else batch, "tables": self._tables}
+        record = {"batch": self.last_batch if batch is None else batch, "tables": self._tables}
         self._store.journal.append(record, self.number)
 
     def _write(self, rows: DataFrame, name: str, kept_folders: list[str]) -> DataFrame:

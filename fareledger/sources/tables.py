@@ -38,7 +38,7 @@ class ParquetTables(Mapping[str, DataFrame]):
     """The tables `<folder>/<name>.parquet`, each opened with its declared schema when first asked for."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}
 
@@ -47,7 +47,7 @@ class ParquetTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

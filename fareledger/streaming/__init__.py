@@ -2,4 +2,6 @@
 
 Rows arrive weeks late and bookings change months after they were made, so no job has a watermark: whatever the
 batches, their order and the restarts in between, each ends with the result that a batch job would give.
+
+Each `start_` function takes tables in which the event logs are streaming DataFrames, from any source.
 """

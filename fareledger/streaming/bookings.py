@@ -16,57 +16,55 @@ from fareledger.plans.settlement import REPORT_AMOUNTS, REPORT_KEY, beyond_toler
 from fareledger.scratch import materialize
 from fareledger.sources.schemas import BOOKING_FEEDS, EVENT_LOGS
 from fareledger.sources.store import Revision, TableStore
-from fareledger.sources.tables import ParquetTables, Tables
+from fareledger.sources.tables import Tables
 from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay, write_to_store
 
 LATEST_STATE = KeyedTable("latest_state", BOOKING_KEY)
 OPEN_ALERTS = KeyedTable("open_alerts", REPORT_KEY)
 
 
-def start_latest_state(streams: Tables, lookups: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_latest_state(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep LATEST_STATE current. The batch job's own aggregation runs as a streaming one."""
-    copies = counted_copies(streams, lookups["status_codes"]).select(*COPY_COLUMNS, "event_count")
+    copies = counted_copies(tables, tables["status_codes"]).select(*COPY_COLUMNS, "event_count")
     return write_to_store(copies, store, LATEST_STATE.upsert, trigger)
 
 
-def start_net_bookings(streams: Tables, lookups: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_net_bookings(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep the mart current, with a log of its changes."""
 
     def apply(revision: Revision, states: DataFrame) -> None:
-        update_mart(revision, states, lookups, F.lit(revision.number).alias("revision"))
+        update_mart(revision, states, tables, F.lit(revision.number).alias("revision"))
 
-    return write_to_store(event_states(streams), store, apply, trigger)
+    return write_to_store(event_states(tables), store, apply, trigger)
 
 
-def start_settlement_alerts(
-    streams: Tables, lookups: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
+def start_settlement_alerts(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep OPEN_ALERTS current: each account that a batch touches has its alerts raised, amended or cleared."""
 
     def apply(revision: Revision, changed: DataFrame) -> None:
         accounts = materialize(changed, "accounts")
-        alerts = beyond_tolerance(reconcile_accounts(accounts, lookups)).select(*REPORT_KEY, *REPORT_AMOUNTS)
+        alerts = beyond_tolerance(reconcile_accounts(accounts, tables)).select(*REPORT_KEY, *REPORT_AMOUNTS)
         OPEN_ALERTS.refresh(revision, accounts.select(F.col("pnr").alias("booking_ref")), alerts)
 
-    return write_to_store(ACCOUNTS.fold(account_entries(streams)), store, apply, trigger)
+    return write_to_store(ACCOUNTS.fold(account_entries(tables)), store, apply, trigger)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both booking feeds, and return every booking's latest state with its number of events."""
-    tables, store = ParquetTables(spark, data_dir), TableStore(spark)
-    start_latest_state(replay(tables, BOOKING_FEEDS), tables, store).awaitTermination()
+    store = TableStore(spark)
+    start_latest_state(replay(spark, data_dir, BOOKING_FEEDS), store).awaitTermination()
     return LATEST_STATE.read(store.begin())
 
 
 def stream_net_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both booking feeds, and return the live mart as the last batch left it."""
-    tables, store = ParquetTables(spark, data_dir), TableStore(spark)
-    start_net_bookings(replay(tables, BOOKING_FEEDS), tables, store).awaitTermination()
+    store = TableStore(spark)
+    start_net_bookings(replay(spark, data_dir, BOOKING_FEEDS), store).awaitTermination()
     return store.read(MART)
 
 
 def stream_settlement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay bookings and payments, and return the variance alerts that are still open at the end."""
-    tables, store = ParquetTables(spark, data_dir), TableStore(spark)
-    start_settlement_alerts(replay(tables, EVENT_LOGS), tables, store).awaitTermination()
+    store = TableStore(spark)
+    start_settlement_alerts(replay(spark, data_dir, EVENT_LOGS), store).awaitTermination()
     return OPEN_ALERTS.read(store.begin())

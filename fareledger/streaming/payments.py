@@ -17,7 +17,7 @@ from fareledger.plans.staging import stage_gateway
 from fareledger.plans.vocabulary import CAPTURED, FAILED
 from fareledger.sources.schemas import PAYMENTS
 from fareledger.sources.store import Revision, TableStore
-from fareledger.sources.tables import ParquetTables, Tables
+from fareledger.sources.tables import Tables
 from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay, write_to_store
 
 HEALTH_WINDOW = "1 hour"
@@ -36,22 +36,22 @@ _ATTEMPTS = FoldedTable(
 )
 
 
-def start_dedup_payments(streams: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_dedup_payments(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Append each gateway event to CLEAN_PAYMENTS once, however often and however late it is delivered again.
 
     A streaming `dropDuplicates` would shuffle every copy of an event to one task. An aggregation combines them in
     the tasks that read them. The event is new if the first batch that saw it is also the last; in a stream,
     `current_timestamp` is the batch's own time, which a restart keeps.
     """
-    events = stage_gateway(streams[PAYMENTS])
+    events = stage_gateway(tables[PAYMENTS])
     sightings = events.withColumn("batch_time", F.current_timestamp()).groupBy(*events.columns)
     new = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
     return write_to_store(new, store, lambda revision, rows: revision.append(rows, CLEAN_PAYMENTS), trigger)
 
 
-def start_gateway_health(streams: Tables, lookups: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_gateway_health(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep GATEWAY_HEALTH current. A late row reopens the windows that it falls into."""
-    return write_to_store(health_windows(stage_gateway(streams[PAYMENTS]), lookups["fx_rates"]), store, GATEWAY_HEALTH.upsert, trigger)
+    return write_to_store(health_windows(stage_gateway(tables[PAYMENTS]), tables["fx_rates"]), store, GATEWAY_HEALTH.upsert, trigger)
 
 
 def health_windows(payments: DataFrame, fx_rates: DataFrame) -> DataFrame:
@@ -71,9 +71,9 @@ def health_windows(payments: DataFrame, fx_rates: DataFrame) -> DataFrame:
     return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 
 
-def start_payment_bursts(streams: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_payment_bursts(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep BURSTS current. Spark's session windows would need a watermark, and a task per reference."""
-    attempts = stage_gateway(streams[PAYMENTS]).select("booking_ref", "event_at_utc", "payment_status")
+    attempts = stage_gateway(tables[PAYMENTS]).select("booking_ref", "event_at_utc", "payment_status")
     return write_to_store(attempts.dropna(subset=["booking_ref", "event_at_utc"]), store, update_bursts, trigger)
 
 
@@ -90,19 +90,19 @@ def update_bursts(revision: Revision, attempts: DataFrame) -> None:
 def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the payment log, and return the clean ledger that has each gateway event once."""
     store = TableStore(spark)
-    start_dedup_payments(replay(ParquetTables(spark, data_dir), [PAYMENTS]), store).awaitTermination()
+    start_dedup_payments(replay(spark, data_dir, [PAYMENTS]), store).awaitTermination()
     return store.read(CLEAN_PAYMENTS)
 
 
 def stream_gateway_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the payment log, and return each method's figures for every hour that starts on a quarter hour."""
-    tables, store = ParquetTables(spark, data_dir), TableStore(spark)
-    start_gateway_health(replay(tables, [PAYMENTS]), tables, store).awaitTermination()
+    store = TableStore(spark)
+    start_gateway_health(replay(spark, data_dir, [PAYMENTS]), store).awaitTermination()
     return GATEWAY_HEALTH.read(store.begin())
 
 
 def stream_payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the payment log, and return the runs of attempts on one reference in which at least three failed."""
     store = TableStore(spark)
-    start_payment_bursts(replay(ParquetTables(spark, data_dir), [PAYMENTS]), store).awaitTermination()
+    start_payment_bursts(replay(spark, data_dir, [PAYMENTS]), store).awaitTermination()
     return BURSTS.read(store.begin())

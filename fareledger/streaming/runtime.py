@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -12,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareledger.incremental.batches import split_by_arrival
 from fareledger.parallel import for_each
-from fareledger.sources.schemas import SCHEMAS
+from fareledger.sources.schemas import EVENT_LOGS, SCHEMAS
 from fareledger.sources.store import Revision, TableStore
-from fareledger.sources.tables import ParquetTables
+from fareledger.sources.tables import ParquetTables, Tables
 
 # The keyword arguments of `DataStreamWriter.trigger`, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any]
@@ -26,6 +27,7 @@ REPLAY_BATCHES = 3
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,20 +39,37 @@ def read_stream(spark: SparkSession, folder: str, source: str, files_per_batch:
     return reader.parquet(folder).select(*SCHEMAS[source].fieldNames())
 
 
-def replay(tables: ParquetTables, sources: Sequence[str], batches: int = REPLAY_BATCHES) -> dict[str, DataFrame]:
-    """Stored logs as streams of about `batches` micro-batches. A log with too few files is split up first."""
+class StreamedTables(ParquetTables):
+    """The input tables with the event logs, which must be folders, as streams. The lookups stay static."""
+
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
+        super().__init__(spark, folder)
+        self._files_per_batch = files_per_batch
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in EVENT_LOGS:
+            return read_stream(self.spark, self.path(name), name, self._files_per_batch)
+        return super().__getitem__(name)
+
+
+def replay(spark: SparkSession, folder: str, sources: Sequence[str], batches: int = REPLAY_BATCHES) -> Tables:
+    """The input tables with these logs as streams of about `batches` micro-batches each.
+
+    A log that is stored in too few files for that is first split by month of arrival.
+    """
+    tables = ParquetTables(spark, folder)
 
     def stream(source: str) -> DataFrame:
-        log, folder = tables[source], tables.path(source)
+        log, path = tables[source], tables.path(source)
         if len(log.inputFiles()) < max(batches, 2):
-            folder, months = split_by_arrival(log)
+            path, months = split_by_arrival(log)
             if not months:
                 # One file without rows still makes a batch, which creates the job's tables.
-                log.write.mode("append").parquet(folder)
-        files = len(log.sparkSession.read.schema(log.schema).parquet(folder).inputFiles())
-        return read_stream(log.sparkSession, folder, source, math.ceil(files / batches))
+                log.write.mode("append").parquet(path)
+        files = len(spark.read.schema(log.schema).parquet(path).inputFiles())
+        return read_stream(spark, path, source, math.ceil(files / batches))
 
-    return for_each(tables[sources[0]].sparkSession, sources, stream)
+    return ChainMap(for_each(spark, sources, stream), tables)
 
 
 def write_to_store(

@@ -21,7 +21,7 @@ from fareledger.plans.vocabulary import CAPTURED
 from fareledger.scratch import materialize
 from fareledger.sources.schemas import BOOKING_FEEDS, EVENT_LOGS, PAYMENTS
 from fareledger.sources.store import Revision, TableStore
-from fareledger.sources.tables import ParquetTables, Tables, event_index
+from fareledger.sources.tables import Tables, event_index
 from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay, write_to_store
 
 UNMATCHED = "unmatched_payments"
@@ -60,11 +60,11 @@ def update_unmatched(revision: Revision, captures: DataFrame, events: DataFrame)
     revision.replace(without_activity(waiting, activity), UNMATCHED)
 
 
-def start_unmatched_payments(streams: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_unmatched_payments(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep UNMATCHED current. A capture is listed at once, and leaves whenever a matching event turns up."""
     timed_captures = is_payment(CAPTURED) & F.isnotnull("event_at_utc")
-    captures = stage_gateway(streams[PAYMENTS]).where(timed_captures).drop("payment_status")
-    events = event_index(streams, BOOKING_FEEDS).select("booking_ref", "event_at").dropna()
+    captures = stage_gateway(tables[PAYMENTS]).where(timed_captures).drop("payment_status")
+    events = event_index(tables, BOOKING_FEEDS).select("booking_ref", "event_at").dropna()
 
     def apply(revision: Revision, rows: DataFrame) -> None:
         rows = materialize(rows, "arrivals")
@@ -76,5 +76,5 @@ def start_unmatched_payments(streams: Tables, store: TableStore, trigger: Trigge
 def stream_unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the three logs, and return the captures for which no booking event came within a day."""
     store = TableStore(spark)
-    start_unmatched_payments(replay(ParquetTables(spark, data_dir), EVENT_LOGS), store).awaitTermination()
+    start_unmatched_payments(replay(spark, data_dir, EVENT_LOGS), store).awaitTermination()
     return store.read(UNMATCHED)
