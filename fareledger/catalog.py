@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame
 
 from fareledger.incremental import booking_state, net_bookings, reconciliation
 from fareledger.jobs import build, daily, ingest, quarantine, reference_data, text_files
-from fareledger.learning import cancellations, currency, demand, fares
+from fareledger.learning import cancellations, currency, demand, fare_ranges, fares
 from fareledger.plans import queries
 from fareledger.quality import audits, drift, estimates, profiles, suite, timeliness
-from fareledger.reports import cash, commercial, history, lookalikes, variances
+from fareledger.reports import cash, commercial, history, orphan_matches, resubmissions, variances
 from fareledger.streaming import bookings, landing, payments, unmatched
 
 _MODULES = (
     queries,
     *(build, daily, ingest, quarantine, reference_data, text_files),
     *(suite, audits, drift, estimates, profiles, timeliness),
-    *(commercial, variances, cash, history, lookalikes),
+    *(commercial, variances, cash, history, orphan_matches, resubmissions),
     *(net_bookings, reconciliation, booking_state),
     *(landing, bookings, payments, unmatched),
-    *(currency, fares, cancellations, demand),
+    *(currency, fares, fare_ranges, cancellations, demand),
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {

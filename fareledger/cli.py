@@ -67,7 +67,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> int:
     tables = StreamedTables(spark, args.input, args.files_per_batch)
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
     if args.job == "landing":
-        running = [start_landing(tables[name], name, LandingZone(spark, args.output), trigger) for name in EVENT_LOGS]
+        running = [start_landing(tables, name, LandingZone(spark, args.output), trigger) for name in EVENT_LOGS]
     else:
         running = [STREAM_JOBS[args.job](tables, TableStore(spark, args.output), trigger)]
     if args.every:
@@ -91,6 +91,15 @@ def run_sql(spark: SparkSession, args: Namespace) -> int:
     return _deliver(spark.sql(args.statement), args)
 
 
+def run_tables(spark: SparkSession, args: Namespace) -> int:
+    """Print the Parquet folders that make up a job's output tables, or those that no table needs any more."""
+    store = TableStore(spark, args.output)
+    current = store.begin()
+    in_use = [folder for name in current.names for folder in current.folders(name)]
+    print(*(store.superseded_folders() if args.superseded else in_use), sep="\n")
+    return 0
+
+
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     parser = ArgumentParser(prog="fareledger", description="Booking and settlement analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -124,6 +133,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     stream.add_argument("--files-per-batch", type=int, help="the most files of each log that one batch takes")
 
     command("query", run_query, prints=True).add_argument("name", choices=QUERIES, metavar="name")
+
+    tables = commands.add_parser("tables", help=run_tables.__doc__, description=run_tables.__doc__)
+    tables.set_defaults(run=run_tables)
+    tables.add_argument("output", help="the folder that the job was given as --output")
+    tables.add_argument("--superseded", action="store_true")
     return parser.parse_args(argv)
 
 

@@ -6,38 +6,40 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from fareledger.functions.dates import utc_month
 from fareledger.scratch import scratch_folder
-from fareledger.sources.journal import list_names
 from fareledger.sources.store import Revision, TableStore
 
 _MONTH = "received_month"
 
 
-def split_by_arrival(log: DataFrame) -> tuple[str, dict[date, str]]:
-    """Copy a log into one folder per UTC month of arrival, in one pass. Returns their parent and the folders."""
-    root = scratch_folder(log.sparkSession, "arrivals")
-    log.withColumn(_MONTH, utc_month("received_at")).write.partitionBy(_MONTH).parquet(root)
-    names = list_names(log.sparkSession, root, f"{_MONTH}=*")
-    return root, {date.fromisoformat(name.removeprefix(f"{_MONTH}=")): f"{root}/{name}" for name in names}
+def split_by_arrival(log: DataFrame) -> str:
+    """Copy a log, in one pass, to a new scratch table that is partitioned by UTC month of arrival."""
+    path = scratch_folder(log.sparkSession, "arrivals")
+    log.withColumn(_MONTH, utc_month("received_at")).write.partitionBy(_MONTH).parquet(path)
+    return path
 
 
 def apply_months(store: TableStore, log: DataFrame, apply: Callable[[Revision, DataFrame, date], None]) -> None:
-    """Call `apply`, in order, with the rows of each month of `received_at` that the store hasn't had yet.
+    """Call `apply` month by month with the rows that arrived after those the store has had.
 
-    A month's writes and its number are committed together, so a stopped run resumes with the first unfinished
-    month. A month is final once applied: offer only months that are over.
+    A batch's writes are committed together with its last `received_at`. So a stopped run resumes with the first
+    unfinished month, and a month that wasn't over yet is continued by the next run.
     """
-    last_batch = store.begin().last_batch
-    if last_batch is not None:
-        log = log.where(utc_month("received_at") > date.fromordinal(last_batch))
-    rows = log.drop("received_at")
-    batches = {month: store.spark.read.schema(rows.schema).parquet(path) for month, path in split_by_arrival(log)[1].items()}
-    if last_batch is None and not batches:
+    applied_until = store.begin().last_batch
+    if applied_until is not None:
+        log = log.where(F.col("received_at") > F.timestamp_micros(F.lit(applied_until)))
+    schema = StructType([*log.schema, StructField(_MONTH, DateType())])
+    pending = store.spark.read.schema(schema).parquet(split_by_arrival(log))
+
+    batches = sorted(pending.groupBy(_MONTH).agg(F.unix_micros(F.max("received_at"))).collect())
+    if applied_until is None and not batches:
         # One batch without rows still creates the tables.
-        batches = {date(1970, 1, 1): rows.limit(0)}
-    for month in sorted(batches):
+        batches = [(date(1970, 1, 1), None)]
+    for month, last_arrival in batches:
         revision = store.begin()
-        apply(revision, batches[month], month)
-        revision.commit(month.toordinal())
+        apply(revision, pending.where(F.col(_MONTH) == month).drop(_MONTH, "received_at"), month)
+        revision.commit(last_arrival)

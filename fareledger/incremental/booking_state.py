@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from fareledger.incremental.tables import KeyedTable
 from fareledger.operators.changes import differences, merge_action
-from fareledger.operators.frames import union_feeds
 from fareledger.operators.joins import null_safe_join
 from fareledger.operators.state import fold
-from fareledger.parallel import for_each
 from fareledger.plans.bookings import BOOKING_KEY, FEED_STATES, collapse, to_copies
 from fareledger.plans.models import COPY_COLUMNS
 from fareledger.scratch import materialize, scratch_folder
-from fareledger.sources.exports import load_export, write_export_files
+from fareledger.sources.exports import load_exports, write_export_files
 from fareledger.sources.schemas import BOOKING_FEEDS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import ParquetTables, Tables
@@ -43,10 +41,10 @@ def merge_exports(store: TableStore, export_dir: str, status_codes: DataFrame) -
 
     Lines that can't be read replace the table `rejected_lines`.
     """
-    exports = for_each(store.spark, BOOKING_FEEDS, lambda feed: load_export(store.spark, f"{export_dir}/{feed}", feed))
+    logs, rejected = load_exports(store.spark, export_dir, BOOKING_FEEDS)
     revision = store.begin()
-    changes = merge_events(revision, {feed: export.records for feed, export in exports.items()}, status_codes)
-    revision.replace(union_feeds({feed: export.rejected for feed, export in exports.items()}, "source_name"), "rejected_lines")
+    changes = merge_events(revision, logs, status_codes)
+    revision.replace(rejected, "rejected_lines")
     revision.commit()
     copies = null_safe_join(_copies(BOOKING_STATE.read(revision), status_codes), changes, BOOKING_KEY, "left")
     return copies.select(*COPY_COLUMNS, merge_action(F.col("change")).alias("action"))

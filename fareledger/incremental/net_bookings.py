@@ -20,8 +20,7 @@ from fareledger.operators.frames import union_all
 from fareledger.operators.state import fold
 from fareledger.parallel import for_each
 from fareledger.plans.bookings import FEED_STATES, event_states, to_bookings
-from fareledger.plans.net_bookings import MART, MEASURES, SLICE, confirmed_bookings
-from fareledger.sources.schemas import BOOKING_FEEDS
+from fareledger.plans.net_bookings import MART, SLICE, confirmed_bookings
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import ParquetTables, Tables
 
@@ -71,17 +70,22 @@ def _movements(earlier: DataFrame, added: DataFrame, lookups: Tables) -> DataFra
     """Each touched booking's tallies: negative as it was before the batch, and positive as it is now."""
     versions = [earlier.withColumn("sign", F.explode(F.lit([-1, 1]))), added.withColumn("sign", F.lit(1))]
     states = fold(union_all(versions), ["pnr", "sign"], FEED_STATES.rules)
-    tallies = [F.lit(1), F.col("pax_count"), _is_term("pax_count"), F.col("fare_amount_pkr"), _is_term("fare_amount_pkr")]
-    return confirmed_bookings(to_bookings(states, lookups)).select(
-        *SLICE, *[F.when(F.col("sign") > 0, value).otherwise(-value).alias(name) for name, value in zip(_TALLIES, tallies)]
-    )
-
-
-def _is_term(column: str) -> Column:
-    return F.isnotnull(column).cast("int")
+    tallies = {
+        "bookings": F.lit(1),
+        "pax": F.col("pax_count"),
+        "pax_terms": F.isnotnull("pax_count").cast("int"),
+        "revenue": F.col("fare_amount_pkr"),
+        "revenue_terms": F.isnotnull("fare_amount_pkr").cast("int"),
+    }
+    signed = [F.when(F.col("sign") > 0, value).otherwise(-value).alias(name) for name, value in tallies.items()]
+    return confirmed_bookings(to_bookings(states, lookups)).select(*SLICE, *signed)
 
 
 def _measures(tallies: Column) -> Column:
     """The mart's measures from a slice's tallies; null if the slice has no bookings."""
-    values = [tallies.bookings, F.when(tallies.pax_terms > 0, tallies.pax), F.when(tallies.revenue_terms > 0, tallies.revenue)]
-    return F.when(tallies.bookings > 0, F.struct(*[value.alias(name) for name, value in zip(MEASURES, values)]))
+    measures = F.struct(
+        tallies["bookings"].alias("net_confirmed_bookings"),
+        F.when(tallies["pax_terms"] > 0, tallies["pax"]).alias("net_pax"),
+        F.when(tallies["revenue_terms"] > 0, tallies["revenue"]).alias("net_revenue_pkr"),
+    )
+    return F.when(tallies["bookings"] > 0, measures)

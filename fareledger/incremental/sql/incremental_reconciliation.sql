@@ -15,7 +15,8 @@ WITH settled AS (
 ), changes AS (
     FROM month_ends
     WINDOW booking AS (PARTITION BY pnr, source_feed ORDER BY batch_month)
-    QUALIFY lag(content) OVER booking IS DISTINCT FROM content OR lag(batch_month) OVER booking < batch_month - INTERVAL 1 MONTH
+    QUALIFY lag(content) OVER booking IS DISTINCT FROM content
+         OR lag(batch_month) OVER booking < batch_month - INTERVAL 1 MONTH
 )
 SELECT r.*, (SELECT max(batch_month) FROM changes c
              WHERE c.pnr IS NOT DISTINCT FROM r.booking_ref AND c.source_feed = r.source_feed) AS last_changed_month

@@ -88,7 +88,8 @@ class DailyJob:
     def days_without_success(self, until: datetime) -> DataFrame:
         """The UTC days since the first run on which none published or found nothing to do, or none ran at all."""
         runs = self.runs.read("at timestamp, status string").withColumn("job", F.lit("daily"))
-        return windows_without_success(runs, ["job"], "at", F.col("status").isin(PUBLISHED, SKIPPED), until=F.lit(until))
+        succeeded = F.col("status").isin(PUBLISHED, SKIPPED)
+        return windows_without_success(runs, ["job"], "at", succeeded, until=F.lit(until))
 
     def _as_sent(self, source: str) -> DataFrame:
         """A source with the fields that it really has: landing keeps even those that no model knows yet."""
@@ -133,10 +134,11 @@ def new_record_counts(spark: SparkSession, runs: Sequence[RunResult]) -> DataFra
     rows = []
     for number, run in enumerate(runs, 1):
         rebuilt = run.verdict is not None
-        rows += [(number, source, taken.new_records, taken.next_cursor, rebuilt) for source, taken in run.deliveries.items()]
+        for source, taken in run.deliveries.items():
+            rows.append((number, source, taken.new_records, taken.next_cursor, rebuilt))
         rows.append((number, "total", sum(taken.new_records for taken in run.deliveries.values()), None, rebuilt))
-    counts = literal_rows(spark, rows, "run_no int, source_name string, new_records bigint, next_cursor bigint, rebuilt boolean")
-    return counts.withColumn("next_cursor", F.timestamp_micros("next_cursor"))
+    schema = "run_no int, source_name string, new_records bigint, next_cursor bigint, rebuilt boolean"
+    return literal_rows(spark, rows, schema).withColumn("next_cursor", F.timestamp_micros("next_cursor"))
 
 
 def scheduled_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:

@@ -35,6 +35,12 @@ def read_cursors(ingest_cursors: DataFrame) -> dict[str, int | None]:
     return {**dict.fromkeys(SOURCE_TABLES), **dict(cursors)}
 
 
+def adopt_cursor(zone: LandingZone, source: str, ingest_cursors: DataFrame) -> None:
+    """Let a zone that has no cursor for a source yet start from the one in a table."""
+    if zone.cursor(source) is None:
+        zone.advance(source, read_cursors(ingest_cursors)[source])
+
+
 def since_cursor(rows: DataFrame, source: str, cursor: int | None) -> DataFrame:
     """The raw rows whose time is strictly after the cursor; without a cursor, all that have a time."""
     timed = rows.where(event_time(source).isNotNull())
@@ -119,12 +125,11 @@ def read_landed_range(
 
 
 def _ingest_log(spark: SparkSession, data_dir: str, output_dir: str | None, source: str) -> DataFrame:
-    """Ingest until an attempt finds nothing new. A zone without a cursor starts from the input's."""
-    tables, zone = ParquetTables(spark, data_dir), LandingZone(spark, output_dir)
-    if zone.cursor(source) is None:
-        zone.advance(source, read_cursors(tables["ingest_cursors"])[source])
-    while ingest(zone, source, tables[source]).new_records:
-        tables = ParquetTables(spark, data_dir)
+    """Ingest a log, and then once more for whatever came in meanwhile. Returns everything landed."""
+    zone = LandingZone(spark, output_dir)
+    adopt_cursor(zone, source, ParquetTables(spark, data_dir)["ingest_cursors"])
+    for _ in range(2):
+        ingest(zone, source, ParquetTables(spark, data_dir)[source])
     return zone.read(source)
 
 

@@ -35,7 +35,8 @@ def assign_dispositions(bookings: DataFrame, airlines: DataFrame) -> DataFrame:
     disposition = F.coalesce(*[F.when(applies, name) for name, applies in faults.items()], F.lit(PUBLISHED))
     # A reference has at most one row per feed, so this window is never large.
     counted = bookings.withColumn("_copies", F.count("*").over(Window.partitionBy("pnr")))
-    listed = look_up(counted.where(has_status(CONFIRMED)), airlines, {"airline_code": "carrier"}, _listed="airline_code")
+    confirmed = counted.where(has_status(CONFIRMED))
+    listed = look_up(confirmed, airlines, {"airline_code": "carrier"}, _listed="airline_code")
     return listed.select(*bookings.columns, disposition.alias("disposition"))
 
 

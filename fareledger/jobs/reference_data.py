@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareledger.jobs.ingest import Delivery, land_new_rows, read_cursors, since_cursor, up_to_cursor
-from fareledger.operators.changes import compare, differences, merge_action
+from fareledger.jobs.ingest import Delivery, adopt_cursor, land_new_rows, read_cursors, since_cursor, up_to_cursor
+from fareledger.operators.changes import compare, merge_action
 from fareledger.operators.frames import union_all, union_feeds
 from fareledger.operators.state import latest_state
 from fareledger.parallel import for_each
 from fareledger.plans.bookings import collapse, to_bookings
-from fareledger.plans.net_bookings import MEASURES, SLICE, net_metrics
+from fareledger.plans.net_bookings import net_metrics, restatement
 from fareledger.sources.landing import LandingZone
 from fareledger.sources.schemas import LOOKUP_COLUMNS, LOOKUP_KEYS, LOOKUPS, REFERENCE_DATA
 from fareledger.sources.tables import ParquetTables, Tables
@@ -47,28 +47,19 @@ def sync_reference(zone: LandingZone, changes: DataFrame, initial: Tables) -> De
     return delivery
 
 
-def restatement(states: DataFrame, old_lookups: Tables, new_lookups: Tables) -> DataFrame:
-    """The mart's slices that differ between two sets of lookups, with their measures under each."""
-    old, new = (net_metrics(to_bookings(states, lookups)) for lookups in (old_lookups, new_lookups))
-    measures = [
-        F.col(f"{version}.{measure}").alias(f"{version}_{short}")
-        for measure, short in zip(MEASURES, ("bookings", "pax", "revenue_pkr"))
-        for version in ("old", "new")
-    ]
-    return differences(old, new, SLICE).select(*SLICE, "change", *measures)
-
-
 def sync_reference_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the changes since the cursor, and return every stored lookup row with what happened to it."""
     tables, zone = ParquetTables(spark, data_dir), LandingZone(spark, output_dir)
-    if zone.cursor(REFERENCE_DATA) is None:
-        zone.advance(REFERENCE_DATA, read_cursors(tables["ingest_cursors"])[REFERENCE_DATA])
+    adopt_cursor(zone, REFERENCE_DATA, tables["ingest_cursors"])
     before = current_lookups(zone, tables)
     sync_reference(zone, tables["reference_changes"], tables)
     after = current_lookups(zone, tables)
 
-    action = merge_action(F.col("change")).alias("action")
-    rows = {name: compare(before[name], after[name], keys).select(*keys, "new.*", action) for name, keys in LOOKUP_KEYS.items()}
+    def with_actions(name: str) -> DataFrame:
+        versions = compare(before[name], after[name], LOOKUP_KEYS[name])
+        return versions.select(*LOOKUP_KEYS[name], "new.*", merge_action(F.col("change")).alias("action"))
+
+    rows = {name: with_actions(name) for name in LOOKUPS}
     return union_feeds(rows, "lookup_name").select("lookup_name", *LOOKUP_COLUMNS, "action")
 
 
@@ -77,4 +68,7 @@ def restate_after_reference_sync(spark: SparkSession, data_dir: str) -> DataFram
     tables = ParquetTables(spark, data_dir)
     cursor = read_cursors(tables["ingest_cursors"])[REFERENCE_DATA]
     pending = since_cursor(tables["reference_changes"], REFERENCE_DATA, cursor)
-    return restatement(collapse(tables), tables, {name: sync_lookup(tables[name], pending, name) for name in LOOKUPS})
+    synced = {name: sync_lookup(tables[name], pending, name) for name in LOOKUPS}
+    # Collapsing doesn't depend on the lookups, so Spark shuffles the logs once for both marts.
+    states = collapse(tables)
+    return restatement(net_metrics(to_bookings(states, tables)), net_metrics(to_bookings(states, synced)))

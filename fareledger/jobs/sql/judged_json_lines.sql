@@ -4,7 +4,8 @@ WITH objects AS (
     FROM feed_lines
     WHERE source_name <> 'payments' AND trim(line_text, ' ') <> ''
 ), declared (source_name, paths, kind) AS (
-    VALUES ('gds_bookings', 'pnr|status|carrier|channel|fare\.currency|(segments\[\d+\]\.)?(flight_no|origin|destination)', 'text'),
+    VALUES ('gds_bookings',
+         'pnr|status|carrier|channel|fare\.currency|(segments\[\d+\]\.)?(flight_no|origin|destination)', 'text'),
            ('gds_bookings', 'pax_count|segments\[\d+\]\.seq', 'integer'),
            ('gds_bookings', 'fare\.(base|tax)', 'money'),
            ('gds_bookings', 'record_created_utc|(segments\[\d+\]\.)?departure_local', 'time'),

@@ -2,8 +2,10 @@
 WITH versions AS (
     SELECT *,
            CASE lookup_name WHEN 'airlines' THEN [airline_code] WHEN 'airports' THEN [iata_code]
-                WHEN 'fx_rates' THEN [rate_date::VARCHAR, currency] WHEN 'status_codes' THEN [feed, raw_status] END AS key,
-           (airline_name, feed, airport_name, city, country_code, timezone, pkr_per_unit, canonical_status, notes) AS content
+                WHEN 'fx_rates' THEN [rate_date::VARCHAR, currency]
+                WHEN 'status_codes' THEN [feed, raw_status] END AS key,
+           (airline_name, feed, airport_name, city, country_code, timezone, pkr_per_unit, canonical_status,
+                notes) AS content
     FROM (
         FROM lookup_rows
         UNION ALL BY NAME

@@ -2,55 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.operators.frames import union_all, union_feeds
-from fareledger.parallel import for_each
 from fareledger.plans.models import StoredModels
 from fareledger.plans.staging import stage_gateway, stage_gds, stage_lcc
 from fareledger.scratch import scratch_folder
-from fareledger.sources.exports import LoadedExport, is_rejected, judge_lines, load_export, write_export_files
+from fareledger.sources.exports import is_rejected, judge_lines, load_export, load_exports, write_export_files
 from fareledger.sources.files import read_lookup_files, write_lookup_files
 from fareledger.sources.schemas import EVENT_LOGS, GDS, LCC, LOOKUP_COLUMNS, PAYMENTS
 from fareledger.sources.store import TableStore
 from fareledger.sources.tables import ParquetTables
 
 
-def find_rejects(feed_lines: DataFrame, sources: Sequence[str] = EVENT_LOGS) -> DataFrame:
+def find_rejects(feed_lines: DataFrame) -> DataFrame:
     """The rows of a table of export lines that give no record, with the `reason`. Headers and blanks aren't rejects."""
-    is_header = (F.col("source_name") == PAYMENTS) & (F.col("line_no") == 1)
-    judged = union_all(judge_lines(feed_lines.where((F.col("source_name") == name) & ~is_header), name).drop("record") for name in sources)
+    source = F.col("source_name")
+    lines = feed_lines.where((source != PAYMENTS) | (F.col("line_no") > 1))
+    judged = union_all(judge_lines(lines.where(source == name), name).drop("record") for name in EVENT_LOGS)
     return judged.where(is_rejected()).withColumnRenamed("verdict", "reason")
 
 
 def build_from_exports(export_dir: str, lookup_dir: str, store: TableStore) -> None:
     """Replace both marts and the table `rejected_lines` from the files in `<export_dir>/<log>` and CSV lookups."""
-    spark = store.spark
-    exports = for_each(spark, EVENT_LOGS, lambda source: load_export(spark, f"{export_dir}/{source}", source))
-    logs = {source: export.records for source, export in exports.items()}
-
+    logs, rejected = load_exports(store.spark, export_dir, EVENT_LOGS)
     revision = store.begin()
-    StoredModels({**logs, **read_lookup_files(spark, lookup_dir)}, write=revision.replace)
-    revision.replace(union_feeds({source: export.rejected for source, export in exports.items()}, "source_name"), "rejected_lines")
+    StoredModels({**logs, **read_lookup_files(store.spark, lookup_dir)}, write=revision.replace)
+    revision.replace(rejected, "rejected_lines")
     revision.commit()
 
 
 def read_gds_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of the GDS feed's JSON exports, of both generations, as flat rows."""
-    return stage_gds(_load_lines(spark, data_dir, GDS).records)
+    return stage_gds(_records_from_files(spark, data_dir, GDS))
 
 
 def read_lcc_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of the low-cost-carrier feed's JSON exports."""
-    return stage_lcc(_load_lines(spark, data_dir, LCC).records)
+    return stage_lcc(_records_from_files(spark, data_dir, LCC))
 
 
 def read_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of the gateway's CSV exports."""
-    return stage_gateway(_load_lines(spark, data_dir, PAYMENTS).records)
+    return stage_gateway(_records_from_files(spark, data_dir, PAYMENTS))
 
 
 def read_reference_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +57,21 @@ def read_reference_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the quarantine table with the export lines that can't be read, each with its place and reason."""
-    return TableStore(spark, output_dir).replace(find_rejects(ParquetTables(spark, data_dir)["feed_lines"]), "rejected_lines")
+    rejects = find_rejects(ParquetTables(spark, data_dir)["feed_lines"])
+    return TableStore(spark, output_dir).replace(rejects, "rejected_lines")
 
 
 def build_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build both marts from the export lines and lookups written out as text files; return the bookings mart."""
-    tables, folder, store = ParquetTables(spark, data_dir), scratch_folder(spark, "files"), TableStore(spark, output_dir)
+    tables, store = ParquetTables(spark, data_dir), TableStore(spark, output_dir)
+    folder = scratch_folder(spark, "files")
     write_export_files(tables["feed_lines"], folder)
     write_lookup_files(spark, tables, folder)
     build_from_exports(folder, folder, store)
     return store.read("net_bookings_mart")
 
 
-def _load_lines(spark: SparkSession, data_dir: str, source: str) -> LoadedExport:
+def _records_from_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     folder = scratch_folder(spark, "files")
     write_export_files(ParquetTables(spark, data_dir)["feed_lines"], folder, [source])
-    return load_export(spark, f"{folder}/{source}", source)
+    return load_export(spark, f"{folder}/{source}", source).records

@@ -52,10 +52,10 @@ class AdditiveModel:
     effects: tuple[tuple[Term, DataFrame], ...] = ()
 
     @classmethod
-    def fit(cls, training: DataFrame, target: str, terms: Sequence[Term], link: Link) -> AdditiveModel:
+    def fit(cls, training: DataFrame, target: Column, terms: Sequence[Term], link: Link) -> AdditiveModel:
         """Learn from one pass over `training`, which leaves one cell per distinct combination of the inputs."""
         inputs = sorted({column for term in terms for column in term})
-        cells = training.groupBy(*inputs).agg(_exact_sum(F.col(target)).alias("observed"), F.count("*").alias("rows"))
+        cells = training.groupBy(*inputs).agg(_exact_sum(target).alias("observed"), F.count("*").alias("rows"))
         cells = materialize(cells, "cells")
         expected = _exact_sum(F.col("predicted") * F.col("rows"))
         effect = link.effect(_exact_sum(F.col("observed")), expected, F.sum("rows")).alias("effect")

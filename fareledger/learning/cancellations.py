@@ -33,22 +33,25 @@ def score_cancellations(tables: Tables, cutoff: datetime = TRAINING_CUTOFF) -> D
     """Learn from the confirmed and cancelled bookings made before `cutoff`, and score those made since."""
     logs = {feed: tables[feed].withColumn("opening", _opening(feed)) for feed in BOOKING_FEEDS}
     copies = mark_kept(copies_with(logs, tables["status_codes"], "opening", F.min), tables["airlines"])
-    decided = copies.where(F.col("kept") & (has_status(CONFIRMED) | has_status(CANCELLED))).dropna(subset=["pnr", "opening"])
-    bookings = materialize(
-        decided.select(*BOOKING_KEY, "carrier", has_status(CANCELLED).alias("cancelled"), "opening.*"), "bookings"
+    decided = (
+        copies.where(F.col("kept") & (has_status(CONFIRMED) | has_status(CANCELLED)))
+        .dropna(subset=["pnr", "opening"])
+        .select(*BOOKING_KEY, "carrier", has_status(CANCELLED).alias("cancelled"), "opening.*")
     )
+    bookings = materialize(decided, "bookings")
 
     in_training = F.col("made_at") < cutoff
-    model = AdditiveModel.fit(bookings.where(in_training), "cancelled", TERMS, logistic(PRIOR_ROWS))
+    model = AdditiveModel.fit(bookings.where(in_training), F.col("cancelled"), TERMS, logistic(PRIOR_ROWS))
     scored = model.predict(bookings.where(~in_training), "cancel_probability")
     return scored.select(*BOOKING_KEY, "carrier", "cancelled", "cancel_probability")
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a cancelled booking scores higher than a confirmed one; None unless there are both."""
-    steps = scored.groupBy(F.floor(F.col("cancel_probability") * ROC_STEPS))
+    step = F.floor(F.col("cancel_probability") * ROC_STEPS)
+    steps = scored.groupBy(step).agg(F.count_if("cancelled"), F.count_if(~F.col("cancelled")))
     area = all_cancelled = confirmed_below = 0
-    for _, cancelled, confirmed in sorted(steps.agg(F.count_if("cancelled"), F.count_if(~F.col("cancelled"))).collect()):
+    for _, cancelled, confirmed in sorted(steps.collect()):
         area += cancelled * (confirmed_below + confirmed / 2)
         all_cancelled += cancelled
         confirmed_below += confirmed

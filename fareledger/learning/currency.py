@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from fareledger.learning.additive import level_of
 from fareledger.learning.features import log_band, per_passenger
 from fareledger.operators.joins import look_up
-from fareledger.plans.bookings import feed_copies
+from fareledger.plans.bookings import add_pkr_fare, feed_copies
+from fareledger.plans.models import Models
+from fareledger.plans.net_bookings import net_metrics, restatement
 from fareledger.plans.vocabulary import REPORTING_CURRENCY
 from fareledger.scratch import materialize
 from fareledger.sources.schemas import LCC
@@ -45,7 +47,8 @@ def learn_currencies(training: DataFrame) -> DataFrame:
     levels = training.select(F.explode(F.array(*map(level_of, CONTEXTS))).alias("level"), "fare_currency")
     votes = levels.groupBy("level", "fare_currency").agg(F.count("*").alias("votes"))
     confidence = (F.max("votes") + 1) / (F.sum("votes") + 2)
-    return votes.groupBy("level").agg(F.max(F.struct("votes", "fare_currency")).withField("confidence", confidence).alias("choice"))
+    choice = F.max(F.struct("votes", "fare_currency")).withField("confidence", confidence)
+    return votes.groupBy("level").agg(choice.alias("choice"))
 
 
 def predict_currencies(bookings: DataFrame, model: DataFrame) -> DataFrame:
@@ -64,7 +67,8 @@ def predict_currencies(bookings: DataFrame, model: DataFrame) -> DataFrame:
 
 def infer_currencies(tables: Tables, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Learn from the bookings made before `cutoff` that state a currency, and predict for all the others."""
-    latest = feed_copies(tables[LCC], LCC, tables["status_codes"], carry=["src"]).dropna(subset=["pnr", "booking_made_at"])
+    latest = feed_copies(tables[LCC], LCC, tables["status_codes"], carry=["src"])
+    latest = latest.dropna(subset=["pnr", "booking_made_at"])
     fare = per_passenger("fare_amount")
     described = look_up(latest, tables["airports"], {"iata_code": "origin"}, country_code="country_code").withColumns(
         {"amount_band": log_band(fare, per_doubling=1), "magnitude": F.round(F.log10(fare))}
@@ -95,3 +99,14 @@ def infer_missing_currency(spark: SparkSession, data_dir: str, cutoff: datetime
     predictions = infer_currencies(ParquetTables(spark, data_dir), cutoff)
     log.info("Of %d held-out currencies, the model gets %d wrong and assuming PKR %d", *holdout_errors(predictions))
     return predictions
+
+
+def restate_with_inferred_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart rows that would change if the predicted currency took the place of the flat PKR default."""
+    models = Models.open(spark, data_dir)
+    missing = infer_currencies(models.tables).where(F.col("role") == "missing")
+    guesses = missing.select("pnr", "predicted_currency")
+    guess = F.when(F.col("currency_was_defaulted"), F.col("predicted_currency"))
+    bookings = models.bookings_local_departure.join(guesses, "pnr", "left")
+    corrected = bookings.withColumn("fare_currency", F.coalesce(guess, "fare_currency"))
+    return restatement(models.net_bookings_mart, net_metrics(add_pkr_fare(corrected, models.tables["fx_rates"])))

@@ -32,31 +32,31 @@ def backtest_pickup(tables: Tables, cutoff: date = CUTOFF, horizon_days: int = H
     movements = net_movements(tables, utc_date("received_at"), SLICE).select(*SLICE, "period", "net_pax")
     movements = materialize(movements, "movements")
     known = F.col("period") < cutoff
-    recent = movements.where(known & (F.col("period") >= cutoff - timedelta(LEARNING_DAYS)))
+    positions = movements.groupBy(*SLICE).agg(
+        total("net_pax", known).alias("booked_pax"), total("net_pax").alias("actual_pax")
+    )
 
-    # Entry n is the daily intake for departures at most n days away, as a share of all the recent intake.
-    days_ahead, days_seen = F.datediff("departure_date_local", "period"), F.datediff(F.lit(cutoff), F.min("period"))
-    shares = [F.try_divide(total("net_pax", days_ahead <= days), total("net_pax") * days_seen) for days in range(horizon_days)]
-    pickup_curve = recent.agg(F.array(*shares)).scalar()
+    recent = movements.where(known & (F.col("period") >= cutoff - timedelta(LEARNING_DAYS)))
+    intakes = recent.groupBy("airline_code").agg(total("net_pax").alias("intake"))
+    pickup = F.get(_pickup_curve(recent, cutoff, horizon_days), F.col("days_away")) * F.col("intake")
+    forecast = F.greatest(F.col("booked_pax") + F.coalesce(pickup, F.lit(0.0)), F.lit(0.0))
 
-    intake = recent.groupBy("airline_code").agg(total("net_pax").alias("intake"))
-    positions = movements.groupBy(*SLICE).agg(total("net_pax", known).alias("booked_pax"), total("net_pax").alias("actual_pax"))
     dates = F.lit([cutoff + timedelta(days) for days in range(horizon_days)])
-    slices = tables["airlines"].select("airline_code", F.posexplode(dates).alias("days", "departure_date_local"))
-    pickup = F.coalesce(F.get(pickup_curve, F.col("days")) * F.col("intake"), F.lit(0.0))
     return (
-        slices.join(positions, list(SLICE), "left")
-        .join(intake, "airline_code", "left")
+        tables["airlines"]
+        .select("airline_code", F.posexplode(dates).alias("days_away", "departure_date_local"))
+        .join(positions, list(SLICE), "left")
+        .join(intakes, "airline_code", "left")
         .fillna(0, ["booked_pax", "actual_pax"])
-        .select(*SLICE, "booked_pax", "actual_pax", F.greatest(F.col("booked_pax") + pickup, F.lit(0.0)).alias("forecast_pax"))
+        .select(*SLICE, "booked_pax", "actual_pax", forecast.alias("forecast_pax"))
     )
 
 
 def backtest_errors(forecast: DataFrame) -> Row:
     """The summed absolute error of the `model`, and of the `baseline` that expects no further change."""
-    actual = F.col("actual_pax")
     return forecast.agg(
-        total(F.abs(F.col("forecast_pax") - actual)).alias("model"), total(F.abs(F.col("booked_pax") - actual)).alias("baseline")
+        total(F.abs(F.col("forecast_pax") - F.col("actual_pax"))).alias("model"),
+        total(F.abs(F.col("booked_pax") - F.col("actual_pax"))).alias("baseline"),
     ).first()
 
 
@@ -65,3 +65,16 @@ def net_pax_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
     forecast = materialize(backtest_pickup(ParquetTables(spark, data_dir), cutoff), "forecast")
     log.info("Backtest error: %.0f passengers, against %d for the bookings so far", *backtest_errors(forecast))
     return forecast
+
+
+def _pickup_curve(recent: DataFrame, cutoff: date, horizon_days: int) -> Column:
+    """An array whose entry n is what a departure n days away will still gain, per passenger of recent intake.
+
+    That departure has one selling day left at each distance up to n, so it gains what an average recent day took
+    in for all departures that near.
+    """
+    days_ahead = F.datediff("departure_date_local", "period").alias("days_ahead")
+    by_distance = recent.groupBy(days_ahead).agg(F.sum("net_pax").alias("pax"), F.min("period").alias("since"))
+    intake_days = total("pax") * F.datediff(F.lit(cutoff), F.min("since"))
+    gains = [F.try_divide(total("pax", F.col("days_ahead") <= days), intake_days) for days in range(horizon_days)]
+    return by_distance.agg(F.array(*gains)).scalar()

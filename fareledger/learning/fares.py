@@ -1,19 +1,16 @@
-"""What a booking should cost: an expected fare for each, and each route's normal range."""
+"""The fare that a booking should have, to put a figure on revenue that is missing or rests on an assumed currency."""
 
 from __future__ import annotations
 
 import logging
 from datetime import datetime, timezone
-from itertools import count
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.functions.dates import utc_date
 from fareledger.learning.additive import AdditiveModel, linear
-from fareledger.learning.features import lead_band, per_passenger
-from fareledger.operators.frames import union_all
-from fareledger.operators.joins import broadcast_if_small
+from fareledger.learning.features import ROUTE, lead_band, per_passenger
 from fareledger.plans.bookings import BOOKING_KEY, has_status
 from fareledger.plans.models import Models
 from fareledger.plans.vocabulary import CONFIRMED
@@ -23,83 +20,52 @@ log = logging.getLogger(__name__)
 
 TRAINING_CUTOFF = datetime(2026, 1, 15, tzinfo=timezone.utc)
 
-ROUTE = ("origin", "destination")
-
 # The route explains the most, so it goes first; it comes again to take back what belonged to the other terms.
 TERMS = (ROUTE, ("source_feed", "leg_count"), ("lead_band",), ("carrier",), ROUTE)
 PRIOR_ROWS = 0.5
 
-OUTLIER_DEVIATIONS = 3
-# Keeps floating-point noise from making outliers of a route's equal fares.
-OUTLIER_SLACK = 0.000001
-
 
 def estimate_fares(bookings: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Add `expected_pkr` and a `role` to the confirmed bookings, learning from trusted ones made before `cutoff`.
+    """The confirmed bookings with a `role` and `expected_pkr`, learned from the trusted ones made before `cutoff`.
 
     A fare is trusted if it is positive and its currency was stated. The model is multiplicative, per passenger.
     """
-    eligible = bookings.where(has_status(CONFIRMED) & (F.col("pax_count") > 0)).dropna(subset=["pnr", "booking_made_at"])
     trusted = (F.col("fare_amount_pkr") > 0) & ~F.col("currency_was_defaulted")
-    role = F.when(trusted & (F.col("booking_made_at") < cutoff), "training").when(trusted, "holdout").otherwise("suspect")
-    described = eligible.select(
-        *BOOKING_KEY,
-        *ROUTE,
-        "carrier",
-        "leg_count",
-        "pax_count",
-        "fare_amount_pkr",
-        role.alias("role"),
-        lead_band("departure_date_local", utc_date("booking_made_at")).alias("lead_band"),
+    early = F.col("booking_made_at") < cutoff
+    described = materialize(
+        bookings.where(has_status(CONFIRMED) & (F.col("pax_count") > 0))
+        .dropna(subset=["pnr", "booking_made_at"])
+        .select(
+            *BOOKING_KEY,
+            *ROUTE,
+            "carrier",
+            "leg_count",
+            "pax_count",
+            "fare_amount_pkr",
+            F.when(trusted & early, "training").when(trusted, "holdout").otherwise("suspect").alias("role"),
+            lead_band("departure_date_local", utc_date("booking_made_at")).alias("lead_band"),
+        ),
+        "bookings",
     )
-    described = materialize(described, "bookings")
-    training = described.where(F.col("role") == "training").withColumn("log_fare", F.log(per_passenger("fare_amount_pkr")))
-    predicted = AdditiveModel.fit(training, "log_fare", TERMS, linear(PRIOR_ROWS)).predict(described, "log_fare")
-    return predicted.withColumn("expected_pkr", F.exp("log_fare") * F.col("pax_count"))
+    training = described.where(F.col("role") == "training")
+    model = AdditiveModel.fit(training, F.log(per_passenger("fare_amount_pkr")), TERMS, linear(PRIOR_ROWS))
+    return model.predict(described, "log_fare").withColumn("expected_pkr", F.exp("log_fare") * F.col("pax_count"))
 
 
 def holdout_errors(estimates: DataFrame) -> Row:
     """The held-out `bookings`, and the median log error of the `model` and of a `baseline` of one fare for all."""
-    usual_fare = estimates.where(F.col("role") == "training").agg(F.percentile_approx(per_passenger("fare_amount_pkr"), 0.5))
-    guesses = {"model": F.col("expected_pkr"), "baseline": usual_fare.scalar() * F.col("pax_count")}
-    errors = estimates.where(F.col("role") == "holdout").select(
-        *[F.abs(F.log(guess / F.col("fare_amount_pkr"))).alias(name) for name, guess in guesses.items()]
-    )
-    return errors.agg(F.count("*").alias("bookings"), *[F.percentile_approx(name, 0.5).alias(name) for name in guesses]).first()
-
+    training, holdout = (estimates.where(F.col("role") == role) for role in ("training", "holdout"))
+    usual_fare = training.agg(F.percentile_approx(per_passenger("fare_amount_pkr"), 0.5)).scalar()
 
-def normal_fare_ranges(bookings: DataFrame) -> DataFrame:
-    """Per route, the fares per passenger that remain once removing outliers, again and again, removes no more.
+    def median_error(guess: Column) -> Column:
+        return F.percentile_approx(F.abs(F.log(guess / F.col("fare_amount_pkr"))), 0.5)
 
-    What remains of a route is always a range of log fares. So no pass rewrites the fares: it narrows one pair of
-    limits per route, and a route drops out of the passes as soon as its lowest and highest fare are inside them.
-    """
-    priced = bookings.where(has_status(CONFIRMED) & (F.col("fare_amount_pkr") > 0) & (F.col("pax_count") > 0))
-    fares = materialize(priced.dropna(subset=list(ROUTE)).select(*ROUTE, per_passenger("fare_amount_pkr").alias("fare")), "fares")
-    log_fare = F.log("fare")
-    reach = F.stddev_pop(log_fare) * OUTLIER_DEVIATIONS + OUTLIER_SLACK
-    lower, upper = F.greatest(F.avg(log_fare) - reach, F.min(log_fare)), F.least(F.avg(log_fare) + reach, F.max(log_fare))
-
-    remaining, finished = fares.withColumn("bookings", F.lit(None).cast("bigint")), []
-    for removals in count():
-        routes = remaining.groupBy(*ROUTE).agg(
-            F.coalesce(F.max("bookings"), F.count("*")).alias("bookings"),
-            F.coalesce(F.max("bookings") - F.count("*"), F.lit(0)).alias("outliers"),
-            F.lit(removals).alias("rounds"),
-            F.min("fare").alias("low_pkr"),
-            F.exp(F.avg(log_fare)).alias("typical_pkr"),
-            F.max("fare").alias("high_pkr"),
-            lower.alias("lower"),
-            upper.alias("upper"),
-            ((lower > F.min(log_fare)) | (upper < F.max(log_fare))).alias("has_outliers"),
-        )
-        routes = materialize(routes, "routes")
-        finished.append(routes.where(~F.col("has_outliers")))
-        limits = routes.where("has_outliers").select(*ROUTE, "bookings", "lower", "upper")
-        if limits.isEmpty():
-            break
-        remaining = fares.join(broadcast_if_small(limits), list(ROUTE)).where(log_fare.between(F.col("lower"), F.col("upper")))
-    return union_all(finished).drop("lower", "upper", "has_outliers")
+    errors = holdout.withColumn("usual_pkr", usual_fare * F.col("pax_count")).agg(
+        F.count("*").alias("bookings"),
+        median_error(F.col("expected_pkr")).alias("model"),
+        median_error(F.col("usual_pkr")).alias("baseline"),
+    )
+    return errors.first()
 
 
 def expected_fare_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
@@ -107,8 +73,3 @@ def expected_fare_model(spark: SparkSession, data_dir: str, cutoff: datetime = T
     estimates = estimate_fares(Models.open(spark, data_dir).bookings_fx_converted, cutoff)
     log.info("Median log error on %d held-out fares: %s, against %s for one fare for all", *holdout_errors(estimates))
     return estimates.where(F.col("role") != "training").select(*BOOKING_KEY, "role", "fare_amount_pkr", "expected_pkr")
-
-
-def fare_outlier_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's normal range of fares per passenger, and how many bookings lie outside it."""
-    return normal_fare_ranges(Models.open(spark, data_dir).bookings_fx_converted)

@@ -22,8 +22,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _stored_edges(links: DataFrame, left: str, right: str) -> DataFrame:
-    edges = links.where(F.col(left) != F.col(right))
-    return materialize(edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).distinct(), "edges")
+    edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+    return materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -18,9 +18,9 @@ def attach_zone(rows: DataFrame, airports: DataFrame, airport: str, zone: str) -
     return look_up(rows, airports, {"iata_code": airport}, **{zone: "timezone"})
 
 
-def attach_rate(rows: DataFrame, fx_rates: DataFrame, currency: Column | str, day: Column | str, rate: str) -> DataFrame:
+def attach_rate(rows: DataFrame, rates: DataFrame, currency: Column | str, day: Column | str, rate: str) -> DataFrame:
     """Add a currency's PKR rate on exactly that day as the column `rate`. No other day's rate stands in."""
-    return look_up(rows, fx_rates, {"currency": currency, "rate_date": day}, **{rate: "pkr_per_unit"})
+    return look_up(rows, rates, {"currency": currency, "rate_date": day}, **{rate: "pkr_per_unit"})
 
 
 def prefer_home_source(

@@ -50,18 +50,24 @@ def windows_without_success(
     return windows.where(F.col("stale_windows") > 0)
 
 
-def missed_by_cursor(events: DataFrame, source: str, time: str, arrival: str, run_hour: int) -> DataFrame:
-    """Per source and daily run at `run_hour` UTC, the rows that arrived with a time the cursor had passed."""
+def with_daily_cursor(events: DataFrame, source: str, time: str, arrival: str, run_hour: int) -> DataFrame:
+    """Add the `run_date` of the first daily run at `run_hour` UTC that can see a row, and its `cursor_before`.
+
+    That cursor is the newest time among the source's rows of all earlier runs. A row at or behind it is missed.
+    """
     just_before_run = F.timestamp_micros(F.unix_micros(arrival) - run_hour * 3_600_000_000 - 1)
     assigned = events.withColumn("run_date", F.date_add(utc_date(just_before_run), 1))
-
     earlier_runs = Window.partitionBy(source).orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     runs = assigned.groupBy(source, "run_date").agg(F.max(time).alias("newest"))
     cursors = materialize(runs.withColumn("cursor", F.max("newest").over(earlier_runs)), "run-cursors")
+    return look_up(assigned, cursors, {source: source, "run_date": "run_date"}, cursor_before="cursor")
+
 
+def missed_by_cursor(events: DataFrame, source: str, time: str, arrival: str, run_hour: int) -> DataFrame:
+    """Per source and daily run, the rows that arrived, and those whose time the cursor had already passed."""
     missed_at = F.when(F.col(time) <= F.col("cursor_before"), F.col(time))
     return (
-        look_up(assigned, cursors, {source: source, "run_date": "run_date"}, cursor_before="cursor")
+        with_daily_cursor(events, source, time, arrival, run_hour)
         .groupBy(source, "run_date", "cursor_before")
         .agg(
             F.count("*").alias("arrived_rows"),

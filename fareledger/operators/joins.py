@@ -82,4 +82,5 @@ def _salts_per_hot_value(rows: DataFrame, value: Column) -> dict[int, int]:
     """The values that would fill much of a shuffle partition by themselves, of which there are boundedly many."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hitters = heavy_hitters(rows, value, max(0.5 / partitions, LEAST_HOT_SHARE)).collect()
-    return {hot.value: math.ceil(SALTS_PER_PARTITION * partitions * hot.occurrences / hot.total_rows) for hot in hitters}
+    all_salts = SALTS_PER_PARTITION * partitions
+    return {hot.value: math.ceil(all_salts * hot.occurrences / hot.total_rows) for hot in hitters}

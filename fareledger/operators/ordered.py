@@ -61,7 +61,11 @@ class OrderedGroups:
         pieces = (
             null_safe_join(rows, self._crossing_groups, self._keys, "left_semi")
             .groupBy(_SLICE, *self._keys)
-            .agg(F.count("*").alias("_rows"), F.min(ranked)["value"].alias("_first"), F.max(ranked)["value"].alias("_last"))
+            .agg(
+                F.count("*").alias("_rows"),
+                F.min(ranked)["value"].alias("_first"),
+                F.max(ranked)["value"].alias("_last"),
+            )
         )
         across = Window.partitionBy(*self._keys).orderBy(_SLICE)
         return pieces.select(

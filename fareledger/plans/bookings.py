@@ -20,7 +20,7 @@ from fareledger.operators.cleanse import conform, default_with_flag, merge_shape
 from fareledger.operators.enrich import attach_rate, attach_zone, map_codes, prefer_home_source
 from fareledger.operators.state import SourceStates, fold, latest_state
 from fareledger.plans.staging import stage_gds, stage_lcc
-from fareledger.plans.vocabulary import REPORTING_CURRENCY
+from fareledger.plans.vocabulary import CANCELLED, CONFIRMED, PENDING, REPORTING_CURRENCY
 from fareledger.sources.schemas import BOOKING_FEEDS, GDS, LCC
 from fareledger.sources.tables import Tables
 
@@ -58,6 +58,11 @@ def has_status(status: str) -> Column:
     return F.col("canonical_status").eqNullSafe(status)
 
 
+def is_unmapped() -> Column:
+    """Whether a booking has none of the three canonical statuses."""
+    return ~(has_status(CONFIRMED) | has_status(CANCELLED) | has_status(PENDING))
+
+
 def snapshots(raw: DataFrame, feed: str, carry: Sequence[str] = ()) -> DataFrame:
     """A feed's raw events under the names that both feeds share, followed by the raw columns in `carry`."""
     if feed == GDS:
@@ -83,7 +88,8 @@ def snapshots(raw: DataFrame, feed: str, carry: Sequence[str] = ()) -> DataFrame
 
 def event_states(logs: Tables, carry: Sequence[str] = ()) -> DataFrame:
     """Each raw event of both feeds as a one-event state of its booking reference."""
-    return FEED_STATES.from_events({feed: snapshots(logs[feed], feed, carry) for feed in BOOKING_FEEDS}, ["pnr", *carry])
+    events = {feed: snapshots(logs[feed], feed, carry) for feed in BOOKING_FEEDS}
+    return FEED_STATES.from_events(events, ["pnr", *carry])
 
 
 def collapse(logs: Tables) -> DataFrame:
@@ -120,7 +126,11 @@ def counted_copies(logs: Tables, status_codes: DataFrame) -> DataFrame:
 
 
 def feed_copies(
-    raw: DataFrame, feed: str, status_codes: DataFrame, default_currency: str = REPORTING_CURRENCY, carry: Sequence[str] = ()
+    raw: DataFrame,
+    feed: str,
+    status_codes: DataFrame,
+    default_currency: str = REPORTING_CURRENCY,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The bookings of one feed alone, for work that has no reason to read the other."""
     time = FEED_STATES.time

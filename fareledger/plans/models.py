@@ -150,7 +150,8 @@ class StoredModels(Models):
         default_currency: str = REPORTING_CURRENCY,
     ):
         super().__init__(tables, default_currency)
-        stored = write(self.priced_copies.select(*PRICED_COLUMNS, "fare_base", "fare_tax", "copy_count", "kept"), "priced_copies")
+        copies = self.priced_copies.select(*PRICED_COLUMNS, "fare_base", "fare_tax", "copy_count", "kept")
+        stored = write(copies, "priced_copies")
         self.copies = self.judged_copies = self.dated_copies = self.priced_copies = stored
         for name, mart in for_each(stored.sparkSession, marts, lambda name: write(self[name], name)).items():
             setattr(self, name, mart)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareledger.operators.changes import differences
 from fareledger.plans.bookings import has_status
 from fareledger.plans.vocabulary import CONFIRMED
 
@@ -32,3 +33,13 @@ def net_metrics(bookings: DataFrame, by: Sequence[str] = SLICE) -> DataFrame:
 def in_mart_order(mart: DataFrame) -> DataFrame:
     """Sorted by airline and date, nulls last."""
     return mart.orderBy(*map(F.asc_nulls_last, SLICE))
+
+
+def restatement(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
+    """The slices in which two marts differ, with their `change` and the measures of each side by side."""
+    measures = [
+        F.col(f"{version}.{measure}").alias(f"{version}_{short_name}")
+        for measure, short_name in zip(MEASURES, ("bookings", "pax", "revenue_pkr"))
+        for version in ("old", "new")
+    ]
+    return differences(old_mart, new_mart, SLICE).select(*SLICE, "change", *measures)

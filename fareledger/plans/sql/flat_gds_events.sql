@@ -1,7 +1,8 @@
 -- Every GDS event in the flat shape, with its time of arrival.
 SELECT pnr, record_created_utc, status, carrier, pax_count,
        fare.base AS fare_base, fare.tax AS fare_tax, fare.currency AS fare_currency, channel,
-       ifnull(flight_no, list_min([{n: s.seq, v: s.flight_no} FOR s IN numbered IF s.flight_no IS NOT NULL]).v) AS flight_no,
+       ifnull(flight_no, list_min([{n: s.seq, v: s.flight_no} FOR s IN numbered IF s.flight_no IS NOT NULL]).v)
+            AS flight_no,
        ifnull(origin, list_min([{n: s.seq, v: s.origin} FOR s IN numbered IF s.origin IS NOT NULL]).v) AS origin,
        ifnull(destination,
               list_min([{n: s.seq, v: s.destination} FOR s IN numbered IF s.destination IS NOT NULL]).v) AS destination,

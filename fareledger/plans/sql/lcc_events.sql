@@ -1,5 +1,6 @@
 -- Every low-cost event, repaired, with its canonical status. Within a booking, a lower precedence wins.
-SELECT booking_reference AS pnr, 'lcc_bookings' AS source_feed, to_timestamp(created_ts) AS event_at, state AS raw_status,
+SELECT booking_reference AS pnr, 'lcc_bookings' AS source_feed, to_timestamp(created_ts) AS event_at,
+       state AS raw_status,
        (SELECT c.canonical_status FROM status_codes c WHERE c.feed = 'lcc_bookings' AND c.raw_status = e.state)
            AS canonical_status,
        airline_code AS carrier, flight, string_split(route, '-')[1] AS origin,

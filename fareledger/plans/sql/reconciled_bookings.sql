@@ -7,5 +7,6 @@ SELECT b.*, b.pnr AS booking_ref,
 FROM bookings_fx_converted b
 LEFT JOIN payment_ledger l ON l.booking_ref = b.pnr
 LEFT JOIN fx_rates r
-       ON r.rate_date = timezone('UTC', b.booking_made_at)::DATE AND r.currency = ifnull(l.payment_currency, b.fare_currency)
+       ON r.rate_date = timezone('UTC', b.booking_made_at)::DATE
+            AND r.currency = ifnull(l.payment_currency, b.fare_currency)
 WHERE b.canonical_status = 'CONFIRMED' AND b.fare_amount_pkr IS NOT NULL

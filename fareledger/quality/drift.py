@@ -27,31 +27,42 @@ def field_drift(feed_lines: DataFrame) -> DataFrame:
     # A null stands for the line itself among its keys, so that one pass also counts each feed's lines.
     keys = F.concat(F.array_distinct(F.map_keys("members")), F.array(F.lit(None)))
     seen = _booking_objects(feed_lines).select("source_name", F.explode(keys).alias("field"))
-    declared = [(feed, name, True) for feed in BOOKING_FEEDS for name in EXPORT_SCHEMAS[feed].fieldNames()]
-    counts = (
-        union_all([seen, literal_rows(feed_lines.sparkSession, declared, "source_name string, field string, declared boolean")])
+    declared = literal_rows(
+        feed_lines.sparkSession,
+        [(feed, name, True) for feed in BOOKING_FEEDS for name in EXPORT_SCHEMAS[feed].fieldNames()],
+        "source_name string, field string, declared boolean",
+    )
+    counts = materialize(
+        union_all([seen, declared])
         .groupBy("source_name", "field")
-        .agg(F.count_if(F.isnull("declared")).alias("present_rows"), (F.count("declared") > 0).alias("is_declared"))
+        .agg(F.count_if(F.isnull("declared")).alias("present_rows"), F.max("declared").alias("declared")),
+        "field-counts",
+    )
+    fields, line_counts = counts.where(F.isnotnull("field")), counts.where(F.isnull("field"))
+
+    absent = F.coalesce("lines", F.lit(0)) - F.col("present_rows")
+    drift = (
+        F.when(F.isnull("declared"), "unexpected")
+        .when(F.col("present_rows") == 0, "missing")
+        .when(absent > 0, "sometimes_absent")
+        .otherwise("none")
     )
-    counts = materialize(counts, "field-counts")
-    fields = look_up(
-        counts.where(F.isnotnull("field")), counts.where(F.isnull("field")), {"source_name": "source_name"}, lines="present_rows"
+    return look_up(fields, line_counts, {"source_name": "source_name"}, lines="present_rows").select(
+        "source_name", "field", "present_rows", absent.alias("absent_rows"), drift.alias("drift")
     )
-    present, absent = F.col("present_rows"), F.coalesce("lines", F.lit(0)) - F.col("present_rows")
-    drift = F.when(~F.col("is_declared"), "unexpected").when(present == 0, "missing").when(absent > 0, "sometimes_absent")
-    return fields.select("source_name", "field", present, absent.alias("absent_rows"), drift.otherwise("none").alias("drift"))
 
 
 def observed_schema(feed_lines: DataFrame) -> DataFrame:
     """Per booking feed, every path and JSON type that occurs, with its numbers of values and of lines."""
-    containers = F.regexp_count("line_text", F.lit(r"[{\[]"))
-    lines = _booking_objects(feed_lines).select("source_name", value_paths(F.col("members"), containers).alias("paths"))
+    opening_brackets = F.regexp_count("line_text", F.lit(r"[{\[]"))
+    lines = _booking_objects(feed_lines).withColumn("paths", value_paths(F.col("members"), opening_brackets))
     # Each line's paths are listed twice, once as they are and once without repeats, and so counted both ways.
-    lists = lines.select("source_name", F.posexplode(F.array("paths", F.array_distinct("paths"))).alias("list", "paths"))
+    both_lists = F.create_map(F.lit(False), "paths", F.lit(True), F.array_distinct("paths"))
     counts = (
-        lists.select("source_name", "list", F.inline("paths"))
+        lines.select("source_name", F.explode(both_lists).alias("per_line", "paths"))
+        .select("source_name", "per_line", F.inline("paths"))
         .groupBy("source_name", "path", "json_type")
-        .agg(F.count_if(F.col("list") == 0).alias("value_count"), F.count_if(F.col("list") == 1).alias("line_count"))
+        .agg(F.count_if(~F.col("per_line")).alias("value_count"), F.count_if("per_line").alias("line_count"))
     )
     types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("source_name", "path"))
     return counts.withColumn("mixed", types > 1)

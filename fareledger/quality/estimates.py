@@ -25,7 +25,8 @@ FLOODING_SHARE = 0.01
 
 def fare_quantiles(bookings: DataFrame) -> DataFrame:
     """Estimated quantiles of the confirmed PKR fares per airline and feed."""
-    estimates = F.percentile_approx(F.col("fare_amount_pkr").cast("double"), list(FARE_QUANTILES.values()), QUANTILE_ACCURACY)
+    fare = F.col("fare_amount_pkr").cast("double")
+    estimates = F.percentile_approx(fare, list(FARE_QUANTILES.values()), QUANTILE_ACCURACY)
     groups = bookings.where(is_billed()).groupBy(F.col("carrier").alias("airline_code"), "source_feed")
     return groups.agg(
         F.count("*").alias("bookings"),
@@ -39,8 +40,8 @@ def approx_feed_cardinality(spark: SparkSession, data_dir: str, output_dir: str
     One sketch per log and month is stored as the table `reference_sketches`. Every combination comes from
     merging those, without reading the logs again.
     """
-    events = event_index(ParquetTables(spark, data_dir)).where(F.col("event_at").isNotNull())
-    monthly = distinct_sketches(events.withColumn("month", utc_month("event_at")), ["source_name", "month"], "booking_ref")
+    events = event_index(ParquetTables(spark, data_dir)).withColumn("month", utc_month("event_at"))
+    monthly = distinct_sketches(events.dropna(subset="month"), ["source_name", "month"], "booking_ref")
     stored = TableStore(spark, output_dir).replace(monthly, "reference_sketches")
     return cube_sketches(stored, ["source_name", "month"]).select(
         F.coalesce("source_name", F.lit("all")).alias("source_name"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareledger.functions.dates import is_millisecond_epoch, utc_date, utc_week
 from fareledger.operators.enrich import attach_rate
 from fareledger.operators.frames import literal_rows
-from fareledger.plans.bookings import counted_copies, enrich, has_status
+from fareledger.plans.bookings import counted_copies, enrich, has_status, is_unmapped
 from fareledger.plans.models import Models
 from fareledger.plans.net_bookings import MEASURES, net_metrics
 from fareledger.plans.settlement import has_capture, is_billed, is_payment
@@ -30,7 +30,6 @@ _AGREEMENTS = {
 def profile_feeds(copies: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per feed that follows it through the layers, from its enriched copies with their event counts."""
     kept = F.col("kept")
-    unmapped = ~(has_status(CONFIRMED) | has_status(CANCELLED) | has_status(PENDING))
     counts = {
         "events": F.sum("event_count"),
         "bookings": F.count("*"),
@@ -38,7 +37,7 @@ def profile_feeds(copies: DataFrame, ledger: DataFrame) -> DataFrame:
         "defaulted_bookings": F.count_if("currency_was_defaulted"),
         "dropped_copies": F.count_if(~kept),
         **{status.lower(): F.count_if(kept & has_status(status)) for status in (CONFIRMED, CANCELLED, PENDING)},
-        "unmapped": F.count_if(kept & unmapped),
+        "unmapped": F.count_if(kept & is_unmapped()),
         "missing_rate": F.count_if(kept & F.col("fx_rate_missing")),
         "unpaid": F.count_if(kept & is_billed() & ~has_capture()),
     }
@@ -97,7 +96,8 @@ def reprice_in_paid_currency(bookings: DataFrame, payments: DataFrame, fx_rates:
     earliest = F.min(F.struct(F.isnull("event_at_utc"), "event_at_utc", "currency"))
     captures = payments.where(is_payment(CAPTURED) & F.col("currency").isNotNull())
     paid_in = captures.groupBy(F.col("booking_ref").alias("pnr")).agg(earliest["currency"].alias("paid_currency"))
-    rated = attach_rate(bookings.join(paid_in, "pnr", "left"), fx_rates, "paid_currency", utc_date("booking_made_at"), "rate")
+    paid = bookings.join(paid_in, "pnr", "left")
+    rated = attach_rate(paid, fx_rates, "paid_currency", utc_date("booking_made_at"), "rate")
     repriced = F.col("fare_amount") * F.col("rate")
     return rated.select(
         "pnr",

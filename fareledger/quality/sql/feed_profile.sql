@@ -16,6 +16,8 @@ sent AS (
     FROM feeds LEFT JOIN bookings_fx_converted USING (source_feed)
     GROUP BY ALL
 )
-SELECT * EXCLUDE (survivors), bookings - survivors AS dropped_copies, survivors - confirmed - cancelled - pending AS unmapped,
-       (SELECT count(*) FROM payment_reconciliation r WHERE r.source_feed = sent.source_feed AND NOT has_any_captured) AS unpaid
+SELECT * EXCLUDE (survivors), bookings - survivors AS dropped_copies,
+       survivors - confirmed - cancelled - pending AS unmapped,
+       (SELECT count(*) FROM payment_reconciliation r
+            WHERE r.source_feed = sent.source_feed AND NOT has_any_captured) AS unpaid
 FROM sent JOIN kept USING (source_feed)

@@ -1,13 +1,6 @@
--- uses: event_index
+-- uses: daily_cursors
 SELECT source_name, run_date, cursor_before, count(*) AS arrived_rows, count(*) - count(event_at) AS untimed_rows,
        count(*) FILTER (event_at <= cursor_before) AS missed_rows,
        min(event_at) FILTER (event_at <= cursor_before) AS oldest_missed_at
-FROM (
-    SELECT *, max(event_at) OVER (PARTITION BY source_name ORDER BY run_date
-                                  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS cursor_before
-    FROM (
-        SELECT *, timezone('UTC', received_at) AS arrival, arrival::DATE + if(arrival::TIME > TIME '02:00', 1, 0) AS run_date
-        FROM event_index
-    )
-)
+FROM daily_cursors
 GROUP BY ALL

@@ -1,8 +1,10 @@
 WITH timed AS (
-    SELECT method, status, timezone('UTC', event_ts_utc)::DATE AS window_date FROM payments WHERE event_ts_utc IS NOT NULL
+    SELECT method, status, timezone('UTC', event_ts_utc)::DATE AS window_date FROM payments
+    WHERE event_ts_utc IS NOT NULL
 ), calendar AS (
     SELECT method,
-           unnest((SELECT generate_series(min(window_date), max(window_date), INTERVAL 1 DAY) FROM timed))::DATE AS window_date
+           unnest((SELECT generate_series(min(window_date), max(window_date), INTERVAL 1 DAY) FROM timed))::DATE
+                AS window_date
     FROM (SELECT DISTINCT method FROM timed WHERE method IS NOT NULL)
 ), breaches AS (
     SELECT c.method, c.window_date, count(t.method) AS events,

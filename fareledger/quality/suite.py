@@ -81,8 +81,8 @@ def status_leaks(mart: DataFrame, bookings: DataFrame, status: str) -> DataFrame
         )
         .where("at_risk")
     )
-    compared = mart.join(recount, list(SLICE)).select(*SLICE, "net_confirmed_bookings", "expected_net_confirmed_bookings")
-    return compared.where(F.col("net_confirmed_bookings") != F.col("expected_net_confirmed_bookings"))
+    counted, recounted = F.col("net_confirmed_bookings"), F.col("expected_net_confirmed_bookings")
+    return mart.join(recount, list(SLICE)).where(counted != recounted).select(*SLICE, counted, recounted)
 
 
 def unconverted_bookings(bookings: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models.open(spark, data_dir)
     for check in null_checks(models):
         publish_view(check.violations, check.name.replace(":", "_").replace(".", "_"))
-    counts = {table: checks.null_counts(_subject(models, table), columns) for table, columns in REQUIRED_COLUMNS.items()}
+    counts = {name: checks.null_counts(_subject(models, name), columns) for name, columns in REQUIRED_COLUMNS.items()}
     subject = F.concat_ws(".", "table", "column").alias("subject")
     return union_feeds(counts, "table").select(subject, "total_rows", "null_rows")
 

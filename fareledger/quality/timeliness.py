@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from fareledger.functions.dates import utc_date
+from fareledger.functions.dates import SECONDS_PER_DAY, utc_date
 from fareledger.operators.cleanse import conform
-from fareledger.operators.freshness import missed_by_cursor, windows_without_success
+from fareledger.operators.freshness import missed_by_cursor, windows_without_success, with_daily_cursor
 from fareledger.plans.models import Models
 from fareledger.plans.settlement import is_payment
 from fareledger.plans.vocabulary import CAPTURED
@@ -21,6 +22,22 @@ def late_arrival_audit(spark: SparkSession, data_dir: str, run_hour: int = DAILY
     return missed_by_cursor(events, "source_name", "event_at", "received_at", run_hour)
 
 
+def lookback_recovery(spark: SparkSession, data_dir: str, run_hour: int = DAILY_RUN_HOUR_UTC) -> DataFrame:
+    """Per log and number of days that the daily run looks back, the share of the missed rows that it recovers."""
+    events = event_index(ParquetTables(spark, data_dir))
+    micros_behind = F.unix_micros("cursor_before") - F.unix_micros("event_at")
+    needed = (
+        with_daily_cursor(events, "source_name", "event_at", "received_at", run_hour)
+        .where(micros_behind >= 0)
+        .groupBy("source_name", (F.floor(micros_behind / (SECONDS_PER_DAY * 1_000_000)) + 1).alias("lookback_days"))
+        .count()
+    )
+    of_source = Window.partitionBy("source_name")
+    recovered = F.sum("count").over(of_source.orderBy("lookback_days"))
+    share = recovered / F.sum("count").over(of_source)
+    return needed.withColumns({"recovered_rows": recovered, "recovered_share": share}).drop("count")
+
+
 def stale_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC days on which a payment method captured nothing, and for how many days that had been so."""
     payments = Models.open(spark, data_dir).stage_payments

@@ -12,7 +12,7 @@ from fareledger.functions.money import total
 from fareledger.operators.frames import union_feeds
 from fareledger.operators.joins import look_up
 from fareledger.operators.state import fold
-from fareledger.plans.bookings import FEED_STATES, event_states, has_status, to_bookings
+from fareledger.plans.bookings import FEED_STATES, event_states, has_status, is_unmapped, to_bookings
 from fareledger.plans.models import Models
 from fareledger.plans.net_bookings import MEASURES, net_metrics
 from fareledger.plans.vocabulary import CANCELLED, CONFIRMED, PENDING
@@ -29,16 +29,18 @@ def sum_measures(mart: DataFrame, *by: str) -> DataFrame:
 def roll_up(mart: DataFrame, airlines: DataFrame) -> DataFrame:
     """The mart per airline and month, per airline and in total, each row with its share of its parent's revenue."""
     dated = mart.withColumn("departure_month", F.trunc("departure_date_local", "month"))
-    overall = sum_measures(mart)
     airline_revenue = F.sum("net_revenue_pkr").over(Window.partitionBy("airline_code"))
+    all_revenue = mart.agg(F.sum("net_revenue_pkr")).scalar()
     levels = {
         "month": sum_measures(dated, "airline_code", "departure_month").withColumn("parent_pkr", airline_revenue),
-        "airline": sum_measures(mart, "airline_code").withColumn("parent_pkr", overall.select("net_revenue_pkr").scalar()),
-        "total": overall,
+        "airline": sum_measures(mart, "airline_code").withColumn("parent_pkr", all_revenue),
+        "total": sum_measures(mart),
     }
-    named = look_up(union_feeds(levels, "level"), airlines, {"airline_code": "airline_code"}, airline_name="airline_name")
+    rows = union_feeds(levels, "level")
     share = F.try_divide(F.col("net_revenue_pkr").cast("double"), F.col("parent_pkr").cast("double"))
-    return named.select("level", "airline_code", "departure_month", "airline_name", *MEASURES, share.alias("revenue_share"))
+    return look_up(rows, airlines, {"airline_code": "airline_code"}, airline_name="airline_name").select(
+        "level", "airline_code", "departure_month", "airline_name", *MEASURES, share.alias("revenue_share")
+    )
 
 
 def bridge_to_net(bookings: DataFrame) -> DataFrame:
@@ -47,11 +49,11 @@ def bridge_to_net(bookings: DataFrame) -> DataFrame:
         "gross": F.lit(True),
         "cancelled": has_status(CANCELLED),
         "pending": has_status(PENDING),
-        "unmapped": ~(has_status(CONFIRMED) | has_status(CANCELLED) | has_status(PENDING)),
+        "unmapped": is_unmapped(),
         "net": has_status(CONFIRMED),
     }
-    groups = bookings.groupBy(F.col("carrier").alias("airline_code"), utc_month("booking_made_at").alias("booking_month"))
-    return groups.agg(
+    month = utc_month("booking_made_at").alias("booking_month")
+    return bookings.groupBy(F.col("carrier").alias("airline_code"), month).agg(
         *[F.count_if(applies).alias(f"{step}_bookings") for step, applies in steps.items()],
         *[total("fare_amount_pkr", applies).alias(f"{step}_pkr") for step, applies in steps.items()],
     )

@@ -27,7 +27,8 @@ def state_versions(tables: Tables) -> DataFrame:
     moments = to_copies(fold(events, ["pnr", "valid_from"], FEED_STATES.rules), tables["status_codes"])
 
     timelines = OrderedGroups(moments.select(*BOOKING_KEY, "valid_from", *TRACKED_COLUMNS), BOOKING_KEY, ["valid_from"])
-    changes = timelines.with_neighbours(TRACKED_COLUMNS).where(~F.struct(*TRACKED_COLUMNS).eqNullSafe(F.col("previous")))
+    unchanged = F.struct(*TRACKED_COLUMNS).eqNullSafe(F.col("previous"))
+    changes = timelines.with_neighbours(TRACKED_COLUMNS).where(~unchanged)
     return conform(
         timelines.with_neighbours(["valid_from", "canonical_status"], changes),
         [*BOOKING_KEY, "version_no", "valid_from", "valid_to", "canonical_status", "previous_status", *_TERMS],

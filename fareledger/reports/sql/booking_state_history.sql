@@ -2,7 +2,8 @@
 WITH moments AS (
     SELECT DISTINCT ON (pnr, source_feed, event_at)
            *, {status: canonical_status, pax: pax_count, fare: fare_amount, currency: fare_currency} AS state
-    FROM (SELECT *, (fare_base + fare_tax)::DECIMAL(18, 2) AS fare_amount FROM gds_events UNION ALL BY NAME FROM lcc_events)
+    FROM (SELECT *, (fare_base + fare_tax)::DECIMAL(18, 2) AS fare_amount FROM gds_events
+          UNION ALL BY NAME FROM lcc_events)
     WHERE pnr IS NOT NULL AND event_at IS NOT NULL
     ORDER BY precedence
 ), changes AS (

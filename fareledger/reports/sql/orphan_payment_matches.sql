@@ -12,6 +12,7 @@ FROM (
     SELECT booking_ref, pnr, source_feed, 'normalised' AS match_kind, orphan_events FROM typed JOIN meant USING (normal)
     UNION
     SELECT booking_ref, pnr, source_feed, 'one_character', orphan_events
-    FROM typed t JOIN meant m ON t.amount = m.fare_amount AND t.currency = m.fare_currency AND len(t.normal) = len(m.normal)
+    FROM typed t JOIN meant m
+          ON t.amount = m.fare_amount AND t.currency = m.fare_currency AND len(t.normal) = len(m.normal)
     WHERE len([i FOR i IN generate_series(1, len(t.normal)) IF t.normal[i] <> m.normal[i]]) = 1
 )

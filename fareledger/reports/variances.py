@@ -60,8 +60,9 @@ def repeated_captures(payments: DataFrame, bookings: DataFrame) -> DataFrame:
 
     A redelivery of one event is not a repeat. `equals_fare` says whether the amount is the booking's whole fare.
     """
-    captures = payments.where(is_payment(CAPTURED) & (F.col("amount") > 0)).select("payment_id", *_CHARGE, "event_at_utc")
-    charges = OrderedGroups(captures.dropna().distinct(), _CHARGE, ["event_at_utc", "payment_id"])
+    captures = payments.where(is_payment(CAPTURED) & (F.col("amount") > 0))
+    captures = captures.select("payment_id", *_CHARGE, "event_at_utc").dropna().distinct()
+    charges = OrderedGroups(captures, _CHARGE, ["event_at_utc", "payment_id"])
     repeats = (
         charges.with_neighbours(["payment_id", "event_at_utc"])
         .where(F.col("previous").isNotNull())
@@ -99,7 +100,8 @@ def exchange_effects(reconciled_bookings: DataFrame, payments: DataFrame, fx_rat
         )
     )
     booked, received = F.col("at_booking_rate_pkr").cast(CONVERTED), F.col("at_payment_rate_pkr").cast(CONVERTED)
-    return totals.withColumns({"currency_error_pkr": F.col("net_settled_pkr") - booked, "fx_gain_pkr": received - booked})
+    effects = {"currency_error_pkr": F.col("net_settled_pkr") - booked, "fx_gain_pkr": received - booked}
+    return totals.withColumns(effects)
 
 
 def variance_causes(spark: SparkSession, data_dir: str) -> DataFrame:

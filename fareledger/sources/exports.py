@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 from fareledger.functions import variants
 from fareledger.functions.dates import parse_instant
 from fareledger.functions.text import csv_fields, is_blank
+from fareledger.operators.frames import union_feeds
 from fareledger.parallel import for_each
 from fareledger.scratch import scratch_folder
 from fareledger.sources.schemas import EVENT_LOGS, EXPORT_SCHEMAS, PAYMENTS
+from fareledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +34,7 @@ BAD_VALUE = "bad_value"
 LINES_PER_PART = 1_000_000
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
-_PLACE = ["file_name", "split_start", "ordinal"]
+_SPLIT = ["file_name", "split_start"]
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def load_export(spark: SparkSession, path: str, source: str, output_dir: str | N
         wrong_headers = _wrong_headers(stored, EXPORT_SCHEMAS[source].fieldNames())
         if wrong_count := wrong_headers.count():
             log.warning("%d files under %s don't start with the declared header", wrong_count, path)
-            records = records.join(wrong_headers, _PLACE, "left_anti")
+            records = records.join(wrong_headers, [*_SPLIT, "ordinal"], "left_anti")
     return LoadedExport(
         records.select("record.*"),
         rejected.select("file_name", "line_no", "line_text", F.col("verdict").alias("reason")),
@@ -109,6 +111,13 @@ def load_export(spark: SparkSession, path: str, source: str, output_dir: str | N
     )
 
 
+def load_exports(spark: SparkSession, folder: str, sources: Sequence[str]) -> tuple[Tables, DataFrame]:
+    """The records of each `<folder>/<source>` by source, and the rejected lines of them all."""
+    loaded = for_each(spark, sources, lambda source: load_export(spark, f"{folder}/{source}", source))
+    rejected = union_feeds({source: export.rejected for source, export in loaded.items()}, "source_name")
+    return {source: export.records for source, export in loaded.items()}, rejected
+
+
 def write_export_files(
     feed_lines: DataFrame, folder: str, sources: Sequence[str] = EVENT_LOGS, lines_per_part: int = LINES_PER_PART
 ) -> None:
@@ -145,15 +154,15 @@ def _csv_value(text: Column, data_type: T.DataType) -> Column:
 
 def _numbered(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
     """Add `line_no`: a line's position in its file split, plus the lines of the file's earlier splits."""
-    splits = all_lines.groupBy("file_name", "split_start").agg(F.min("ordinal").alias("first"), F.count("*").alias("lines"))
+    splits = all_lines.groupBy(_SPLIT).agg(F.min("ordinal").alias("first"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("lines")
-    shifts = splits.select("file_name", "split_start", (lines_before - F.col("first") + 1).alias("shift"))
-    return some_lines.join(shifts, ["file_name", "split_start"]).withColumn("line_no", F.col("ordinal") + F.col("shift"))
+    shifts = splits.select(*_SPLIT, (lines_before - F.col("first") + 1).alias("shift"))
+    return some_lines.join(shifts, _SPLIT).withColumn("line_no", F.col("ordinal") + F.col("shift"))
 
 
 def _wrong_headers(stored: DataFrame, names: Sequence[str]) -> DataFrame:
     openings = stored.where(F.col("split_start") == 0)
-    first_lines = openings.groupBy("file_name", "split_start").agg(
+    first_lines = openings.groupBy(_SPLIT).agg(
         F.min("ordinal").alias("ordinal"), F.min_by("line_text", "ordinal").alias("line_text")
     )
     return first_lines.where(~csv_fields(F.col("line_text"), len(names)).eqNullSafe(F.lit(list(names))))

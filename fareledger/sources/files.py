@@ -42,7 +42,7 @@ def read_log_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def read_lookup_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four lookups from `<name>.csv` in a folder."""
-    return {name: read_csv(spark, f"{folder}/{name}.csv", schema, multi_line=True) for name, schema in LOOKUP_SCHEMAS.items()}
+    return {name: read_csv(spark, f"{folder}/{name}.csv", LOOKUP_SCHEMAS[name], multi_line=True) for name in LOOKUPS}
 
 
 def write_lookup_files(spark: SparkSession, lookups: Tables, folder: str) -> None:

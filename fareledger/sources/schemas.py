@@ -27,6 +27,7 @@ _TEXT = T.StringType()
 _INTEGER = T.LongType()
 _MONEY = T.DecimalType(18, 2)
 _INSTANT = T.TimestampType()
+_RECEIVED_AT = T.StructField("received_at", _INSTANT)
 
 
 def _struct(**fields: T.DataType) -> T.StructType:
@@ -84,7 +85,7 @@ _LOOKUP_FIELDS = {field.name: field.dataType for schema in LOOKUP_SCHEMAS.values
 LOOKUP_COLUMNS = tuple(_LOOKUP_FIELDS)
 
 SCHEMAS = {
-    **{name: T.StructType([*fields, T.StructField("received_at", _INSTANT)]) for name, fields in EXPORT_SCHEMAS.items()},
+    **{name: T.StructType([*fields, _RECEIVED_AT]) for name, fields in EXPORT_SCHEMAS.items()},
     **LOOKUP_SCHEMAS,
     "feed_lines": _struct(line_id=_INTEGER, source_name=_TEXT, file_name=_TEXT, line_no=_INTEGER, line_text=_TEXT),
     "reference_changes": _struct(change_id=_INTEGER, lookup_name=_TEXT, changed_at=_INSTANT, **_LOOKUP_FIELDS),

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes the old table before it writes the new one, so a failed job leaves nothing to
 read. Here every write goes to a new folder, and one journal record then names each table's current folders.
-Nothing is ever deleted: folders that the newest record no longer names are left to the storage's retention.
+Nothing is ever deleted: `superseded_folders` lists what a retention job may remove.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fareledger.scratch import scratch_folder
-from fareledger.sources.journal import Journal
+from fareledger.sources.journal import Journal, list_names
 
 
 class TableStore:
@@ -43,6 +43,17 @@ class TableStore:
         revision.commit()
         return stored
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier or abandoned revisions. Once no reader uses them any more, they are safe to remove."""
+        current = self.begin()
+        in_use = {folder for name in current.names for folder in current.folders(name)}
+        return [
+            path
+            for table in list_names(self.spark, self.root, "*")
+            for folder in list_names(self.spark, f"{self.root}/{table}", "revision-*")
+            if int(folder.split("-")[1]) < current.number and (path := f"{self.root}/{table}/{folder}") not in in_use
+        ]
+
 
 class Revision:
     """A set of writes to a store. It reads its own writes; others see none of them before `commit`."""
@@ -58,6 +69,10 @@ class Revision:
         """Whether this batch, or a later one, has been committed already."""
         return self.last_batch is not None and batch <= self.last_batch
 
+    @property
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
     def has(self, name: str) -> bool:
         return name in self._tables
 
@@ -86,7 +101,7 @@ class Revision:
         self._store.journal.append(record, self.number)
 
     def _write(self, rows: DataFrame, name: str, kept_folders: list[str]) -> DataFrame:
-        folder = f"{name}/{self.number:06d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/revision-{self.number:06d}-{uuid.uuid4().hex[:12]}"
         path = f"{self._store.root}/{folder}"
         rows.write.parquet(path)
         self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept_folders, folder]}

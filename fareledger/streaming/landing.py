@@ -14,23 +14,32 @@ from fareledger.operators.frames import union_feeds
 from fareledger.parallel import for_each
 from fareledger.sources.landing import LandingZone, by_created_date
 from fareledger.sources.schemas import EVENT_LOGS
-from fareledger.sources.tables import REFERENCE_COLUMN
+from fareledger.sources.tables import REFERENCE_COLUMN, Tables
 from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay
 
 
-def start_landing(stream: DataFrame, source: str, zone: LandingZone, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append every row of a stream to its dated folder, unchanged and exactly once."""
-    writer = by_created_date(stream, source).writeStream.format("parquet").partitionBy("created_date")
-    return writer.option("checkpointLocation", f"{zone.root}/checkpoints/{source}").trigger(**trigger).start(zone.folder(source))
+def start_landing(
+    tables: Tables, source: str, zone: LandingZone, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Append every row of one log to its dated folder, unchanged and exactly once."""
+    return (
+        by_created_date(tables[source], source)
+        .writeStream.format("parquet")
+        .partitionBy("created_date")
+        .option("checkpointLocation", f"{zone.root}/checkpoints/{source}")
+        .trigger(**trigger)
+        .start(zone.folder(source))
+    )
 
 
 def stream_land_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the three logs into a landing zone, and count each dated folder's rows and references."""
-    streams, zone = replay(spark, data_dir, EVENT_LOGS), LandingZone(spark)
+    tables, zone = replay(spark, data_dir, EVENT_LOGS), LandingZone(spark)
 
     def land(source: str) -> DataFrame:
-        start_landing(streams[source], source, zone).awaitTermination()
-        return zone.read(source).select("created_date", F.col(REFERENCE_COLUMN[source]).alias("booking_ref"), "received_at")
+        start_landing(tables, source, zone).awaitTermination()
+        reference = F.col(REFERENCE_COLUMN[source]).alias("booking_ref")
+        return zone.read(source).select("created_date", reference, "received_at")
 
     return (
         union_feeds(for_each(spark, EVENT_LOGS, land), "source_name")

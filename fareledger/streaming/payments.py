@@ -51,7 +51,8 @@ def start_dedup_payments(tables: Tables, store: TableStore, trigger: Trigger = U
 
 def start_gateway_health(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep GATEWAY_HEALTH current. A late row reopens the windows that it falls into."""
-    return write_to_store(health_windows(stage_gateway(tables[PAYMENTS]), tables["fx_rates"]), store, GATEWAY_HEALTH.upsert, trigger)
+    windows = health_windows(stage_gateway(tables[PAYMENTS]), tables["fx_rates"])
+    return write_to_store(windows, store, GATEWAY_HEALTH.upsert, trigger)
 
 
 def health_windows(payments: DataFrame, fx_rates: DataFrame) -> DataFrame:
@@ -79,11 +80,20 @@ def start_payment_bursts(tables: Tables, store: TableStore, trigger: Trigger = U
 
 def update_bursts(revision: Revision, attempts: DataFrame) -> None:
     """Add attempts to the stored time cells and redraw the sessions of their references, which may merge some."""
-    counts = {"events": F.count("*"), "failures": F.count_if(is_payment(FAILED)), "captures": F.count_if(is_payment(CAPTURED))}
-    earlier, added = _ATTEMPTS.add(revision, to_cells(attempts, ["booking_ref"], "event_at_utc", BURST_GAP_SECONDS, **counts))
+    new_cells = to_cells(
+        attempts,
+        ["booking_ref"],
+        "event_at_utc",
+        BURST_GAP_SECONDS,
+        events=F.count("*"),
+        failures=F.count_if(is_payment(FAILED)),
+        captures=F.count_if(is_payment(CAPTURED)),
+    )
+    earlier, added = _ATTEMPTS.add(revision, new_cells)
     touched = added.select("booking_ref")
-    cells = number_sessions(_ATTEMPTS.fold(within(earlier, touched).unionByName(added)), ["booking_ref"], BURST_GAP_SECONDS)
-    sessions = fold(cells, ["booking_ref", "session"], _ATTEMPTS.rules).drop("session")
+    cells = _ATTEMPTS.fold(within(earlier, touched).unionByName(added))
+    numbered = number_sessions(cells, ["booking_ref"], BURST_GAP_SECONDS)
+    sessions = fold(numbered, ["booking_ref", "session"], _ATTEMPTS.rules).drop("session")
     BURSTS.refresh(revision, touched, sessions.where(F.col("failures") >= BURST_FAILURES))
 
 

@@ -6,6 +6,7 @@ import math
 from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,13 @@ REPLAY_BATCHES = 3
 
 # State never expires, so it is kept on disk rather than in the executors' heaps, unless the session says otherwise.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,11 +66,11 @@ def replay(spark: SparkSession, folder: str, sources: Sequence[str], batches: in
     def stream(source: str) -> DataFrame:
         log, path = tables[source], tables.path(source)
         if len(log.inputFiles()) < max(batches, 2):
-            path, months = split_by_arrival(log)
-            if not months:
-                # One file without rows still makes a batch, which creates the job's tables.
-                log.write.mode("append").parquet(path)
+            path = split_by_arrival(log)
         files = len(spark.read.schema(log.schema).parquet(path).inputFiles())
+        if not files:
+            # One file without rows still makes a batch, which creates the job's tables.
+            log.write.mode("append").parquet(path)
         return read_stream(spark, path, source, math.ceil(files / batches))
 
     return ChainMap(for_each(spark, sources, stream), tables)
@@ -91,7 +95,7 @@ def write_to_store(
         revision.commit(batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _default_settings(store.spark, _STATE_SETTINGS):
+    with _STARTING, _default_settings(store.spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{store.root}/checkpoint").start()
 
 

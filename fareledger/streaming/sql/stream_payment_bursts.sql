@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, event_ts_utc > lag(event_ts_utc) OVER (PARTITION BY booking_ref ORDER BY event_ts_utc) + INTERVAL 10 MINUTES AS opens
+    SELECT *, lag(event_ts_utc) OVER (PARTITION BY booking_ref ORDER BY event_ts_utc) AS previous_at,
+           event_ts_utc > previous_at + INTERVAL 10 MINUTES AS opens
     FROM payments
     WHERE booking_ref IS NOT NULL AND event_ts_utc IS NOT NULL
 )

@@ -49,7 +49,8 @@ def without_activity(captures: DataFrame, activity: DataFrame) -> DataFrame:
     placed = captures.withColumn("cell", time_cell("event_at_utc", REACH_SECONDS))
     paid_at = F.unix_micros("event_at_utc")
     covered = (paid_at <= F.col("covered_until")) | (paid_at >= F.col("covered_from"))
-    return salted_join(placed, coverage, ["booking_ref", "cell"], "left").where(~covered.eqNullSafe(True)).select(*captures.columns)
+    joined = salted_join(placed, coverage, ["booking_ref", "cell"], "left")
+    return joined.where(~covered.eqNullSafe(True)).select(*captures.columns)
 
 
 def update_unmatched(revision: Revision, captures: DataFrame, events: DataFrame) -> None:
@@ -67,8 +68,8 @@ def start_unmatched_payments(tables: Tables, store: TableStore, trigger: Trigger
     events = event_index(tables, BOOKING_FEEDS).select("booking_ref", "event_at").dropna()
 
     def apply(revision: Revision, rows: DataFrame) -> None:
-        rows = materialize(rows, "arrivals")
-        update_unmatched(revision, rows.where(F.isnull("event_at")).drop("event_at"), rows.where(F.isnotnull("event_at")))
+        arrivals, is_event = materialize(rows, "arrivals"), F.isnotnull("event_at")
+        update_unmatched(revision, arrivals.where(~is_event).drop("event_at"), arrivals.where(is_event))
 
     return write_to_store(union_all([captures, events]), store, apply, trigger)
 

@@ -37,7 +37,7 @@ def read_tables(folder):
 
 
 def write_dirty_copy(source, folder):
-    """The tables with more nulls, repeats, late rows and shared references, and one reference on a third of each log."""
+    """The tables with more nulls, repeats, late rows and shared references, and one reference on a third of all."""
     chance, tables = random.Random(7), read_tables(source)
     references = [row["pnr"] for row in tables[GDS]]
     for name in EVENT_LOGS:

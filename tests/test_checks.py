@@ -82,7 +82,9 @@ def test_repeated_lookup_keys_are_found(spark, tmp_path):
 
 
 def test_each_way_of_having_no_zone_has_its_reason(spark, tmp_path):
-    zoneless = with_rows(gds_bookings=[gds("A", origin="NOZ")], lcc_bookings=[lcc("B", route="khi"), lcc("C", route=None)])
+    zoneless = with_rows(
+        gds_bookings=[gds("A", origin="NOZ")], lcc_bookings=[lcc("B", route="khi"), lcc("C", route=None)]
+    )
     assert rows_of(check_zone_coverage(spark, write_tables(tmp_path, zoneless))) == [
         (GDS, "NOZ", "no_zone", 1, 0),
         (LCC, "khi", "unknown_airport", 1, 1),

@@ -58,7 +58,9 @@ def test_epochs_above_the_threshold_are_milliseconds(evaluate, epoch, seconds):
         ("2026-03-08 02:30:00-0330", "2026-03-08 06:00"),
         ("2026-03-08T02:30:00+05", "2026-03-07 21:30"),
         ("2026-03-08", "2026-03-08 00:00"),
-        *[(invalid, None) for invalid in ("2026-02-30T00:00:00Z", "2026-03-08T02:30+99:00", "2026", "now", " 2026-03-08", "")],
+        ("2026-02-30T00:00:00Z", None),
+        ("2026-03-08T02:30+99:00", None),
+        *[(invalid, None) for invalid in ("2026", "now", " 2026-03-08", "")],
     ],
 )
 def test_parse_instant(evaluate, written, instant):

@@ -22,11 +22,11 @@ MAY, JUNE, JULY = (date(2026, month, 1) for month in (5, 6, 7))
 FLIGHT_DAY, NEXT_DAY = date(2026, 6, 11), date(2026, 6, 12)
 
 
-def stopped_before_committing(month):
+def stopped_in_the_second_batch():
     commit = Revision.commit
 
     def commit_or_stop(revision, batch=None):
-        if batch == month.toordinal():
+        if revision.number == 2:
             raise OSError
         commit(revision, batch)
 
@@ -52,7 +52,7 @@ def test_every_kind_of_retraction_is_logged_once_despite_a_stop(spark, tmp_path)
         ],
     }
     data_dir, output_dir = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
-    with stopped_before_committing(JUNE), pytest.raises(OSError):
+    with stopped_in_the_second_batch(), pytest.raises(OSError):
         incremental_net_bookings(spark, data_dir, output_dir)
     for _ in range(2):
         assert rows_of(incremental_net_bookings(spark, data_dir, output_dir).drop("net_pax")) == [
@@ -83,7 +83,7 @@ def test_a_resumed_reconciliation_counts_no_payment_twice(spark, tmp_path):
         ],
     }
     data_dir, output_dir = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
-    with stopped_before_committing(JUNE), pytest.raises(OSError):
+    with stopped_in_the_second_batch(), pytest.raises(OSError):
         incremental_reconciliation(spark, data_dir, output_dir)
     report = incremental_reconciliation(spark, data_dir, output_dir)
     assert rows_of(report, "booking_ref", "net_settled_pkr", "last_changed_month") == [
@@ -94,6 +94,14 @@ def test_a_resumed_reconciliation_counts_no_payment_twice(spark, tmp_path):
     ]
 
 
+def test_a_month_that_was_not_over_is_continued(spark, tmp_path):
+    payments = [payment("1", "G", 400), payment("2", "G", 600, at="2026-05-20")]
+    for arrived, settled in [(1, 400), (2, 1000)]:
+        data_dir = write_tables(tmp_path / str(arrived), {**LOOKUPS, GDS: [gds("G")], PAYMENTS: payments[:arrived]})
+        report = incremental_reconciliation(spark, data_dir, str(tmp_path / "out"))
+        assert rows_of(report, "net_settled_pkr") == [(settled,)]
+
+
 _references = st.sampled_from(["A", "B", "C", None])
 _times = st.sampled_from(["2026-05-01", "2026-05-02", "2026-05-03", None])
 _carriers = st.sampled_from(["AA", "LL", None])
@@ -124,7 +132,12 @@ def test_a_backfill_breaks_ties_on_raw_values_and_can_be_repeated(spark, tmp_pat
         return f'{{"pnr": "{pnr}", "record_created_utc": "{day}T10:00:00Z", {known}, "fare": {fare}}}'
 
     # The last line is cut off on purpose.
-    lines = [line("tie lost", "2026-05-01", 899, 999), line("older", "2026-04-01", 1, 1), line("new", "2026-05-01", 1, 1), "{"]
+    lines = [
+        line("tie lost", "2026-05-01", 899, 999),
+        line("older", "2026-04-01", 1, 1),
+        line("new", "2026-05-01", 1, 1),
+        "{",
+    ]
     tables = {**LOOKUPS, GDS: [gds("tie lost"), gds("older")], "feed_lines": export_lines({(GDS, "late.json"): lines})}
     data_dir, store = write_tables(tmp_path / "in", tables), TableStore(spark, str(tmp_path / "out"))
 

@@ -9,13 +9,13 @@ from datetime import datetime, time, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from fareledger.learning import cancellations, currency, demand, fares
+from fareledger.learning import cancellations, currency, demand, fare_ranges, fares
 from fareledger.plans.models import Models
 from fareledger.scratch import materialize
 from fareledger.sources.schemas import BOOKING_FEEDS, GDS, LCC
 from fareledger.sources.tables import ParquetTables
-from tests.datasets import frames, rows_of
-from tests.rows import gds, lcc
+from tests.datasets import frames, rows_of, write_tables
+from tests.rows import LOOKUPS, gds, lcc
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,17 @@ def test_currencies(tables):
     assert rows_of(blind.drop("stated_currency")) == rows_of(predictions.drop("stated_currency"))
 
 
+def test_a_restatement_reprices_only_the_bookings_without_a_currency(spark, tmp_path):
+    history = [lcc(f"T{n}", "2026-01-01", amount=500 + n, currency="AED", route="DXB-KHI") for n in range(5)]
+    recent = [
+        lcc("missing", carrier="MM", amount=400, currency=None, route="DXB-KHI"),
+        lcc("stated", carrier="NN", amount=400, currency="PKR", route="DXB-KHI"),
+    ]
+    data_dir = write_tables(tmp_path, {**LOOKUPS, GDS: [gds("missing")], LCC: history + recent})
+    restated = currency.restate_with_inferred_currency(spark, data_dir)
+    assert rows_of(restated, "airline_code", "old_revenue_pkr", "new_revenue_pkr") == [("MM", 400, 30600)]
+
+
 def test_cancellations(tables):
     scored = cancellations.score_cancellations(tables)
     outcomes = rows_of(scored, "cancel_probability", "cancelled")
@@ -52,9 +63,9 @@ def test_cancellations(tables):
     assert cancellations.area_under_roc(scored) == pytest.approx(area, abs=0.002)
 
     # Every scored GDS booking gets a later event that cancels it and changes its details.
-    sequels = tables[GDS].join(scored.where(F.col("source_feed") == GDS), "pnr", "left_semi").withColumns(
-        {"record_created_utc": F.lit(datetime(2027, 1, 1)), "status": F.lit("XC"), "pax_count": F.lit(50), "channel": F.lit("x")}
-    )
+    details = {"record_created_utc": datetime(2027, 1, 1), "status": "XC", "pax_count": 50, "channel": "x"}
+    sequels = tables[GDS].join(scored.where(F.col("source_feed") == GDS), "pnr", "left_semi")
+    sequels = sequels.withColumns({name: F.lit(value) for name, value in details.items()})
     rescored = cancellations.score_cancellations({**tables, GDS: tables[GDS].unionByName(sequels).repartition(5)})
     both = scored.alias("before").join(rescored.alias("after"), ["pnr", "source_feed"])
     assert both.where("before.cancelled != after.cancelled").count() > 1000
@@ -104,7 +115,8 @@ def test_bookings_with_nothing_known_get_an_answer_even_without_training_data(sp
     tables = frames(spark, lcc_bookings=[lcc("L", **blank)])
     assert rows_of(currency.infer_currencies(tables)) == [("L", "missing", None, "PKR", 0)]
     assert rows_of(cancellations.score_cancellations(tables), "cancel_probability") == [(0.5,)]
-    assert rows_of(fares.estimate_fares(Models(tables).bookings_fx_converted), "role", "expected_pkr") == [("suspect", 1)]
+    estimates = fares.estimate_fares(Models(tables).bookings_fx_converted)
+    assert rows_of(estimates, "role", "expected_pkr") == [("suspect", 1)]
 
 
 def test_fare_ranges_equal_removing_outliers_from_lists(spark, bookings):
@@ -131,4 +143,4 @@ def test_fare_ranges_equal_removing_outliers_from_lists(spark, bookings):
         band = map(pytest.approx, (min(left), statistics.geometric_mean(left), max(left)))
         expected.append((*route, len(everything), len(everything) - len(left), removals, *band))
     assert max(row[4] for row in expected) >= 3
-    assert rows_of(fares.normal_fare_ranges(priced)) == expected
+    assert rows_of(fare_ranges.normal_fare_ranges(priced)) == expected

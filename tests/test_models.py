@@ -62,7 +62,12 @@ def test_a_flat_value_wins_over_the_segments_field_by_field(models):
 
 
 def test_legs_are_numbered_in_travel_order_with_nulls_last(spark):
-    segments = [leg(None, "D", "E", "2026-06-01"), leg(20, "C", "D", None), leg(20, "B", "C", "2026-06-12"), leg(10, "A", "B", None)]
+    segments = [
+        leg(None, "D", "E", "2026-06-01"),
+        leg(20, "C", "D", None),
+        leg(20, "B", "C", "2026-06-12"),
+        leg(10, "A", "B", None),
+    ]
     legs = itinerary_legs(frames(spark, gds_bookings=[gds("G", segments=segments), gds("H")])[GDS])
     assert rows_of(legs, "pnr", "leg_no", "origin", "journey_destination") == [
         *[("G", number, origin, "E") for number, origin in enumerate("ABCD", 1)],
@@ -111,7 +116,14 @@ def test_routes_split_without_trimming(models):
 
 
 def test_each_copy_is_judged_by_its_own_carriers_home_feed(models):
-    carriers = {"home": "AA AA", "unknown": "?? ??", "homeless": "ZZ ZZ", "own": "AA LL", "swapped": "LL AA", None: "LL LL"}
+    carriers = {
+        "home": "AA AA",
+        "unknown": "?? ??",
+        "homeless": "ZZ ZZ",
+        "own": "AA LL",
+        "swapped": "LL AA",
+        None: "LL LL",
+    }
     built = models(
         gds_bookings=[gds(pnr, carrier=pair[:2]) for pnr, pair in carriers.items()],
         lcc_bookings=[lcc("alone", carrier="AA"), *[lcc(pnr, carrier=pair[3:]) for pnr, pair in carriers.items()]],

@@ -42,12 +42,19 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed, how):
     assert largest_partition(salted) < 600
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_salted_join_spreads_even_identical_rows(spark):
+    copies = spark.range(3200, numPartitions=64).select((F.col("id") * 0).alias("id"))
+    assert largest_partition(salted_join(copies, spark.range(5), ["id"], "inner")) < 800
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_ordered_groups_equal_a_window_and_are_balanced(skewed):
     def by_window(rows):
         window = Window.partitionBy("key").orderBy("id")
-        neighbours = {"previous": F.lag(F.struct("id", "value")), "following": F.lead(F.struct("id", "value"))}
-        return rows.withColumns({name: f.over(window) for name, f in {"position": F.row_number(), **neighbours}.items()})
+        value = F.struct("id", "value")
+        added = {"position": F.row_number(), "previous": F.lag(value), "following": F.lead(value)}
+        return rows.withColumns({name: function.over(window) for name, function in added.items()})
 
     columns = ["key", "id", "position", "previous.id", "following.id"]
     groups = OrderedGroups(skewed, ["key"], ["id"])
@@ -107,6 +114,8 @@ def test_a_row_on_the_cursor_is_missed_and_one_on_the_hour_makes_the_run(spark):
         ("2026-05-01 01:00:00.000001", "2026-05-01 03:00"),
         (None, "2026-05-02 02:00"),
     ]
-    events = spark.createDataFrame([("log", *map(utc, times)) for times in arrivals], "source string, at timestamp, arrival timestamp")
+    rows = [("log", utc(at), utc(arrival)) for at, arrival in arrivals]
+    events = spark.createDataFrame(rows, "source string, at timestamp, arrival timestamp")
     runs = missed_by_cursor(events, "source", "at", "arrival", run_hour=2)
-    assert rows_of(runs, F.day("run_date"), "arrived_rows", "untimed_rows", "missed_rows") == [(1, 1, 0, 0), (2, 3, 1, 1)]
+    counts = rows_of(runs, F.day("run_date"), "arrived_rows", "untimed_rows", "missed_rows")
+    assert counts == [(1, 1, 0, 0), (2, 3, 1, 1)]

@@ -8,7 +8,8 @@ from random import Random
 from fareledger.plans.models import Models
 from fareledger.quality import estimates
 from fareledger.reports.commercial import commercial_rollup
-from fareledger.reports.lookalikes import TRIP, cluster_resubmissions, orphan_payment_matches
+from fareledger.reports.orphan_matches import orphan_payment_matches
+from fareledger.reports.resubmissions import TRIP, cluster_resubmissions
 from fareledger.sources.schemas import GDS, PAYMENTS
 from fareledger.sql_definitions import sql_for
 from tests.datasets import frames, rows_of, sql_rows, write_tables
@@ -41,15 +42,19 @@ def test_clusters_equal_those_from_comparing_all_pairs(spark):
     tables = frames(
         spark,
         gds_bookings=[gds(f"R{n}", some_time(), pax_count=chance.choice([1, 1, 2, None])) for n in range(90)],
-        lcc_bookings=[lcc(f"R{n}", some_time(), carrier="AA", flight=chance.choice(["AA1", "AA2"])) for n in range(50, 130)],
+        lcc_bookings=[
+            lcc(f"R{n}", some_time(), carrier="AA", flight=chance.choice(["AA1", "AA2"])) for n in range(50, 130)
+        ],
     )
     copies, members = Models(tables).booking_copies, {}
-    for (left, left_at, *trip), (right, right_at, *other) in combinations(rows_of(copies, "pnr", "booking_made_at", *TRIP), 2):
+    pairs = combinations(rows_of(copies, "pnr", "booking_made_at", *TRIP), 2)
+    for (left, left_at, *trip), (right, right_at, *other) in pairs:
         if left != right and trip == other and None not in trip and abs(left_at - right_at).total_seconds() <= 900:
             merged = members.get(left, {left}) | members.get(right, {right})
             members.update(dict.fromkeys(merged, merged))
     assert max(map(len, members.values())) > 8
-    assert rows_of(cluster_resubmissions(copies)) == sorted((pnr, min(group), len(group)) for pnr, group in members.items())
+    expected = sorted((pnr, min(group), len(group)) for pnr, group in members.items())
+    assert rows_of(cluster_resubmissions(copies)) == expected
 
 
 def test_distinct_references_are_estimated_within_two_percent(spark, data_root, dirty_dir):

@@ -1,21 +1,43 @@
-"""Every query that SQL can state gives what DuckDB gives for that statement."""
+"""Every query that SQL can state gives what DuckDB gives for that statement, and every query copes with no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fareledger.catalog import QUERIES
+from fareledger.scratch import materialize
 from fareledger.sql_definitions import has_sql, sql_for
 from tests.datasets import assert_matches_sql, rows_of
 
+# Without any lines, the drift report still lists the declared fields; it has a test of its own for that.
+CASES = [
+    *[("dirty", name) for name in QUERIES if has_sql(name)],
+    *[("empty", name) for name in QUERIES if name != "schema_drift"],
+]
+
+
+@pytest.fixture(scope="module")
+def folders(dirty_dir, empty_dir):
+    return {"dirty": dirty_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Computes the selected cases ahead, a few at a time: on tables this small, each keeps only one core busy."""
+
+    def compute(tables, name):
+        return materialize(QUERIES[name](spark, folders[tables]), name)
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_on_dirty_and_skewed_tables(spark, dirty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, dirty_dir), sql_for(name), dirty_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(compute, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "schema_drift"])
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(results, folders, tables, name):
+    result = results[tables, name].result()
     if has_sql(name):
-        assert_matches_sql(result, sql_for(name), empty_dir)
+        assert_matches_sql(result, sql_for(name), folders[tables])
     else:
         assert rows_of(result) == []

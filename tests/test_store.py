@@ -40,6 +40,16 @@ def test_replacing_removes_nothing(spark, store):
     assert (earlier.count(), store.read("a").count(), bystander.read_text()) == (2, 0, "kept")
 
 
+def test_superseded_folders_are_neither_in_use_nor_being_written(spark, store):
+    abandoned = store.begin()
+    abandoned.replace(spark.range(1), "never_published")
+    store.replace(spark.range(1), "a")
+    replaced = store.begin().folders("a")
+    store.replace(spark.range(2), "a")
+    store.begin().replace(spark.range(3), "a")
+    assert store.superseded_folders() == replaced + abandoned.folders("never_published")
+
+
 def test_the_second_of_two_rival_commits_fails(spark, store):
     first, second = store.begin(), store.begin()
     first.replace(spark.range(1), "a")
@@ -51,7 +61,14 @@ def test_the_second_of_two_rival_commits_fails(spark, store):
 
 def test_a_keyed_table_follows_inserts_updates_and_deletes_through_compactions(spark, store):
     table, expected = KeyedTable("t", ["key"], compact_at=3), {}
-    batches = [{"a": 1, "b": 1, None: 1}, {"a": 2, "b": 1}, {"b": None}, {None: None, "c": 1}, {"b": 1, "a": 2}, {"c": 3}]
+    batches = [
+        {"a": 1, "b": 1, None: 1},
+        {"a": 2, "b": 1},
+        {"b": None},
+        {None: None, "c": 1},
+        {"b": 1, "a": 2},
+        {"c": 3},
+    ]
     for number, batch in enumerate(batches):
         scope = spark.createDataFrame(list(batch.items()), "key string, value int")
         revision = store.begin()

@@ -81,7 +81,8 @@ def test_landing_takes_every_row_once_across_restarts(spark, tmp_path):
         inbox.deliver(delivery)
         assert args.run(spark, args) == 0
     for name in EVENT_LOGS:
-        landed, sent = LandingZone(spark, args.output).read(name).drop("created_date"), ParquetTables(spark, args.input)[name]
+        landed = LandingZone(spark, args.output).read(name).drop("created_date")
+        sent = ParquetTables(spark, args.input)[name]
         assert sorted(map(repr, landed.collect())) == sorted(map(repr, sent.collect()))
 
 
@@ -123,7 +124,8 @@ def test_a_late_booking_event_clears_the_captures_within_exactly_a_day(spark, tm
         "before the next": "2026-05-03 11:00",
     }
     inbox = Inbox(spark, tmp_path, AGENCY)
-    inbox.deliver({PAYMENTS: [payment("unreferenced", None), *[payment(name, "G", at=at) for name, at in times.items()]]})
+    captures = [payment(name, "G", at=at) for name, at in times.items()]
+    inbox.deliver({PAYMENTS: [payment("unreferenced", None), *captures]})
     assert inbox.catch_up("unmatched_payments").count() == 6
     inbox.deliver({GDS: [gds("G", "2026-05-02 10:00"), gds(None)], LCC: [lcc("G", "2026-05-04 11:00")]})
     assert values_of(inbox.catch_up("unmatched_payments"), "payment_id") == ["in the gap", "too early", "unreferenced"]

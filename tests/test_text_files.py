@@ -45,7 +45,11 @@ VERDICTS = {
         "accepted": [",,,,,,", 'p,A,2026-05-01T10:00:00+05:00,-.5,PKR,"card, ""saved""",x', '#,"","","",,,'],
         "blank": [None, "", " "],
         "malformed": ["p,A", ",,,,,,,", 'p,A,,1,PKR,card,"CAPT'],
-        "bad_value": ["p,A,not set,1,,,", "p,A,,n/a,,,", "p,A,, 1,,,", 'p,A,,"1,000",,,', "p,A,,10000000000000000,,,", HEADER],
+        "bad_value": [
+            HEADER,
+            "p,A,not set,1,,,",
+            *[f"p,A,,{amount},,," for amount in ("n/a", " 1", '"1,000"', 10**16)],
+        ],
     },
 }
 
@@ -64,7 +68,8 @@ def test_values_are_decoded_exactly(spark, tmp_path):
     )
     data_dir = write_tables(tmp_path, {"feed_lines": export_lines({(GDS, "a: b/c*.json"): [line, "", line]})})
     columns = ["pnr", "status", "fare_base", "fare_tax", "record_created_utc", "departure_local_raw"]
-    expected = ("é ", None, Decimal("1234567890123456.78"), Decimal("1.01"), utc("2026-04-30 22:00"), datetime(2026, 3, 8, 2, 30))
+    times = (utc("2026-04-30 22:00"), datetime(2026, 3, 8, 2, 30))
+    expected = ("é ", None, Decimal("1234567890123456.78"), Decimal("1.01"), *times)
     assert rows_of(read_gds_files(spark, data_dir), *columns) == [expected] * 2
 
 
@@ -79,11 +84,13 @@ def test_rejects_keep_their_line_numbers_when_a_file_is_read_in_many_splits(spar
 
 
 def test_the_first_line_is_never_a_record_and_a_wrong_one_is_reported(spark, tmp_path, caplog):
-    for name, first_line in {"good": HEADER, "renamed": HEADER.upper(), "headless": "lost,A,,1,,,", "blank": ""}.items():
+    first_lines = {"good": HEADER, "renamed": HEADER.upper(), "headless": "lost,A,,1,,,", "blank": ""}
+    for name, first_line in first_lines.items():
         (tmp_path / name).write_text(f"{first_line}\n{name},A,,1,,,\n")
     export = load_export(spark, str(tmp_path), PAYMENTS)
     assert values_of(export.records, "payment_id") == ["blank", "good", "headless", "renamed"]
-    assert [path.split("/")[-1] for path in values_of(export.wrong_headers, "file_name")] == ["blank", "headless", "renamed"]
+    reported = [path.split("/")[-1] for path in values_of(export.wrong_headers, "file_name")]
+    assert reported == ["blank", "headless", "renamed"]
     assert rows_of(export.rejected) == []
     assert "3 files" in caplog.text
 
@@ -106,7 +113,8 @@ def test_a_rerun_adds_no_rejects_and_the_file_build_finds_the_same(spark, dirty_
 
 
 def test_lookups_survive_csv(spark, tmp_path):
-    names = [' a, "b" ', "back\\slash\\", "two\nlines", "cr\r\nlf", "#1", "null", "NA", "007", "کراچی", '"', " ", None, ""]
+    names = [' a, "b" ', "back\\slash\\", "two\nlines", "cr\r\nlf", "#1", "null", "NA", "007", "کراچی"]
+    names += ['"', " ", None, ""]
     airlines = [dict(airline_code=f"#{number:02d}", airline_name=name) for number, name in enumerate(names)]
     loaded = read_reference_files(spark, write_tables(tmp_path, {"airlines": airlines}))
     assert [name for _, name in rows_of(loaded, "airline_code", "airline_name")] == [name or None for name in names]
@@ -132,7 +140,8 @@ def test_strict_readers_can_infer_a_schema(spark, tmp_path):
 def json_exports(data_root, tmp_path_factory):
     """A folder with sample exports and some odd lines, and each feed's objects as Python reads them."""
     deep = '{"d":' * 40 + '[[], [1.5, {"x": null}, "s"]]' + "}" * 40
-    odd = export_lines({(LCC, "odd"): [deep, '{"": {"": true}, "a.b": 1, "a": {"b": "x"}}', "{}", "[{}]", '{"cut', None]})
+    odd_keys = '{"": {"": true}, "a.b": 1, "a": {"b": "x"}}'
+    odd = export_lines({(LCC, "odd"): [deep, odd_keys, "{}", "[{}]", '{"cut', None]})
     lines = read_tables(f"{data_root}/sf0.01")["feed_lines"] + odd
     objects = {feed: [] for feed in BOOKING_FEEDS}
     for line in lines:
