@@ -16,6 +16,8 @@ from fareledger.sources.store import Revision
 # Once a table consists of this many folders, the next batch first rewrites it as one.
 COMPACT_AT_FOLDERS = 24
 
+DELETED = "_deleted"
+
 
 @dataclass(frozen=True)
 class FoldedTable:
@@ -59,11 +61,11 @@ class KeyedTable:
             later = versions(slice(1, None))
             untouched = null_safe_join(current, later.select(*self.keys), self.keys, "left_anti")
             current = untouched.unionByName(latest_state(later, self.keys, "_revision"))
-        return current.where(~F.col("_deleted")).drop("_revision", "_deleted")
+        return current.where(~F.col(DELETED)).drop("_revision", DELETED)
 
     def upsert(self, revision: Revision, rows: DataFrame) -> None:
         """Insert the rows, replacing any with the same key. Nothing stored is read."""
-        self._append(revision, rows.withColumn("_deleted", F.lit(False)))
+        self.merge(revision, rows.withColumn(DELETED, F.lit(False)))
 
     def refresh(self, revision: Revision, scope: DataFrame, rows: DataFrame, **stamps: Column) -> None:
         """Make `rows` the table's whole content within `scope`."""
@@ -76,18 +78,19 @@ class KeyedTable:
         The `stamps` are further columns that a row gets when it changes and keeps as long as it doesn't.
         """
         changes = differences(stored, rows, self.keys).select(*self.keys, "new.*", "change")
-        self._append(
+        self.merge(
             revision,
             changes.select(
                 *rows.columns,
                 *[value.alias(name) for name, value in stamps.items()],
-                (F.col("change") == DELETE).alias("_deleted"),
+                (F.col("change") == DELETE).alias(DELETED),
             ),
         )
 
-    def _append(self, revision: Revision, versions: DataFrame) -> None:
+    def merge(self, revision: Revision, versions: DataFrame) -> None:
+        """Like `upsert`, except that a row whose DELETED column is true removes its key."""
         if revision.has(self.name) and len(revision.folders(self.name)) >= self.compact_at:
-            markers = {"_deleted": F.lit(False), "_revision": F.lit(revision.number - 1)}
+            markers = {DELETED: F.lit(False), "_revision": F.lit(revision.number - 1)}
             revision.replace(self.read(revision).withColumns(markers), self.name)
         revision.append(versions.withColumn("_revision", F.lit(revision.number)), self.name)
 

@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 
 TRAINING_CUTOFF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
-TERMS = (("lead_band",), ("source_feed", "channel", "opening_status"), ("party_band",), ("opening_carrier",))
-PRIOR_ROWS = 10
+TERMS = (("lead_band",), ("channel",), ("source_feed", "opening_status"), ("party_band",), ("opening_carrier",))
+PRIOR_ROWS = 5
 
 # The ROC curve is drawn through this many score thresholds.
 ROC_STEPS = 1_000
@@ -79,7 +79,7 @@ def _opening(feed: str) -> Column:
         F.col(status).alias("opening_status"),
         F.col(carrier).alias("opening_carrier"),
         F.lower(F.trim(channel)).alias("channel"),
-        lead_band(departure_date, utc_date(made_at)).alias("lead_band"),
+        lead_band(departure_date, utc_date(made_at), per_doubling=1).alias("lead_band"),
         log_band(F.col(passengers), per_doubling=1).alias("party_band"),
     )
     return F.when(made_at.isNotNull(), features)

@@ -43,7 +43,7 @@ def estimate_fares(bookings: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> D
             "pax_count",
             "fare_amount_pkr",
             F.when(trusted & early, "training").when(trusted, "holdout").otherwise("suspect").alias("role"),
-            lead_band("departure_date_local", utc_date("booking_made_at")).alias("lead_band"),
+            lead_band("departure_date_local", utc_date("booking_made_at"), per_doubling=2).alias("lead_band"),
         ),
         "bookings",
     )

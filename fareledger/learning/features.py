@@ -13,9 +13,9 @@ def log_band(value: Column, per_doubling: int) -> Column:
     return F.floor(F.log2(value) * per_doubling)
 
 
-def lead_band(departure_date: Column | str, booking_date: Column) -> Column:
+def lead_band(departure_date: Column | str, booking_date: Column, per_doubling: int) -> Column:
     """How far ahead a trip was booked, in bands that widen with the distance."""
-    return log_band(F.datediff(departure_date, booking_date) + 1, per_doubling=2)
+    return log_band(F.datediff(departure_date, booking_date) + 1, per_doubling)
 
 
 def per_passenger(amount: str) -> Column:

@@ -1,4 +1,4 @@
-"""The difference between two versions of a keyed table."""
+"""The difference between two versions of a table."""
 
 from __future__ import annotations
 
@@ -39,3 +39,22 @@ def compare(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `compare` that changed."""
     return compare(old, new, keys).where(F.col("change").isNotNull())
+
+
+def surplus_rows(rows: DataFrame, others: DataFrame, copies_per_chunk: int = 100_000) -> DataFrame:
+    """`rows` less `others`, copy for copy.
+
+    This is `exceptAll`, except that the remaining copies of a much repeated row are made by many tasks, not by one.
+    """
+    signed = rows.withColumn("_copies", F.lit(1)).unionByName(others.withColumn("_copies", F.lit(-1)))
+    copies, made = F.col("_copies"), F.col("_made")
+    chunks = (
+        signed.groupBy(*rows.columns)
+        .agg(F.sum(copies).alias("_copies"))
+        .where(copies > 0)
+        .withColumn("_made", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_chunk))))
+    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copy_numbers = F.sequence(F.lit(1), F.least(copies - made, F.lit(copies_per_chunk)))
+    spread = chunks.repartition(partitions, F.xxhash64(*chunks.columns))
+    return spread.withColumn("_copy", F.explode(copy_numbers)).select(*rows.columns)

@@ -14,16 +14,30 @@ HLL_PRECISION = 15
 # A frequent-items sketch overcounts by at most 3.5 times the rows divided by its counters.
 COUNTERS_PER_HITTER = 18
 
+# The tasks' sketches are first merged in this many groups, so that no one task has to merge them all.
+MERGE_GROUPS = 512
+
 
 def heavy_hitters(rows: DataFrame, value: Column, share: float) -> DataFrame:
-    """Each non-null `value` that at least `share` of the rows with a value have, from one pass and no shuffle.
+    """Each non-null `value` that at least `share` of the rows with a value have. Only sketches are shuffled.
 
     `total_rows` is exact. `occurrences` is never too low, and too high by at most a tenth of the threshold, so a
     value just below the threshold may be listed too.
     """
     most = math.ceil(2 / share)
-    frequent = F.call_function("approx_top_k", value, F.lit(most), F.lit(COUNTERS_PER_HITTER * most))
-    summary = rows.where(value.isNotNull()).agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
+    counters = F.lit(COUNTERS_PER_HITTER * most)
+    sketch = F.call_function("approx_top_k_accumulate", "value", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(most))
+    summary = (
+        rows.where(value.isNotNull())
+        .select(value.alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Spark fails to merge zero sketches, which it would attempt in an empty task if there were no group key.
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
+    )
     counts = summary.select(F.inline("frequent").alias("value", "occurrences"), "total_rows")
     return counts.where(F.col("occurrences") / F.col("total_rows") >= share)
 

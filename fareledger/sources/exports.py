@@ -39,7 +39,7 @@ _SPLIT = ["file_name", "split_start"]
 
 @dataclass(frozen=True)
 class LoadedExport:
-    """An export's typed records, the lines that gave none, and the first lines that aren't the expected header."""
+    """An export's typed records, the lines that gave none, and the files that lack the expected header."""
 
     records: DataFrame
     rejected: DataFrame
@@ -107,7 +107,7 @@ def load_export(spark: SparkSession, path: str, source: str, output_dir: str | N
     return LoadedExport(
         records.select("record.*"),
         rejected.select("file_name", "line_no", "line_text", F.col("verdict").alias("reason")),
-        wrong_headers.select("file_name", "line_text"),
+        wrong_headers.select("file_name"),
     )
 
 
@@ -161,8 +161,7 @@ def _numbered(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
 
 
 def _wrong_headers(stored: DataFrame, names: Sequence[str]) -> DataFrame:
-    openings = stored.where(F.col("split_start") == 0)
-    first_lines = openings.groupBy(_SPLIT).agg(
-        F.min("ordinal").alias("ordinal"), F.min_by("line_text", "ordinal").alias("line_text")
-    )
-    return first_lines.where(~csv_fields(F.col("line_text"), len(names)).eqNullSafe(F.lit(list(names))))
+    """The place of each first line that isn't the header. A header is no valid record, so it is among the rejects."""
+    first_lines = stored.where(F.col("split_start") == 0).groupBy(_SPLIT).agg(F.min("ordinal").alias("ordinal"))
+    headers = stored.where(is_rejected() & (csv_fields(F.col("line_text"), len(names)) == F.lit(list(names))))
+    return first_lines.join(headers, [*_SPLIT, "ordinal"], "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareledger.functions.dates import SECONDS_PER_DAY, time_cell
-from fareledger.incremental.tables import FoldedTable, within
+from fareledger.incremental.tables import DELETED, FoldedTable, KeyedTable, within
 from fareledger.operators.frames import union_all
 from fareledger.operators.joins import salted_join
 from fareledger.operators.sessions import to_cells
@@ -24,14 +24,16 @@ from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import Tables, event_index
 from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay, write_to_store
 
-UNMATCHED = "unmatched_payments"
 REACH_SECONDS = SECONDS_PER_DAY
 
 _ACTIVITY = FoldedTable("booking_activity", ["booking_ref", "cell"], {"first_at": F.min, "last_at": F.max})
 
+# Identical captures are all listed, so each gets a key of its own as it is written.
+_UNMATCHED = KeyedTable("unmatched_payments", ["listing"])
 
-def without_activity(captures: DataFrame, activity: DataFrame) -> DataFrame:
-    """The captures, repeats included, that are out of reach of every event summed up in the `activity` cells.
+
+def mark_matched(captures: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add `matched`: whether a capture is within reach of any of the events summed up in the `activity` cells.
 
     A cell's events reach from its first time minus a day to its last plus a day, without a gap. That covers its
     own day, the end of the day before and the start of the day after, so what stays uncovered in any one day is a
@@ -50,19 +52,32 @@ def without_activity(captures: DataFrame, activity: DataFrame) -> DataFrame:
     paid_at = F.unix_micros("event_at_utc")
     covered = (paid_at <= F.col("covered_until")) | (paid_at >= F.col("covered_from"))
     joined = salted_join(placed, coverage, ["booking_ref", "cell"], "left")
-    return joined.where(~covered.eqNullSafe(True)).select(*captures.columns)
+    return joined.select(*captures.columns, covered.eqNullSafe(True).alias("matched"))
 
 
 def update_unmatched(revision: Revision, captures: DataFrame, events: DataFrame) -> None:
-    """Check new captures against all activity so far, and those still waiting against the new events."""
+    """List the new captures that no activity so far matches, and strike off those that the new events do."""
     earlier, added = _ACTIVITY.add(revision, to_cells(events, ["booking_ref"], "event_at", REACH_SECONDS))
     activity = within(earlier, captures.select("booking_ref").distinct()).unionByName(added)
-    waiting = captures.unionByName(revision.read(UNMATCHED)) if revision.has(UNMATCHED) else captures
-    revision.replace(without_activity(waiting, activity), UNMATCHED)
+
+    candidates = captures.withColumn("listing", F.lit(None).cast("string"))
+    if revision.has(_UNMATCHED.name):
+        waiting = _UNMATCHED.read(revision).select(*candidates.columns)
+        candidates = candidates.union(waiting)
+    is_new, matched = F.isnull("listing"), F.col("matched")
+    new_listing = F.concat_ws("-", F.lit(revision.number), F.monotonically_increasing_id())
+    changes = mark_matched(candidates, activity).where(is_new != matched)
+    changes = changes.withColumn("listing", F.coalesce("listing", new_listing))
+    _UNMATCHED.merge(revision, changes.withColumnRenamed("matched", DELETED))
+
+
+def read_unmatched(revision: Revision) -> DataFrame:
+    """The stored captures that are still unmatched."""
+    return _UNMATCHED.read(revision).drop("listing")
 
 
 def start_unmatched_payments(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep UNMATCHED current. A capture is listed at once, and leaves whenever a matching event turns up."""
+    """Keep the list current. A capture is listed at once, and leaves whenever a matching event turns up."""
     timed_captures = is_payment(CAPTURED) & F.isnotnull("event_at_utc")
     captures = stage_gateway(tables[PAYMENTS]).where(timed_captures).drop("payment_status")
     events = event_index(tables, BOOKING_FEEDS).select("booking_ref", "event_at").dropna()
@@ -78,4 +93,4 @@ def stream_unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the three logs, and return the captures for which no booking event came within a day."""
     store = TableStore(spark)
     start_unmatched_payments(replay(spark, data_dir, EVENT_LOGS), store).awaitTermination()
-    return store.read(UNMATCHED)
+    return read_unmatched(store.begin())

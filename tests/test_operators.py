@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fareledger.operators.changes import differences
+from fareledger.operators.changes import differences, surplus_rows
 from fareledger.operators.components import connected_components
 from fareledger.operators.freshness import missed_by_cursor
 from fareledger.operators.joins import broadcast_if_small, salted_join
@@ -107,6 +107,13 @@ def test_differences_treat_null_as_a_value(spark):
     assert changes == [("gone", "delete"), ("new", "insert"), (None, "update")]
 
 
+def test_surplus_rows_equal_except_all_and_are_balanced(skewed):
+    rows, others = skewed.select("key"), skewed.where("id % 5 = 0 OR key = '7'").select("key")
+    surplus = surplus_rows(rows, others.union(others), copies_per_chunk=7)
+    assert rows_of(surplus) == rows_of(rows.exceptAll(others.union(others)))
+    assert largest_partition(surplus) < 400
+
+
 def test_a_row_on_the_cursor_is_missed_and_one_on_the_hour_makes_the_run(spark):
     arrivals = [
         ("2026-05-01 01:00", "2026-05-01 02:00"),

@@ -16,7 +16,7 @@ from fareledger.sql_definitions import sql_for
 from fareledger.streaming.bookings import LATEST_STATE, OPEN_ALERTS
 from fareledger.streaming.payments import BURSTS, CLEAN_PAYMENTS, GATEWAY_HEALTH
 from fareledger.streaming.runtime import StreamedTables, replay
-from fareledger.streaming.unmatched import UNMATCHED
+from fareledger.streaming.unmatched import read_unmatched
 from tests.datasets import arrow_table, assert_matches_sql, read_tables, rows_of, values_of
 from tests.rows import AGENCY, gds, lcc, payment, utc
 
@@ -27,7 +27,7 @@ OUTPUTS = {
     "dedup_payments": lambda stored: stored.read(CLEAN_PAYMENTS),
     "gateway_health": GATEWAY_HEALTH.read,
     "payment_bursts": BURSTS.read,
-    "unmatched_payments": lambda stored: stored.read(UNMATCHED),
+    "unmatched_payments": read_unmatched,
 }
 
 
