@@ -7,20 +7,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from fareledger.functions.dates import utc_month
-from fareledger.scratch import scratch_folder
+from fareledger.scratch import temporary_folder
 from fareledger.sources.store import Revision, TableStore
 
 _MONTH = "received_month"
 
 
-def split_by_arrival(log: DataFrame) -> str:
-    """Copy a log, in one pass, to a new scratch table that is partitioned by UTC month of arrival."""
-    path = scratch_folder(log.sparkSession, "arrivals")
-    log.withColumn(_MONTH, utc_month("received_at")).write.partitionBy(_MONTH).parquet(path)
-    return path
+def split_by_arrival(log: DataFrame, path: str) -> DataFrame:
+    """Copy a log, in one pass, to a new table that is partitioned by UTC month of arrival."""
+    dated = log.withColumn(_MONTH, utc_month("received_at"))
+    dated.write.partitionBy(_MONTH).parquet(path)
+    return log.sparkSession.read.schema(dated.schema).parquet(path)
 
 
 def apply_months(store: TableStore, log: DataFrame, apply: Callable[[Revision, DataFrame, date], None]) -> None:
@@ -32,14 +31,13 @@ def apply_months(store: TableStore, log: DataFrame, apply: Callable[[Revision, D
     applied_until = store.begin().last_batch
     if applied_until is not None:
         log = log.where(F.col("received_at") > F.timestamp_micros(F.lit(applied_until)))
-    schema = StructType([*log.schema, StructField(_MONTH, DateType())])
-    pending = store.spark.read.schema(schema).parquet(split_by_arrival(log))
-
-    batches = sorted(pending.groupBy(_MONTH).agg(F.unix_micros(F.max("received_at"))).collect())
-    if applied_until is None and not batches:
-        # One batch without rows still creates the tables.
-        batches = [(date(1970, 1, 1), None)]
-    for month, last_arrival in batches:
-        revision = store.begin()
-        apply(revision, pending.where(F.col(_MONTH) == month).drop(_MONTH, "received_at"), month)
-        revision.commit(last_arrival)
+    with temporary_folder(store.spark, "arrivals") as path:
+        pending = split_by_arrival(log, path)
+        batches = sorted(pending.groupBy(_MONTH).agg(F.unix_micros(F.max("received_at"))).collect())
+        if applied_until is None and not batches:
+            # One batch without rows still creates the tables.
+            batches = [(date(1970, 1, 1), None)]
+        for month, last_arrival in batches:
+            revision = store.begin()
+            apply(revision, pending.where(F.col(_MONTH) == month).drop(_MONTH, "received_at"), month)
+            revision.commit(last_arrival)

@@ -28,7 +28,7 @@ def merge_events(revision: Revision, logs: Tables, status_codes: DataFrame) -> D
     """
     added = materialize(collapse(logs), "new-states")
     touched = added.select("pnr")
-    before = BOOKING_STATE.read(revision, touched) if revision.has(BOOKING_STATE.name) else added.limit(0)
+    before = BOOKING_STATE.read(revision, touched) if BOOKING_STATE.exists(revision) else added.limit(0)
     before = materialize(before, "old-states")
     after = fold(before.unionByName(added), ["pnr"], FEED_STATES.rules)
     BOOKING_STATE.rewrite(revision, before, after)
@@ -54,7 +54,7 @@ def upsert_booking_state(spark: SparkSession, data_dir: str, output_dir: str | N
     """Backfill the unlanded exports into the stored booking states, which a new store first takes from the logs."""
     tables, store = ParquetTables(spark, data_dir), TableStore(spark, output_dir)
     revision = store.begin()
-    if not revision.has(BOOKING_STATE.name):
+    if not BOOKING_STATE.exists(revision):
         BOOKING_STATE.upsert(revision, collapse(tables))
         revision.commit()
     export_dir = scratch_folder(spark, "files")

@@ -42,22 +42,29 @@ class FoldedTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as the rows that each revision inserted, updated or deleted."""
+    """A table with one row per key. The store holds, as `<name>_versions`, the rows that each revision changed."""
 
     name: str
     keys: Sequence[str]
     compact_at: int = COMPACT_AT_FOLDERS
 
+    @property
+    def _versions(self) -> str:
+        return f"{self.name}_versions"
+
+    def exists(self, revision: Revision) -> bool:
+        return revision.has(self._versions)
+
     def read(self, revision: Revision, scope: DataFrame | None = None) -> DataFrame:
         """The current rows. A `scope` limits them to those that share its columns, which must be among the keys."""
 
         def versions(folders: slice) -> DataFrame:
-            rows = revision.read(self.name, folders)
+            rows = revision.read(self._versions, folders)
             return rows if scope is None else within(rows, scope)
 
         # The first folder holds most of a compacted table. It is only filtered, and just the others are grouped.
         current = versions(slice(1))
-        if len(revision.folders(self.name)) > 1:
+        if len(revision.folders(self._versions)) > 1:
             later = versions(slice(1, None))
             untouched = null_safe_join(current, later.select(*self.keys), self.keys, "left_anti")
             current = untouched.unionByName(latest_state(later, self.keys, "_revision"))
@@ -69,7 +76,7 @@ class KeyedTable:
 
     def refresh(self, revision: Revision, scope: DataFrame, rows: DataFrame, **stamps: Column) -> None:
         """Make `rows` the table's whole content within `scope`."""
-        stored = self.read(revision, scope) if revision.has(self.name) else rows.limit(0)
+        stored = self.read(revision, scope) if self.exists(revision) else rows.limit(0)
         self.rewrite(revision, stored, rows, **stamps)
 
     def rewrite(self, revision: Revision, stored: DataFrame, rows: DataFrame, **stamps: Column) -> None:
@@ -89,10 +96,10 @@ class KeyedTable:
 
     def merge(self, revision: Revision, versions: DataFrame) -> None:
         """Like `upsert`, except that a row whose DELETED column is true removes its key."""
-        if revision.has(self.name) and len(revision.folders(self.name)) >= self.compact_at:
+        if self.exists(revision) and len(revision.folders(self._versions)) >= self.compact_at:
             markers = {DELETED: F.lit(False), "_revision": F.lit(revision.number - 1)}
-            revision.replace(self.read(revision).withColumns(markers), self.name)
-        revision.append(versions.withColumn("_revision", F.lit(revision.number)), self.name)
+            revision.replace(self.read(revision).withColumns(markers), self._versions)
+        revision.append(versions.withColumn("_revision", F.lit(revision.number)), self._versions)
 
 
 def within(rows: DataFrame, scope: DataFrame) -> DataFrame:

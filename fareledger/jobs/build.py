@@ -66,7 +66,7 @@ def build(tables: Tables, store: TableStore, default_currency: str = REPORTING_C
 
     results = sorted(summarize(build_checks(models)).collect())
     for check in results:
-        log.log(_LOG_LEVELS[check.result], "%s %s: %d failures", check.result, check.check_name, check.failures)
+        log.log(_LOG_LEVELS[check.result], "Check %s: %d failures", check.check_name, check.failures)
     verdict = max((check.result for check in results), key=_LOG_LEVELS.get)
     if verdict != ERROR:
         revision.commit()

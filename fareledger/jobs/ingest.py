@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareledger.functions.arrays import element_count
 from fareledger.functions.money import MONEY_TOTAL, total
 from fareledger.operators.changes import surplus_rows
-from fareledger.scratch import materialize
+from fareledger.scratch import materialize, materialized
 from fareledger.sources.landing import LandingZone
 from fareledger.sources.schemas import GDS, LCC, PAYMENTS, SCHEMAS, SOURCE_TABLES
 from fareledger.sources.tables import TIME_COLUMN, ParquetTables, event_time
@@ -70,10 +70,12 @@ def land_new_rows(zone: LandingZone, source: str, rows: DataFrame, lookback: tim
 
     missing = up_to_cursor(offered, source, newest)
     landed = since_cursor(zone.read(source, first_date, schema=rows.schema), source, start)
-    if not landed.isEmpty():
-        missing = materialize(surplus_rows(missing, landed.drop("created_date")), "unlanded")
-        count = missing.count()
-    zone.land(missing, source)
+    if landed.isEmpty():
+        zone.land(missing, source)
+    else:
+        with materialized(surplus_rows(missing, landed.drop("created_date")), "unlanded") as unlanded:
+            count = unlanded.count()
+            zone.land(unlanded, source)
     return Delivery(count, first_date, cursor, newest if cursor is None else max(cursor, newest))
 
 

@@ -14,7 +14,7 @@ from fareledger.plans.models import Models
 from fareledger.plans.net_bookings import MART, MEASURES, SLICE, in_mart_order, net_metrics
 from fareledger.plans.vocabulary import CONFIRMED
 from fareledger.quality.suite import unknown_airlines
-from fareledger.scratch import materialize
+from fareledger.scratch import materialized
 from fareledger.sources.store import TableStore
 
 QUARANTINE = "quarantined_bookings"
@@ -53,11 +53,10 @@ def verify_mart(mart: DataFrame, airlines: DataFrame) -> None:
 
 def publish_clean_mart(bookings: DataFrame, airlines: DataFrame, store: TableStore) -> None:
     """Replace the mart and the table of quarantined bookings together, once the mart is verified."""
-    judged = materialize(assign_dispositions(bookings, airlines), "dispositions")
-    is_sound = F.col("disposition") == PUBLISHED
-    outputs = {MART: in_mart_order(net_metrics(judged.where(is_sound))), QUARANTINE: judged.where(~is_sound)}
-    revision = store.begin()
-    written = for_each(store.spark, outputs, lambda name: revision.replace(outputs[name], name))
+    revision, is_sound = store.begin(), F.col("disposition") == PUBLISHED
+    with materialized(assign_dispositions(bookings, airlines), "dispositions") as judged:
+        outputs = {MART: in_mart_order(net_metrics(judged.where(is_sound))), QUARANTINE: judged.where(~is_sound)}
+        written = for_each(store.spark, outputs, lambda name: revision.replace(outputs[name], name))
     verify_mart(written[MART], airlines)
     revision.commit()
 

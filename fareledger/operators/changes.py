@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareledger.session import shuffle_partitions
+
 INSERT = "insert"
 UPDATE = "update"
 DELETE = "delete"
@@ -54,7 +56,6 @@ def surplus_rows(rows: DataFrame, others: DataFrame, copies_per_chunk: int = 100
         .where(copies > 0)
         .withColumn("_made", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_chunk))))
     )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copy_numbers = F.sequence(F.lit(1), F.least(copies - made, F.lit(copies_per_chunk)))
-    spread = chunks.repartition(partitions, F.xxhash64(*chunks.columns))
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*chunks.columns))
     return spread.withColumn("_copy", F.explode(copy_numbers)).select(*rows.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.operators.sketches import heavy_hitters
+from fareledger.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -80,7 +81,7 @@ def orphans(children: DataFrame, parents: DataFrame, key: str, parent_key: str)
 
 def _salts_per_hot_value(rows: DataFrame, value: Column) -> dict[int, int]:
     """The values that would fill much of a shuffle partition by themselves, of which there are boundedly many."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     hitters = heavy_hitters(rows, value, max(0.5 / partitions, LEAST_HOT_SHARE)).collect()
     all_salts = SALTS_PER_PARTITION * partitions
     return {hot.value: math.ceil(all_salts * hot.occurrences / hot.total_rows) for hot in hitters}

@@ -6,9 +6,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareledger.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Each process works in a folder of its own, under a name that no other can have.
@@ -22,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     temporary = tempfile.mkdtemp(prefix="fareledger-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -37,11 +41,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{own}/{label}-{uuid.uuid4().hex}"
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the working folders that this process made. DataFrames that read from them stop working."""
-    while _own_folders:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_own_folders.pop())
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A scratch folder that is removed again at the end of the block."""
+    path = scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        _remove_own(spark, path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -50,7 +57,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a checkpoint, but later steps can still prune columns, and the optimizer
     knows the true size when it picks a join strategy.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that nothing reads after the block. A stream must not leave any per batch."""
+    with temporary_folder(rows.sparkSession, label) as path:
+        yield _write_and_read(rows, path)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the working folders that this process made. DataFrames that read from them stop working."""
+    while _own_folders:
+        _remove_own(spark, _own_folders.pop())
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Only ever given folders that `scratch_folder` named in this process."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line starts.
+"""The Spark session that the command line starts, and what the jobs need to know about any session.
 
 The library itself runs on any session: no result depends on these settings, the time zone included.
 """
@@ -25,3 +25,11 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("fareledger").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -27,13 +27,19 @@ class Journal:
         self._folder = folder
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._newest = 0
 
     def last(self) -> dict[str, Any] | None:
         """The newest record, with its number under 'entry'; None if there is none."""
-        records = self._files.globStatus(self._path(f"{self._folder}/*.json"))
-        if not records:
-            return None
-        stream = self._files.open(records[len(records) - 1].getPath())
+        if not self._newest:
+            records = self._files.globStatus(self._path(f"{self._folder}/*.json"))
+            if not records:
+                return None
+            self._newest = int(records[len(records) - 1].getPath().getName().removesuffix(".json"))
+        # The folder is listed only once, because a long-running stream fills it with very many records.
+        while self._files.exists(self._record(self._newest + 1)):
+            self._newest += 1
+        stream = self._files.open(self._record(self._newest))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -48,10 +54,13 @@ class Journal:
             stream.write(json.dumps({**record, "entry": entry}).encode())
         finally:
             stream.close()
-        final = self._path(f"{self._folder}/{entry:010d}.json")
+        final = self._record(entry)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"Another job wrote record {entry} of {self._folder} first.")
 
     def read(self, schema: str) -> DataFrame:
         """All records as a table."""
         return self._spark.read.schema(schema).json(self._folder)
+
+    def _record(self, entry: int) -> Any:
+        return self._path(f"{self._folder}/{entry:010d}.json")

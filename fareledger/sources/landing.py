@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,10 @@ class LandingZone:
 
     def land(self, rows: DataFrame, source: str) -> None:
         """Append rows unchanged. Those without an event time land under no date."""
-        by_created_date(rows, source).write.mode("append").partitionBy("created_date").parquet(self.folder(source))
+        writer = by_created_date(rows, source).write.mode("append").partitionBy("created_date")
+        # By default all writes to a folder stage their files in one place, and a write that commits would also
+        # publish what a killed one left there.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31)).parquet(self.folder(source))
 
     def read(
         self, source: str, first: date | None = None, last: date | None = None, schema: StructType | None = None

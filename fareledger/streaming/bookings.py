@@ -13,11 +13,11 @@ from fareledger.plans.bookings import BOOKING_KEY, counted_copies, event_states
 from fareledger.plans.models import COPY_COLUMNS
 from fareledger.plans.net_bookings import MART
 from fareledger.plans.settlement import REPORT_AMOUNTS, REPORT_KEY, beyond_tolerance
-from fareledger.scratch import materialize
+from fareledger.scratch import materialized
 from fareledger.sources.schemas import BOOKING_FEEDS, EVENT_LOGS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import Tables
-from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay, write_to_store
+from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay_into_store, write_to_store
 
 LATEST_STATE = KeyedTable("latest_state", BOOKING_KEY)
 OPEN_ALERTS = KeyedTable("open_alerts", REPORT_KEY)
@@ -42,29 +42,23 @@ def start_settlement_alerts(tables: Tables, store: TableStore, trigger: Trigger
     """Keep OPEN_ALERTS current: each account that a batch touches has its alerts raised, amended or cleared."""
 
     def apply(revision: Revision, changed: DataFrame) -> None:
-        accounts = materialize(changed, "accounts")
-        alerts = beyond_tolerance(reconcile_accounts(accounts, tables)).select(*REPORT_KEY, *REPORT_AMOUNTS)
-        OPEN_ALERTS.refresh(revision, accounts.select(F.col("pnr").alias("booking_ref")), alerts)
+        with materialized(changed, "accounts") as accounts:
+            alerts = beyond_tolerance(reconcile_accounts(accounts, tables)).select(*REPORT_KEY, *REPORT_AMOUNTS)
+            OPEN_ALERTS.refresh(revision, accounts.select(F.col("pnr").alias("booking_ref")), alerts)
 
     return write_to_store(ACCOUNTS.fold(account_entries(tables)), store, apply, trigger)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both booking feeds, and return every booking's latest state with its number of events."""
-    store = TableStore(spark)
-    start_latest_state(replay(spark, data_dir, BOOKING_FEEDS), store).awaitTermination()
-    return LATEST_STATE.read(store.begin())
+    return LATEST_STATE.read(replay_into_store(start_latest_state, spark, data_dir, BOOKING_FEEDS))
 
 
 def stream_net_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both booking feeds, and return the live mart as the last batch left it."""
-    store = TableStore(spark)
-    start_net_bookings(replay(spark, data_dir, BOOKING_FEEDS), store).awaitTermination()
-    return store.read(MART)
+    return replay_into_store(start_net_bookings, spark, data_dir, BOOKING_FEEDS).read(MART)
 
 
 def stream_settlement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay bookings and payments, and return the variance alerts that are still open at the end."""
-    store = TableStore(spark)
-    start_settlement_alerts(replay(spark, data_dir, EVENT_LOGS), store).awaitTermination()
-    return OPEN_ALERTS.read(store.begin())
+    return OPEN_ALERTS.read(replay_into_store(start_settlement_alerts, spark, data_dir, EVENT_LOGS))

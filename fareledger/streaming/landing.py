@@ -34,15 +34,16 @@ def start_landing(
 
 def stream_land_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the three logs into a landing zone, and count each dated folder's rows and references."""
-    tables, zone = replay(spark, data_dir, EVENT_LOGS), LandingZone(spark)
+    zone = LandingZone(spark)
+    with replay(spark, data_dir, EVENT_LOGS) as tables:
+        for_each(spark, EVENT_LOGS, lambda source: start_landing(tables, source, zone).awaitTermination())
 
-    def land(source: str) -> DataFrame:
-        start_landing(tables, source, zone).awaitTermination()
+    def landed(source: str) -> DataFrame:
         reference = F.col(REFERENCE_COLUMN[source]).alias("booking_ref")
         return zone.read(source).select("created_date", reference, "received_at")
 
     return (
-        union_feeds(for_each(spark, EVENT_LOGS, land), "source_name")
+        union_feeds({source: landed(source) for source in EVENT_LOGS}, "source_name")
         .groupBy("source_name", "created_date")
         .agg(
             F.count("*").alias("landed_rows"),

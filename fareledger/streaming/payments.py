@@ -18,7 +18,7 @@ from fareledger.plans.vocabulary import CAPTURED, FAILED
 from fareledger.sources.schemas import PAYMENTS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import Tables
-from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay, write_to_store
+from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay_into_store, write_to_store
 
 HEALTH_WINDOW = "1 hour"
 HEALTH_SLIDE = "15 minutes"
@@ -99,20 +99,14 @@ def update_bursts(revision: Revision, attempts: DataFrame) -> None:
 
 def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the payment log, and return the clean ledger that has each gateway event once."""
-    store = TableStore(spark)
-    start_dedup_payments(replay(spark, data_dir, [PAYMENTS]), store).awaitTermination()
-    return store.read(CLEAN_PAYMENTS)
+    return replay_into_store(start_dedup_payments, spark, data_dir, [PAYMENTS]).read(CLEAN_PAYMENTS)
 
 
 def stream_gateway_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the payment log, and return each method's figures for every hour that starts on a quarter hour."""
-    store = TableStore(spark)
-    start_gateway_health(replay(spark, data_dir, [PAYMENTS]), store).awaitTermination()
-    return GATEWAY_HEALTH.read(store.begin())
+    return GATEWAY_HEALTH.read(replay_into_store(start_gateway_health, spark, data_dir, [PAYMENTS]))
 
 
 def stream_payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the payment log, and return the runs of attempts on one reference in which at least three failed."""
-    store = TableStore(spark)
-    start_payment_bursts(replay(spark, data_dir, [PAYMENTS]), store).awaitTermination()
-    return BURSTS.read(store.begin())
+    return BURSTS.read(replay_into_store(start_payment_bursts, spark, data_dir, [PAYMENTS]))

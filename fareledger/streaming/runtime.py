@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareledger.incremental.batches import split_by_arrival
 from fareledger.parallel import for_each
+from fareledger.scratch import temporary_folder
+from fareledger.session import is_single_machine
 from fareledger.sources.schemas import EVENT_LOGS, SCHEMAS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import ParquetTables, Tables
@@ -56,24 +58,36 @@ class StreamedTables(ParquetTables):
         return super().__getitem__(name)
 
 
-def replay(spark: SparkSession, folder: str, sources: Sequence[str], batches: int = REPLAY_BATCHES) -> Tables:
+@contextmanager
+def replay(spark: SparkSession, folder: str, sources: Sequence[str], batches: int = REPLAY_BATCHES) -> Iterator[Tables]:
     """The input tables with these logs as streams of about `batches` micro-batches each.
 
-    A log that is stored in too few files for that is first split by month of arrival.
+    A log with enough files is streamed from where it lies. Any other is first split by month of arrival.
     """
     tables = ParquetTables(spark, folder)
 
-    def stream(source: str) -> DataFrame:
+    def stream(source: str, spare_path: str) -> DataFrame:
         log, path = tables[source], tables.path(source)
-        if len(log.inputFiles()) < max(batches, 2):
-            path = split_by_arrival(log)
-        files = len(spark.read.schema(log.schema).parquet(path).inputFiles())
+        files = len(log.inputFiles())
+        if files < max(batches, 2):
+            files, path = len(split_by_arrival(log, spare_path).inputFiles()), spare_path
         if not files:
             # One file without rows still makes a batch, which creates the job's tables.
-            log.write.mode("append").parquet(path)
+            log.write.mode("append").parquet(spare_path)
         return read_stream(spark, path, source, math.ceil(files / batches))
 
-    return ChainMap(for_each(spark, sources, stream), tables)
+    with temporary_folder(spark, "arrivals") as spare:
+        yield ChainMap(for_each(spark, sources, lambda source: stream(source, f"{spare}/{source}")), tables)
+
+
+def replay_into_store(
+    start: Callable[[Tables, TableStore], StreamingQuery], spark: SparkSession, folder: str, sources: Sequence[str]
+) -> Revision:
+    """Run a streaming job over stored logs to their end, in a new store, and return its tables."""
+    store = TableStore(spark)
+    with replay(spark, folder, sources) as tables:
+        start(tables, store).awaitTermination()
+    return store.begin()
 
 
 def write_to_store(
@@ -95,10 +109,17 @@ def write_to_store(
         revision.commit(batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _STARTING, _default_settings(store.spark, _STATE_SETTINGS):
+    with _STARTING, _default_settings(store.spark, _state_settings(store.spark)):
         return writer.option("checkpointLocation", f"{store.root}/checkpoint").start()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_single_machine(spark):
+        return _STATE_SETTINGS
+    # Every partition has a database of its own, and Spark's default of 200 is far too many for one machine.
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, just while a starting query takes its copy of them."""

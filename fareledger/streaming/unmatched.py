@@ -18,11 +18,11 @@ from fareledger.operators.sessions import to_cells
 from fareledger.plans.settlement import is_payment
 from fareledger.plans.staging import stage_gateway
 from fareledger.plans.vocabulary import CAPTURED
-from fareledger.scratch import materialize
+from fareledger.scratch import materialized
 from fareledger.sources.schemas import BOOKING_FEEDS, EVENT_LOGS, PAYMENTS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import Tables, event_index
-from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay, write_to_store
+from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay_into_store, write_to_store
 
 REACH_SECONDS = SECONDS_PER_DAY
 
@@ -61,7 +61,7 @@ def update_unmatched(revision: Revision, captures: DataFrame, events: DataFrame)
     activity = within(earlier, captures.select("booking_ref").distinct()).unionByName(added)
 
     candidates = captures.withColumn("listing", F.lit(None).cast("string"))
-    if revision.has(_UNMATCHED.name):
+    if _UNMATCHED.exists(revision):
         waiting = _UNMATCHED.read(revision).select(*candidates.columns)
         candidates = candidates.union(waiting)
     is_new, matched = F.isnull("listing"), F.col("matched")
@@ -83,14 +83,13 @@ def start_unmatched_payments(tables: Tables, store: TableStore, trigger: Trigger
     events = event_index(tables, BOOKING_FEEDS).select("booking_ref", "event_at").dropna()
 
     def apply(revision: Revision, rows: DataFrame) -> None:
-        arrivals, is_event = materialize(rows, "arrivals"), F.isnotnull("event_at")
-        update_unmatched(revision, arrivals.where(~is_event).drop("event_at"), arrivals.where(is_event))
+        is_event = F.isnotnull("event_at")
+        with materialized(rows, "arrivals") as arrivals:
+            update_unmatched(revision, arrivals.where(~is_event).drop("event_at"), arrivals.where(is_event))
 
     return write_to_store(union_all([captures, events]), store, apply, trigger)
 
 
 def stream_unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the three logs, and return the captures for which no booking event came within a day."""
-    store = TableStore(spark)
-    start_unmatched_payments(replay(spark, data_dir, EVENT_LOGS), store).awaitTermination()
-    return read_unmatched(store.begin())
+    return read_unmatched(replay_into_store(start_unmatched_payments, spark, data_dir, EVENT_LOGS))

@@ -148,5 +148,5 @@ def test_a_backfill_breaks_ties_on_raw_values_and_can_be_repeated(spark, tmp_pat
         ("tie lost", 1000, "unchanged"),
     ]
     assert rows_of(again) == rows_of(first.withColumn("action", F.lit("unchanged")))
-    assert spark.read.parquet(store.begin().folders("booking_state")[-1]).count() == 0
+    assert spark.read.parquet(store.begin().folders("booking_state_versions")[-1]).count() == 0
     assert rows_of(store.read("rejected_lines"), "line_no", "reason") == [(4, "malformed")]

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -58,6 +59,14 @@ def test_a_half_finished_write_is_completed_copy_for_copy(zone, log):
     assert values_of(zone.read(GDS), "pnr") == NEW
 
 
+def test_files_staged_by_a_killed_write_are_not_published_by_the_retry(zone, log):
+    staged = Path(zone.folder(GDS), "_temporary/0/task_202605030200_0001_m_000000/created_date=2026-05-03")
+    staged.mkdir(parents=True)
+    pq.write_table(arrow_table(GDS, EVENTS[-1:]), staged / "part-00000.parquet")
+    ingest(zone, GDS, log(EVENTS))
+    assert values_of(zone.read(GDS), "pnr") == NEW
+
+
 def test_a_failed_write_leaves_the_cursor(zone, log):
     with patch.object(zone, "land", side_effect=OSError), pytest.raises(OSError):
         ingest(zone, GDS, log(EVENTS))

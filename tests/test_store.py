@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareledger.incremental.tables import FoldedTable, KeyedTable
-from fareledger.scratch import materialize, shared_folder
+from fareledger.scratch import materialize, materialized, shared_folder
 from fareledger.sources.store import TableStore
 from tests.datasets import rows_of, values_of
 
@@ -76,7 +76,7 @@ def test_a_keyed_table_follows_inserts_updates_and_deletes_through_compactions(s
         revision.commit()
         expected |= {key: (value, number) for key, value in batch.items() if expected.get(key, [None])[0] != value}
         assert set(rows_of(table.read(revision))) == {(key, *row) for key, row in expected.items() if row[0]}
-        assert len(revision.folders("t")) <= 3
+        assert len(revision.folders("t_versions")) <= 3
 
 
 def test_a_folded_table_keeps_its_totals_through_compactions(spark, store):
@@ -93,6 +93,14 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_block_removes_its_own_scratch_files_and_no_others(spark):
+    kept = materialize(spark.range(3), "test")
+    with materialized(spark.range(3), "test") as rows:
+        files = [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

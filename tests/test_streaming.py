@@ -86,10 +86,15 @@ def test_landing_takes_every_row_once_across_restarts(spark, tmp_path):
         assert sorted(map(repr, landed.collect())) == sorted(map(repr, sent.collect()))
 
 
-def test_a_replay_comes_in_several_batches(spark, dirty_dir):
-    query = STREAM_JOBS["dedup_payments"](replay(spark, dirty_dir, [PAYMENTS]), TableStore(spark))
-    query.awaitTermination()
-    assert len([progress for progress in query.recentProgress if progress.numInputRows]) == 3
+def test_a_log_of_one_file_or_of_many_is_replayed_in_several_batches(spark, dirty_dir, tmp_path):
+    inbox = Inbox(spark, tmp_path, AGENCY)
+    for event in AGENCY[PAYMENTS]:
+        inbox.deliver({PAYMENTS: [event]})
+    for folder in (dirty_dir, str(tmp_path)):
+        with replay(spark, folder, [PAYMENTS]) as tables:
+            query = STREAM_JOBS["dedup_payments"](tables, TableStore(spark))
+            query.awaitTermination()
+        assert len([progress for progress in query.recentProgress if progress.numInputRows]) == 3
 
 
 def test_an_alert_is_raised_amended_and_cleared(spark, tmp_path):
