@@ -31,7 +31,7 @@ BLANK = "blank"
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
 _SPLIT = ["file_name", "split_start"]

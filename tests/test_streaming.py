@@ -1,6 +1,7 @@
 """Streaming jobs end with the batch result although rows come in random order and the job is stopped twice."""
 
 import random
+from collections import Counter
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import ParquetTables
 from fareledger.sql_definitions import sql_for
 from fareledger.streaming.bookings import LATEST_STATE, OPEN_ALERTS
+from fareledger.streaming.landing import start_landing
 from fareledger.streaming.payments import BURSTS, CLEAN_PAYMENTS, GATEWAY_HEALTH
 from fareledger.streaming.runtime import StreamedTables, replay
 from fareledger.streaming.unmatched import read_unmatched
@@ -86,6 +88,21 @@ def test_landing_takes_every_row_once_across_restarts(spark, tmp_path):
         assert sorted(map(repr, landed.collect())) == sorted(map(repr, sent.collect()))
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_busy_day_is_landed_by_several_tasks_and_a_quiet_day_by_one(spark, configured, tmp_path, streamed):
+    configured({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.files.minPartitionNum": "4"})
+    inbox, zone = Inbox(spark, tmp_path, AGENCY), LandingZone(spark, str(tmp_path / "zone"))
+    busy_day = [payment(str(number), "G") for number in range(3000)]
+    for _ in range(4):
+        inbox.deliver({PAYMENTS: [*busy_day, payment("quiet", "G", at="2026-05-02")]})
+    if streamed:
+        start_landing(StreamedTables(spark, str(tmp_path)), PAYMENTS, zone).awaitTermination()
+    else:
+        zone.land(ParquetTables(spark, str(tmp_path))[PAYMENTS], PAYMENTS)
+    files = Counter(file.split("/")[-2] for file in zone.read(PAYMENTS).inputFiles())
+    assert files == {"created_date=2026-05-01": 4, "created_date=2026-05-02": 1}
+
+
 def test_a_log_of_one_file_or_of_many_is_replayed_in_several_batches(spark, dirty_dir, tmp_path):
     inbox = Inbox(spark, tmp_path, AGENCY)
     for event in AGENCY[PAYMENTS]:
