@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareledger.catalog import QUERIES, purpose
 from fareledger.jobs.build import ChecksFailed, build
-from fareledger.jobs.daily import DailyJob
+from fareledger.jobs.daily import DailyJob, days_without_success, run_log
+from fareledger.jobs.text_files import build_from_exports
 from fareledger.operators.checks import ERROR
 from fareledger.plans.models import LAYERS, Models
 from fareledger.plans.vocabulary import REPORTING_CURRENCY
@@ -51,6 +52,12 @@ def run_build(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def run_load(spark: SparkSession, args: Namespace) -> int:
+    """Build both marts, unchecked, from the text files in <input>/<log>/, and quarantine the faulty lines."""
+    build_from_exports(args.input, args.lookups or args.input, TableStore(spark, args.output))
+    return 0
+
+
 def run_daily(spark: SparkSession, args: Namespace) -> int:
     """Ingest what is new and, if there is any, rebuild. Exits with 1 if an error-level check fails."""
     job = DailyJob(spark, args.input, args.output, timedelta(args.lookback_days))
@@ -62,6 +69,14 @@ def run_daily(spark: SparkSession, args: Namespace) -> int:
     return int(result.verdict == ERROR)
 
 
+def run_missed(spark: SparkSession, args: Namespace) -> int:
+    """Print the past UTC days on which no daily run succeeded. Exits with 1 if yesterday is one of them."""
+    yesterday = datetime.now(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0) - timedelta(days=1)
+    missed = days_without_success(run_log(spark, args.output), until=yesterday)
+    missed.orderBy("window_start", ascending=False).show(truncate=False)
+    return int(not missed.where(missed.window_start == yesterday).isEmpty())
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> int:
     """Follow the files that arrive in the logs' folders, and keep a job's output current."""
     tables = StreamedTables(spark, args.input, args.files_per_batch)
@@ -105,39 +120,43 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name every query and say what it returns.")
 
-    def command(name: str, run: Callable[[SparkSession, Namespace], int], prints: bool = False) -> ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable[[SparkSession, Namespace], int], *shared: ArgumentParser) -> ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         options.set_defaults(run=run)
-        options.add_argument("--input", required=True, help="folder of the input tables, each named <table>.parquet")
-        if prints:
-            options.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing")
-            options.add_argument("--rows", type=int, default=20, help="number of rows to print")
-        else:
-            options.add_argument("--output", required=True, help="folder that the job keeps its tables and state in")
         return options
 
-    builder, sql = command("build", run_build), command("sql", run_sql, prints=True)
-    builder.add_argument("--default-currency", default=REPORTING_CURRENCY, help="for low-cost fares that name none")
-    sql.add_argument("statement")
-    for options in (builder, sql):
-        options.add_argument("--text", action="store_true", help="the input is JSON and CSV files, not Parquet")
-        options.add_argument("--lookups", help="with --text, the folder of the lookups if it isn't the input folder")
+    reads, keeps, prints, text, lookups = (ArgumentParser(add_help=False) for _ in range(5))
+    reads.add_argument("--input", required=True, help="folder of the input tables")
+    keeps.add_argument("--output", required=True, help="folder in which the job keeps its tables and state")
+    prints.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing")
+    prints.add_argument("--rows", type=int, default=20, help="number of rows to print")
+    text.add_argument("--text", action="store_true", help="the input is JSON and CSV files, not Parquet")
+    lookups.add_argument("--lookups", help="folder of the lookups as CSV files, if it isn't the input folder")
+
+    options = command("query", run_query, reads, prints)
+    options.add_argument("name", choices=QUERIES, metavar="name")
+
+    options = command("sql", run_sql, reads, text, lookups, prints)
+    options.add_argument("statement")
+
+    options = command("build", run_build, reads, text, lookups, keeps)
+    options.add_argument("--default-currency", default=REPORTING_CURRENCY, help="for low-cost fares that name none")
+
+    command("load", run_load, reads, lookups, keeps)
 
-    daily = command("daily", run_daily)
-    daily.add_argument("--take-over", action="store_true", help="first catch up to the input's ingest_cursors")
-    daily.add_argument("--lookback-days", type=int, default=0, help="also land late rows this far behind a cursor")
+    options = command("daily", run_daily, reads, keeps)
+    options.add_argument("--take-over", action="store_true", help="first catch up to the input's ingest_cursors")
+    options.add_argument("--lookback-days", type=int, default=0, help="also land late rows this far behind a cursor")
 
-    stream = command("stream", run_stream)
-    stream.add_argument("job", choices=["landing", *STREAM_JOBS])
-    stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int, help="the most files of each log that one batch takes")
+    command("missed", run_missed, keeps)
 
-    command("query", run_query, prints=True).add_argument("name", choices=QUERIES, metavar="name")
+    options = command("stream", run_stream, reads, keeps)
+    options.add_argument("job", choices=["landing", *STREAM_JOBS])
+    options.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    options.add_argument("--files-per-batch", type=int, help="the most files of each log that one batch takes")
 
-    tables = commands.add_parser("tables", help=run_tables.__doc__, description=run_tables.__doc__)
-    tables.set_defaults(run=run_tables)
-    tables.add_argument("output", help="the folder that the job was given as --output")
-    tables.add_argument("--superseded", action="store_true")
+    options = command("tables", run_tables, keeps)
+    options.add_argument("--superseded", action="store_true", help="list the folders that are no longer in use")
     return parser.parse_args(argv)
 
 

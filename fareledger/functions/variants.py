@@ -52,6 +52,7 @@ def shape_of(data_type: T.DataType) -> str:
 
 def json_type(value: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
+    # Keyed by how Spark's name for the type begins. All its other names are kinds of number.
     names = {"OBJE": "object", "ARRA": "array", "STRI": "string", "BOOL": "boolean", "VOID": "null"}
     by_prefix = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
     return F.coalesce(F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 4)), F.lit("number"))

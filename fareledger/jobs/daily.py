@@ -44,6 +44,18 @@ class RunResult:
     verdict: str | None
 
 
+def run_log(spark: SparkSession, home: str) -> Journal:
+    """When each run started and how it ended, with the step and cause of any failure."""
+    return Journal(spark, f"{home}/runs")
+
+
+def days_without_success(runs: Journal, until: datetime) -> DataFrame:
+    """The UTC days since the first run on which none published or found nothing to do, or none ran at all."""
+    records = runs.read("at timestamp, status string").withColumn("job", F.lit("daily"))
+    succeeded = F.col("status").isin(PUBLISHED, SKIPPED)
+    return windows_without_success(records, ["job"], "at", succeeded, until=F.lit(until))
+
+
 class DailyJob:
     """Reads the tables in `input_dir`; keeps `landing`, `warehouse` and the log `runs` under `home`."""
 
@@ -53,7 +65,7 @@ class DailyJob:
         self._lookback = lookback
         self.zone = LandingZone(spark, f"{home}/landing")
         self.warehouse = TableStore(spark, f"{home}/warehouse")
-        self.runs = Journal(spark, f"{home}/runs")
+        self.runs = run_log(spark, home)
 
     def take_over(self) -> None:
         """Continue from another system's cursors: land the events that it had taken, and store its cursors."""
@@ -85,12 +97,6 @@ class DailyJob:
             verdict = self._build()
         return RunResult(deliveries, verdict)
 
-    def days_without_success(self, until: datetime) -> DataFrame:
-        """The UTC days since the first run on which none published or found nothing to do, or none ran at all."""
-        runs = self.runs.read("at timestamp, status string").withColumn("job", F.lit("daily"))
-        succeeded = F.col("status").isin(PUBLISHED, SKIPPED)
-        return windows_without_success(runs, ["job"], "at", succeeded, until=F.lit(until))
-
     def _as_sent(self, source: str) -> DataFrame:
         """A source with the fields that it really has: landing keeps even those that no model knows yet."""
         path = ParquetTables(self._spark, self._input_dir).path(SOURCE_TABLES[source])

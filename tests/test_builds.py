@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from unittest.mock import patch
 
@@ -9,6 +10,7 @@ import pytest
 
 from fareledger.catalog import QUERIES
 from fareledger.cli import main, parse_arguments
+from fareledger.jobs.daily import run_log
 from fareledger.jobs.quarantine import quarantined_build, verify_mart
 from fareledger.plans.models import Models
 from fareledger.sources.schemas import BOOKING_FEEDS, EXPORT_SCHEMAS, GDS, LOOKUP_SCHEMAS, PAYMENTS
@@ -85,6 +87,17 @@ def test_queries_and_sql_print_or_write_their_result(spark, run, tmp_path, capsy
     assert "Airline NN" in capsys.readouterr().out
 
 
+def test_a_day_without_a_successful_run_is_reported_even_if_nothing_ran(spark, run, tmp_path):
+    def record(days_ago, status):
+        at = datetime.now(timezone.utc) - timedelta(days_ago)
+        run_log(spark, str(tmp_path)).append({"at": at.isoformat(), "status": status})
+
+    record(3, "published")
+    assert run("missed", "--output", tmp_path) == 1
+    record(1, "skipped")
+    assert run("missed", "--output", tmp_path) == 0
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()).keys() == QUERIES.keys()

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from fareledger.jobs.daily import DailyJob
+from fareledger.jobs.daily import DailyJob, days_without_success
 from fareledger.jobs.ingest import ingest, land_new_rows
 from fareledger.jobs.reference_data import sync_reference_data
 from fareledger.sources.landing import LandingZone
@@ -126,7 +126,7 @@ def test_a_crashed_build_is_recorded_and_made_up_for_although_nothing_is_new(job
     assert rows_of(job.warehouse.read("net_bookings_mart")) == AGENCY_MART
     assert (job.run().verdict, job.runs.last()["status"]) == (None, "skipped")
 
-    silent_days = job.days_without_success(datetime.now(timezone.utc) + timedelta(days=2))
+    silent_days = days_without_success(job.runs, datetime.now(timezone.utc) + timedelta(days=2))
     assert rows_of(silent_days, "events", "stale_windows")[:2] == [(0, 1), (0, 2)]
 
 

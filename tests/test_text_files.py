@@ -114,7 +114,7 @@ def test_a_rerun_adds_no_rejects_and_the_file_build_finds_the_same(spark, dirty_
 
 def test_lookups_survive_csv(spark, tmp_path):
     names = [' a, "b" ', "back\\slash\\", "two\nlines", "cr\r\nlf", "#1", "null", "NA", "007", "کراچی"]
-    names += ['"', " ", None, ""]
+    names += ["lone\rreturn", "\ttab", '"', " ", None, ""]
     airlines = [dict(airline_code=f"#{number:02d}", airline_name=name) for number, name in enumerate(names)]
     loaded = read_reference_files(spark, write_tables(tmp_path, {"airlines": airlines}))
     assert [name for _, name in rows_of(loaded, "airline_code", "airline_name")] == [name or None for name in names]
