@@ -6,9 +6,8 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fareledger.operators.checks import ERROR, PASS, WARN, row_counts, summarize
+from fareledger.operators.checks import ERROR, PASS, WARN, row_counts, run_checks, summary_table
 from fareledger.operators.frames import literal_rows
 from fareledger.plans.models import LAYERS, Models, StoredModels
 from fareledger.plans.vocabulary import REPORTING_CURRENCY
@@ -35,14 +34,14 @@ class BuildResult:
 
     def model_report(self) -> DataFrame:
         """One row per model with its layer, its number of rows and whether it was published."""
-        layer = F.coalesce(*[F.when(F.col("name").isin(*names), layer) for layer, names in LAYERS.items()])
-        return row_counts({name: self.models[name] for names in LAYERS.values() for name in names}).select(
-            F.col("name").alias("model"),
-            layer.alias("layer"),
-            "row_count",
-            F.lit(self.verdict).alias("verdict"),
-            ((layer == "mart") & F.lit(self.published)).alias("published"),
-        )
+        layers = {name: layer for layer, names in LAYERS.items() for name in names}
+        counts = row_counts({name: self.models[name] for name in layers})
+        rows = [
+            (name, layer, counts[name], self.verdict, self.published and layer == "mart")
+            for name, layer in layers.items()
+        ]
+        schema = "model string, layer string, row_count bigint, verdict string, published boolean"
+        return literal_rows(self.checks.sparkSession, rows, schema)
 
 
 class ChecksFailed(Exception):
@@ -64,7 +63,7 @@ def build(tables: Tables, store: TableStore, default_currency: str = REPORTING_C
     for name in (*LAYERS["staging"], *LAYERS["intermediate"]):
         publish_view(models[name], name)
 
-    results = sorted(summarize(build_checks(models)).collect())
+    results = run_checks(build_checks(models))
     for check in results:
         log.log(_LOG_LEVELS[check.result], "Check %s: %d failures", check.check_name, check.failures)
     verdict = max((check.result for check in results), key=_LOG_LEVELS.get)
@@ -73,8 +72,7 @@ def build(tables: Tables, store: TableStore, default_currency: str = REPORTING_C
         for name in LAYERS["mart"]:
             publish_view(models[name], name)
 
-    summary = literal_rows(store.spark, results, "check_name string, severity string, failures bigint, result string")
-    result = BuildResult(models, store.replace(summary, "check_results"), verdict)
+    result = BuildResult(models, store.replace(summary_table(store.spark, results), "check_results"), verdict)
     if not result.published:
         raise ChecksFailed([check.check_name for check in results if check.result == ERROR], result)
     return result

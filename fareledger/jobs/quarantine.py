@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.money import total
-from fareledger.operators.checks import Check, composite_unique, not_null, summarize
+from fareledger.operators.checks import Check, composite_unique, not_null, run_checks
 from fareledger.operators.joins import look_up
 from fareledger.parallel import for_each
 from fareledger.plans.bookings import has_status
@@ -47,7 +47,7 @@ def verify_mart(mart: DataFrame, airlines: DataFrame) -> None:
         Check("composite_unique", composite_unique(mart, SLICE)),
         Check("airline_relationship", unknown_airlines(mart, airlines)),
     ]
-    if failed := [check.check_name for check in summarize(checks).collect() if check.failures]:
+    if failed := [check.check_name for check in run_checks(checks) if check.failures]:
         raise ValueError(f"The mart fails these checks: {', '.join(sorted(failed))}")
 
 

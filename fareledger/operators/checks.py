@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.operators.frames import literal_rows, union_feeds
+from fareledger.operators.frames import literal_rows
 from fareledger.operators.joins import broadcast_if_small
+from fareledger.parallel import for_each
 
 PASS = "PASS"
 WARN = "WARN"
@@ -25,6 +27,13 @@ class Check:
     severity: str = ERROR
 
 
+class CheckResult(NamedTuple):
+    check_name: str
+    severity: str
+    failures: int
+    result: str
+
+
 def not_null(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which `column` is null."""
     return rows.where(F.col(column).isNull())
@@ -58,22 +67,21 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.unpivot("total_rows", list(columns), "column", "null_rows")
 
 
-def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """The `row_count` of each frame by `name`, empty ones included, as a single aggregation."""
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each frame. They are counted side by side, which plans far quicker than one union."""
     spark = next(iter(frames.values())).sparkSession
-    ones = union_feeds({name: rows.select(F.lit(1).alias("one")) for name, rows in frames.items()}, "name")
-    zeros = literal_rows(spark, [(name, 0) for name in frames], "name string, one int")
-    return ones.unionByName(zeros).groupBy("name").agg(F.sum("one").alias("row_count"))
-
-
-def summarize(checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its severity, number of failures and result. A failure stops no other check."""
-    counts = row_counts({check.name: check.violations for check in checks})
-    only_warns = F.col("name").isin([check.name for check in checks if check.severity == WARN])
-    severity = F.when(only_warns, WARN).otherwise(ERROR)
-    return counts.select(
-        F.col("name").alias("check_name"),
-        F.lower(severity).alias("severity"),
-        F.col("row_count").alias("failures"),
-        F.when(F.col("row_count") == 0, PASS).otherwise(severity).alias("result"),
-    )
+    return for_each(spark, frames, lambda name: frames[name].count())
+
+
+def run_checks(checks: Sequence[Check]) -> list[CheckResult]:
+    """Count every check's offending rows. A check that fails stops no other."""
+    failures = row_counts({check.name: check.violations for check in checks})
+    return [
+        CheckResult(check.name, check.severity.lower(), count, check.severity if count else PASS)
+        for check, count in zip(checks, failures.values(), strict=True)
+    ]
+
+
+def summary_table(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
+    """The results with one row per check."""
+    return literal_rows(spark, results, "check_name string, severity string, failures bigint, result string")

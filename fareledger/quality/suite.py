@@ -98,7 +98,8 @@ def defaulted_bookings(bookings: DataFrame) -> DataFrame:
 
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of the build with its number of failures and its result: PASS, WARN or ERROR."""
-    return checks.summarize(build_checks(StoredModels(ParquetTables(spark, data_dir), [MART])))
+    models = StoredModels(ParquetTables(spark, data_dir), marts=[MART])
+    return checks.summary_table(spark, checks.run_checks(build_checks(models)))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_warnings_publish_while_errors_and_stops_keep_the_earlier_marts(spark, r
     assert values_of(store.read("check_results").where("result = 'ERROR'"), "check_name") == ["fx_complete"]
     assert rows_of(spark.sql("SELECT pnr FROM bookings_fx_converted WHERE fx_rate_missing")) == [("G9",)]
 
-    with patch("fareledger.jobs.build.summarize", side_effect=OSError), pytest.raises(OSError):
+    with patch("fareledger.jobs.build.run_checks", side_effect=OSError), pytest.raises(OSError):
         run("build", "--input", tmp_path / "good", "--output", store.root)
     assert [store.begin().folders(name) for name in ("net_bookings_mart", "payment_reconciliation")] == published
     assert rows_of(store.read("net_bookings_mart")) == AGENCY_MART

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fareledger.operators.checks import summarize
+from fareledger.operators.checks import run_checks
 from fareledger.plans.models import StoredModels
 from fareledger.plans.net_bookings import net_metrics
 from fareledger.quality.audits import check_composite_keys, check_zone_coverage
@@ -15,9 +15,9 @@ WARNINGS = {"defaulted_currency": (1, "WARN"), "settlement_tolerance": (1, "WARN
 
 
 def findings(models):
-    summary = rows_of(summarize(build_checks(models)), "check_name", "failures", "result")
+    summary = run_checks(build_checks(models))
     assert len(summary) == 22
-    return {name: (failures, result) for name, failures, result in summary if result != "PASS"}
+    return {name: (failures, result) for name, _, failures, result in summary if result != "PASS"}
 
 
 def with_rows(**extra):
