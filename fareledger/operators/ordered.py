@@ -27,6 +27,7 @@ class OrderedGroups:
         # Spark draws the range boundaries anew for every job, so the slice numbers have to be stored.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         self.rows = materialize(sliced, "slices")
+        # Only a slice's last group can run on. That is one row per shuffle partition, whatever the data's size.
         last_groups = self.rows.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("last"))
         self._crossing_groups = F.broadcast(last_groups.select("last.*"))
 
@@ -56,7 +57,10 @@ class OrderedGroups:
         ).drop("_rows_before", "_last_before", "_first_after")
 
     def _seams(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """For each slice of a group that may cross a boundary, what lies in the group's other slices."""
+        """For each slice of a group that may cross a boundary, what lies in the group's other slices.
+
+        Only a slice's first and last group can be among those, so this is small enough to broadcast.
+        """
         ranked = F.struct(F.struct(*self._order).alias("order"), F.struct(*columns).alias("value"))
         pieces = (
             null_safe_join(rows, self._crossing_groups, self._keys, "left_semi")
