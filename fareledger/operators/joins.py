@@ -50,7 +50,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, skew_of: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    skew_of: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of skewed `rows` to a large `table` that has few rows per key.
 
@@ -59,7 +64,8 @@ def salted_join(
     is a hash of the row and of the partition that it is in. So even identical rows are spread, yet a retried task
     deals the same way, which a random salt wouldn't guarantee.
 
-    Where `rows` are costly to compute, `skew_of` names a cheaper table that has the same hot keys.
+    Where `rows` are costly to compute, `skew_of` names a cheaper table that has the same hot keys. Where they are
+    wide, `spread_by` names the only columns to hash, which leaves Spark free to prune the others.
     """
     key_hash = F.xxhash64(*keys)
     salts = _salts_per_hot_value(rows if skew_of is None else skew_of, key_hash)
@@ -67,7 +73,7 @@ def salted_join(
         return rows.join(table, list(keys), how)
     cases = " ".join(f"WHEN {value} THEN {count}" for value, count in salts.items())
     spread = F.expr(f"if(_key_hash IN ({', '.join(map(str, salts))}), CASE _key_hash {cases} END, 1L)")
-    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    row_hash = F.xxhash64(F.spark_partition_id(), *(rows.columns if spread_by is None else spread_by))
     dealt = rows.withColumn("_key_hash", key_hash).withColumn("_salt", F.pmod(row_hash, spread))
     copied = table.withColumn("_key_hash", key_hash).withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return dealt.drop("_key_hash").join(copied.drop("_key_hash"), [*keys, "_salt"], how).drop("_salt")

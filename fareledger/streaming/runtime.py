@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareledger.incremental.batches import split_by_arrival
 from fareledger.parallel import for_each
 from fareledger.scratch import temporary_folder
-from fareledger.session import is_single_machine
+from fareledger.session import default_settings, is_single_machine
 from fareledger.sources.schemas import EVENT_LOGS, SCHEMAS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import ParquetTables, Tables
@@ -109,7 +109,7 @@ def write_to_store(
         revision.commit(batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _STARTING, _default_settings(store.spark, _state_settings(store.spark)):
+    with _STARTING, default_settings(store.spark, _state_settings(store.spark)):
         return writer.option("checkpointLocation", f"{store.root}/checkpoint").start()
 
 
@@ -118,16 +118,3 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         return _STATE_SETTINGS
     # Every partition has a database of its own, and Spark's default of 200 is far too many for one machine.
     return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a starting query takes its copy of them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -80,8 +81,8 @@ def sql_rows(statement, folder, columns=None):
     """What DuckDB gives for a statement over the tables in a folder, in the form of `rows_of`."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(statement).to_arrow_table()
     assert columns is None or sorted(result.column_names) == sorted(columns)
     return _sorted_rows(result.select(columns) if columns else result)
