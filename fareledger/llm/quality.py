@@ -7,7 +7,7 @@ Everything here is made of built-in expressions; no Python runs on the executors
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +30,7 @@ VERDICT = ("base_failed", "kept", "reason", "nearest_lang", "class_distance", "w
 
 # A longer run of characters is no common word. This bounds the size of a reference.
 _LONGEST_COMMON_WORD = 40
+_CLASSES = len(CHARACTER_CLASSES) + 1
 _REFERENCE_TYPE = "struct<lang string, class_shares array<double>, words array<string>, word_shares array<double>>"
 
 
@@ -40,9 +41,9 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     class_guard_chars: int = 100
-    max_class_distance: float = 0.17
+    max_class_distance: float = 0.15
     word_guard_words: int = 50
-    max_word_distance: float = 0.33
+    max_word_distance: float = 0.22
 
 
 @dataclass(frozen=True)
@@ -63,33 +64,32 @@ def fit_references(
     min_documents: int = 10,
     max_languages: int = 256,
 ) -> list[Reference]:
-    """A reference for each language with at least `min_documents` non-empty texts, from all of those texts.
+    """A reference for each language with at least `min_documents`, from all of its texts that have a word.
 
-    Class shares are the documents' medians, which a minority of junk or copies doesn't move; word shares are exact.
-    Documents without a language teach nothing. Ties among words and languages go by name. `max_languages` bounds
-    what reaches the driver: beyond it, the smallest languages get no reference.
+    Every share is the median over the documents, which a minority of junk or copies can't distort. Of the
+    `common_words` most frequent words, those that most documents lack are left out. Documents without a language
+    teach nothing, and ties among words and languages go by name. `max_languages` bounds what reaches the driver:
+    beyond it, the smallest languages get no reference.
     """
     texts = docs.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
-    texts = texts.where(F.isnotnull("lang") & (F.col("text") != ""))
-
+    sizes = texts.dropna(subset="lang").groupBy("lang").count().where(F.col("count") >= min_documents)
+    languages = [row.lang for row in sizes.orderBy(F.desc("count"), "lang").take(max_languages)]
+    texts = texts.where(F.col("lang").isin(languages))
+    commonest = _commonest_words(texts, common_words)
+
+    vocabulary = {word for words in commonest.values() for word in words}
+    own_words = F.try_element_at(constant(commonest, "map<string, array<string>>"), F.col("lang"))
+    measured = _with_histograms(texts, vocabulary).where(F.col("n_words") > 0)
+    shares = computed_once(measured, shares=F.concat(_class_shares(), _word_shares(own_words)))
     # Rounded shares have few distinct values, so their exact median needs little memory.
-    shares = [F.round(F.col("class_counts")[n] / F.length("text"), 3) for n in range(len(CHARACTER_CLASSES) + 1)]
-    languages = (
-        with_class_counts(texts, "text")
-        .groupBy("lang")
-        .agg(F.count("*").alias("documents"), F.array(*map(F.median, shares)).alias("medians"))
-        .where((F.col("documents") >= min_documents) & (F.array_max("medians") > 0))
-        .orderBy(F.desc("documents"), "lang")
-        .take(max_languages)
-    )
-    counts = _common_word_counts(texts.where(F.col("lang").isin([row.lang for row in languages])), common_words)
+    medians = [F.median(F.round(F.get("shares", number), 3)) for number in range(_CLASSES + common_words)]
+
     references = []
-    for row in sorted(languages):
-        common = counts.get(row.lang, {})
-        total = common.pop(None, 0)
-        if total:
-            word_counts = [*common.values(), total - sum(common.values())]
-            references.append(Reference(row.lang, _shares(row.medians), list(common), _shares(word_counts)))
+    for lang, typical in sorted(shares.groupBy("lang").agg(F.array(*medians)).collect()):
+        words = {word: share for word, share in zip(commonest.get(lang, []), typical[_CLASSES:]) if share}
+        word_shares = _normalized([*words.values(), max(0.0, 1 - sum(words.values()))])
+        if any(typical[:_CLASSES]):
+            references.append(Reference(lang, _normalized(typical[:_CLASSES]), list(words), word_shares))
     return references
 
 
@@ -126,27 +126,36 @@ def keep_good_documents(
     return carried.restore(judged.where("kept"))
 
 
-def _shares(counts: Sequence[float]) -> list[float]:
-    return [count / sum(counts) for count in counts]
+def _normalized(shares: Sequence[float]) -> list[float]:
+    return [share / sum(shares) for share in shares]
 
 
-def _common_word_counts(texts: DataFrame, common_words: int) -> dict[str, dict[str | None, int]]:
-    """Per language, the occurrences of its commonest words, and of all words under None."""
-    # A leading null stands for the document itself among its words, so that one pass also gives the totals.
-    words = computed_once(texts, words=words_of(F.col("text"))).select("lang", "words", F.size("words").alias("size"))
-    uses = words.select("lang", "size", F.explode(F.concat(F.array(F.lit(None)), "words")).alias("word"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    commonest = (
-        uses.groupBy("lang", "word")
-        .agg(F.sum(F.when(F.isnull("word"), F.col("size")).otherwise(1)).alias("uses"))
-        .where(F.isnull("word") | (F.octet_length("word") <= _LONGEST_COMMON_WORD))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= common_words + 1)
-    )
-    counts: dict[str, dict[str | None, int]] = {}
-    for row in sorted(commonest.collect(), key=lambda row: row.rank):
-        counts.setdefault(row.lang, {})[row.word] = row.uses
-    return counts
+def _commonest_words(texts: DataFrame, count: int) -> dict[str, list[str]]:
+    """Each language's most frequent words, from exact counts. Every task keeps only its own top before they meet."""
+    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    counts = words.where(F.octet_length("word") <= _LONGEST_COMMON_WORD).groupBy("lang", "word").count()
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
+    commonest: dict[str, list[str]] = {}
+    for _, lang, word in sorted(ranked.where(F.col("rank") <= count).select("rank", "lang", "word").collect()):
+        commonest.setdefault(lang, []).append(word)
+    return commonest
+
+
+def _with_histograms(texts: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
+    rows = computed_once(texts, words=words_of(F.col("text")), n_chars=F.length("text").cast("long"))
+    rows = with_word_counts(with_class_counts(rows, "text"), "words", sorted(vocabulary))
+    return rows.withColumn("n_words", F.size("words").cast("long"))
+
+
+def _class_shares() -> Column:
+    return F.transform("class_counts", lambda count: count / F.col("n_chars"))
+
+
+def _word_shares(words: Column) -> Column:
+    """A document's share of each of these words, and then of all others."""
+    counts = F.transform(words, lambda word: F.coalesce(F.try_element_at("word_counts", word), F.lit(0)))
+    others = F.aggregate(counts, F.col("n_words"), lambda rest, count: rest - count)
+    return F.transform(F.array_append(counts, others), lambda count: count / F.col("n_words"))
 
 
 def _judged(
@@ -157,10 +166,8 @@ def _judged(
     carried = Carried(docs, text=F.coalesce(text_column, F.lit("")), lang=F.col(lang_column).cast("string"))
     text, n_words, n_chars = F.col("text"), F.col("n_words"), F.col("n_chars")
 
-    rows = computed_once(carried.rows, words=words_of(text), n_chars=F.length(text).cast("long"))
-    rows = with_repeated_words(with_class_counts(rows, "text"), "words")
-    rows = with_word_counts(rows, "words", sorted({word for reference in references for word in reference.words}))
-    rows = rows.withColumn("n_words", F.size("words").cast("long"))
+    vocabulary = {word for reference in references for word in reference.words}
+    rows = with_repeated_words(_with_histograms(carried.rows, vocabulary), "words")
 
     has_reference = F.coalesce(F.col("lang").isin([reference.lang for reference in references]), F.lit(True))
     distances = F.transform(constant(list(map(asdict, references)), f"array<{_REFERENCE_TYPE}>"), _distances)
@@ -192,14 +199,10 @@ def _judged(
 
 def _distances(reference: Column) -> Column:
     """How far a document is from one reference, as a struct that sorts by the distance of the words."""
-    class_shares = F.transform("class_counts", lambda count: count / F.col("n_chars"))
-    common = F.transform(reference["words"], lambda word: F.coalesce(F.try_element_at("word_counts", word), F.lit(0)))
-    others = F.aggregate(common, F.col("n_words"), lambda rest, count: rest - count)
-    word_shares = F.transform(F.array_append(common, others), lambda count: count / F.col("n_words"))
     return F.struct(
-        jensen_shannon_distance(word_shares, reference["word_shares"]).alias("words"),
+        jensen_shannon_distance(_word_shares(reference["words"]), reference["word_shares"]).alias("words"),
         reference["lang"].alias("lang"),
-        jensen_shannon_distance(class_shares, reference["class_shares"]).alias("classes"),
+        jensen_shannon_distance(_class_shares(), reference["class_shares"]).alias("classes"),
     )
 
 

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from statistics import median
 
 import pytest
 
@@ -29,11 +30,18 @@ def test_the_counts_of_odd_rows_match_sql(spark, odd_dir):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(verdicts))
 
 
-def test_a_reference_has_the_exact_shares_of_the_commonest_words(references):
-    counts = Counter(word for number in range(12) for word in prose(number, 200, "de").split())
+def test_a_reference_has_the_median_shares_of_the_commonest_words(references):
+    texts = [prose(number, 200, "de").split() for number in range(12)]
+    counts = Counter(word for words in texts for word in words)
     commonest = sorted(counts, key=lambda word: (-counts[word], word))[:24]
-    assert [reference.lang for reference in references] == ["de", "en", "ru"] and references[0].words == commonest
-    assert references[0].word_shares[:-1] == pytest.approx([counts[word] / counts.total() for word in commonest])
+    shares = {word: share for word in commonest if (share := median(words.count(word) / 200 for words in texts))}
+    assert [reference.lang for reference in references] == ["de", "en", "ru"] and references[0].words == list(shares)
+    assert references[0].word_shares[:-1] == pytest.approx(list(shares.values()))
+
+
+def test_one_junk_text_on_a_third_of_the_rows_costs_no_clean_document(spark):
+    docs = documents(spark, [*[prose(number, 400) for number in range(40)], *["BUY $$$ " * 5000] * 20])
+    assert rows_of(keep_good_documents(docs), "doc_id") == [(number,) for number in range(40)]
 
 
 def test_distances_are_those_to_the_nearest_reference(spark):
