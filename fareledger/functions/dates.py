@@ -13,9 +13,17 @@ MILLISECOND_THRESHOLD = 100_000_000_000
 # The most seconds from 1970 that a timestamp's 64-bit count of microseconds can hold, rounded down.
 _EPOCH_LIMIT = 9_000_000_000_000
 
-_ISO_OFFSET = r"Z|[+-]\d{2}(?::?\d{2})?"
-_ISO_CLOCK = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
-_ISO_TIME = rf"\A(\d{{4}}-\d{{2}}-\d{{2}}(?:{_ISO_CLOCK}|\z))({_ISO_OFFSET})?\z"
+# ISO 8601 in extended or basic form: a calendar, week or ordinal date, then a clock with an offset, both optional.
+_ISO_TIME = (
+    r"\A(?<date>\d{4}(?:-\d\d-\d\d|\d{4}|-W\d\d-[1-7]|W\d\d[1-7]|-?\d{3}))"
+    r"(?:[T ](?<hour>[01]\d|2[0-3]|24(?![:.,0]*[1-9]))(?::?(?<minute>[0-5]\d)(?::?(?<second>[0-5]\d|(?<=59:?)60))?)?"
+    r"(?:[.,](?<fraction>\d{1,12})\d*)?(?<offset>Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+_ISO_PARTS = "${date}|${hour}|${minute}|${second}|${fraction}"
+_ISO_OFFSET = r"[T ][\d:.,]+(Z|[+-].*)\z"
+
+# The usual form, which Spark's own cast reads.
+_PLAIN_ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -43,9 +51,14 @@ def time_cell(instant: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+def is_possible_epoch(seconds: Column) -> Column:
+    """Whether a timestamp can hold an epoch."""
+    return seconds.between(-_EPOCH_LIMIT, _EPOCH_LIMIT)
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The instant of an epoch. One that no timestamp can hold gives null instead of failing the job."""
-    return F.timestamp_seconds(F.when(seconds.between(-_EPOCH_LIMIT, _EPOCH_LIMIT), seconds))
+    return F.timestamp_seconds(F.when(is_possible_epoch(seconds), seconds))
 
 
 def is_millisecond_epoch(epoch: Column, threshold: int = MILLISECOND_THRESHOLD) -> Column:
@@ -60,12 +73,39 @@ def normalize_epoch(epoch: Column, threshold: int = MILLISECOND_THRESHOLD) -> Co
 
 
 def parse_wall_clock(text: Column) -> Column:
-    """The clock reading of ISO 8601 text, whatever its offset; null if the text is invalid."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    """The clock reading of ISO 8601 text, whatever its offset; null if the text is invalid or names no single day.
+
+    The end of a day, 24:00, and a leap second both read as the moment that follows.
+    """
+    parts = F.when(text.rlike(_ISO_TIME), F.split(F.regexp_replace(text, _ISO_TIME, _ISO_PARTS), r"\|"))
+    any_form = F.transform(F.array(parts), lambda found: _wall_clock(*[found[n] for n in range(5)]))[0]
+    return F.coalesce(F.regexp_extract(text, _PLAIN_ISO_TIME, 1).try_cast("timestamp_ntz"), any_form)
 
 
 def parse_instant(text: Column) -> Column:
     """The instant of ISO 8601 text, in UTC unless it has an offset; null if the text is invalid."""
-    offset = F.regexp_extract(text, _ISO_TIME, 2)
+    offset = F.regexp_extract(text, _ISO_OFFSET, 1)
     zone = F.when(offset == "", "Z").otherwise(offset)
     return F.concat(parse_wall_clock(text).cast("string"), zone).try_cast("timestamp")
+
+
+def _wall_clock(day: Column, hour: Column, minute: Column, second: Column, fraction: Column) -> Column:
+    """Parts that are absent are empty. The fraction belongs to the last one that is present."""
+    hours, minutes, seconds = (F.lpad(part, 2, "0").cast("bigint") for part in (hour, minute, second))
+    unit = F.when(second != "", 1).when(minute != "", 60).otherwise(3600)
+    picos = (hours * 3600 + minutes * 60 + seconds) * 10**12 + F.rpad(fraction, 12, "0").cast("bigint") * unit
+    midnight = _iso_date(F.replace(day, F.lit("-"))).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.call_function("div", picos, F.lit(10**6)), midnight)
+
+
+def _iso_date(basic: Column) -> Column:
+    """YYYYMMDD, YYYYDDD or YYYYWwwD. Week 1 is the one that holds 4 January."""
+    year = F.substring(basic, 1, 4).cast("int")
+    week, weekday = F.substring(basic, 6, 2).cast("int"), F.substring(basic, 8, 1).cast("int")
+    by_week = F.date_add(F.trunc(F.make_date(year, F.lit(1), F.lit(4)), "week"), 7 * week + weekday - 8)
+    by_day = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), F.substring(basic, 5, 3).cast("int") - 1)
+    return (
+        F.when(basic.contains("W"), F.when(F.weekofyear(by_week) == week, by_week))
+        .when(F.length(basic) == 7, F.when(F.year(by_day) == year, by_day))
+        .otherwise(F.regexp_replace(basic, "(....)(..)", "$1-$2-").try_cast("date"))
+    )

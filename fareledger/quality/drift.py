@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,13 +15,11 @@ from fareledger.operators.joins import look_up
 from fareledger.scratch import materialize
 from fareledger.sources.exports import json_objects
 from fareledger.sources.schemas import BOOKING_FEEDS, EXPORT_SCHEMAS
+from fareledger.sources.store import TableStore
 from fareledger.sources.tables import ParquetTables
 
 log = logging.getLogger(__name__)
 
-# The log names this many drifted fields, the most frequent first. The returned report has them all.
-LOGGED_FIELDS = 50
-
 
 def field_drift(feed_lines: DataFrame) -> DataFrame:
     """Per booking feed and top-level field, declared or not: how many JSON objects have it, and what that means."""
@@ -78,12 +77,15 @@ def schema_changes(declared: T.StructType, found: T.StructType) -> list[str]:
     ]
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unexpected, missing and sometimes absent fields of the JSON exports. The first two kinds are also logged."""
-    report = field_drift(ParquetTables(spark, data_dir)["feed_lines"])
-    drifted = report.where(F.col("drift").isin("unexpected", "missing"))
-    for row in drifted.orderBy("drift", F.desc("present_rows"), "source_name", "field").take(LOGGED_FIELDS):
+def schema_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unexpected, missing and sometimes absent fields of the JSON exports. All are logged, and stored as a table."""
+    found = field_drift(ParquetTables(spark, data_dir)["feed_lines"])
+    report, totals = TableStore(spark, output_dir).replace(found, "schema_drift"), Counter()
+    for row in report.where(F.col("drift") != "none").toLocalIterator():
         log.warning("Field %r of %s is %s; %d lines have it", row.field, row.source_name, row.drift, row.present_rows)
+        totals[row.source_name, row.drift] += 1
+    for (source, drift), fields in sorted(totals.items()):
+        log.warning("In all, %d fields of %s are %s", fields, source, drift)
     return report
 
 

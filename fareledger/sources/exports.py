@@ -36,6 +36,9 @@ LINES_PER_PART = 100_000
 _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
 _SPLIT = ["file_name", "split_start"]
 
+# Where `write_export_files` puts a part: below its export's name, and what to add to the part's own line numbers.
+_PART_FOLDER = r"/file_name=([^/]*)/line_offset=(\d+)/[^/]*\z"
+
 
 @dataclass(frozen=True)
 class LoadedExport:
@@ -80,7 +83,8 @@ def load_export(spark: SparkSession, path: str, source: str, output_dir: str | N
     """Parse the files under `path` once, into one Parquet folder per verdict below `output_dir`.
 
     The first line of a CSV file is its header and never a record. Fields are taken by position, so a header that
-    doesn't name the declared columns in order is logged and reported.
+    doesn't name the declared columns in order is logged and reported. A part that `write_export_files` laid out
+    is reported under its export's name and line numbers, and any other file under its path.
     """
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -106,8 +110,8 @@ def load_export(spark: SparkSession, path: str, source: str, output_dir: str | N
             records = records.join(wrong_headers, [*_SPLIT, "ordinal"], "left_anti")
     return LoadedExport(
         records.select("record.*"),
-        rejected.select("file_name", "line_no", "line_text", F.col("verdict").alias("reason")),
-        wrong_headers.select("file_name"),
+        rejected.select(_export_name(), _export_line_no(), "line_text", F.col("verdict").alias("reason")),
+        wrong_headers.select(_export_name()).distinct(),
     )
 
 
@@ -133,8 +137,10 @@ def write_export_files(
         if source == PAYMENTS:
             later_parts = lines.where(F.col("line_no") > lines_per_part).select("file_name", "part").distinct()
             lines = lines.unionByName(later_parts.join(lines.where(F.col("line_no") == 1).drop("part"), "file_name"))
-        parts = lines.repartition("file_name", "part").sortWithinPartitions("file_name", "part", "line_no")
-        parts.drop("line_no").write.partitionBy("file_name", "part").text(f"{folder}/{source}")
+        offset = F.greatest(F.col("part") * lines_per_part - int(source == PAYMENTS), F.lit(0))
+        place = ["file_name", "line_offset"]
+        parts = lines.withColumn("line_offset", offset).repartition(*place).sortWithinPartitions(*place, "line_no")
+        parts.drop("part", "line_no").write.partitionBy(*place).text(f"{folder}/{source}")
 
     for_each(feed_lines.sparkSession, sources, write)
 
@@ -152,6 +158,19 @@ def _csv_value(text: Column, data_type: T.DataType) -> Column:
     return text
 
 
+def _export_name() -> Column:
+    """The name is escaped twice, as a partition value and in the file's URI. Neither writes a space as a plus sign."""
+    name = escaped = F.regexp_extract("file_name", _PART_FOLDER, 1)
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(escaped != "", name).otherwise(F.col("file_name")).alias("file_name")
+
+
+def _export_line_no() -> Column:
+    offset = F.regexp_extract("file_name", _PART_FOLDER, 2).try_cast("bigint")
+    return (F.col("line_no") + F.coalesce(offset, F.lit(0))).alias("line_no")
+
+
 def _numbered(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
     """Add `line_no`: a line's position in its file split, plus the lines of the file's earlier splits."""
     splits = all_lines.groupBy(_SPLIT).agg(F.min("ordinal").alias("first"), F.count("*").alias("lines"))

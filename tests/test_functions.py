@@ -58,6 +58,21 @@ def test_epochs_above_the_threshold_are_milliseconds(evaluate, epoch, seconds):
         ("2026-03-08 02:30:00-0330", "2026-03-08 06:00"),
         ("2026-03-08T02:30:00+05", "2026-03-07 21:30"),
         ("2026-03-08", "2026-03-08 00:00"),
+        ("20260105T101500Z", "2026-01-05 10:15"),
+        ("20260105T1015", "2026-01-05 10:15"),
+        ("20260105T101530.25+0500", "2026-01-05 05:15:30.25"),
+        ("20260105", "2026-01-05 00:00"),
+        ("2026-01-05T10Z", "2026-01-05 10:00"),
+        ("2026-01-05T10:15:00,5Z", "2026-01-05 10:15:00.5"),
+        ("2026-01-05T10:15.5", "2026-01-05 10:15:30"),
+        ("2026-01-05T10,25-01", "2026-01-05 11:15"),
+        ("2026-01-05T24:00", "2026-01-06 00:00"),
+        ("2016-12-31T23:59:60Z", "2017-01-01 00:00"),
+        ("2026-W01-1T08:00Z", "2025-12-29 08:00"),
+        ("2026W537", "2027-01-03 00:00"),
+        ("2024-366T08", "2024-12-31 08:00"),
+        *[(impossible, None) for impossible in ("20260230T1015", "2026-366", "2025-W53-1", "2026-W00-1", "20261301")],
+        *[(f"2026-01-05T{clock}", None) for clock in ("25", "24:01", "10:60", "10:15:60", "1", "10:15,", "")],
         ("2026-02-30T00:00:00Z", None),
         ("2026-03-08T02:30+99:00", None),
         *[(invalid, None) for invalid in ("2026", "now", " 2026-03-08", "")],

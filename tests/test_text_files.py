@@ -73,6 +73,23 @@ def test_values_are_decoded_exactly(spark, tmp_path):
     assert rows_of(read_gds_files(spark, data_dir), *columns) == [expected] * 2
 
 
+def test_every_form_of_iso_8601_is_read_from_json_and_csv(spark):
+    forms = {
+        "20260105T101500Z": "2026-01-05 10:15",
+        "20260105T1016": "2026-01-05 10:16",
+        "2026-01-05T10Z": "2026-01-05 10:00",
+        "2026-01-05T10:15:00,5Z": "2026-01-05 10:15:00.5",
+    }
+    layouts = {
+        GDS: ("record_created_utc", '{{"record_created_utc": "{0}", "segments": [{{"departure_local": "{0}"}}]}}'),
+        PAYMENTS: ("event_ts_utc", 'p,A,"{0}",1,,,'),
+    }
+    for source, (time, layout) in layouts.items():
+        lines = export_lines({(source, "file"): [layout.format(form) for form in [*forms, "20260230T1015"]]})
+        accepted = judge_lines(frames(spark, feed_lines=lines)["feed_lines"], source).where("verdict = 'accepted'")
+        assert values_of(accepted, f"record.{time}") == sorted(map(utc, forms.values()))
+
+
 def test_rejects_keep_their_line_numbers_when_a_file_is_read_in_many_splits(spark, configured, tmp_path):
     configured({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
     lines = [HEADER, *["cut off" if number % 97 == 0 else f"p{number},A,,1,PKR,card,X" for number in range(2, 400)]]
@@ -102,13 +119,21 @@ def test_a_long_file_is_laid_out_in_parts_that_each_have_the_header(spark, tmp_p
     assert values_of(load_export(spark, str(tmp_path), PAYMENTS).records, "payment_id") == list("0123456789")
 
 
+@pytest.mark.parametrize(("source", "sound"), [(PAYMENTS, "p,A,,1,,,"), (GDS, "{}")])
+def test_a_reject_in_a_later_part_keeps_its_file_name_and_line(spark, tmp_path, source, sound):
+    name, first = "2026/05 é+50%=x.txt", HEADER if source == PAYMENTS else sound
+    lines = export_lines({(source, name): [first, *["cut" if n in (5, 6, 7, 11) else sound for n in range(2, 14)]]})
+    write_export_files(frames(spark, feed_lines=lines)["feed_lines"], str(tmp_path), [source], lines_per_part=5)
+    rejected = load_export(spark, str(tmp_path), source).rejected
+    assert rows_of(rejected, "file_name", "line_no") == [(name, 5), (name, 6), (name, 7), (name, 11)]
+
+
 def test_a_rerun_adds_no_rejects_and_the_file_build_finds_the_same(spark, dirty_dir, tmp_path):
     first, second = (rows_of(rejected_lines(spark, dirty_dir, str(tmp_path / "a"))) for _ in range(2))
     assert first == second != []
     build_from_files(spark, dirty_dir, str(tmp_path / "b"))
     built = TableStore(spark, str(tmp_path / "b"))
-    expected = sorted((source, number, text, reason) for _, source, _, number, text, reason in first)
-    assert rows_of(built.read("rejected_lines"), "source_name", "line_no", "line_text", "reason") == expected
+    assert rows_of(built.read("rejected_lines")) == sorted(row[1:] for row in first)
     assert built.read("payment_reconciliation").where("has_any_captured").count() > 0
 
 
@@ -167,6 +192,15 @@ def test_drift_equals_a_count_by_hand(spark, json_exports, caplog):
     assert "'a.b' of lcc_bookings is unexpected" in caplog.text
 
 
+def test_every_drifted_field_is_logged_and_stored(spark, tmp_path, caplog):
+    lines = [json.dumps({f"new_{number}": 1 for number in range(83)}), '{"pnr": "A"}']
+    data_dir = write_tables(tmp_path / "in", {"feed_lines": export_lines({(GDS, "wide.json"): lines})})
+    report = schema_drift(spark, data_dir, str(tmp_path / "out"))
+    assert caplog.text.count("is unexpected") == 83 and "'pnr' of gds_bookings is sometimes_absent" in caplog.text
+    assert "83 fields of gds_bookings are unexpected" in caplog.text
+    assert rows_of(TableStore(spark, str(tmp_path / "out")).read("schema_drift")) == rows_of(report)
+
+
 def test_without_any_lines_every_declared_field_is_missing(spark, empty_dir):
     declared = [(feed, field, 0, 0, "missing") for feed in BOOKING_FEEDS for field in EXPORT_SCHEMAS[feed].fieldNames()]
     assert rows_of(schema_drift(spark, empty_dir)) == sorted(declared)
