@@ -1,43 +1,93 @@
-"""Cutting the event logs into batches by their month of arrival, and applying each batch exactly once."""
+"""Taking in the log files that a store hasn't had yet, and applying their rows once each, by month of arrival.
+
+Progress is kept per log and by file, never by time, so a log that lags behind the others or repeats a time stamp
+loses nothing. As long as files are only added, just the new ones are read. Once a known file has changed or gone,
+the whole log is compared with the rows taken so far, copy for copy.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.functions.dates import utc_month
-from fareledger.scratch import temporary_folder
+from fareledger.incremental.pricing import lookups_changed
+from fareledger.incremental.tables import AppendedTable
+from fareledger.operators.changes import surplus_rows
+from fareledger.parallel import for_each
+from fareledger.sources.schemas import SCHEMAS
 from fareledger.sources.store import Revision, TableStore
+from fareledger.sources.tables import ParquetTables, Tables
+
+ApplyBatch = Callable[[Revision, Tables, date], None]
 
 _MONTH = "received_month"
+_FILE = ["path", "length", "modificationTime"]
+_BEFORE_ANY_BATCH = "1970-01-01"
+
 
+def apply_months(
+    store: TableStore, tables: ParquetTables, logs: Sequence[str], apply: ApplyBatch, lookups: Tables | None = None
+) -> None:
+    """Call `apply` for each month with the new rows of the `logs` that arrived in it.
 
-def split_by_arrival(log: DataFrame, path: str) -> DataFrame:
-    """Copy a log, in one pass, to a new table that is partitioned by UTC month of arrival."""
-    dated = log.withColumn(_MONTH, utc_month("received_at"))
-    dated.write.partitionBy(_MONTH).parquet(path)
-    return log.sparkSession.read.schema(dated.schema).parquet(path)
+    A batch's writes are committed together with the months still to do, so a stopped run resumes with the first
+    unfinished one. Without any new rows there is still one empty batch if the store is new, or if its figures rest
+    on other `lookups`, by default those among the tables.
+    """
+    _apply_pending(store, store.begin(), logs, apply)
+    revision = store.begin()
+    found = for_each(store.spark, logs, lambda log: _take_in(revision, tables, log))
+    months = sorted({month.isoformat() for own in found.values() for month in own})
+    if not months and ("month" not in revision.notes or lookups_changed(revision, lookups or tables)):
+        months = [revision.notes.get("month", _BEFORE_ANY_BATCH)]
+    revision.notes.update(pending_months=months, pending_logs=[log for log in logs if found[log]])
+    if not months:
+        revision.commit()
+    _apply_pending(store, revision, logs, apply)
 
 
-def apply_months(store: TableStore, log: DataFrame, apply: Callable[[Revision, DataFrame, date], None]) -> None:
-    """Call `apply` month by month with the rows that arrived after those the store has had.
+def latest_month(revision: Revision) -> date:
+    """The latest month of any batch so far, the running one included. A late file can make that an earlier one."""
+    return date.fromisoformat(revision.notes["month"])
 
-    A batch's writes are committed together with its last `received_at`. So a stopped run resumes with the first
-    unfinished month, and a month that wasn't over yet is continued by the next run.
-    """
-    applied_until = store.begin().last_batch
-    if applied_until is not None:
-        log = log.where(F.col("received_at") > F.timestamp_micros(F.lit(applied_until)))
-    with temporary_folder(store.spark, "arrivals") as path:
-        pending = split_by_arrival(log, path)
-        batches = sorted(pending.groupBy(_MONTH).agg(F.unix_micros(F.max("received_at"))).collect())
-        if applied_until is None and not batches:
-            # One batch without rows still creates the tables.
-            batches = [(date(1970, 1, 1), None)]
-        for month, last_arrival in batches:
-            revision = store.begin()
-            apply(revision, pending.where(F.col(_MONTH) == month).drop(_MONTH, "received_at"), month)
-            revision.commit(last_arrival)
+
+def _apply_pending(store: TableStore, revision: Revision, logs: Sequence[str], apply: ApplyBatch) -> None:
+    while pending := revision.notes.get("pending_months"):
+        month = date.fromisoformat(pending[0])
+        revision.notes.update(pending_months=pending[1:], month=max(pending[0], revision.notes.get("month", "")))
+        apply(revision, {log: _batch(revision, log, month) for log in logs}, month)
+        revision.commit()
+        revision = store.begin()
+
+
+def _batch(revision: Revision, log: str, month: date) -> DataFrame:
+    taken_last = revision.read(f"{log}_taken", slice(-1, None))
+    return taken_last.where((F.col(_MONTH) == month) & (log in revision.notes["pending_logs"])).drop(_MONTH)
+
+
+def _take_in(revision: Revision, tables: ParquetTables, log: str) -> list[date]:
+    """Store a log's list of files and its new rows, and return the months of those."""
+    spark, taken, files = tables.spark, AppendedTable(f"{log}_taken"), f"{log}_files"
+    listing = spark.read.load(tables.path(log), "binaryFile", recursiveFileLookup=True).select(*_FILE)
+    is_first_run = not revision.has(files)
+    known = listing.limit(0) if is_first_run else revision.read(files)
+    present = revision.replace(listing, files)
+    was_rewritten = not is_first_run and not known.join(present, _FILE, "left_anti").isEmpty()
+
+    # The driver holds no more names here than it does to plan any read of the log.
+    unread = (present if was_rewritten else present.join(known, _FILE, "left_anti")).select("path").collect()
+    if not unread and not is_first_run:
+        return []
+    rows = spark.read.schema(SCHEMAS[log]).parquet(*[re.sub(r"[][*?{}\\]", r"\\\g<0>", row.path) for row in unread])
+    arrival = "received_at" if "received_at" in rows.columns else "changed_at"
+    rows = rows.withColumn(_MONTH, F.coalesce(utc_month(arrival), F.lit(_BEFORE_ANY_BATCH).cast("date")))
+    if was_rewritten:
+        rows = surplus_rows(rows, revision.read(taken.name))
+    # In order of month, a file's pages let each batch skip the others' rows.
+    stored = taken.add(revision, rows.sortWithinPartitions(_MONTH))
+    return [row[_MONTH] for row in stored.select(_MONTH).distinct().collect()]

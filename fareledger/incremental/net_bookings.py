@@ -1,8 +1,8 @@
 """The net bookings mart, maintained from batches of events.
 
 For the references in a batch, what they contributed before it is taken off the mart and what they contribute now
-is added. That one rule covers cancellations, reschedules, a late first event that moves the rate date, and a home
-copy that displaces a foreign one. Nothing expires, since a booking can change months after it was made.
+is added. That one rule covers cancellations, reschedules, a late first event that moves the rate date, a home copy
+that displaces a foreign one, and corrected lookups. Nothing expires, since a booking can change months later.
 """
 
 from __future__ import annotations
@@ -14,29 +14,46 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.money import total
 from fareledger.incremental.batches import apply_months
-from fareledger.incremental.tables import FoldedTable, within
+from fareledger.incremental.pricing import Pricing
+from fareledger.incremental.tables import AppendedTable, FoldedTable
 from fareledger.operators.changes import change_kind
 from fareledger.operators.frames import union_all
-from fareledger.operators.state import fold
 from fareledger.parallel import for_each
 from fareledger.plans.bookings import FEED_STATES, event_states, to_bookings
 from fareledger.plans.net_bookings import MART, SLICE, confirmed_bookings
+from fareledger.sources.schemas import BOOKING_FEEDS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import ParquetTables, Tables
 
 CHANGE_LOG = "net_bookings_changes"
+BOOKING_STATES = FoldedTable("booking_states", ["pnr"], FEED_STATES.rules)
 
-_STATES = FoldedTable("booking_states", ["pnr"], FEED_STATES.rules)
 _TOTALS = "slice_totals"
 
 # A sum is null when all its terms are, which subtraction alone can't restore. So its terms are counted too.
 _TALLIES = ("bookings", "pax", "pax_terms", "revenue", "revenue_terms")
 
 
+def signed_bookings(old: tuple[DataFrame, Tables], new: tuple[DataFrame, Tables]) -> DataFrame:
+    """The confirmed bookings of old and of new states, each under its own lookups, with a `sign` of -1 and 1."""
+    (old_states, old_lookups), (new_states, new_lookups) = old, new
+    taken_off, added = old_states.withColumn("sign", F.lit(-1)), new_states.withColumn("sign", F.lit(1))
+    if old_lookups is new_lookups:
+        return confirmed_bookings(to_bookings(union_all([taken_off, added]), new_lookups))
+    return confirmed_bookings(union_all([to_bookings(taken_off, old_lookups), to_bookings(added, new_lookups)]))
+
+
+def signed(value: Column) -> Column:
+    """A value of `signed_bookings` with its sign. Multiplying would cost a wide decimal its last digits."""
+    return F.when(F.col("sign") > 0, value).otherwise(-value)
+
+
 def update_mart(revision: Revision, states: DataFrame, lookups: Tables, batch_label: Column) -> None:
     """Fold a batch of `event_states` into the stored mart, and log the slices that changed under `batch_label`."""
-    earlier, added = _STATES.add(revision, states)
-    movements = _movements(within(earlier, added.select("pnr")), added, lookups).withColumn("is_stored", F.lit(False))
+    pricing = Pricing.adopt(revision, lookups)
+    touched = BOOKING_STATES.add(revision, states, pricing.concerned_bookings)
+    bookings = signed_bookings((touched.before, pricing.before), (touched.after, pricing.now))
+    movements = _tallies(bookings).withColumn("is_stored", F.lit(False))
     if revision.has(_TOTALS):
         stored = revision.read(_TOTALS).where(F.col("bookings") > 0).select(*SLICE, *_TALLIES)
         movements = movements.unionByName(stored.withColumn("is_stored", F.lit(True)))
@@ -48,8 +65,8 @@ def update_mart(revision: Revision, states: DataFrame, lookups: Tables, batch_la
     change = change_kind(_measures(F.col("before")), F.col("now"))
     writes = {
         MART: lambda: revision.replace(totals.where(F.isnotnull("now")).select(*SLICE, "now.*"), MART),
-        CHANGE_LOG: lambda: revision.append(
-            totals.where(change.isNotNull()).select(batch_label, change.alias("change"), *SLICE, "now.*"), CHANGE_LOG
+        CHANGE_LOG: lambda: AppendedTable(CHANGE_LOG).add(
+            revision, totals.where(change.isNotNull()).select(batch_label, change.alias("change"), *SLICE, "now.*")
         ),
     }
     for_each(totals.sparkSession, writes, lambda name: writes[name]())
@@ -59,17 +76,14 @@ def incremental_net_bookings(spark: SparkSession, data_dir: str, output_dir: str
     """Maintain the mart month by month, and return the log of the slices each month inserted, updated or deleted."""
     tables, store = ParquetTables(spark, data_dir), TableStore(spark, output_dir)
 
-    def apply(revision: Revision, states: DataFrame, month: date) -> None:
-        update_mart(revision, states, tables, F.lit(month).alias("batch_month"))
+    def apply(revision: Revision, batch: Tables, month: date) -> None:
+        update_mart(revision, event_states(batch), tables, F.lit(month).alias("batch_month"))
 
-    apply_months(store, event_states(tables, carry=["received_at"]), apply)
+    apply_months(store, tables, BOOKING_FEEDS, apply)
     return store.read(CHANGE_LOG)
 
 
-def _movements(earlier: DataFrame, added: DataFrame, lookups: Tables) -> DataFrame:
-    """Each touched booking's tallies: negative as it was before the batch, and positive as it is now."""
-    versions = [earlier.withColumn("sign", F.explode(F.lit([-1, 1]))), added.withColumn("sign", F.lit(1))]
-    states = fold(union_all(versions), ["pnr", "sign"], FEED_STATES.rules)
+def _tallies(bookings: DataFrame) -> DataFrame:
     tallies = {
         "bookings": F.lit(1),
         "pax": F.col("pax_count"),
@@ -77,8 +91,7 @@ def _movements(earlier: DataFrame, added: DataFrame, lookups: Tables) -> DataFra
         "revenue": F.col("fare_amount_pkr"),
         "revenue_terms": F.isnotnull("fare_amount_pkr").cast("int"),
     }
-    signed = [F.when(F.col("sign") > 0, value).otherwise(-value).alias(name) for name, value in tallies.items()]
-    return confirmed_bookings(to_bookings(states, lookups)).select(*SLICE, *signed)
+    return bookings.select(*SLICE, *[signed(value).alias(name) for name, value in tallies.items()])
 
 
 def _measures(tallies: Column) -> Column:

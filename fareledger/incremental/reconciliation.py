@@ -6,19 +6,19 @@ payment that precedes its booking simply waits there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.incremental.batches import apply_months
-from fareledger.incremental.tables import FoldedTable, KeyedTable, within
+from fareledger.incremental.pricing import Pricing
+from fareledger.incremental.tables import FoldedTable, KeyedTable
 from fareledger.operators.frames import union_all
 from fareledger.plans.bookings import FEED_STATES, event_states, to_bookings
 from fareledger.plans.settlement import LEDGER_RULES, REPORT_COLUMNS, REPORT_KEY, ledger_entries, settle
 from fareledger.plans.staging import stage_gateway
-from fareledger.sources.schemas import PAYMENTS
+from fareledger.sources.schemas import EVENT_LOGS, PAYMENTS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import ParquetTables, Tables
 
@@ -26,28 +26,31 @@ ACCOUNTS = FoldedTable("accounts", ["pnr"], {**FEED_STATES.rules, **LEDGER_RULES
 REPORT = KeyedTable("payment_reconciliation", REPORT_KEY)
 
 
-def account_entries(logs: Tables, carry: Sequence[str] = ()) -> DataFrame:
+def account_entries(logs: Tables) -> DataFrame:
     """Each raw row of the three logs as a one-event account. A payment without a reference belongs to none."""
-    payments = ledger_entries(stage_gateway(logs[PAYMENTS], carry), carry).where(F.isnotnull("pnr"))
-    return union_all([event_states(logs, carry), payments])
+    payments = ledger_entries(stage_gateway(logs[PAYMENTS])).where(F.isnotnull("pnr"))
+    return union_all([event_states(logs), payments])
 
 
-def reconcile_accounts(accounts: DataFrame, lookups: Tables) -> DataFrame:
-    """The reconciliation's rows for these folded accounts."""
-    return settle(to_bookings(accounts, lookups), lookups["fx_rates"]).select(*REPORT_COLUMNS)
+def reconcile_batch(revision: Revision, entries: DataFrame, lookups: Tables) -> tuple[DataFrame, DataFrame]:
+    """Fold a batch into the accounts. Returns the references that it or changed lookups concern, and their rows."""
+    pricing = Pricing.adopt(revision, lookups)
+    touched = ACCOUNTS.add(revision, entries, pricing.concerned_bookings)
+    rows = settle(to_bookings(touched.after, pricing.now), pricing.now["fx_rates"]).select(*REPORT_COLUMNS)
+    return touched.scope.toDF("booking_ref"), rows
 
 
 def update_report(revision: Revision, entries: DataFrame, lookups: Tables, month: date) -> None:
-    """Fold a batch into the accounts and reconcile the ones it touched. Rows that change are stamped `month`."""
-    earlier, added = ACCOUNTS.add(revision, entries)
-    touched = added.select("pnr")
-    rows = reconcile_accounts(ACCOUNTS.fold(within(earlier, touched).unionByName(added)), lookups)
-    REPORT.refresh(revision, touched.toDF("booking_ref"), rows, last_changed_month=F.lit(month))
+    """Bring the stored report up to date with a batch. Rows that change are stamped `month`."""
+    REPORT.refresh(revision, *reconcile_batch(revision, entries, lookups), last_changed_month=F.lit(month))
 
 
 def incremental_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the reconciliation month by month, and return it with the month in which each row last changed."""
     tables, store = ParquetTables(spark, data_dir), TableStore(spark, output_dir)
-    entries = account_entries(tables, carry=["received_at"])
-    apply_months(store, entries, lambda revision, batch, month: update_report(revision, batch, tables, month))
+
+    def apply(revision: Revision, batch: Tables, month: date) -> None:
+        update_report(revision, account_entries(batch), tables, month)
+
+    apply_months(store, tables, EVENT_LOGS, apply)
     return REPORT.read(store.begin())

@@ -1,8 +1,12 @@
-"""Two ways to keep a large table in a `TableStore` while each batch writes only as much as it changes."""
+"""Three ways to keep a large table in a `TableStore` while a batch writes and shuffles only what it touches.
+
+Every batch adds a folder. Once there are many, the newest ones are merged, but never into an older folder that is
+larger than they are together. So the commit record stays short, and a row is rewritten only a few times in all.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,28 +17,59 @@ from fareledger.operators.joins import null_safe_join
 from fareledger.operators.state import FoldRules, fold, latest_state
 from fareledger.sources.store import Revision
 
-# Once a table consists of this many folders, the next batch first rewrites it as one.
-COMPACT_AT_FOLDERS = 24
+COMPACT_AT_FOLDERS = 16
 
 DELETED = "_deleted"
 
 
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table to which rows are only ever added."""
+
+    name: str
+    compact_at: int = COMPACT_AT_FOLDERS
+
+    def add(self, revision: Revision, rows: DataFrame) -> DataFrame:
+        """Append rows, and return them as read back from storage."""
+        if (keep := _folders_to_keep(revision, self.name, self.compact_at)) is not None:
+            revision.replace(revision.read(self.name, slice(keep, None)).hint("rebalance"), self.name, keep)
+        return revision.append(rows, self.name)
+
+
+@dataclass(frozen=True)
+class Touched:
+    """What a batch concerns: values of a table's first key, and their folded states before and after it."""
+
+    scope: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+
 @dataclass(frozen=True)
 class FoldedTable:
-    """Partial states that batches append blindly, and that readers fold per key."""
+    """Partial states that batches append blindly, and that readers fold per key. They are bucketed by the first key."""
 
     name: str
     keys: Sequence[str]
     rules: FoldRules
     compact_at: int = COMPACT_AT_FOLDERS
 
-    def add(self, revision: Revision, states: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Append a batch. Returns all earlier partial states, and the batch folded to one row per key."""
-        if revision.has(self.name) and len(revision.folders(self.name)) >= self.compact_at:
-            revision.replace(self.fold(revision.read(self.name)), self.name)
-        earlier = revision.read(self.name) if revision.has(self.name) else None
-        added = revision.append(self.fold(states), self.name)
-        return (added.limit(0) if earlier is None else earlier), added
+    def add(
+        self, revision: Revision, states: DataFrame, revisit: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Touched:
+        """Append a batch. Given all partial states, `revisit` picks rows whose keys count as touched as well."""
+        bucket_key = self.keys[0]
+        if (keep := _folders_to_keep(revision, self.name, self.compact_at)) is not None:
+            revision.replace(self.fold(revision.read(self.name, slice(keep, None))), self.name, keep, bucket_key)
+        added = revision.append(self.fold(states), self.name, bucket_key)
+        scope = added.select(bucket_key)
+        if len(revision.folders(self.name)) == 1:
+            return Touched(scope, added.limit(0), added)
+        if revisit:
+            revisited = revisit(revision.read(self.name)).select(bucket_key)
+            scope = revision.replace(scope.union(revisited).distinct(), f"{self.name}_touched")
+        earlier = revision.read(self.name, slice(-1), scope)
+        return Touched(scope, self.fold(earlier), self.fold(earlier.unionByName(added)))
 
     def fold(self, states: DataFrame) -> DataFrame:
         return fold(states, self.keys, self.rules)
@@ -42,7 +77,7 @@ class FoldedTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. The store holds, as `<name>_versions`, the rows that each revision changed."""
+    """A table with one row per key, bucketed by the first. The store holds its changed rows as `<name>_versions`."""
 
     name: str
     keys: Sequence[str]
@@ -56,19 +91,16 @@ class KeyedTable:
         return revision.has(self._versions)
 
     def read(self, revision: Revision, scope: DataFrame | None = None) -> DataFrame:
-        """The current rows. A `scope` limits them to those that share its columns, which must be among the keys."""
-
-        def versions(folders: slice) -> DataFrame:
-            rows = revision.read(self._versions, folders)
-            return rows if scope is None else within(rows, scope)
-
-        # The first folder holds most of a compacted table. It is only filtered, and just the others are grouped.
-        current = versions(slice(1))
-        if len(revision.folders(self._versions)) > 1:
-            later = versions(slice(1, None))
-            untouched = null_safe_join(current, later.select(*self.keys), self.keys, "left_anti")
-            current = untouched.unionByName(latest_state(later, self.keys, "_revision"))
-        return current.where(~F.col(DELETED)).drop("_revision", DELETED)
+        """The current rows. A `scope` limits them to its values of the first key."""
+        current = base = revision.read(self._versions, slice(1))
+        if scope is not None:
+            current = self._latest(revision.read(self._versions, scope=scope))
+        elif len(revision.folders(self._versions)) > 1:
+            # The first folder holds most of a compacted table. It is only filtered, and just the others are grouped.
+            later = revision.read(self._versions, slice(1, None))
+            untouched = null_safe_join(base, later.select(*self.keys), self.keys, "left_anti")
+            current = untouched.unionByName(self._latest(later))
+        return current.where(~F.col(DELETED)).select(*base.columns).drop("_revision", DELETED)
 
     def upsert(self, revision: Revision, rows: DataFrame) -> None:
         """Insert the rows, replacing any with the same key. Nothing stored is read."""
@@ -96,16 +128,19 @@ class KeyedTable:
 
     def merge(self, revision: Revision, versions: DataFrame) -> None:
         """Like `upsert`, except that a row whose DELETED column is true removes its key."""
-        if self.exists(revision) and len(revision.folders(self._versions)) >= self.compact_at:
-            markers = {DELETED: F.lit(False), "_revision": F.lit(revision.number - 1)}
-            revision.replace(self.read(revision).withColumns(markers), self._versions)
-        revision.append(versions.withColumn("_revision", F.lit(revision.number)), self._versions)
-
-
-def within(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `scope` in all its columns, null equalling null.
-
-    A scope that was just written has a known size. Spark broadcasts it when that is small, and the stored table is
-    then filtered as it is scanned, without a shuffle.
-    """
-    return null_safe_join(rows, scope, scope.columns, "left_semi")
+        if (keep := _folders_to_keep(revision, self._versions, self.compact_at)) is not None:
+            merged = self._latest(revision.read(self._versions, slice(keep, None)))
+            # A deletion has to be remembered for as long as an older folder may hold the row.
+            revision.replace(merged if keep else merged.where(~F.col(DELETED)), self._versions, keep, self.keys[0])
+        revision.append(versions.withColumn("_revision", F.lit(revision.number)), self._versions, self.keys[0])
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_state(versions, self.keys, "_revision")
+
+
+def _folders_to_keep(revision: Revision, name: str, compact_at: int) -> int | None:
+    """How many of a table's oldest folders stay as they are when the others are merged; None if it isn't time yet."""
+    if not revision.has(name) or len(revision.folders(name)) < compact_at:
+        return None
+    sizes = revision.folder_bytes(name)
+    return next((kept for kept, size in enumerate(sizes[:-2]) if size <= sum(sizes[kept + 1 :])), len(sizes) - 2)

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,6 +25,11 @@ def union_feeds(feeds: Mapping[str, DataFrame], source: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(source), "*") for name, rows in feeds.items())
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few constant rows, such as the names that a report must list even when they have no data."""
     structs = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows])

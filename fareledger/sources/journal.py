@@ -16,6 +16,12 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in matches or []]
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 class Journal:
     """Numbered JSON records in a folder of any Hadoop file system, for one writer at a time.
 

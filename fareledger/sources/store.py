@@ -8,12 +8,15 @@ Nothing is ever deleted: `superseded_folders` lists what a retention job may rem
 from __future__ import annotations
 
 import uuid
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fareledger.scratch import scratch_folder
-from fareledger.sources.journal import Journal, list_names
+from fareledger.sources.buckets import Buckets
+from fareledger.sources.journal import Journal, bytes_in, list_names
 
 
 class TableStore:
@@ -56,13 +59,17 @@ class TableStore:
 
 
 class Revision:
-    """A set of writes to a store. It reads its own writes; others see none of them before `commit`."""
+    """A set of writes to a store. It reads its own writes; others see none of them before `commit`.
+
+    `notes` are a job's small facts about the tables, such as its progress. They are committed with them.
+    """
 
     def __init__(self, store: TableStore):
         last = store.journal.last() or {"entry": 0, "batch": None, "tables": {}}
         self._store = store
         self._tables = last["tables"]
         self.last_batch = last["batch"]
+        self.notes: dict[str, Any] = last.get("notes", {})
         self.number = last["entry"] + 1
 
     def has_applied(self, batch: int) -> bool:
@@ -80,29 +87,36 @@ class Revision:
         """The Parquet folders that make up the table, oldest first."""
         return [f"{self._store.root}/{folder}" for folder in self._tables[name]["folders"]]
 
-    def read(self, name: str, folders: slice = slice(None)) -> DataFrame:
-        """The whole table, or the rows of some of its folders."""
+    def folder_bytes(self, name: str) -> list[int]:
+        return [bytes_in(self._store.spark, folder) for folder in self.folders(name)]
+
+    def read(self, name: str, folders: slice = slice(None), scope: DataFrame | None = None) -> DataFrame:
+        """The whole table, or the rows of some of its folders. A bucketed table can be limited to a `scope` of keys."""
         if not self.has(name):
             raise KeyError(f"{self._store.root} has no table {name!r}.")
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self._store.spark.read.schema(schema).parquet(*self.folders(name)[folders])
+        schema, paths = StructType.fromJson(self._tables[name]["schema"]), self.folders(name)[folders]
+        if scope is None:
+            return self._store.spark.read.schema(schema).parquet(*paths)
+        return Buckets(**self._tables[name]["buckets"]).read(paths, schema, scope)
 
-    def append(self, rows: DataFrame, name: str) -> DataFrame:
+    def append(self, rows: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
         """Add rows to a table, and return them as read back from storage."""
-        return self._write(rows, name, self._tables[name]["folders"] if self.has(name) else [])
+        return self.replace(rows, name, len(self.folders(name)) if self.has(name) else 0, bucket_by)
 
-    def replace(self, rows: DataFrame, name: str) -> DataFrame:
-        """Make `rows` the whole table, and return them as read back from storage."""
-        return self._write(rows, name, [])
+    def replace(self, rows: DataFrame, name: str, keep: int = 0, bucket_by: str | None = None) -> DataFrame:
+        """Make `rows` all of the table but its `keep` oldest folders, and return them as read back from storage."""
+        spark, folder = self._store.spark, f"{name}/revision-{self.number:06d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._store.root}/{folder}"
+        fresh = {"folders": [], "buckets": bucket_by and asdict(Buckets.for_cluster(spark, bucket_by))}
+        table = self._tables[name] if keep else fresh
+        if table.get("buckets"):
+            Buckets(**table["buckets"]).write(rows, path)
+        else:
+            rows.write.parquet(path)
+        self._tables[name] = table | {"schema": rows.schema.jsonValue(), "folders": [*table["folders"][:keep], folder]}
+        return spark.read.schema(rows.schema).parquet(path)
 
     def commit(self, batch: int | None = None) -> None:
         """Publish all writes at once, together with the number of the input batch that they complete."""
-        record = {"batch": self.last_batch if batch is None else batch, "tables": self._tables}
+        record = {"batch": self.last_batch if batch is None else batch, "notes": self.notes, "tables": self._tables}
         self._store.journal.append(record, self.number)
-
-    def _write(self, rows: DataFrame, name: str, kept_folders: list[str]) -> DataFrame:
-        folder = f"{name}/revision-{self.number:06d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self._store.root}/{folder}"
-        rows.write.parquet(path)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept_folders, folder]}
-        return self._store.spark.read.schema(rows.schema).parquet(path)

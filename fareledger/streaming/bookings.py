@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareledger.incremental.net_bookings import update_mart
-from fareledger.incremental.reconciliation import ACCOUNTS, account_entries, reconcile_accounts
+from fareledger.incremental.reconciliation import account_entries, reconcile_batch
 from fareledger.incremental.tables import KeyedTable
 from fareledger.plans.bookings import BOOKING_KEY, counted_copies, event_states
 from fareledger.plans.models import COPY_COLUMNS
 from fareledger.plans.net_bookings import MART
 from fareledger.plans.settlement import REPORT_AMOUNTS, REPORT_KEY, beyond_tolerance
-from fareledger.scratch import materialized
 from fareledger.sources.schemas import BOOKING_FEEDS, EVENT_LOGS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import Tables
-from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay_into_store, write_to_store
+from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay_into_store, write_priced, write_to_store
 
 LATEST_STATE = KeyedTable("latest_state", BOOKING_KEY)
 OPEN_ALERTS = KeyedTable("open_alerts", REPORT_KEY)
@@ -35,18 +34,17 @@ def start_net_bookings(tables: Tables, store: TableStore, trigger: Trigger = UNT
     def apply(revision: Revision, states: DataFrame) -> None:
         update_mart(revision, states, tables, F.lit(revision.number).alias("revision"))
 
-    return write_to_store(event_states(tables), store, apply, trigger)
+    return write_priced(event_states(tables), tables, store, apply, trigger)
 
 
 def start_settlement_alerts(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep OPEN_ALERTS current: each account that a batch touches has its alerts raised, amended or cleared."""
 
-    def apply(revision: Revision, changed: DataFrame) -> None:
-        with materialized(changed, "accounts") as accounts:
-            alerts = beyond_tolerance(reconcile_accounts(accounts, tables)).select(*REPORT_KEY, *REPORT_AMOUNTS)
-            OPEN_ALERTS.refresh(revision, accounts.select(F.col("pnr").alias("booking_ref")), alerts)
+    def apply(revision: Revision, entries: DataFrame) -> None:
+        touched, reconciled = reconcile_batch(revision, entries, tables)
+        OPEN_ALERTS.refresh(revision, touched, beyond_tolerance(reconciled).select(*REPORT_KEY, *REPORT_AMOUNTS))
 
-    return write_to_store(ACCOUNTS.fold(account_entries(tables)), store, apply, trigger)
+    return write_priced(account_entries(tables), tables, store, apply, trigger)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareledger.functions.dates import utc_date
-from fareledger.functions.money import total
-from fareledger.incremental.tables import FoldedTable, KeyedTable, within
+from fareledger.functions.money import MONEY_TOTAL, convert_total, total
+from fareledger.incremental.pricing import Pricing
+from fareledger.incremental.tables import AppendedTable, FoldedTable, KeyedTable
 from fareledger.operators.enrich import attach_rate
 from fareledger.operators.sessions import number_sessions, to_cells
 from fareledger.operators.state import fold
@@ -18,7 +19,7 @@ from fareledger.plans.vocabulary import CAPTURED, FAILED
 from fareledger.sources.schemas import PAYMENTS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import Tables
-from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay_into_store, write_to_store
+from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay_into_store, write_priced, write_to_store
 
 HEALTH_WINDOW = "1 hour"
 HEALTH_SLIDE = "15 minutes"
@@ -29,6 +30,12 @@ CLEAN_PAYMENTS = "clean_payments"
 GATEWAY_HEALTH = KeyedTable("gateway_health", ["window_start", "method"])
 BURSTS = KeyedTable("payment_bursts", ["booking_ref", "first_at"])
 
+# Takings stay in their own currency per day, so that a late or corrected rate can still be applied to them.
+_TAKINGS = FoldedTable(
+    "window_takings",
+    ["window_start", "method", "currency", "day"],
+    {"events": F.sum, "captures": F.sum, "failures": F.sum, "captured": lambda name: total(name).cast(MONEY_TOTAL)},
+)
 _ATTEMPTS = FoldedTable(
     "attempt_cells",
     ["booking_ref", "cell"],
@@ -46,30 +53,48 @@ def start_dedup_payments(tables: Tables, store: TableStore, trigger: Trigger = U
     events = stage_gateway(tables[PAYMENTS])
     sightings = events.withColumn("batch_time", F.current_timestamp()).groupBy(*events.columns)
     new = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
-    return write_to_store(new, store, lambda revision, rows: revision.append(rows, CLEAN_PAYMENTS), trigger)
+    return write_to_store(new, store, AppendedTable(CLEAN_PAYMENTS).add, trigger)
 
 
 def start_gateway_health(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep GATEWAY_HEALTH current. A late row reopens the windows that it falls into."""
-    windows = health_windows(stage_gateway(tables[PAYMENTS]), tables["fx_rates"])
-    return write_to_store(windows, store, GATEWAY_HEALTH.upsert, trigger)
+
+    def apply(revision: Revision, payments: DataFrame) -> None:
+        pricing = Pricing.adopt(revision, tables)
+        touched = _TAKINGS.add(revision, window_takings(payments), pricing.concerned(rate_date="day"))
+        GATEWAY_HEALTH.upsert(revision, health_windows(touched.after, pricing.now["fx_rates"]))
+
+    return write_priced(stage_gateway(tables[PAYMENTS]), tables, store, apply, trigger)
+
+
+def window_takings(payments: DataFrame) -> DataFrame:
+    """Each timed payment as the takings of every sliding window that it falls into, ready to fold."""
+    return payments.select(
+        F.window("event_at_utc", HEALTH_WINDOW, HEALTH_SLIDE)["start"].alias("window_start"),
+        "method",
+        "currency",
+        utc_date("event_at_utc").alias("day"),
+        F.lit(1).alias("events"),
+        F.when(is_payment(CAPTURED), 1).otherwise(0).alias("captures"),
+        F.when(is_payment(FAILED), 1).otherwise(0).alias("failures"),
+        F.when(is_payment(CAPTURED), F.col("amount")).alias("captured"),
+    )
 
 
-def health_windows(payments: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Events, captures, failures and PKR takings per payment method over a sliding window."""
-    captures, failures = F.count_if(is_payment(CAPTURED)), F.count_if(is_payment(FAILED))
-    windows = (
-        attach_rate(payments, fx_rates, "currency", utc_date("event_at_utc"), "rate")
-        .groupBy(F.window("event_at_utc", HEALTH_WINDOW, HEALTH_SLIDE), "method")
+def health_windows(takings: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Events, captures, failures and PKR takings per window and payment method."""
+    captures, failures = F.sum("captures"), F.sum("failures")
+    return (
+        attach_rate(takings, fx_rates, "currency", "day", "rate")
+        .groupBy("window_start", "method")
         .agg(
-            F.count("*").alias("events"),
+            F.sum("events").alias("events"),
             captures.alias("captures"),
             failures.alias("failures"),
             F.try_divide(failures, captures + failures).alias("failure_rate"),
-            total(F.col("amount") * F.col("rate"), is_payment(CAPTURED)).alias("captured_pkr"),
+            total(convert_total(F.col("captured"), F.col("rate"))).alias("captured_pkr"),
         )
     )
-    return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 
 
 def start_payment_bursts(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -89,12 +114,10 @@ def update_bursts(revision: Revision, attempts: DataFrame) -> None:
         failures=F.count_if(is_payment(FAILED)),
         captures=F.count_if(is_payment(CAPTURED)),
     )
-    earlier, added = _ATTEMPTS.add(revision, new_cells)
-    touched = added.select("booking_ref")
-    cells = _ATTEMPTS.fold(within(earlier, touched).unionByName(added))
-    numbered = number_sessions(cells, ["booking_ref"], BURST_GAP_SECONDS)
+    touched = _ATTEMPTS.add(revision, new_cells)
+    numbered = number_sessions(touched.after, ["booking_ref"], BURST_GAP_SECONDS)
     sessions = fold(numbered, ["booking_ref", "session"], _ATTEMPTS.rules).drop("session")
-    BURSTS.refresh(revision, touched, sessions.where(F.col("failures") >= BURST_FAILURES))
+    BURSTS.refresh(revision, touched.scope, sessions.where(F.col("failures") >= BURST_FAILURES))
 
 
 def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareledger.incremental.batches import split_by_arrival
+from fareledger.incremental.pricing import lookups_changed
+from fareledger.operators.frames import no_rows
 from fareledger.parallel import for_each
 from fareledger.scratch import temporary_folder
 from fareledger.session import default_settings, is_single_machine
@@ -46,7 +48,10 @@ def read_stream(spark: SparkSession, folder: str, source: str, files_per_batch:
 
 
 class StreamedTables(ParquetTables):
-    """The input tables with the event logs, which must be folders, as streams. The lookups stay static."""
+    """The input tables with the event logs, which must be folders, as streams.
+
+    A lookup is opened anew whenever it is asked for, so that each batch of a running job sees the day's new rates.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
         super().__init__(spark, folder)
@@ -55,14 +60,14 @@ class StreamedTables(ParquetTables):
     def __getitem__(self, name: str) -> DataFrame:
         if name in EVENT_LOGS:
             return read_stream(self.spark, self.path(name), name, self._files_per_batch)
-        return super().__getitem__(name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
 
 @contextmanager
 def replay(spark: SparkSession, folder: str, sources: Sequence[str], batches: int = REPLAY_BATCHES) -> Iterator[Tables]:
     """The input tables with these logs as streams of about `batches` micro-batches each.
 
-    A log with enough files is streamed from where it lies. Any other is first split by month of arrival.
+    A log with enough files is streamed from where it lies. Any other is first cut into enough by time of arrival.
     """
     tables = ParquetTables(spark, folder)
 
@@ -70,10 +75,9 @@ def replay(spark: SparkSession, folder: str, sources: Sequence[str], batches: in
         log, path = tables[source], tables.path(source)
         files = len(log.inputFiles())
         if files < max(batches, 2):
-            files, path = len(split_by_arrival(log, spare_path).inputFiles()), spare_path
-        if not files:
-            # One file without rows still makes a batch, which creates the job's tables.
-            log.write.mode("append").parquet(spare_path)
+            parts = max(batches, log.rdd.getNumPartitions())
+            log.repartitionByRange(parts, "received_at", F.xxhash64(*log.columns)).write.parquet(spare_path)
+            files, path = len(spark.read.schema(log.schema).parquet(spare_path).inputFiles()), spare_path
         return read_stream(spark, path, source, math.ceil(files / batches))
 
     with temporary_folder(spark, "arrivals") as spare:
@@ -113,6 +117,17 @@ def write_to_store(
         return writer.option("checkpointLocation", f"{store.root}/checkpoint").start()
 
 
+def write_priced(
+    stream: DataFrame, lookups: Tables, store: TableStore, apply: Callable[[Revision, DataFrame], Any], trigger: Trigger
+) -> StreamingQuery:
+    """Like `write_to_store`. If the lookups have changed since the last batch, one without rows comes first."""
+    revision = store.begin()
+    if lookups_changed(revision, lookups):
+        apply(revision, no_rows(store.spark, stream.schema))
+        revision.commit()
+    return write_to_store(stream, store, apply, trigger)
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     if not is_single_machine(spark):
         return _STATE_SETTINGS

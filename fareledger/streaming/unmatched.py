@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareledger.functions.dates import SECONDS_PER_DAY, time_cell
-from fareledger.incremental.tables import DELETED, FoldedTable, KeyedTable, within
+from fareledger.incremental.tables import DELETED, FoldedTable, KeyedTable
 from fareledger.operators.frames import union_all
 from fareledger.operators.joins import salted_join
 from fareledger.operators.sessions import to_cells
@@ -29,7 +29,7 @@ REACH_SECONDS = SECONDS_PER_DAY
 _ACTIVITY = FoldedTable("booking_activity", ["booking_ref", "cell"], {"first_at": F.min, "last_at": F.max})
 
 # Identical captures are all listed, so each gets a key of its own as it is written.
-_UNMATCHED = KeyedTable("unmatched_payments", ["listing"])
+_UNMATCHED = KeyedTable("unmatched_payments", ["booking_ref", "listing"])
 
 
 def mark_matched(captures: DataFrame, activity: DataFrame) -> DataFrame:
@@ -57,12 +57,12 @@ def mark_matched(captures: DataFrame, activity: DataFrame) -> DataFrame:
 
 def update_unmatched(revision: Revision, captures: DataFrame, events: DataFrame) -> None:
     """List the new captures that no activity so far matches, and strike off those that the new events do."""
-    earlier, added = _ACTIVITY.add(revision, to_cells(events, ["booking_ref"], "event_at", REACH_SECONDS))
-    activity = within(earlier, captures.select("booking_ref").distinct()).unionByName(added)
+    new_cells = to_cells(events, ["booking_ref"], "event_at", REACH_SECONDS)
+    activity = _ACTIVITY.add(revision, new_cells, revisit=lambda stored: captures).after
 
     candidates = captures.withColumn("listing", F.lit(None).cast("string"))
     if _UNMATCHED.exists(revision):
-        waiting = _UNMATCHED.read(revision).select(*candidates.columns)
+        waiting = _UNMATCHED.read(revision, scope=events.select("booking_ref").distinct()).select(*candidates.columns)
         candidates = candidates.union(waiting)
     is_new, matched = F.isnull("listing"), F.col("matched")
     new_listing = F.concat_ws("-", F.lit(revision.number), F.monotonically_increasing_id())

@@ -1,10 +1,11 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from fareledger.incremental.tables import FoldedTable, KeyedTable
+from fareledger.incremental.tables import AppendedTable, FoldedTable, KeyedTable
 from fareledger.scratch import materialize, materialized, shared_folder
 from fareledger.sources.store import TableStore
 from tests.datasets import rows_of, values_of
@@ -88,6 +89,49 @@ def test_a_folded_table_keeps_its_totals_through_compactions(spark, store):
     assert rows_of(table.fold(store.read("t"))) == [(0, 8), (1, 16)]
 
 
+def test_the_commit_record_stays_bounded_and_a_large_folder_stays_put(spark, store):
+    table, sizes = AppendedTable("t"), []
+    store.replace(spark.range(-500_000, 0), "t")
+    base = store.begin().folders("t")
+    for number in range(100):
+        revision = store.begin()
+        table.add(revision, spark.range(number, number + 1, numPartitions=1))
+        revision.commit()
+        sizes.append(len(json.dumps(store.journal.last())))
+    assert max(sizes) <= max(sizes[:20]) + 1 and store.begin().folders("t")[:1] == base
+    assert values_of(store.read("t").where("id >= 0"), "id") == list(range(100))
+
+
+@pytest.mark.parametrize("touched_keys", [1, 900])
+def test_stored_state_is_never_shuffled(spark, store, configured, touched_keys):
+    def steps(plan):
+        return [plan, *[step for n in range(plan.children().size()) for step in steps(plan.children().apply(n))]]
+
+    table = FoldedTable("t", ["key"], {"id": F.sum})
+    for keys in (5000, 5000, touched_keys):
+        revision = store.begin()
+        touched = table.add(revision, spark.range(keys).withColumn("key", F.col("id").cast("string")))
+        revision.commit()
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    joins = [step for step in steps(touched.after._jdf.queryExecution().executedPlan()) if "Join" in step.nodeName()]
+    stored_sides = [join.left().toString() for join in joins]
+    assert len(joins) == 2 and all("Bucketed: true" in side and "Exchange" not in side for side in stored_sides)
+    assert touched_keys > 1 or all("SelectedBucketsCount: 1 out of" in side for side in stored_sides)
+    assert values_of(touched.after, "id") == [3 * key for key in range(touched_keys)]
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_a_deletion_outlives_a_compaction_that_leaves_its_row_in_an_older_folder(spark, store):
+    table, revision = KeyedTable("t", ["id"], compact_at=3), store.begin()
+    table.upsert(revision, spark.range(100_000).withColumn("value", F.lit(1)))
+    for key in range(4):
+        revision.commit()
+        revision = store.begin()
+        table.refresh(revision, spark.range(key, key + 1), spark.range(0).withColumn("value", F.lit(1)))
+    assert "revision-000001" in revision.folders("t_versions")[0]
+    assert values_of(table.read(revision).where("id < 6"), "id") == [4, 5]
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -19,8 +19,8 @@ from fareledger.streaming.landing import start_landing
 from fareledger.streaming.payments import BURSTS, CLEAN_PAYMENTS, GATEWAY_HEALTH
 from fareledger.streaming.runtime import StreamedTables, replay
 from fareledger.streaming.unmatched import read_unmatched
-from tests.datasets import arrow_table, assert_matches_sql, read_tables, rows_of, values_of
-from tests.rows import AGENCY, gds, lcc, payment, utc
+from tests.datasets import arrow_table, assert_matches_sql, read_tables, rows_of, values_of, write_tables
+from tests.rows import AGENCY, gds, lcc, payment, rate, utc
 
 OUTPUTS = {
     "latest_state": LATEST_STATE.read,
@@ -47,7 +47,9 @@ class Inbox:
     def deliver(self, rows):
         self.deliveries += 1
         for name, events in rows.items():
-            pq.write_table(arrow_table(name, events), self.folder / f"{name}.parquet" / f"{self.deliveries}.parquet")
+            draft = self.folder / f"{name}.parquet" / "_draft"
+            pq.write_table(arrow_table(name, events), draft)
+            draft.rename(draft.with_name(f"{self.deliveries}.parquet"))
 
     def catch_up(self, job):
         STREAM_JOBS[job](StreamedTables(self.spark, str(self.folder)), self.store).awaitTermination()
@@ -107,7 +109,7 @@ def test_a_log_of_one_file_or_of_many_is_replayed_in_several_batches(spark, dirt
     inbox = Inbox(spark, tmp_path, AGENCY)
     for event in AGENCY[PAYMENTS]:
         inbox.deliver({PAYMENTS: [event]})
-    for folder in (dirty_dir, str(tmp_path)):
+    for folder in (dirty_dir, str(tmp_path), write_tables(tmp_path / "one month", AGENCY)):
         with replay(spark, folder, [PAYMENTS]) as tables:
             query = STREAM_JOBS["dedup_payments"](tables, TableStore(spark))
             query.awaitTermination()
@@ -126,6 +128,30 @@ def test_an_alert_is_raised_amended_and_cleared(spark, tmp_path):
         assert list(map(float, values_of(inbox.catch_up("settlement_alerts"), "difference_pkr"))) == differences
 
 
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [("net_bookings", "net_revenue_pkr"), ("settlement_alerts", "fare_amount_pkr"), ("gateway_health", "captured_pkr")],
+)
+def test_a_running_stream_takes_up_a_late_rate_and_a_restarted_one_its_correction(spark, tmp_path, job, column):
+    def publish_rate(value):
+        pq.write_table(arrow_table("fx_rates", [rate("2026-05-09", "USD", value)]), tmp_path / "fx_rates.parquet")
+
+    inbox, day = Inbox(spark, tmp_path, AGENCY), "2026-05-09"
+    payments = [payment("1", "L", 10, "USD", at=day), payment("2", "L", 4, "USD", "REFUNDED", day)]
+    inbox.deliver({LCC: [lcc("L", day, amount=10, currency="USD")], PAYMENTS: payments})
+    query = STREAM_JOBS[job](StreamedTables(spark, str(tmp_path)), inbox.store, {"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        publish_rate(280)
+        inbox.deliver({LCC: [lcc("other", state="DROPPED")], PAYMENTS: [payment("3", "other", at=None)]})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert set(values_of(OUTPUTS[job](inbox.store.begin()), column)) == {2800}
+    publish_rate(290)
+    assert set(values_of(inbox.catch_up(job), column)) == {2900}
+
+
 def test_a_late_attempt_joins_two_bursts(spark, tmp_path):
     def failures(*clocks):
         return {PAYMENTS: [payment("p", "G", status="FAILED", at=f"2026-05-01 {clock}") for clock in clocks]}
