@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +10,15 @@ from pyspark.sql import functions as F
 from fareledger.functions.dates import normalize_epoch, utc_date
 from fareledger.learning.additive import AdditiveModel, logistic
 from fareledger.learning.features import lead_band, log_band
+from fareledger.learning.scores import record_quality
 from fareledger.plans.bookings import BOOKING_KEY, copies_with, has_status, mark_kept
 from fareledger.plans.staging import first_leg
 from fareledger.plans.vocabulary import CANCELLED, CONFIRMED
 from fareledger.scratch import materialize
 from fareledger.sources.schemas import BOOKING_FEEDS, GDS
+from fareledger.sources.store import TableStore
 from fareledger.sources.tables import ParquetTables, Tables, event_time
 
-log = logging.getLogger(__name__)
-
 TRAINING_CUTOFF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 TERMS = (("lead_band",), ("channel",), ("source_feed", "opening_status"), ("party_band",), ("opening_carrier",))
@@ -58,10 +57,13 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return area / (all_cancelled * confirmed_below) if all_cancelled and confirmed_below else None
 
 
-def cancellation_risk(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def cancellation_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, output_dir: str | None = None
+) -> DataFrame:
     """Each recent booking's probability of being cancelled, beside whether it was."""
     scored = score_cancellations(ParquetTables(spark, data_dir), cutoff)
-    log.info("Area under the ROC curve on held-out bookings: %s", area_under_roc(scored))
+    store = TableStore(spark, output_dir)
+    record_quality(store, "cancellation", "area under the ROC curve", scored.count(), area_under_roc(scored), 0.5)
     return scored
 
 

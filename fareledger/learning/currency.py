@@ -6,7 +6,7 @@ order of magnitude and the country of departure say most of it.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from fareledger.learning.additive import level_of
 from fareledger.learning.features import log_band, per_passenger
+from fareledger.learning.scores import record_quality
 from fareledger.operators.joins import look_up
+from fareledger.parallel import for_each
 from fareledger.plans.bookings import add_pkr_fare, feed_copies
 from fareledger.plans.models import Models
 from fareledger.plans.net_bookings import net_metrics, restatement
 from fareledger.plans.vocabulary import REPORTING_CURRENCY
 from fareledger.scratch import materialize
 from fareledger.sources.schemas import LCC
+from fareledger.sources.store import TableStore
 from fareledger.sources.tables import ParquetTables, Tables
 
-log = logging.getLogger(__name__)
-
 TRAINING_CUTOFF = datetime(2026, 1, 15, tzinfo=timezone.utc)
 
 # What "similar" means, from the strictest sense to merely being in the same feed.
@@ -42,20 +43,28 @@ CONTEXTS = (
 MIN_VOTES = 3
 
 
-def learn_currencies(training: DataFrame) -> DataFrame:
-    """The commonest currency, with its `votes` and a `confidence`, for each `level` of every context."""
-    levels = training.select(F.explode(F.array(*map(level_of, CONTEXTS))).alias("level"), "fare_currency")
-    votes = levels.groupBy("level", "fare_currency").agg(F.count("*").alias("votes"))
+def learn_currencies(training: DataFrame) -> list[DataFrame]:
+    """For each context, a stored table of its `level`s with their commonest currency, `votes` and `confidence`.
+
+    Only the finest contexts grow with the data. Apart from them, the coarse ones stay small enough to broadcast.
+    """
+    levels = training.select(F.posexplode(F.array(*map(level_of, CONTEXTS))).alias("context", "level"), "fare_currency")
+    votes = levels.groupBy("context", "level", "fare_currency").agg(F.count("*").alias("votes"))
     confidence = (F.max("votes") + 1) / (F.sum("votes") + 2)
     choice = F.max(F.struct("votes", "fare_currency")).withField("confidence", confidence)
-    return votes.groupBy("level").agg(choice.alias("choice"))
+    learned = materialize(votes.groupBy("context", "level").agg(choice.alias("choice")), "currency-model")
+
+    def own_table(context: int) -> DataFrame:
+        return materialize(learned.where(F.col("context") == context).drop("context"), "currency-context")
+
+    return list(for_each(training.sparkSession, range(len(CONTEXTS)), own_table).values())
 
 
-def predict_currencies(bookings: DataFrame, model: DataFrame) -> DataFrame:
+def predict_currencies(bookings: DataFrame, model: Sequence[DataFrame]) -> DataFrame:
     """Add `predicted_currency` and `confidence` from the strictest context that has enough votes."""
     choices = [f"_choice_{number}" for number in range(len(CONTEXTS))]
-    for name, context in zip(choices, CONTEXTS):
-        bookings = look_up(bookings, model, {"level": level_of(context)}, **{name: "choice"})
+    for name, context, table in zip(choices, CONTEXTS, model):
+        bookings = look_up(bookings, table, {"level": level_of(context)}, **{name: "choice"})
     choice = F.coalesce(*[F.when(F.col(f"{name}.votes") >= MIN_VOTES, F.col(name)) for name in choices], choices[-1])
     return bookings.withColumns(
         {
@@ -78,7 +87,7 @@ def infer_currencies(tables: Tables, cutoff: datetime = TRAINING_CUTOFF) -> Data
     inputs = sorted({column for context in CONTEXTS for column in context})
     bookings = materialize(described.select("pnr", role.alias("role"), "fare_currency", *inputs), "bookings")
 
-    model = materialize(learn_currencies(bookings.where(F.col("role") == "training")), "currency-model")
+    model = learn_currencies(bookings.where(F.col("role") == "training"))
     stated = F.when(F.col("role") == "holdout", F.col("fare_currency")).alias("stated_currency")
     predictions = predict_currencies(bookings.where(F.col("role") != "training"), model)
     return predictions.select("pnr", "role", stated, "predicted_currency", "confidence")
@@ -94,10 +103,12 @@ def holdout_errors(predictions: DataFrame) -> Row:
     ).first()
 
 
-def infer_missing_currency(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def infer_missing_currency(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, output_dir: str | None = None
+) -> DataFrame:
     """A predicted currency for each low-cost booking without one, and for held-out bookings that state theirs."""
     predictions = infer_currencies(ParquetTables(spark, data_dir), cutoff)
-    log.info("Of %d held-out currencies, the model gets %d wrong and assuming PKR %d", *holdout_errors(predictions))
+    record_quality(TableStore(spark, output_dir), "currency", "wrong currencies", *holdout_errors(predictions))
     return predictions
 
 

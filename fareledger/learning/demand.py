@@ -7,21 +7,20 @@ because most are too small to have a steady curve of their own.
 
 from __future__ import annotations
 
-import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.functions.dates import utc_date
 from fareledger.functions.money import total
+from fareledger.learning.scores import record_quality
 from fareledger.plans.net_bookings import SLICE
 from fareledger.reports.commercial import net_movements
 from fareledger.scratch import materialize
+from fareledger.sources.store import TableStore
 from fareledger.sources.tables import ParquetTables, Tables
 
-log = logging.getLogger(__name__)
-
 CUTOFF = date(2026, 2, 1)
 HORIZON_DAYS = 28
 LEARNING_DAYS = 56
@@ -60,10 +59,13 @@ def backtest_errors(forecast: DataFrame) -> Row:
     ).first()
 
 
-def net_pax_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def net_pax_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, output_dir: str | None = None
+) -> DataFrame:
     """Booked, forecast and actual net passengers for every airline and each of the 28 days from `cutoff`."""
     forecast = materialize(backtest_pickup(ParquetTables(spark, data_dir), cutoff), "forecast")
-    log.info("Backtest error: %.0f passengers, against %d for the bookings so far", *backtest_errors(forecast))
+    store = TableStore(spark, output_dir)
+    record_quality(store, "demand", "absolute error in passengers", forecast.count(), *backtest_errors(forecast))
     return forecast
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareledger.learning.features import ROUTE, per_passenger
 from fareledger.operators.frames import union_all
-from fareledger.operators.joins import broadcast_if_small
+from fareledger.operators.joins import look_up
 from fareledger.plans.bookings import has_status
 from fareledger.plans.models import Models
 from fareledger.plans.vocabulary import CONFIRMED
@@ -21,6 +21,8 @@ OUTLIER_DEVIATIONS = 3
 # Keeps floating-point noise from making outliers of a route's equal fares.
 OUTLIER_SLACK = 0.000001
 
+_LIMITS = ("bookings", "lower", "upper")
+
 
 def normal_fare_ranges(bookings: DataFrame) -> DataFrame:
     """Per route, how many confirmed bookings are outliers, and the fares per passenger of the others.
@@ -35,11 +37,11 @@ def normal_fare_ranges(bookings: DataFrame) -> DataFrame:
     while True:
         routes = materialize(_describe_routes(remaining, earlier_passes=len(finished)), "routes")
         finished.append(routes.where(~F.col("has_outliers")))
-        limits = routes.where("has_outliers").select(*ROUTE, "bookings", "lower", "upper")
+        limits = routes.where("has_outliers").select(*ROUTE, *_LIMITS)
         if limits.isEmpty():
             return union_all(finished).drop("lower", "upper", "has_outliers")
         inside = F.log("fare").between(F.col("lower"), F.col("upper"))
-        remaining = fares.join(broadcast_if_small(limits), list(ROUTE)).where(inside)
+        remaining = look_up(fares, limits, dict(zip(ROUTE, ROUTE)), **dict(zip(_LIMITS, _LIMITS))).where(inside)
 
 
 def fare_outlier_bands(spark: SparkSession, data_dir: str) -> DataFrame:

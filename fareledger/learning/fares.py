@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 from fareledger.functions.dates import utc_date
 from fareledger.learning.additive import AdditiveModel, linear
 from fareledger.learning.features import ROUTE, lead_band, per_passenger
+from fareledger.learning.scores import record_quality
 from fareledger.plans.bookings import BOOKING_KEY, has_status
 from fareledger.plans.models import Models
 from fareledger.plans.vocabulary import CONFIRMED
 from fareledger.scratch import materialize
-
-log = logging.getLogger(__name__)
+from fareledger.sources.store import TableStore
 
 TRAINING_CUTOFF = datetime(2026, 1, 15, tzinfo=timezone.utc)
 
@@ -68,8 +67,10 @@ def holdout_errors(estimates: DataFrame) -> Row:
     return errors.first()
 
 
-def expected_fare_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def expected_fare_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, output_dir: str | None = None
+) -> DataFrame:
     """The PKR fare to expect for bookings whose own is missing or doubtful, and for held-out trusted ones."""
     estimates = estimate_fares(Models.open(spark, data_dir).bookings_fx_converted, cutoff)
-    log.info("Median log error on %d held-out fares: %s, against %s for one fare for all", *holdout_errors(estimates))
+    record_quality(TableStore(spark, output_dir), "fare", "median log error", *holdout_errors(estimates))
     return estimates.where(F.col("role") != "training").select(*BOOKING_KEY, "role", "fare_amount_pkr", "expected_pkr")

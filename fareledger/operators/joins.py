@@ -20,26 +20,36 @@ LEAST_HOT_SHARE = 0.001
 SALTS_PER_PARTITION = 32
 
 
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a table for broadcast only if its file statistics put it within the limit.
+def is_small(table: DataFrame, limit_bytes: int | None = None) -> bool:
+    """Whether a table's file statistics put it within the limit for a broadcast."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
+
+
+def broadcast_if_small(table: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+    """Mark a table for broadcast only if it `is_small`.
 
     A larger one is left to a shuffle join, whose oversized partitions adaptive execution splits.
     """
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(table) if size <= limit_bytes else table
+    return F.broadcast(table) if is_small(table, limit_bytes) else table
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Mapping[str, Column | str], **wanted: str) -> DataFrame:
     """Add columns from a lookup with one row per key; they are null where it has no such row.
 
     `on` gives, for each key column of the lookup, the value in `rows` that must equal it. Each keyword names
-    a new column and the lookup column that fills it.
+    a new column and the lookup column that fills it. A small lookup is broadcast. With any other, the keys that
+    are hot among the rows are salted.
     """
     keys = {name: f"_lookup_{name}" for name in on}
     columns = [F.col(name).alias(alias) for name, alias in keys.items()]
-    columns += [F.col(name).alias(alias) for alias, name in wanted.items()]
-    matches = [(F.col(value) if isinstance(value, str) else value) == F.col(keys[name]) for name, value in on.items()]
-    return rows.join(broadcast_if_small(table.select(*columns)), matches, "left").drop(*keys.values())
+    narrowed = table.select(*columns, *[F.col(name).alias(alias) for alias, name in wanted.items()])
+    values = {keys[name]: F.col(value) if isinstance(value, str) else value for name, value in on.items()}
+    if is_small(narrowed):
+        matches = [value == F.col(key) for key, value in values.items()]
+        return rows.join(F.broadcast(narrowed), matches, "left").drop(*values)
+    keyed = rows.withColumns({key: value.cast(narrowed.schema[key].dataType) for key, value in values.items()})
+    return salted_join(keyed, narrowed, list(values), "left", spread_by=()).drop(*values)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -68,7 +78,7 @@ def salted_join(
     wide, `spread_by` names the only columns to hash, which leaves Spark free to prune the others.
     """
     key_hash = F.xxhash64(*keys)
-    salts = _salts_per_hot_value(rows if skew_of is None else skew_of, key_hash)
+    salts = {} if rows.isStreaming else _salts_per_hot_value(rows if skew_of is None else skew_of, key_hash)
     if not salts:
         return rows.join(table, list(keys), how)
     cases = " ".join(f"WHEN {value} THEN {count}" for value, count in salts.items())
@@ -82,7 +92,7 @@ def salted_join(
 def orphans(children: DataFrame, parents: DataFrame, key: str, parent_key: str) -> DataFrame:
     """The child rows, repeats included, whose key is null or names no parent."""
     known = parents.select(F.col(parent_key).alias(key))
-    return salted_join(children, known, [key], "left_anti").select(*children.columns)
+    return salted_join(children, known, [key], "left_anti", spread_by=()).select(*children.columns)
 
 
 def _salts_per_hot_value(rows: DataFrame, value: Column) -> dict[int, int]:

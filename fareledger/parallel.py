@@ -9,10 +9,11 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
-def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Result]:
+def for_each(spark: SparkSession, names: Iterable[Name], action: Callable[[Name], Result]) -> dict[Name, Result]:
     """Run `action` for all names at once. All of them finish before the first failure is raised."""
     with ThreadPoolExecutor() as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareledger.learning import cancellations, currency, demand, fare_ranges, fares
+from fareledger.learning.scores import MODEL_QUALITY
 from fareledger.plans.models import Models
 from fareledger.scratch import materialize
 from fareledger.sources.schemas import BOOKING_FEEDS, GDS, LCC
+from fareledger.sources.store import TableStore
 from fareledger.sources.tables import ParquetTables
 from tests.datasets import frames, rows_of, write_tables
 from tests.rows import LOOKUPS, gds, lcc
@@ -144,3 +146,12 @@ def test_fare_ranges_equal_removing_outliers_from_lists(spark, bookings):
         expected.append((*route, len(everything), len(everything) - len(left), removals, *band))
     assert max(row[4] for row in expected) >= 3
     assert rows_of(fare_ranges.normal_fare_ranges(priced)) == expected
+
+
+def test_each_model_stores_its_held_out_quality(spark, data_root, tmp_path):
+    models = [cancellations.cancellation_risk, currency.infer_missing_currency]
+    for model in [*models, demand.net_pax_forecast, fares.expected_fare_model]:
+        model(spark, f"{data_root}/sf0.01", output_dir=str(tmp_path))
+    scores = TableStore(spark, str(tmp_path)).read(MODEL_QUALITY).where("held_out_rows > 0")
+    below_baseline = rows_of(scores, "model", F.col("value") < F.col("baseline"))
+    assert below_baseline == [("cancellation", False), ("currency", True), ("demand", True), ("fare", True)]
