@@ -3,6 +3,7 @@
 from datetime import date
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from fareledger.incremental.booking_state import upsert_booking_state
 from fareledger.incremental.net_bookings import incremental_net_bookings, update_mart
 from fareledger.incremental.reconciliation import incremental_reconciliation
+from fareledger.incremental.revenue_journal import revenue_journal, unbalanced_slices
 from fareledger.plans.bookings import event_states
 from fareledger.plans.models import Models
 from fareledger.sources.schemas import GDS, LCC, PAYMENTS
 from fareledger.sources.store import Revision, TableStore
-from tests.datasets import frames, rows_of, write_tables
-from tests.rows import LOOKUPS, export_lines, gds, lcc, payment
+from tests.datasets import arrow_table, frames, rows_of, write_tables
+from tests.rows import LOOKUPS, export_lines, gds, lcc, payment, rate, utc
 
 MAY, JUNE, JULY = (date(2026, month, 1) for month in (5, 6, 7))
 FLIGHT_DAY, NEXT_DAY = date(2026, 6, 11), date(2026, 6, 12)
@@ -102,6 +104,72 @@ def test_a_month_that_was_not_over_is_continued(spark, tmp_path):
         assert rows_of(report, "net_settled_pkr") == [(settled,)]
 
 
+@pytest.mark.parametrize("as_new_files", [False, True])
+def test_a_lagging_log_and_an_equal_stamp_lose_nothing(spark, tmp_path, as_new_files):
+    lagging, equal = payment("1", "G", 600, at="2026-05-01 11:00"), payment("2", "G", 200, at="2026-05-01 12:00")
+    data_dir = write_tables(tmp_path / "in", {**LOOKUPS, GDS: [gds("G", "2026-05-01 12:00")]})
+    log, sent = tmp_path / "in" / "payments.parquet", []
+    if as_new_files:
+        log.unlink()
+        log.mkdir()
+    for number, (delivery, difference) in enumerate([([equal], -800), ([lagging, equal], 0), ([], 0)]):
+        sent += delivery
+        rows, file = (delivery, log / f"[{number}] of may.parquet") if as_new_files else (sent, log)
+        pq.write_table(arrow_table(PAYMENTS, rows), file)
+        report = incremental_reconciliation(spark, data_dir, str(tmp_path / "out"))
+        assert rows_of(report, "difference_pkr") == [(difference,)]
+
+
+def test_after_any_change_of_lookups_both_tables_equal_a_rebuild(spark, tmp_path):
+    tables = {
+        **LOOKUPS,
+        GDS: [gds("A", "2026-05-03", fare=(9, 1, "USD")), gds("B"), gds("shared"), gds("waiting", status="WAIT")],
+        LCC: [lcc("shared", carrier="AA", amount=7), lcc("L", "2026-05-02", currency="AED"), lcc("Z", route="NOZ-KHI")],
+        PAYMENTS: [payment("1", "L", 3, "USD")],
+    }
+    late_rate, corrected_rate = rate("2026-05-03", "USD", 282), rate("2026-05-02", "USD", 300)
+    changes = [
+        {},
+        {"fx_rates": [*LOOKUPS["fx_rates"], late_rate], GDS: [*tables[GDS], gds("A", "2026-05-04", "NO")]},
+        {
+            "fx_rates": [*LOOKUPS["fx_rates"][:-1], corrected_rate],
+            "airlines": [dict(airline_code="AA", feed=LCC), *LOOKUPS["airlines"][1:]],
+            "airports": [*LOOKUPS["airports"][:-1], dict(iata_code="NOZ", timezone="UTC")],
+        },
+        {"status_codes": [{**code, "canonical_status": "CONFIRMED"} for code in LOOKUPS["status_codes"]]},
+    ]
+    marts = TableStore(spark, str(tmp_path / "mart"))
+    for number, change in enumerate(changes):
+        tables |= change
+        data_dir = write_tables(tmp_path / str(number), tables)
+        incremental_net_bookings(spark, data_dir, marts.root)
+        report = incremental_reconciliation(spark, data_dir, str(tmp_path / "report"))
+        rebuilt = Models.open(spark, data_dir)
+        assert rows_of(marts.read("net_bookings_mart")) == rows_of(rebuilt.net_bookings_mart)
+        assert rows_of(report.drop("last_changed_month")) == rows_of(rebuilt.payment_reconciliation)
+
+
+def test_the_journal_names_each_cause_once_despite_a_stop(spark, tmp_path):
+    change = dict(change_id=1, lookup_name="fx_rates", changed_at=utc("2026-06-30"), **rate("2026-05-01", "AED", 80))
+    events = [lcc("L", amount=10, currency="AED"), lcc("L", "2026-06-02", amount=20, currency="AED"), lcc("steady")]
+    tables = {**LOOKUPS, LCC: [*events, lcc("L", "2026-07-01", "DROPPED")], "reference_changes": [change]}
+    data_dir, output_dir = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    with stopped_in_the_second_batch(), pytest.raises(OSError):
+        revenue_journal(spark, data_dir, output_dir)
+    journal = revenue_journal(spark, data_dir, output_dir)
+    assert rows_of(journal, "batch_month", "cause", "pnr", "entry", "revenue_pkr") == [
+        (MAY, "events", "L", "posting", 765),
+        (MAY, "events", "steady", "posting", 1000),
+        (JUNE, "events", "L", "posting", 1530),
+        (JUNE, "events", "L", "reversal", -765),
+        (JUNE, "lookups", "L", "posting", 1600),
+        (JUNE, "lookups", "L", "reversal", -1530),
+        (JULY, "events", "L", "reversal", -1600),
+    ]
+    incomplete, mart = journal.where("cause = 'events'"), Models.open(spark, data_dir).net_bookings_mart
+    assert rows_of(unbalanced_slices(incomplete, mart)) == [("LL", FLIGHT_DAY, 0, 0, -70)]
+
+
 _references = st.sampled_from(["A", "B", "C", None])
 _times = st.sampled_from(["2026-05-01", "2026-05-02", "2026-05-03", None])
 _carriers = st.sampled_from(["AA", "LL", None])
@@ -148,5 +216,5 @@ def test_a_backfill_breaks_ties_on_raw_values_and_can_be_repeated(spark, tmp_pat
         ("tie lost", 1000, "unchanged"),
     ]
     assert rows_of(again) == rows_of(first.withColumn("action", F.lit("unchanged")))
-    assert spark.read.parquet(store.begin().folders("booking_state_versions")[-1]).count() == 0
+    assert store.begin().read("booking_state_versions", slice(-1, None)).count() == 0
     assert rows_of(store.read("rejected_lines"), "line_no", "reason") == [(4, "malformed")]
