@@ -75,7 +75,7 @@ class DailyJob:
             if cursors[source] is None or self.zone.cursor(source) is not None:
                 return
             if source in EVENT_LOGS:
-                land_new_rows(self.zone, source, up_to_cursor(self._as_sent(source), source, cursors[source]))
+                land_new_rows(self.zone, source, up_to_cursor(self.as_sent(source), source, cursors[source]))
             self.zone.advance(source, cursors[source])
 
         for_each(self._spark, SOURCE_TABLES, catch_up)
@@ -97,15 +97,15 @@ class DailyJob:
             verdict = self._build()
         return RunResult(deliveries, verdict)
 
-    def _as_sent(self, source: str) -> DataFrame:
+    def as_sent(self, source: str) -> DataFrame:
         """A source with the fields that it really has: landing keeps even those that no model knows yet."""
         path = ParquetTables(self._spark, self._input_dir).path(SOURCE_TABLES[source])
         return self._spark.read.option("mergeSchema", True).parquet(path)
 
     def _ingest(self, source: str) -> Delivery:
         if source == REFERENCE_DATA:
-            return sync_reference(self.zone, self._as_sent(source), ParquetTables(self._spark, self._input_dir))
-        return ingest(self.zone, source, self._as_sent(source), self._lookback)
+            return sync_reference(self.zone, self.as_sent(source), ParquetTables(self._spark, self._input_dir))
+        return ingest(self.zone, source, self.as_sent(source), self._lookback)
 
     def _log_schema_changes(self, source: str, delivery: Delivery) -> None:
         landed = self.zone.landed_schema(source, delivery.first_date)

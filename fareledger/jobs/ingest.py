@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.functions.arrays import element_count
+from fareledger.functions.dates import is_possible_epoch
 from fareledger.functions.money import MONEY_TOTAL, total
 from fareledger.operators.changes import surplus_rows
 from fareledger.scratch import materialize, materialized
@@ -16,17 +18,23 @@ from fareledger.sources.landing import LandingZone
 from fareledger.sources.schemas import GDS, LCC, PAYMENTS, SCHEMAS, SOURCE_TABLES
 from fareledger.sources.tables import TIME_COLUMN, ParquetTables, event_time
 
+log = logging.getLogger(__name__)
+
 _MICROSECOND = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """How many rows one ingestion landed, from which date on, and the cursors before and after it."""
+    """How many rows one ingestion landed, from which date on, and the cursors before and after it.
+
+    `impossible_times` counts the rows that no cursor will ever take, because no timestamp can hold their epoch.
+    """
 
     new_records: int
     first_date: date | None
     previous_cursor: int | None
     next_cursor: int | None
+    impossible_times: int = 0
 
 
 def read_cursors(ingest_cursors: DataFrame) -> dict[str, int | None]:
@@ -64,9 +72,11 @@ def land_new_rows(zone: LandingZone, source: str, rows: DataFrame, lookback: tim
     start = None if cursor is None else cursor - lookback // _MICROSECOND
     first_date = None if start is None else date(1970, 1, 1) + start * _MICROSECOND
     offered = since_cursor(rows, source, start)
-    count, newest = offered.agg(F.count("*"), F.unix_micros(F.max(event_time(source)))).first()
+    count, newest, impossible = _count_offer(rows, source, start)
+    if impossible:
+        log.warning("%d rows of %s have an impossible event time and are not landed", impossible, source)
     if not count:
-        return Delivery(0, first_date, cursor, cursor)
+        return Delivery(0, first_date, cursor, cursor, impossible)
 
     missing = up_to_cursor(offered, source, newest)
     landed = since_cursor(zone.read(source, first_date, schema=rows.schema), source, start)
@@ -76,7 +86,7 @@ def land_new_rows(zone: LandingZone, source: str, rows: DataFrame, lookback: tim
         with materialized(surplus_rows(missing, landed.drop("created_date")), "unlanded") as unlanded:
             count = unlanded.count()
             zone.land(unlanded, source)
-    return Delivery(count, first_date, cursor, newest if cursor is None else max(cursor, newest))
+    return Delivery(count, first_date, cursor, newest if cursor is None else max(cursor, newest), impossible)
 
 
 def ingest(zone: LandingZone, source: str, rows: DataFrame, lookback: timedelta = timedelta()) -> Delivery:
@@ -136,6 +146,14 @@ def _ingest_log(spark: SparkSession, data_dir: str, output_dir: str | None, sour
     return zone.read(source)
 
 
+def _count_offer(rows: DataFrame, source: str, cursor: int | None) -> Row:
+    """In one pass: the number of rows after the cursor, their newest time, and the number with an impossible time."""
+    raw_time, time = F.col(TIME_COLUMN[source]), event_time(source)
+    wanted = raw_time.isNotNull() if cursor is None else _is_after(source, cursor)
+    candidates = rows.where(wanted | ~is_possible_epoch(raw_time) if source == LCC else wanted)
+    return candidates.agg(F.count(time), F.unix_micros(F.max(time)), F.count_if(time.isNull())).first()
+
+
 def _is_after(source: str, cursor: int) -> Column:
     """Compares the raw column in its own unit, so that the Parquet reader can skip older row groups."""
     limit = F.lit(cursor // 1_000_000) if source == LCC else F.timestamp_micros(F.lit(cursor))

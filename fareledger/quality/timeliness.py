@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.dates import SECONDS_PER_DAY, utc_date
 from fareledger.operators.cleanse import conform
-from fareledger.operators.freshness import missed_by_cursor, windows_without_success, with_daily_cursor
+from fareledger.operators.freshness import (
+    DAILY_RUN_HOUR_UTC,
+    missed_by_cursor,
+    windows_without_success,
+    with_daily_cursor,
+)
 from fareledger.plans.models import Models
 from fareledger.plans.settlement import is_payment
 from fareledger.plans.vocabulary import CAPTURED
 from fareledger.sources.tables import ParquetTables, event_index
 
-DAILY_RUN_HOUR_UTC = 2
-
 
 def late_arrival_audit(spark: SparkSession, data_dir: str, run_hour: int = DAILY_RUN_HOUR_UTC) -> DataFrame:
     """Per log and daily run, the rows that came too late for an extraction by timestamp cursor ever to take."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import secrets
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from fareledger.functions.dates import utc_date
+from fareledger.operators.frames import no_rows
 from fareledger.scratch import scratch_folder
 from fareledger.sources.journal import Journal, list_names
 from fareledger.sources.schemas import REFERENCE_DATA, SCHEMAS, SOURCE_TABLES
@@ -19,6 +20,9 @@ from fareledger.sources.tables import event_time
 
 _DATED_FOLDER = re.compile(r"created_date=(\d{4}-\d{2}-\d{2})")
 
+# What Spark calls the folder of rows whose partition value is null.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def by_created_date(rows: DataFrame, source: str) -> DataFrame:
     """Add the UTC date of each raw row's event, and arrange the rows for writing by that date.
@@ -47,6 +51,17 @@ class LandingZone:
         # publish what a killed one left there.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31)).parquet(self.folder(source))
 
+    def replace_days(self, rows: DataFrame, source: str, days: Iterable[str | None]) -> None:
+        """Make `rows` the whole content of these days' folders; None stands for the rows without a date.
+
+        The new folders are written in full before any is swapped in. The old ones are kept below `<root>/repairs`.
+        """
+        repair = f"{self.root}/repairs/{source}-{secrets.token_hex(8)}"
+        by_created_date(rows, source).write.partitionBy("created_date").parquet(f"{repair}/new")
+        for name in (f"created_date={day or _NO_DATE}" for day in days):
+            self._move_if_present(f"{self.folder(source)}/{name}", f"{repair}/old/{name}")
+            self._move_if_present(f"{repair}/new/{name}", f"{self.folder(source)}/{name}")
+
     def read(
         self, source: str, first: date | None = None, last: date | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -58,7 +73,7 @@ class LandingZone:
         schema = StructType([*(schema or SCHEMAS[SOURCE_TABLES[source]]), StructField("created_date", DateType())])
         paths = self._paths(source, first, last)
         if not paths:
-            return self.spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.folder(source)).parquet(*paths)
 
     def landed_schema(self, source: str, first: date | None = None) -> StructType:
@@ -73,6 +88,12 @@ class LandingZone:
         if cursor != self.cursor(source):
             self._cursors(source).append({"source_name": source, "last_processed_micros": cursor})
 
+    def _move_if_present(self, folder: str, destination: str) -> None:
+        origin, target = map(self.spark._jvm.org.apache.hadoop.fs.Path, (folder, destination))
+        files = origin.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if files.exists(origin) and not (files.mkdirs(target.getParent()) and files.rename(origin, target)):
+            raise OSError(f"{folder} could not be moved to {destination}.")
+
     def _cursors(self, source: str) -> Journal:
         return Journal(self.spark, f"{self.root}/cursors/{source}")
 

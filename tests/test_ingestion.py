@@ -10,7 +10,9 @@ import pytest
 
 from fareledger.jobs.daily import DailyJob, days_without_success
 from fareledger.jobs.ingest import ingest, land_new_rows
+from fareledger.jobs.lookback import catch_up, run_totals
 from fareledger.jobs.reference_data import sync_reference_data
+from fareledger.jobs.repair import repair_source
 from fareledger.sources.landing import LandingZone
 from fareledger.sources.schemas import GDS, LCC, PAYMENTS, REFERENCE_DATA
 from tests.datasets import arrow_table, frames, rows_of, values_of, write_tables
@@ -80,6 +82,48 @@ def test_a_lookback_picks_up_late_rows_once(zone, log):
     assert values_of(zone.read(GDS), "pnr") == [*NEW, "tardy"]
 
 
+def test_daily_runs_with_a_look_back_can_be_continued_after_any_run_or_stop(spark, log):
+    zone, first = LandingZone(spark), gds("first", "2026-05-10 12:00")
+    late = [gds("too late", "2026-05-03 12:00"), *[gds("in reach", "2026-05-03 12:00:00.000001")] * 2, first]
+    events = log([first, *[{**event, "received_at": utc("2026-05-12")} for event in late], gds("next", "2026-05-20")])
+    catch_up(zone, GDS, events, until=date(2026, 5, 11))
+    assert values_of(zone.read(GDS), "pnr") == ["first"]
+    with patch.object(zone, "advance", side_effect=OSError), pytest.raises(OSError):
+        catch_up(zone, GDS, events)
+    assert [catch_up(zone, GDS, events).new_records for _ in range(2)] == [0, 0]
+    assert rows_of(run_totals(zone.read(GDS), GDS)) == [
+        (date(2026, 5, 11), date(2026, 5, 10), 1, 0, 900, utc("2026-05-10 12:00")),
+        (date(2026, 5, 12), date(2026, 5, 3), 2, 2, 1800, utc("2026-05-10 12:00")),
+        (date(2026, 5, 12), date(2026, 5, 10), 1, 1, 900, utc("2026-05-10 12:00")),
+        (date(2026, 5, 20), date(2026, 5, 20), 1, 0, 900, utc("2026-05-20")),
+    ]
+
+
+def test_a_stopped_repair_can_be_repeated_and_touches_no_sound_folder(zone, log):
+    zone.land(log([EVENTS[0], EVENTS[0], *EVENTS[4:], gds("never sent", "2026-05-09")]), GDS)
+    sound, move = zone.read(GDS, date(2026, 5, 3), date(2026, 5, 3)).inputFiles(), zone._move_if_present
+
+    def stop_between_two_moves(folder, destination):
+        if "/new/created_date=2026-05-01" in folder:
+            raise OSError
+        move(folder, destination)
+
+    with patch.object(zone, "_move_if_present", stop_between_two_moves), pytest.raises(OSError):
+        repair_source(zone, GDS, log(EVENTS))
+    assert rows_of(repair_source(zone, GDS, log(EVENTS)))[0] == (date(2026, 5, 1), 0, 5, 0, True, 5)
+    assert values_of(repair_source(zone, GDS, log(EVENTS)), "repaired") == [False] * 3
+    assert values_of(zone.read(GDS), "pnr") == sorted(event["pnr"] for event in EVENTS)
+    assert set(sound) < set(zone.read(GDS).inputFiles())
+
+
+def test_rows_with_an_impossible_epoch_are_counted_and_reported(spark, zone, caplog):
+    zone.advance(LCC, CURSOR)
+    events = [lcc("new", "2026-05-02"), *[lcc("odd", created_ts=seconds) for seconds in (None, 10**15, -(10**15))]]
+    delivery = ingest(zone, LCC, frames(spark, lcc_bookings=events)[LCC])
+    assert (delivery.new_records, delivery.impossible_times) == (1, 2)
+    assert "2 rows of lcc_bookings have an impossible event time" in caplog.text
+
+
 def test_a_cursor_between_two_seconds_splits_the_low_cost_log_there(spark, zone):
     zone.advance(LCC, CURSOR + 500_000)
     ingest(zone, LCC, frames(spark, lcc_bookings=[lcc("A", "2026-05-01 12:00"), lcc("B", "2026-05-01 12:00:01")])[LCC])
