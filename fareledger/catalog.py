@@ -7,8 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fareledger.incremental import booking_state, net_bookings, reconciliation
-from fareledger.jobs import build, daily, ingest, quarantine, reference_data, text_files
+from fareledger.incremental import booking_state, net_bookings, reconciliation, revenue_journal
+from fareledger.jobs import build, daily, ingest, lookback, quarantine, reference_data, text_files
 from fareledger.learning import cancellations, currency, demand, fare_ranges, fares
 from fareledger.plans import queries
 from fareledger.quality import audits, drift, estimates, profiles, suite, timeliness
@@ -17,10 +17,10 @@ from fareledger.streaming import bookings, landing, payments, unmatched
 
 _MODULES = (
     queries,
-    *(build, daily, ingest, quarantine, reference_data, text_files),
+    *(build, daily, ingest, lookback, quarantine, reference_data, text_files),
     *(suite, audits, drift, estimates, profiles, timeliness),
     *(commercial, variances, cash, history, orphan_matches, resubmissions),
-    *(net_bookings, reconciliation, booking_state),
+    *(net_bookings, reconciliation, booking_state, revenue_journal),
     *(landing, bookings, payments, unmatched),
     *(currency, fares, fare_ranges, cancellations, demand),
 )

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareledger.catalog import QUERIES, purpose
 from fareledger.jobs.build import ChecksFailed, build
 from fareledger.jobs.daily import DailyJob, days_without_success, run_log
+from fareledger.jobs.repair import repair_zone
 from fareledger.jobs.text_files import build_from_exports
+from fareledger.jobs.warehouse import Warehouse
 from fareledger.operators.checks import ERROR
 from fareledger.plans.models import LAYERS, Models
 from fareledger.plans.vocabulary import REPORTING_CURRENCY
@@ -20,6 +24,7 @@ from fareledger.scratch import release_scratch
 from fareledger.session import create_session
 from fareledger.sources.files import read_log_files, read_lookup_files
 from fareledger.sources.landing import LandingZone
+from fareledger.sources.lookups import RepeatedLookupKeys
 from fareledger.sources.schemas import EVENT_LOGS
 from fareledger.sources.store import TableStore
 from fareledger.sources.tables import ParquetTables, Tables, publish_view
@@ -44,11 +49,7 @@ STREAM_JOBS = {
 
 def run_build(spark: SparkSession, args: Namespace) -> int:
     """Build and check all models, and publish the marts. Exits with 1 if an error-level check fails."""
-    try:
-        build(_input_tables(spark, args), TableStore(spark, args.output), args.default_currency)
-    except ChecksFailed as failure:
-        log.error("Nothing was published. %s", failure)
-        return 1
+    build(_input_tables(spark, args), TableStore(spark, args.output), args.default_currency)
     return 0
 
 
@@ -77,6 +78,14 @@ def run_missed(spark: SparkSession, args: Namespace) -> int:
     return int(not missed.where(missed.window_start == yesterday).isEmpty())
 
 
+def run_repair(spark: SparkSession, args: Namespace) -> int:
+    """Compare the daily job's landed folders with the complete logs, mend those that differ, and print them."""
+    job = DailyJob(spark, args.input, args.output)
+    mended = repair_zone(job.zone, {source: job.as_sent(source) for source in EVENT_LOGS}).where("repaired")
+    mended.orderBy("source_name", "created_date").show(mended.count(), truncate=False)
+    return 0
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> int:
     """Follow the files that arrive in the logs' folders, and keep a job's output current."""
     tables = StreamedTables(spark, args.input, args.files_per_batch)
@@ -98,14 +107,21 @@ def run_query(spark: SparkSession, args: Namespace) -> int:
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> int:
-    """Run a Spark SQL statement in which every model is a view."""
-    models = Models(_input_tables(spark, args))
-    for names in LAYERS.values():
-        for name in names:
+    """Run a Spark SQL statement on a warehouse's published tables, or on the models of some input."""
+    if args.warehouse:
+        Warehouse(TableStore(spark, args.warehouse)).publish_views()
+    else:
+        models, mentioned = Models(_input_tables(spark, args)), set(re.findall(r"\w+", args.statement.lower()))
+        for name in mentioned.intersection(name for names in LAYERS.values() for name in names):
             publish_view(models[name], name)
     return _deliver(spark.sql(args.statement), args)
 
 
+def run_failures(spark: SparkSession, args: Namespace) -> int:
+    """List the rows that failed one check of a build, as that build found them."""
+    return _deliver(Warehouse(TableStore(spark, args.warehouse)).failed_rows(args.check, args.build), args)
+
+
 def run_tables(spark: SparkSession, args: Namespace) -> int:
     """Print the Parquet folders that make up a job's output tables, or those that no table needs any more."""
     store = TableStore(spark, args.output)
@@ -122,7 +138,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
 
     def command(name: str, run: Callable[[SparkSession, Namespace], int], *shared: ArgumentParser) -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
-        options.set_defaults(run=run)
+        options.set_defaults(run=partial(_unless_refused, run))
         return options
 
     reads, keeps, prints, text, lookups = (ArgumentParser(add_help=False) for _ in range(5))
@@ -136,8 +152,16 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     options = command("query", run_query, reads, prints)
     options.add_argument("name", choices=QUERIES, metavar="name")
 
-    options = command("sql", run_sql, reads, text, lookups, prints)
+    options = command("sql", run_sql, text, lookups, prints)
     options.add_argument("statement")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--warehouse", help="output folder of earlier builds")
+    source.add_argument("--input", help="folder of the input tables, to compute the models from, unchecked")
+
+    options = command("failures", run_failures, prints)
+    options.add_argument("check", help="a check_name from the table check_results")
+    options.add_argument("--warehouse", required=True, help="output folder of earlier builds")
+    options.add_argument("--build", type=int, help="number of the build, from 1, if not the last")
 
     options = command("build", run_build, reads, text, lookups, keeps)
     options.add_argument("--default-currency", default=REPORTING_CURRENCY, help="for low-cost fares that name none")
@@ -149,6 +173,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     options.add_argument("--lookback-days", type=int, default=0, help="also land late rows this far behind a cursor")
 
     command("missed", run_missed, keeps)
+    command("repair", run_repair, reads, keeps)
 
     options = command("stream", run_stream, reads, keeps)
     options.add_argument("job", choices=["landing", *STREAM_JOBS])
@@ -174,6 +199,14 @@ def main(argv: Sequence[str] | None = None) -> int:
             release_scratch(spark)
 
 
+def _unless_refused(run: Callable[[SparkSession, Namespace], int], spark: SparkSession, args: Namespace) -> int:
+    try:
+        return run(spark, args)
+    except (ChecksFailed, RepeatedLookupKeys) as refusal:
+        log.error("Nothing was published. %s", refusal)
+        return 1
+
+
 def _input_tables(spark: SparkSession, args: Namespace) -> Tables:
     if args.text:
         return {**read_log_files(spark, args.input), **read_lookup_files(spark, args.lookups or args.input)}

@@ -7,11 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareledger.operators.checks import ERROR, PASS, WARN, row_counts, run_checks, summary_table
-from fareledger.operators.frames import literal_rows
-from fareledger.plans.models import LAYERS, Models, StoredModels
+from fareledger.jobs.warehouse import CHECK_RESULTS, Warehouse, evidence_of
+from fareledger.operators.checks import ERROR, PASS, WARN, CheckResult, run_checks, summary_table
+from fareledger.operators.frames import literal_rows, union_all
+from fareledger.plans.models import LAYERS, StoredModels
 from fareledger.plans.vocabulary import REPORTING_CURRENCY
+from fareledger.quality.offenders import common_shape
 from fareledger.quality.suite import build_checks
+from fareledger.sources.lookups import require_unique_keys
 from fareledger.sources.store import TableStore
 from fareledger.sources.tables import ParquetTables, Tables, publish_view
 
@@ -24,7 +27,7 @@ _LOG_LEVELS = {PASS: logging.INFO, WARN: logging.WARNING, ERROR: logging.ERROR}
 class BuildResult:
     """A build's models, the result of each check, and the worst of those results."""
 
-    models: Models
+    models: StoredModels
     checks: DataFrame
     verdict: str
 
@@ -35,7 +38,7 @@ class BuildResult:
     def model_report(self) -> DataFrame:
         """One row per model with its layer, its number of rows and whether it was published."""
         layers = {name: layer for layer, names in LAYERS.items() for name in names}
-        counts = row_counts({name: self.models[name] for name in layers})
+        counts = self.models.row_counts()
         rows = [
             (name, layer, counts[name], self.verdict, self.published and layer == "mart")
             for name, layer in layers.items()
@@ -56,32 +59,64 @@ def build(tables: Tables, store: TableStore, default_currency: str = REPORTING_C
     """Build and check all models, then publish both marts together or raise `ChecksFailed`.
 
     The marts are written before they are checked, so the rows that pass are the very rows that get published.
-    Either way, the staging and intermediate models become SQL views and the table `check_results` is replaced.
+    Either way, the staging and intermediate models become SQL views, the table `check_results` is replaced, and the
+    offending rows are kept under the build's number. Lookups with repeated keys are refused before anything is built.
     """
+    require_unique_keys(tables)
     revision = store.begin()
+    build_no = revision.notes.get("last_build", 0) + 1
     models = StoredModels(tables, write=revision.replace, default_currency=default_currency)
     for name in (*LAYERS["staging"], *LAYERS["intermediate"]):
         publish_view(models[name], name)
 
-    results = run_checks(build_checks(models))
-    for check in results:
-        log.log(_LOG_LEVELS[check.result], "Check %s: %d failures", check.check_name, check.failures)
+    results = _check(models, evidence_of(store, build_no))
     verdict = max((check.result for check in results), key=_LOG_LEVELS.get)
-    if verdict != ERROR:
-        revision.commit()
-        for name in LAYERS["mart"]:
-            publish_view(models[name], name)
+    if verdict == ERROR:
+        revision = store.begin()
+    else:
+        revision.notes["published_build"] = build_no
+    revision.notes["last_build"] = build_no
+    result = BuildResult(models, revision.replace(summary_table(store.spark, results), CHECK_RESULTS), verdict)
+    revision.commit()
 
-    result = BuildResult(models, store.replace(summary_table(store.spark, results), "check_results"), verdict)
     if not result.published:
         raise ChecksFailed([check.check_name for check in results if check.result == ERROR], result)
+    for name in LAYERS["mart"]:
+        publish_view(models[name], name)
     return result
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the build and report on each of its models, whether or not the checks let the marts through."""
+    return _build_regardless(ParquetTables(spark, data_dir), TableStore(spark, output_dir)).model_report()
+
+
+def failed_check_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the build, and read back the offending rows that it kept for every check, in one common shape."""
+    store = TableStore(spark, output_dir)
+    checks = _build_regardless(ParquetTables(spark, data_dir), store).checks.collect()
+    warehouse = Warehouse(store)
+    return union_all(common_shape(warehouse.failed_rows(name), name, severity) for name, severity, *_ in checks)
+
+
+def _check(models: StoredModels, evidence: TableStore) -> list[CheckResult]:
+    """Run and log all checks, and commit their offending rows with a note of the table that holds each check's."""
+    revision = evidence.begin()
+
+    def keep(offenders: DataFrame, check_names: list[str]) -> DataFrame:
+        table = check_names[0].partition(".")[0].replace(":", "_")
+        revision.notes.update(dict.fromkeys(check_names, table))
+        return revision.replace(offenders, table)
+
+    results = run_checks(build_checks(models), keep)
+    revision.commit()
+    for check in results:
+        log.log(_LOG_LEVELS[check.result], "Check %s: %d failures", check.check_name, check.failures)
+    return results
+
+
+def _build_regardless(tables: Tables, store: TableStore) -> BuildResult:
     try:
-        result = build(ParquetTables(spark, data_dir), TableStore(spark, output_dir))
+        return build(tables, store)
     except ChecksFailed as failure:
-        result = failure.result
-    return result.model_report()
+        return failure.result

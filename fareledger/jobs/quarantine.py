@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.money import total
-from fareledger.operators.checks import Check, composite_unique, not_null, run_checks
+from fareledger.operators.checks import Check, composite_unique, run_checks
 from fareledger.operators.joins import look_up
 from fareledger.parallel import for_each
 from fareledger.plans.bookings import has_status
@@ -15,6 +15,8 @@ from fareledger.plans.net_bookings import MART, MEASURES, SLICE, in_mart_order,
 from fareledger.plans.vocabulary import CONFIRMED
 from fareledger.quality.suite import unknown_airlines
 from fareledger.scratch import materialized
+from fareledger.sources.lookups import require_unique_keys
+from fareledger.sources.schemas import LOOKUPS
 from fareledger.sources.store import TableStore
 
 QUARANTINE = "quarantined_bookings"
@@ -43,7 +45,7 @@ def assign_dispositions(bookings: DataFrame, airlines: DataFrame) -> DataFrame:
 def verify_mart(mart: DataFrame, airlines: DataFrame) -> None:
     """Raise if the mart has a null, a repeated slice or an unknown airline."""
     checks = [
-        *[Check(f"not_null:{column}", not_null(mart, column)) for column in mart.columns],
+        *[Check(f"not_null:{column}", mart, offend=F.isnull(column)) for column in mart.columns],
         Check("composite_unique", composite_unique(mart, SLICE)),
         Check("airline_relationship", unknown_airlines(mart, airlines)),
     ]
@@ -64,6 +66,7 @@ def publish_clean_mart(bookings: DataFrame, airlines: DataFrame, store: TableSto
 def quarantined_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a clean mart, and total the bookings, passengers and revenue published and withheld, by reason."""
     models, store = Models.open(spark, data_dir), TableStore(spark, output_dir)
+    require_unique_keys(models.tables, LOOKUPS)
     publish_clean_mart(models.bookings_fx_converted, models.tables["airlines"], store)
     published = store.read(MART).select(F.lit(PUBLISHED).alias("disposition"), *MEASURES)
     both = published.unionByName(net_metrics(store.read(QUARANTINE), ["disposition"]))

@@ -11,7 +11,8 @@ from fareledger.plans.staging import stage_gateway, stage_gds, stage_lcc
 from fareledger.scratch import scratch_folder
 from fareledger.sources.exports import is_rejected, judge_lines, load_export, load_exports, write_export_files
 from fareledger.sources.files import read_lookup_files, write_lookup_files
-from fareledger.sources.schemas import EVENT_LOGS, GDS, LCC, LOOKUP_COLUMNS, PAYMENTS
+from fareledger.sources.lookups import require_unique_keys
+from fareledger.sources.schemas import EVENT_LOGS, GDS, LCC, LOOKUP_COLUMNS, LOOKUPS, PAYMENTS
 from fareledger.sources.store import TableStore
 from fareledger.sources.tables import ParquetTables
 
@@ -26,9 +27,11 @@ def find_rejects(feed_lines: DataFrame) -> DataFrame:
 
 def build_from_exports(export_dir: str, lookup_dir: str, store: TableStore) -> None:
     """Replace both marts and the table `rejected_lines` from the files in `<export_dir>/<log>` and CSV lookups."""
+    lookups = read_lookup_files(store.spark, lookup_dir)
+    require_unique_keys(lookups, LOOKUPS)
     logs, rejected = load_exports(store.spark, export_dir, EVENT_LOGS)
     revision = store.begin()
-    StoredModels({**logs, **read_lookup_files(store.spark, lookup_dir)}, write=revision.replace)
+    StoredModels({**logs, **lookups}, write=revision.replace)
     revision.replace(rejected, "rejected_lines")
     revision.commit()
 

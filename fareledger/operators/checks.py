@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import ChainMap
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.operators.frames import literal_rows
@@ -17,14 +20,25 @@ PASS = "PASS"
 WARN = "WARN"
 ERROR = "ERROR"
 
+# The column in which an offending row lists the checks that it fails.
+FAILED_CHECKS = "failed_checks"
+
 
 @dataclass(frozen=True)
 class Check:
-    """A named set of offending rows, and the result, WARN or ERROR, if there are any."""
+    """The `rows` that `offend`, by default all of them, and the result, WARN or ERROR, if there are any."""
 
     name: str
-    violations: DataFrame
+    rows: DataFrame
     severity: str = ERROR
+    offend: Column = field(default_factory=lambda: F.lit(True))
+
+    @property
+    def violations(self) -> DataFrame:
+        return self.rows.where(self.offend)
+
+    def result(self, failures: int) -> CheckResult:
+        return CheckResult(self.name, self.severity.lower(), failures, self.severity if failures else PASS)
 
 
 class CheckResult(NamedTuple):
@@ -67,19 +81,28 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.unpivot("total_rows", list(columns), "column", "null_rows")
 
 
-def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The number of rows of each frame. They are counted side by side, which plans far quicker than one union."""
-    spark = next(iter(frames.values())).sparkSession
-    return for_each(spark, frames, lambda name: frames[name].count())
-
-
-def run_checks(checks: Sequence[Check]) -> list[CheckResult]:
-    """Count every check's offending rows. A check that fails stops no other."""
-    failures = row_counts({check.name: check.violations for check in checks})
-    return [
-        CheckResult(check.name, check.severity.lower(), count, check.severity if count else PASS)
-        for check, count in zip(checks, failures.values(), strict=True)
-    ]
+def run_checks(
+    checks: Sequence[Check], keep: Callable[[DataFrame, list[str]], DataFrame] | None = None
+) -> list[CheckResult]:
+    """Count every check's offending rows. Checks on the same DataFrame share one pass, and none stops another.
+
+    `keep` is given each pass's offenders, with their FAILED_CHECKS, and its checks' names. It returns them as stored.
+    """
+    passes: dict[int, list[Check]] = {}
+    for check in checks:
+        passes.setdefault(id(check.rows), []).append(check)
+
+    def count(subject: int) -> dict[str, int]:
+        own = passes[subject]
+        failed = F.array(*[F.when(check.offend, check.name) for check in own])
+        offenders = own[0].rows.where(reduce(or_, [check.offend for check in own])).withColumn(FAILED_CHECKS, failed)
+        if keep:
+            offenders = keep(offenders, [check.name for check in own])
+        counts = [F.count_if(F.array_contains(FAILED_CHECKS, check.name)).alias(check.name) for check in own]
+        return offenders.agg(*counts).first().asDict()
+
+    failures = ChainMap(*for_each(checks[0].rows.sparkSession, passes, count).values())
+    return [check.result(failures[check.name]) for check in checks]
 
 
 def summary_table(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:

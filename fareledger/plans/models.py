@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareledger.functions.money import total
 from fareledger.operators.cleanse import conform
-from fareledger.operators.joins import orphans
+from fareledger.operators.joins import null_safe_join, orphans
 from fareledger.parallel import for_each
 from fareledger.plans import bookings, settlement, staging
 from fareledger.plans.net_bookings import in_mart_order, net_metrics
@@ -95,7 +97,7 @@ class Models:
 
     @cached_property
     def orphaned_payments(self) -> DataFrame:
-        return orphans(self.stage_payments, self.bookings_deduped, "booking_ref", "pnr")
+        return orphans(self.stage_payments, self.booking_keys, "booking_ref", "pnr")
 
     @cached_property
     def net_bookings_mart(self) -> DataFrame:
@@ -114,6 +116,10 @@ class Models:
     def copies(self) -> DataFrame:
         return bookings.to_copies(bookings.collapse(self.tables), self.tables["status_codes"], self.default_currency)
 
+    @cached_property
+    def booking_keys(self) -> DataFrame:
+        return bookings.surviving_keys(self.tables, self.tables["airlines"])
+
     @cached_property
     def judged_copies(self) -> DataFrame:
         return bookings.mark_kept(self.copies, self.tables["airlines"])
@@ -138,8 +144,8 @@ class Models:
 class StoredModels(Models):
     """The same models, for a run that reads many of them.
 
-    Creating this collapses the logs once and stores the result with `write`; every booking model is then a
-    projection of that table. The models named in `marts` are stored too, side by side.
+    Creating this collapses the bookings and totals the payments, once each, into the scratch folder; every later
+    model starts from those two tables. The models named in `marts` are then stored with `write`, side by side.
     """
 
     def __init__(
@@ -151,14 +157,43 @@ class StoredModels(Models):
     ):
         super().__init__(tables, default_currency)
         copies = self.priced_copies.select(*PRICED_COLUMNS, "fare_base", "fare_tax", "copy_count", "kept")
-        stored = write(copies, "priced_copies")
+        shared = {"priced_copies": copies, "ledger": self.ledger}
+        written = for_each(copies.sparkSession, shared, lambda name: materialize(shared[name], name))
+        stored, self.ledger = written.values()
         self.copies = self.judged_copies = self.dated_copies = self.priced_copies = stored
+        self.booking_keys = stored.where("kept").select(*bookings.BOOKING_KEY)
         for name, mart in for_each(stored.sparkSession, marts, lambda name: write(self[name], name)).items():
             setattr(self, name, mart)
 
     def feed_copies(self, feed: str) -> DataFrame:
         return self.priced_copies.where(F.col("source_feed") == feed)
 
+    @cached_property
+    def orphaned_ledger(self) -> DataFrame:
+        return self.ledger.join(self.booking_keys, "pnr", "left_anti")
+
+    @cached_property
+    def orphaned_payments(self) -> DataFrame:
+        """A view that costs nothing until it is read. Adaptive execution then splits any hot reference."""
+        references = self.orphaned_ledger.select(F.col("pnr").alias("booking_ref"))
+        return null_safe_join(self.stage_payments, references, ["booking_ref"], "left_semi")
+
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows of every model. The payments aren't read again: the ledger has counted them."""
+        in_feed, payments = F.col("source_feed").eqNullSafe, total("payment_events")
+        deduplicated = ("bookings_deduped", "bookings_local_departure", "bookings_fx_converted")
+        by_feed = {"gds_latest_state": F.count_if(in_feed(GDS)), "lcc_latest_state": F.count_if(in_feed(LCC))}
+        passes = [
+            (self.priced_copies, {**by_feed, **dict.fromkeys(deduplicated, F.count_if("kept"))}),
+            (self.ledger, {"stage_payments": payments}),
+            (self.orphaned_ledger, {"orphaned_payments": payments}),
+        ]
+        others = ("stage_gds_bookings", "stage_lcc_bookings", *LOOKUPS, *LAYERS["mart"])
+        passes += [(self[name], {name: F.count("*")}) for name in others]
+        totals = [rows.agg(*[count.alias(name) for name, count in counts.items()]) for rows, counts in passes]
+        found = for_each(self.ledger.sparkSession, range(len(totals)), lambda number: totals[number].first().asDict())
+        return dict(ChainMap(*found.values()))
+
     @cached_property
     def net_bookings_mart(self) -> DataFrame:
         return in_mart_order(net_metrics(self.bookings_fx_converted))

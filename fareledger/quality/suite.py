@@ -52,7 +52,7 @@ def build_checks(models: Models) -> list[Check]:
 def null_checks(models: Models) -> list[Check]:
     """One check for each column that must always be filled."""
     return [
-        Check(f"not_null:{table}.{column}", checks.not_null(_subject(models, table), column))
+        Check(f"not_null:{table}.{column}", _subject(models, table), offend=F.isnull(column))
         for table, columns in REQUIRED_COLUMNS.items()
         for column in columns
     ]
@@ -130,7 +130,7 @@ def check_airline_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_cross_feed_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """References that would be counted once per feed."""
-    return double_counted(Models.open(spark, data_dir).bookings_deduped)
+    return double_counted(Models.open(spark, data_dir).booking_keys)
 
 
 def check_fx_complete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,20 @@ from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareledger.catalog import QUERIES
 from fareledger.cli import main, parse_arguments
+from fareledger.jobs.build import build
 from fareledger.jobs.daily import run_log
 from fareledger.jobs.quarantine import quarantined_build, verify_mart
+from fareledger.jobs.warehouse import Warehouse
 from fareledger.plans.models import Models
+from fareledger.sources.files import write_lookup_files
 from fareledger.sources.schemas import BOOKING_FEEDS, EXPORT_SCHEMAS, GDS, LOOKUP_SCHEMAS, PAYMENTS
 from fareledger.sources.store import TableStore
 from tests.datasets import frames, rows_of, values_of, write_tables
-from tests.rows import AGENCY, AGENCY_MART, gds
+from tests.rows import AGENCY, AGENCY_MART, gds, payment
 
 WITHOUT_A_RATE = {**AGENCY, GDS: [*AGENCY[GDS], gds("G9", "2026-05-09")]}
 
@@ -49,6 +53,46 @@ def test_warnings_publish_while_errors_and_stops_keep_the_earlier_marts(spark, r
     assert rows_of(store.read("net_bookings_mart")) == AGENCY_MART
 
 
+def test_a_new_session_finds_the_last_good_marts_and_each_builds_offenders(spark, run, store, tmp_path):
+    faulty = {**WITHOUT_A_RATE, PAYMENTS: [payment(None, None, 5), payment("p", None, 7)]}
+    for tables in (AGENCY, faulty):
+        run("build", "--input", write_tables(tmp_path / "in", tables), "--output", store.root)
+    write_tables(tmp_path / "in", {})
+
+    def ask(*argv):
+        args = parse_arguments([*argv, "--warehouse", store.root, "--output", str(tmp_path / str(abs(hash(argv))))])
+        assert args.run(spark.newSession(), args) == 0
+        return spark.read.parquet(args.output)
+
+    assert rows_of(ask("sql", "SELECT * FROM net_bookings_mart")) == AGENCY_MART
+    assert values_of(ask("failures", "fx_complete"), "pnr") == ["G9"]
+    assert ask("failures", "fx_complete", "--build", "1").isEmpty()
+    assert rows_of(ask("failures", "not_null:payments.payment_id"), "amount", "method") == [(5, "card")]
+    assert values_of(ask("failures", "not_null:payments.booking_ref"), "amount") == [5, 7]
+    assert (Warehouse(store).published_build, Warehouse(store).last_build) == (1, 2)
+    assert store.begin().names == ["check_results", "net_bookings_mart", "payment_reconciliation"]
+
+
+@pytest.mark.parametrize(
+    ("command", "lookup"), [("build", "fx_rates"), ("load", "status_codes"), ("daily", "fx_rates")]
+)
+def test_a_repeated_lookup_key_is_refused_and_the_earlier_mart_stays(spark, run, tmp_path, caplog, command, lookup):
+    doubled = {**AGENCY, lookup: [*AGENCY[lookup], AGENCY[lookup][0]]}
+    data_dir = write_tables(tmp_path / "in", doubled)
+    write_lookup_files(spark, frames(spark, **doubled), data_dir)
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    store.replace(spark.range(1), "net_bookings_mart")
+    assert run(command, "--input", data_dir, "--output", tmp_path if command == "daily" else store.root) == 1
+    assert f"{lookup} repeats 1 keys" in caplog.text and rows_of(store.read("net_bookings_mart")) == [(0,)]
+
+
+def test_a_build_and_its_report_pass_over_the_payments_three_times(spark, store):
+    tables, rows_read = frames(spark, **AGENCY), spark.sparkContext.accumulator(0)
+    is_counted = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    build({**tables, PAYMENTS: tables[PAYMENTS].where(is_counted())}, store).model_report().collect()
+    assert rows_read.value == 3 * len(AGENCY[PAYMENTS])
+
+
 def test_a_build_from_json_and_csv_files(run, store, tmp_path):
     def plain(value):
         return float(value) if isinstance(value, Decimal) else value.isoformat()

@@ -5,10 +5,13 @@ import re
 import pytest
 
 from fareledger.jobs.ingest import since_cursor
+from fareledger.learning.currency import infer_currencies
 from fareledger.plans.models import LAYERS, Models
+from fareledger.quality.suite import double_counted
 from fareledger.reports.variances import top_variances
 from fareledger.sources.schemas import EVENT_LOGS
 from fareledger.sources.tables import TIME_COLUMN
+from tests.datasets import rows_of
 
 
 @pytest.fixture
@@ -55,6 +58,21 @@ def test_unused_columns_are_not_read(models, plan_of):
     assert "amount" in schemas and not re.search(r"channel|src|received_at|method|payment_id", schemas)
 
 
+def test_orphans_and_double_counts_read_no_fare_or_itinerary(models, plan_of):
+    for result in (models.orphaned_payments.select("payment_id"), double_counted(models.booking_keys)):
+        schemas = " ".join(re.findall(r"ReadSchema: (.*)", plan_of(result)))
+        assert "carrier" in schemas and not re.search(r"segments|fare|route|amount", schemas)
+
+
+def test_learned_tables_that_are_too_large_to_broadcast_are_joined_with_salts(models, plan_of, monkeypatch):
+    expected = rows_of(infer_currencies(models.tables))
+    monkeypatch.setattr("fareledger.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    predictions = infer_currencies(models.tables)
+    coarsest_first = re.findall(r"SortMergeJoin (.*)", plan_of(predictions))
+    assert len(coarsest_first) == 7 and all("_salt" in keys for keys in coarsest_first[:3])
+    assert rows_of(predictions) == expected
+
+
 @pytest.mark.parametrize("source", EVENT_LOGS)
 def test_the_cursor_reaches_the_parquet_reader(models, plan_of, source):
     plan = plan_of(since_cursor(models.tables[source], source, 1_765_000_000_000_000))
