@@ -63,17 +63,22 @@ def find_repeated_passages(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, text_column: str = "text", min_bytes: int = MIN_BYTES, collection_bytes: int = COLLECTION_BYTES
+    docs: DataFrame,
+    text_column: str = "text",
+    min_bytes: int = MIN_BYTES,
+    collection_bytes: int = COLLECTION_BYTES,
+    length_column: str | None = None,
 ) -> DataFrame:
-    """The rows with the spans of `find_repeated_passages` cut out of their texts.
+    """The rows with the spans of `find_repeated_passages` cut out, and a cut text's new length in `length_column`.
 
     A character that a cut divides goes entirely, and so does a row that has nothing left. A text without repeats
     stays as it is, even if that is null or empty.
     """
     carried, rows = _cut(docs, text_column, min_bytes, collection_bytes, whole_characters=True)
-    text = F.coalesce(F.col("rest").cast("string"), carried.name_of(text_column))
-    rows = rows.where(~F.length("rest").eqNullSafe(0))
-    return carried.restore(rows.withColumn(carried.name_of(text_column), text))
+    rest = F.col("rest").cast("string")
+    updates = {text_column: rest, **({length_column: F.length(rest)} if length_column else {})}
+    updated = {carried.name_of(name): F.coalesce(value, carried.name_of(name)) for name, value in updates.items()}
+    return carried.restore(rows.where(~rest.eqNullSafe("")).withColumns(updated))
 
 
 def _cut(
