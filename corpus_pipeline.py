@@ -7,8 +7,9 @@ and empty tables as its operator does, and all but the last pass on every column
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareledger.llm.decontamination import drop_contaminated
 from fareledger.llm.packing import pack_documents
@@ -17,7 +18,9 @@ from fareledger.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_table
 from fareledger.llm.repeated_passages import remove_repeated_passages
 from fareledger.llm.simhash import drop_near_duplicates
 from fareledger.llm.tokens import tokenizer_file
-from fareledger.scratch import materialize
+from fareledger.scratch import release_scratch
+from fareledger.session import create_session
+from fareledger.sources.store import TableStore
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +35,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of the passages that still repeat, and count the characters anew."""
-    return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return remove_repeated_passages(docs, length_column="n_chars")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +57,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the STAGES to the folder's `documents`, and return the result of the last."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the STAGES to the folder's `documents`, and return the result of the last.
+
+    Each result is a table of the stage's name in `output_dir`. A second run there starts after the last finished one.
+    """
+    docs, store = read_table(spark, sf_dir, "documents"), TableStore(spark, output_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = store.read(name) if store.has(name) else store.replace(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("--input", required=True, help="folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder in which every stage's result is kept")
+    args = parser.parse_args()
+    with create_session() as spark:
+        try:
+            run(spark, args.input, args.output)
+        finally:
+            release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
