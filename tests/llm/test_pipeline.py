@@ -34,5 +34,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert values_of(corpus_pipeline.packing(spark, docs, folder).where("piece = 0"), "doc_id") == [*texts, None]
 
 
-def test_no_rows(spark, no_rows_dir):
-    assert corpus_pipeline.run(spark, no_rows_dir).isEmpty()
+def test_no_rows_and_that_a_second_run_repeats_no_stage(spark, no_rows_dir, tmp_path):
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, no_rows_dir, str(tmp_path)).isEmpty()
+    assert len(list(tmp_path.glob("*/revision-*"))) == len(corpus_pipeline.STAGES)
