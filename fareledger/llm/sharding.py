@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fareledger.llm.frames import Carried, constant
+from fareledger.llm.frames import Carried, computed_once, constant
 from fareledger.operators.ordered import OrderedGroups
 from fareledger.scratch import materialized
 
@@ -67,17 +66,16 @@ def assign_shards(
         points, total, largest = _with_cells(stored, list(axes))
         shards = shards or max(1, math.ceil(total / target_bytes))
         # A node goes by the number of its first leaf, which is the `shard` of its rows so far.
-        points, leaves = points.withColumn("shard", F.lit(0)), {0: shards}
+        tree, leaves = [], {0: shards}
         while leaves := {node: count for node, count in leaves.items() if count > 1}:
-            splits = _find_splits(points, leaves, tolerance * total / shards, largest / 2)
-            split = _of_node(splits, "axis int, boundary string, right int")
-            goes_right = _position(split["axis"]) >= split["boundary"]
-            points = points.withColumn("shard", F.when(goes_right, split["right"]).otherwise(F.col("shard")))
+            splits = _find_splits(_routed(points, tree), leaves, tolerance * total / shards, largest / 2)
+            tree.append(_by_node(splits))
             leaves = {
                 **{node: leaves[node] // 2 for node in splits},
                 **{found["right"]: leaves[node] - leaves[node] // 2 for node, found in splits.items()},
             }
-        ordered = OrderedGroups(points.drop(*axes, "cells", "tie", "group", "weight"), ["shard"], ["id", "ordinal"])
+        routed = _routed(points, tree).drop(*axes, "cells", "tie", "group", "weight")
+        ordered = OrderedGroups(routed, ["shard"], ["id", "ordinal"])
     placed = ordered.with_neighbours(["ordinal"]).withColumn("slot", (F.col("position") - 1).cast("long"))
     return carried.restore(placed, "shard", "slot")
 
@@ -103,7 +101,18 @@ def _with_cells(points: DataFrame, axes: Sequence[str]) -> tuple[DataFrame, int,
         scaled = F.lit(0) if low == high else F.floor((finite[axis] - low) / (high - low) * (_CELLS - 1))
         return F.coalesce(scaled, F.lit(0))
 
-    return points.withColumn("cells", F.array(*map(cell, axes))), summary.total or 0, summary.largest or 0
+    return computed_once(points, cells=F.array(*map(cell, axes))), summary.total or 0, summary.largest or 0
+
+
+def _routed(points: DataFrame, tree: list[list[dict | None]]) -> DataFrame:
+    """Add as `shard` the node that each point reaches through these levels of splits."""
+
+    def descend(node: Column, level: Column) -> Column:
+        split = F.get(level, node)
+        return F.when(_position(split["axis"]) >= split["boundary"], split["right"]).otherwise(node)
+
+    levels = constant(tree, "array<array<struct<axis int, boundary string, right int>>>")
+    return computed_once(points, shard=F.aggregate(levels, F.lit(0), descend))
 
 
 def _find_splits(points: DataFrame, leaves: Mapping[int, int], slack: float, group_slack: float) -> dict[int, dict]:
@@ -135,7 +144,7 @@ def _find_splits(points: DataFrame, leaves: Mapping[int, int], slack: float, gro
 
 def _median_digits(points: DataFrame, searches: Mapping[int, dict]) -> list[Row]:
     """Per search, the digit after its `prefix` at which the running weight passes the `wanted` one."""
-    search = _of_node(searches, "axis int, prefix string, wanted long")
+    search = F.get(constant(_by_node(searches), "array<struct<axis int, prefix string, wanted long>>"), F.col("shard"))
     position = _position(search["axis"])
     digits = (
         points.where(position.startswith(search["prefix"]))
@@ -151,7 +160,5 @@ def _position(axis: Column) -> Column:
     return F.concat(F.lpad(F.hex(F.get("cells", axis)), _DIGIT, "0"), "tie")
 
 
-def _of_node(entries: Mapping[int, dict[str, Any]], fields: str) -> Column:
-    """The entry for a row's node; null if it has none."""
-    by_node = [entries.get(node) for node in range(max(entries, default=0) + 1)]
-    return F.get(constant(by_node, f"array<struct<{fields}>>"), F.col("shard"))
+def _by_node(entries: Mapping[int, dict]) -> list[dict | None]:
+    return [entries.get(node) for node in range(max(entries, default=0) + 1)]
