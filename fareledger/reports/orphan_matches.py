@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.text import normalize_reference, without_character
-from fareledger.operators.joins import orphans
+from fareledger.operators.joins import look_up, orphans
 from fareledger.plans.bookings import BOOKING_KEY
 from fareledger.plans.models import Models
 from fareledger.scratch import materialize
@@ -25,7 +25,10 @@ def match_orphans(payments: DataFrame, bookings: DataFrame) -> DataFrame:
 
     # Stored after they have multiplied, so that Spark picks the join strategy by their real size.
     typed = materialize(_spellings(orphaned, "booking_ref", "amount", "currency"), "spellings")
-    meant = _spellings(fares, "pnr", "fare_amount", "fare_currency").drop("position")
+    # Only a booking at some orphan's price can be one character off, so no other needs more than one spelling.
+    prices = materialize(typed.where(F.col("position") == 1).select("amount", "currency").distinct(), "prices")
+    priced = look_up(fares, prices, {"amount": "fare_amount", "currency": "fare_currency"}, orphaned_amount="amount")
+    meant = _spellings(priced, "pnr", "orphaned_amount", "fare_currency").drop("position")
     kind = F.when(F.col("position") == 0, "normalised").otherwise("one_character").alias("match_kind")
     matches = typed.join(meant, "spelling").where(_is_match()).select("booking_ref", *BOOKING_KEY, kind).distinct()
 

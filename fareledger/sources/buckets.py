@@ -7,7 +7,7 @@ name of its own, just for as long as it takes to write it or to plan a read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from fareledger.operators.frames import union_all
 from fareledger.session import shuffle_partitions
 
 # Up to this many keys are also handed to the scan, which then skips the buckets and pages that hold none of them.
@@ -43,13 +42,12 @@ class Buckets:
         with _catalog_name(rows.sparkSession) as name:
             dealt.drop("_bucket").write.bucketBy(self.count, _KEY).sortBy(_KEY).saveAsTable(name, "parquet", path=path)
 
-    def read(self, paths: Sequence[str], schema: StructType, scope: DataFrame) -> DataFrame:
-        """The rows whose key is in `scope`. At most the scope is shuffled, to the buckets."""
+    def read(self, path: str, schema: StructType, scope: DataFrame) -> DataFrame:
+        """The rows under a path or glob pattern whose key is in `scope`. At most the scope is shuffled."""
         keys = scope.select(self._key(scope).alias(_KEY))
         few = [row[_KEY] for row in keys.take(PUSHED_KEYS + 1)]
         is_wanted = F.col(_KEY).isin(sorted(set(few))) if len(few) <= PUSHED_KEYS else F.lit(True)
-        folders = [self._open(scope.sparkSession, path, schema) for path in paths]
-        return union_all(folder.where(is_wanted).join(keys, _KEY, "left_semi") for folder in folders).drop(_KEY)
+        return self._open(scope.sparkSession, path, schema).where(is_wanted).join(keys, _KEY, "left_semi").drop(_KEY)
 
     def _key(self, rows: DataFrame) -> Column:
         is_instant = isinstance(rows.schema[self.column].dataType, TimestampType)

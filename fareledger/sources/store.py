@@ -94,10 +94,12 @@ class Revision:
         """The whole table, or the rows of some of its folders. A bucketed table can be limited to a `scope` of keys."""
         if not self.has(name):
             raise KeyError(f"{self._store.root} has no table {name!r}.")
-        schema, paths = StructType.fromJson(self._tables[name]["schema"]), self.folders(name)[folders]
+        table = self._tables[name]
+        schema = StructType.fromJson(table["schema"])
         if scope is None:
-            return self._store.spark.read.schema(schema).parquet(*paths)
-        return Buckets(**self._tables[name]["buckets"]).read(paths, schema, scope)
+            return self._store.spark.read.schema(schema).parquet(*self.folders(name)[folders])
+        alternatives = ",".join(folder.removeprefix(f"{name}/") for folder in table["folders"][folders])
+        return Buckets(**table["buckets"]).read(f"{self._store.root}/{name}/{{{alternatives}}}", schema, scope)
 
     def append(self, rows: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
         """Add rows to a table, and return them as read back from storage."""

@@ -113,10 +113,10 @@ def test_stored_state_is_never_shuffled(spark, store, configured, touched_keys):
         touched = table.add(revision, spark.range(keys).withColumn("key", F.col("id").cast("string")))
         revision.commit()
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    joins = [step for step in steps(touched.after._jdf.queryExecution().executedPlan()) if "Join" in step.nodeName()]
-    stored_sides = [join.left().toString() for join in joins]
-    assert len(joins) == 2 and all("Bucketed: true" in side and "Exchange" not in side for side in stored_sides)
-    assert touched_keys > 1 or all("SelectedBucketsCount: 1 out of" in side for side in stored_sides)
+    (join,) = [step for step in steps(touched.after._jdf.queryExecution().executedPlan()) if "Join" in step.nodeName()]
+    stored_side = join.left().toString()
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+    assert touched_keys > 1 or "SelectedBucketsCount: 1 out of" in stored_side
     assert values_of(touched.after, "id") == [3 * key for key in range(touched_keys)]
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
