@@ -143,6 +143,9 @@ def _bundle_languages(batches: Iterator[pa.RecordBatch], dimensions: int) -> Ite
         for lang, bundle in zip(labels.dictionary.to_pylist(), bundles):
             if bundle.any():
                 totals[lang] += bundle
+        # That many are refused anyway, and must not fill the task's memory first.
+        if len(totals) > MAX_LANGUAGES:
+            break
     yield {"lang": list(totals), "bundle": list(totals.values())}
 
 

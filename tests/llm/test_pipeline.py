@@ -18,7 +18,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
         27: f"{prose(27)} {item}",
         28: prose(28, 40_000),
     }
-    rows = [(doc_id, text, "en", None, 0) for doc_id, text in [*enumerate(map(prose, range(20))), *planted.items()]]
+    clean = {number: prose(number) for number in range(20)}
+    rows = [(doc_id, text, "en", None, len(text or "")) for doc_id, text in (clean | planted).items()]
     folder = write_corpus(tmp_path, documents=[*rows, rows[5], (None, prose("no id"))], benchmark=[(1, item)])
     docs, gone = with_clashing_columns(read_table(spark, folder, "documents"), "kept", "n_words", "rest"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -28,9 +29,9 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
         docs = kept
     assert gone == [[20, 21, 22], [5, 23, 24], [], [27]]
 
-    texts = {**{n: prose(n) for n in range(20)}, 25: f"{prose(25)}1", 26: f"2{prose(26)}", 28: planted[28]}
-    expected = [(doc_id, text, len(text)) for doc_id, text in [*texts.items(), (None, prose("no id"))]]
-    assert rows_of(docs, "doc_id", "text", "n_chars") == expected
+    texts = {**clean, 25: f"{prose(25)}1", 26: f"2{prose(26)}", 28: planted[28]}
+    expected = [(doc_id, text, len(text)) for doc_id, text in texts.items()]
+    assert rows_of(docs, "doc_id", "text", "n_chars") == [*expected, (None, prose("no id"), None)]
     assert values_of(corpus_pipeline.packing(spark, docs, folder).where("piece = 0"), "doc_id") == [*texts, None]
 
 
