@@ -143,7 +143,10 @@ def _find_splits(points: DataFrame, leaves: Mapping[int, int], slack: float, gro
 
 
 def _median_digits(points: DataFrame, searches: Mapping[int, dict]) -> list[Row]:
-    """Per search, the digit after its `prefix` at which the running weight passes the `wanted` one."""
+    """Per search, the digit after its `prefix` at which the running weight passes the `wanted` one.
+
+    The window sees one row per digit, so at most _CELLS rows for a node however many points it has.
+    """
     search = F.get(constant(_by_node(searches), "array<struct<axis int, prefix string, wanted long>>"), F.col("shard"))
     position = _position(search["axis"])
     digits = (
