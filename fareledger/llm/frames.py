@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fareledger.llm.batches import SLICE_BYTES, slices_of
+from fareledger.session import shuffle_partitions
 
 # Result columns by name, each as anything that Arrow can make an array of.
 Columns = dict[str, Any]
@@ -69,7 +70,7 @@ def utf8(text: Column | str) -> Column:
 
 def hashed_group(total: int, per_group: int, *keys: Column | str) -> Column:
     """A group number from the keys, out of as many groups as it takes to hold about `per_group` of `total` each."""
-    return F.pmod(F.xxhash64(*keys), F.lit(max(1, math.ceil(total / per_group))))
+    return F.pmod(F.xxhash64(*keys), F.lit(max(1, math.ceil(total / per_group)))).cast("int")
 
 
 def map_batches(
@@ -81,13 +82,17 @@ def map_batches(
 
 
 def map_groups(rows: DataFrame, key: str, task: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Like `applyInArrow`, for a task that returns plain columns. The caller must bound the size of the groups."""
+    """Like `applyInArrow` on a `hashed_group`, for a task that returns plain columns.
+
+    The groups are dealt to the partitions in turn. They are small but costly, so Spark mustn't merge them by size.
+    """
     arrow_schema = _prepare(rows.sparkSession, schema)
 
     def apply(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_batch(task(group), arrow_schema)])
 
-    return rows.groupBy(key).applyInArrow(apply, schema)
+    dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), key)
+    return dealt.groupBy(key).applyInArrow(apply, schema)
 
 
 def per_text(

@@ -144,5 +144,5 @@ def _pieces(
 def _pack_group(pieces: pa.Table, rule: PackingRule) -> Columns:
     pieces = pieces.sort_by([("length", "descending"), ("tie", "ascending"), ("ordinal", "ascending")])
     sequences, offsets = best_fit(pieces["length"].to_numpy(), rule)
-    sequence_ids = pieces["group"].to_numpy() << _SEQUENCE_BITS | sequences
+    sequence_ids = pieces["group"].to_numpy().astype(np.int64) << _SEQUENCE_BITS | sequences
     return {"ordinal": pieces["ordinal"].to_numpy(), "sequence_id": sequence_ids, "offset": offsets}

@@ -148,7 +148,8 @@ def _repeated_ranges(texts: DataFrame, window: int, gram: int, collection_bytes:
         collection = hashed_group(total or 0, collection_bytes, "anchor").alias("collection")
         search = partial(_search_collection, window=window, work_dir=new_folder(spark, work_dir))
         collections = variants.select(collection, *_VARIANT, "copies", "content")
-        repeats.append(map_groups(collections, "collection", search, "anchor long, digest long, start long, end long"))
+        found = map_groups(collections, "collection", search, "anchor long, digest long, start long, end long")
+        repeats.append(materialize(found, "segment-repeats"))
 
         within = salted_join(shared.where("varied"), union_all(repeats), _VARIANT, "inner")
         whole = shared.where(~F.col("varied")).withColumns({"start": F.lit(0), "end": F.col("length")})
