@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from fareledger.llm.frames import computed_once, let
 
 REPEAT_WINDOW_WORDS = 5
 
+_START_BITS = 31
 _WHITE_SPACE = r"\x20\x09-\x0D"
 
 # Disjoint classes of characters, the usually frequent ones first. All other characters form one more class.
@@ -59,24 +61,33 @@ def duplicate_lines(text: Column) -> Column:
 def with_repeated_words(rows: DataFrame, words: str, width: int = REPEAT_WINDOW_WORDS) -> DataFrame:
     """Add `n_repeat_words`: the words inside any window of `width` words that occurs twice or more in the text.
 
-    Most texts are cleared by their windows' hashes all being different. In the others the windows themselves are
-    sorted, which puts equal ones side by side.
+    Most texts are cleared by their windows' hashes all being different. In the others, sorting numbers that hold a
+    window's hash and its start finds the suspects, and only those are sorted and compared as words.
     """
-    count = F.greatest(F.size(words) - width + 1, F.lit(0))
-    windows = F.arrays_zip(*[F.slice(words, first + 1, count) for first in range(width)])
-    hashes, ranked, starts = F.col("hashes"), F.col("ranked"), F.col("starts")
-    entries = F.arrays_zip(hashes, windows.alias("window"), F.sequence(F.lit(1), count).alias("start"))
+    hashes, keys, starts = F.col("hashes"), F.col("keys"), F.col("starts")
 
-    def has_twin(entry: Column, place: Column) -> Column:
-        before, after = F.get(ranked, place - 1), F.get(ranked, place + 1)
-        return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    def window_hash(first: Column, start: Column) -> Column:
+        return reduce(lambda key, n: key.bitwiseXOR(F.shiftleft(F.get(hashes, start + n), n)), range(1, width), first)
+
+    def with_start(key: Column, start: Column) -> Column:
+        return key.bitwiseAND(-1 << _START_BITS).bitwiseOR(start)
+
+    def spelled_out(suspect: Column) -> Column:
+        start = suspect.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *[F.get(words, start + n) for n in range(width)])
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def newly_covered(start: Column, place: Column) -> Column:
         return F.least(start - F.get(starts, place - 1), F.lit(width))
 
-    steps = computed_once(rows, hashes=F.transform(windows, lambda window: F.xxhash64(window)))
-    steps = computed_once(steps, ranked=F.when(F.size(F.array_distinct(hashes)) < count, F.sort_array(entries)))
-    steps = computed_once(steps, starts=F.sort_array(F.filter(ranked, has_twin)["start"]))
+    suspects = _with_twins(F.transform(keys, with_start), lambda packed: F.shiftright(packed, _START_BITS))
+    repeats = _with_twins(F.transform(suspects, spelled_out), lambda entry: entry["window"])
+    may_repeat = F.size(F.array_distinct(keys)) < F.size(keys)
+    first_hashes = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
+
+    steps = computed_once(rows, hashes=F.transform(words, lambda word: F.xxhash64(word)))
+    steps = computed_once(steps, keys=F.transform(first_hashes, window_hash))
+    steps = computed_once(steps, starts=F.when(may_repeat, F.sort_array(repeats["start"])))
     covered = F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda total, more: total + more)
     return steps.select(*rows.columns, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
@@ -105,3 +116,15 @@ def jensen_shannon_distance(shares: Column, other_shares: Column) -> Column:
 
     terms = F.zip_with(shares, other_shares, lambda share, other: term(share, other) + term(other, share))
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, more: total + more) / 2, F.lit(0.0)))
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one has too. Entries must sort by their key first."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), keep)
