@@ -139,7 +139,9 @@ class _Archive:
         length = _STEP_BYTES
         while True:
             head, blank_line, _ = self._read(start, length).partition(_BLANK_LINE)
-            if head.lower().count(b"\nwarc-type:") > 1 or not blank_line and not length == len(head) <= self._limit:
+            runs_on = b"\nWARC/" in head or head.lower().count(b"\nwarc-type:") > 1
+            never_ends = not blank_line and (len(head) < length or length > self._limit)
+            if runs_on or never_ends:
                 raise _Damage("bad header")
             if blank_line:
                 return head

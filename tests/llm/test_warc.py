@@ -44,6 +44,7 @@ def read(data, **limits):
         (plain(b"lost").replace(b"Length: 4", b"Length: 9"), "wrong length"),
         (plain(b"lost").replace(b"Length: 4", b"Length: -4"), "bad header"),
         (plain(b"lost")[:50], "bad header"),
+        (b"WARC/1.1\r\n" * 5000, "bad header"),
         (member(b"\0" * 200_000), "oversized record"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
