@@ -68,7 +68,7 @@ def fit_references(
 
     Every share is the median over the documents, which a minority of junk or copies can't distort. Of the
     `common_words` most frequent words, those that most documents lack are left out. Documents without a language
-    teach nothing, and ties among words and languages go by name. `max_languages` bounds what reaches the driver:
+    teach nothing, and ties among words and languages go by name. `max_languages` bounds the size of the result:
     beyond it, the smallest languages get no reference.
     """
     texts = docs.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))

@@ -2,7 +2,7 @@
 
 All nodes of one level are split together. A weighted median is found by radix selection: each pass sums the sizes
 per digit of the rows' positions, inside the tasks that read them, and narrows the search to one digit. So building
-the tree shuffles no rows, and the driver never holds more than one row per shard.
+the tree shuffles no rows, and collects only a few numbers per node.
 """
 
 from __future__ import annotations

@@ -44,7 +44,7 @@ def write_token_store(
     """Write each document's token ids and `end_id` to a new folder, by ascending integer id. Returns the index.
 
     A shard holds whole documents of at most `shard_tokens` together, or a longer one alone, and has a grammar of its
-    own. Each shuffle partition writes one file, and only the partitions' totals reach the driver.
+    own. Each shuffle partition writes one file, and only the partitions' totals are collected.
 
     A null or empty text is just the end id. Null ids come first. Rows that share an id are all written, ordered by
     a hash of the text. Other columns are ignored, and no rows give an empty store.
