@@ -79,7 +79,7 @@ def _take_in(revision: Revision, tables: ParquetTables, log: str) -> list[date]:
     present = revision.replace(listing, files)
     was_rewritten = not is_first_run and not known.join(present, _FILE, "left_anti").isEmpty()
 
-    # The driver holds no more names here than it does to plan any read of the log.
+    # These are no more names than Spark itself gathers to plan any read of the log.
     unread = (present if was_rewritten else present.join(known, _FILE, "left_anti")).select("path").collect()
     if not unread and not is_first_run:
         return []

@@ -39,11 +39,13 @@ class Pricing:
     def adopt(cls, revision: Revision, lookups: Tables) -> Pricing:
         """Make these the store's lookups. They are written only if they differ from the stored ones."""
         if revision.has(_STORED) and not lookups_changed(revision, lookups):
-            return cls(*[_split(revision.read(_STORED))] * 2)
+            unchanged = stored_lookups(revision)
+            return cls(unchanged, unchanged)
         before = revision.read(_STORED) if revision.has(_STORED) else None
         now = revision.replace(_stacked(lookups), _STORED)
-        require_unique_keys(_split(now), tuple(_VALUE))
-        return cls(*[_split(now)] * 2) if before is None else cls(_split(before), _split(now), _changes(before, now))
+        adopted = _split(now)
+        require_unique_keys(adopted, tuple(_VALUE))
+        return cls(adopted, adopted) if before is None else cls(_split(before), adopted, _changes(before, now))
 
     def concerned(self, **used_keys: Column | str) -> Callable[[DataFrame], DataFrame] | None:
         """A filter for the rows that use any changed lookup row, given their values of its key columns."""
@@ -63,6 +65,11 @@ class Pricing:
         return keep and (lambda states: keep(to_copies(states, self.now["status_codes"])))
 
 
+def stored_lookups(revision: Revision) -> Tables:
+    """The lookups as of the store's last batch."""
+    return _split(revision.read(_STORED))
+
+
 def lookups_changed(revision: Revision, lookups: Tables) -> bool:
     """Whether the store has figures that were made with other lookups than these."""
     return revision.has(_STORED) and not _changes(revision.read(_STORED), _stacked(lookups)).isEmpty()

@@ -11,7 +11,7 @@ from fareledger.functions.dates import normalize_epoch, utc_date
 from fareledger.learning.additive import AdditiveModel, logistic
 from fareledger.learning.features import lead_band, log_band
 from fareledger.learning.scores import record_quality
-from fareledger.plans.bookings import BOOKING_KEY, copies_with, has_status, mark_kept
+from fareledger.plans.bookings import BOOKING_KEY, add_status, copies_with, has_status, mark_kept
 from fareledger.plans.staging import first_leg
 from fareledger.plans.vocabulary import CANCELLED, CONFIRMED
 from fareledger.scratch import materialize
@@ -31,7 +31,7 @@ ROC_STEPS = 1_000
 def score_cancellations(tables: Tables, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Learn from the confirmed and cancelled bookings made before `cutoff`, and score those made since."""
     logs = {feed: tables[feed].withColumn("opening", _opening(feed)) for feed in BOOKING_FEEDS}
-    copies = mark_kept(copies_with(logs, tables["status_codes"], "opening", F.min), tables["airlines"])
+    copies = mark_kept(add_status(copies_with(logs, "opening", F.min), tables["status_codes"]), tables["airlines"])
     decided = (
         copies.where(F.col("kept") & (has_status(CONFIRMED) | has_status(CANCELLED)))
         .dropna(subset=["pnr", "opening"])

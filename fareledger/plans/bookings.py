@@ -99,6 +99,15 @@ def collapse(logs: Tables) -> DataFrame:
 
 def to_copies(states: DataFrame, status_codes: DataFrame, default_currency: str = REPORTING_CURRENCY) -> DataFrame:
     """One row per state and feed, in the shape common to both feeds."""
+    return add_status(_aligned_copies(states, default_currency), status_codes)
+
+
+def add_status(copies: DataFrame, status_codes: DataFrame) -> DataFrame:
+    """Add the `canonical_status` of each copy's raw one."""
+    return map_codes(copies, status_codes, "raw_status", "source_feed")
+
+
+def _aligned_copies(states: DataFrame, default_currency: str = REPORTING_CURRENCY) -> DataFrame:
     copies = FEED_STATES.unstack(states, "source_feed", first_seen="booking_made_at", copy_count="copy_count")
     fallbacks = {
         "fare_amount": (F.col("fare_base") + F.col("fare_tax")).cast(MONEY),
@@ -106,23 +115,22 @@ def to_copies(states: DataFrame, status_codes: DataFrame, default_currency: str
         "destination": "route_destination",
         "leg_count": F.lit(1),
     }
-    aligned = merge_shapes(repair_lcc(copies, default_currency), fallbacks)
-    return map_codes(aligned, status_codes, "raw_status", "source_feed")
+    return merge_shapes(repair_lcc(copies, default_currency), fallbacks)
 
 
-def copies_with(logs: Tables, status_codes: DataFrame, column: str, combine: Callable[[str], Column]) -> DataFrame:
-    """The copies of all bookings, with a further `column` of the raw logs aggregated over each copy's events."""
+def copies_with(logs: Tables, column: str, combine: Callable[[str], Column]) -> DataFrame:
+    """All copies, before `add_status`, with a further `column` of the raw logs aggregated over each one's events."""
     per_feed = {f"{column}_{feed}": F.when(FEED_STATES.has(feed), F.col(column)) for feed in BOOKING_FEEDS}
     rules = {**FEED_STATES.rules, **dict.fromkeys(per_feed, combine)}
-    copies = to_copies(fold(event_states(logs, [column]).withColumns(per_feed), ["pnr"], rules), status_codes)
+    copies = _aligned_copies(fold(event_states(logs, [column]).withColumns(per_feed), ["pnr"], rules))
     own = [F.when(F.col("source_feed") == feed, F.col(f"{column}_{feed}")) for feed in BOOKING_FEEDS]
     return copies.withColumn(column, F.coalesce(*own)).drop(*per_feed)
 
 
-def counted_copies(logs: Tables, status_codes: DataFrame) -> DataFrame:
-    """The copies of all bookings, each with the `event_count` of raw rows behind it."""
+def counted_copies(logs: Tables) -> DataFrame:
+    """All copies, before `add_status`, each with the `event_count` of raw rows behind it."""
     counted = {feed: logs[feed].withColumn("event_count", F.lit(1)) for feed in BOOKING_FEEDS}
-    return copies_with(counted, status_codes, "event_count", F.sum)
+    return copies_with(counted, "event_count", F.sum)
 
 
 def feed_copies(
@@ -138,7 +146,7 @@ def feed_copies(
     copies = latest.withColumn("source_feed", F.lit(feed))
     if feed == LCC:
         copies = repair_lcc(copies, default_currency, route_ends=("origin", "destination"))
-    return map_codes(copies, status_codes, "raw_status", "source_feed")
+    return add_status(copies, status_codes)
 
 
 def repair_lcc(

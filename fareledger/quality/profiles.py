@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareledger.functions.dates import is_millisecond_epoch, utc_date, utc_week
 from fareledger.operators.enrich import attach_rate
 from fareledger.operators.frames import literal_rows
-from fareledger.plans.bookings import counted_copies, enrich, has_status, is_unmapped
+from fareledger.plans.bookings import add_status, counted_copies, enrich, has_status, is_unmapped
 from fareledger.plans.models import Models
 from fareledger.plans.net_bookings import MEASURES, net_metrics
 from fareledger.plans.settlement import has_capture, is_billed, is_payment
@@ -125,7 +125,7 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking feed's events, bookings, repairs, dropped copies, statuses, unpaid bookings and date range."""
     models = Models.open(spark, data_dir)
     tables = models.tables
-    return profile_feeds(enrich(counted_copies(tables, tables["status_codes"]), tables), models.ledger)
+    return profile_feeds(enrich(add_status(counted_copies(tables), tables["status_codes"]), tables), models.ledger)
 
 
 def cross_feed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareledger.incremental.net_bookings import update_mart
+from fareledger.incremental.pricing import Pricing, stored_lookups
 from fareledger.incremental.reconciliation import account_entries, reconcile_batch
 from fareledger.incremental.tables import KeyedTable
-from fareledger.plans.bookings import BOOKING_KEY, counted_copies, event_states
+from fareledger.plans.bookings import BOOKING_KEY, add_status, counted_copies, event_states
 from fareledger.plans.models import COPY_COLUMNS
 from fareledger.plans.net_bookings import MART
 from fareledger.plans.settlement import REPORT_AMOUNTS, REPORT_KEY, beyond_tolerance
 from fareledger.sources.schemas import BOOKING_FEEDS, EVENT_LOGS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import Tables
-from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay_into_store, write_priced, write_to_store
+from fareledger.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay_into_store, write_priced
 
 LATEST_STATE = KeyedTable("latest_state", BOOKING_KEY)
 OPEN_ALERTS = KeyedTable("open_alerts", REPORT_KEY)
@@ -24,8 +25,19 @@ OPEN_ALERTS = KeyedTable("open_alerts", REPORT_KEY)
 
 def start_latest_state(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep LATEST_STATE current. The batch job's own aggregation runs as a streaming one."""
-    copies = counted_copies(tables, tables["status_codes"]).select(*COPY_COLUMNS, "event_count")
-    return write_to_store(copies, store, LATEST_STATE.upsert, trigger)
+
+    def apply(revision: Revision, copies: DataFrame) -> None:
+        Pricing.adopt(revision, tables)
+        LATEST_STATE.upsert(revision, copies)
+
+    columns = ["raw_status" if name == "canonical_status" else name for name in COPY_COLUMNS]
+    return write_priced(counted_copies(tables).select(*columns, "event_count"), tables, store, apply, trigger)
+
+
+def read_latest_state(revision: Revision) -> DataFrame:
+    """The stored states. Their codes are mapped only now, so that a corrected mapping holds for all of them."""
+    copies = add_status(LATEST_STATE.read(revision), stored_lookups(revision)["status_codes"])
+    return copies.select(*COPY_COLUMNS, "event_count")
 
 
 def start_net_bookings(tables: Tables, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -49,7 +61,7 @@ def start_settlement_alerts(tables: Tables, store: TableStore, trigger: Trigger
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both booking feeds, and return every booking's latest state with its number of events."""
-    return LATEST_STATE.read(replay_into_store(start_latest_state, spark, data_dir, BOOKING_FEEDS))
+    return read_latest_state(replay_into_store(start_latest_state, spark, data_dir, BOOKING_FEEDS))
 
 
 def stream_net_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from fareledger.sources.schemas import EVENT_LOGS, GDS, LCC, LOOKUPS, PAYMENTS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import ParquetTables
 from fareledger.sql_definitions import sql_for
-from fareledger.streaming.bookings import LATEST_STATE, OPEN_ALERTS
+from fareledger.streaming.bookings import OPEN_ALERTS, read_latest_state
 from fareledger.streaming.landing import start_landing
 from fareledger.streaming.payments import BURSTS, CLEAN_PAYMENTS, GATEWAY_HEALTH
 from fareledger.streaming.runtime import StreamedTables, replay
@@ -23,7 +23,7 @@ from tests.datasets import arrow_table, assert_matches_sql, read_tables, rows_of
 from tests.rows import AGENCY, gds, lcc, payment, rate, utc
 
 OUTPUTS = {
-    "latest_state": LATEST_STATE.read,
+    "latest_state": read_latest_state,
     "net_bookings": lambda stored: stored.read("net_bookings_mart"),
     "settlement_alerts": OPEN_ALERTS.read,
     "dedup_payments": lambda stored: stored.read(CLEAN_PAYMENTS),
@@ -152,6 +152,15 @@ def test_a_running_stream_takes_up_a_late_rate_and_a_restarted_one_its_correctio
     assert set(values_of(inbox.catch_up(job), column)) == {2900}
 
 
+def test_a_code_that_is_mapped_later_applies_to_the_stored_states(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, AGENCY)
+    inbox.deliver({GDS: [gds("G", status="NEW")]})
+    assert values_of(inbox.catch_up("latest_state"), "canonical_status") == [None]
+    mapping = [dict(feed=GDS, raw_status="NEW", canonical_status="PENDING")]
+    pq.write_table(arrow_table("status_codes", mapping), tmp_path / "status_codes.parquet")
+    assert values_of(inbox.catch_up("latest_state"), "canonical_status") == ["PENDING"]
+
+
 def test_a_late_attempt_joins_two_bursts(spark, tmp_path):
     def failures(*clocks):
         return {PAYMENTS: [payment("p", "G", status="FAILED", at=f"2026-05-01 {clock}") for clock in clocks]}
