@@ -36,6 +36,12 @@ class Carried:
         """What one of the caller's columns is called in `rows`."""
         return next(alias for alias, name in self._names.items() if name.lower() == column.lower())
 
+    def drop(self, column: str) -> None:
+        """Stop carrying one of the caller's columns."""
+        alias = self.name_of(column)
+        self.rows = self.rows.drop(alias)
+        del self._names[alias]
+
     def restore(self, rows: DataFrame, *results: str) -> DataFrame:
         """The caller's columns under their own names, and then the `results`, which replace any of the same name."""
         replaced = {name.lower() for name in results}

@@ -7,7 +7,7 @@ Everything here is made of built-in expressions; no Python runs on the executors
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,7 @@ from fareledger.llm.text_statistics import (
     with_word_counts,
     words_of,
 )
+from fareledger.scratch import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VERDICT = ("base_failed", "kept", "reason", "nearest_lang", "class_distance", "word_distance")
@@ -36,7 +37,10 @@ _REFERENCE_TYPE = "struct<lang string, class_shares array<double>, words array<s
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep. A histogram is judged only if the text reaches that histogram's guard."""
+    """The limits that a document must keep. A histogram is judged only if the text reaches that histogram's guard.
+
+    The last three settings shape the references and bound their size. Beyond `max_languages`, the smallest get none.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -44,6 +48,9 @@ class QualityRules:
     max_class_distance: float = 0.15
     word_guard_words: int = 50
     max_word_distance: float = 0.22
+    common_words: int = 24
+    min_reference_documents: int = 10
+    max_languages: int = 256
 
 
 @dataclass(frozen=True)
@@ -57,40 +64,17 @@ class Reference:
 
 
 def fit_references(
-    docs: DataFrame,
-    text_column: str = "text",
-    lang_column: str = "lang",
-    common_words: int = 24,
-    min_documents: int = 10,
-    max_languages: int = 256,
+    docs: DataFrame, rules: QualityRules = QualityRules(), text_column: str = "text", lang_column: str = "lang"
 ) -> list[Reference]:
-    """A reference for each language with at least `min_documents`, from all of its texts that have a word.
+    """A reference for each language with enough documents, from all of its texts that have a word.
 
-    Every share is the median over the documents, which a minority of junk or copies can't distort. Of the
-    `common_words` most frequent words, those that most documents lack are left out. Documents without a language
-    teach nothing, and ties among words and languages go by name. `max_languages` bounds the size of the result:
-    beyond it, the smallest languages get no reference.
+    Every share is the median over the documents, which a minority of junk or copies can't distort. Of the most
+    frequent words, those that most documents lack are left out. Documents without a language teach nothing, and
+    ties among words and languages go by name.
     """
-    texts = docs.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
-    sizes = texts.dropna(subset="lang").groupBy("lang").count().where(F.col("count") >= min_documents)
-    languages = [row.lang for row in sizes.orderBy(F.desc("count"), "lang").take(max_languages)]
-    texts = texts.where(F.col("lang").isin(languages))
-    commonest = _commonest_words(texts, common_words)
-
-    vocabulary = {word for words in commonest.values() for word in words}
-    own_words = F.try_element_at(constant(commonest, "map<string, array<string>>"), F.col("lang"))
-    measured = _with_histograms(texts, vocabulary).where(F.col("n_words") > 0)
-    shares = computed_once(measured, shares=F.concat(_class_shares(), _word_shares(own_words)))
-    # Rounded shares have few distinct values, so their exact median needs little memory.
-    medians = [F.median(F.round(F.get("shares", number), 3)) for number in range(_CLASSES + common_words)]
-
-    references = []
-    for lang, typical in sorted(shares.groupBy("lang").agg(F.array(*medians)).collect()):
-        words = {word: share for word, share in zip(commonest.get(lang, []), typical[_CLASSES:]) if share}
-        word_shares = _normalized([*words.values(), max(0.0, 1 - sum(words.values()))])
-        if any(typical[:_CLASSES]):
-            references.append(Reference(lang, _normalized(typical[:_CLASSES]), list(words), word_shares))
-    return references
+    texts = _carried(docs, text_column, lang_column).rows.select("text", "lang")
+    commonest = _commonest_words(texts, rules)
+    return _references(_with_histograms(texts, commonest.values()), commonest)
 
 
 def judge_quality(
@@ -100,7 +84,7 @@ def judge_quality(
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> DataFrame:
-    """Add the COUNTS and the VERDICT to every row. Without `references`, they are first fitted to `docs`.
+    """Every row with the COUNTS and the VERDICT in place of its text. Without `references`, they are fitted to `docs`.
 
     `base_failed` is true for too few words or too many inside repeated windows. Other documents are `kept` unless
     their histogram of character classes, or of common words, is too far from the nearest reference's. Each limit
@@ -110,8 +94,9 @@ def judge_quality(
     no reference. A null text counts as empty; long texts count whole. Repeated rows are judged alike, ties go to
     the first language by name, and no rows give no rows. Input columns named like results are replaced.
     """
-    carried, judged = _judged(docs, references, rules, text_column, lang_column)
-    return carried.restore(judged, *COUNTS, *VERDICT)
+    carried = _carried(docs, text_column, lang_column)
+    carried.drop(text_column)
+    return carried.restore(_judged(carried.rows, references, rules), *COUNTS, *VERDICT)
 
 
 def keep_good_documents(
@@ -122,28 +107,61 @@ def keep_good_documents(
     lang_column: str = "lang",
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
-    carried, judged = _judged(docs, references, rules, text_column, lang_column)
-    return carried.restore(judged.where("kept"))
+    carried = _carried(docs, text_column, lang_column)
+    return carried.restore(_judged(carried.rows, references, rules).where("kept"))
 
 
-def _normalized(shares: Sequence[float]) -> list[float]:
-    return [share / sum(shares) for share in shares]
+def _carried(docs: DataFrame, text_column: str, lang_column: str) -> Carried:
+    return Carried(docs, text=F.coalesce(text_column, F.lit("")), lang=F.col(lang_column).cast("string"))
 
 
-def _commonest_words(texts: DataFrame, count: int) -> dict[str, list[str]]:
+def _commonest_words(texts: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
     """Each language's most frequent words, from exact counts. Every task keeps only its own top before they meet."""
-    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    sizes = texts.dropna(subset="lang").groupBy("lang").count().where(F.col("count") >= rules.min_reference_documents)
+    commonest = {row.lang: [] for row in sizes.orderBy(F.desc("count"), "lang").take(rules.max_languages)}
+
+    words = texts.where(F.col("lang").isin(*commonest)).select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     counts = words.where(F.octet_length("word") <= _LONGEST_COMMON_WORD).groupBy("lang", "word").count()
     ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
-    commonest: dict[str, list[str]] = {}
-    for _, lang, word in sorted(ranked.where(F.col("rank") <= count).select("rank", "lang", "word").collect()):
-        commonest.setdefault(lang, []).append(word)
+    for row in sorted(ranked.where(F.col("rank") <= rules.common_words).collect(), key=lambda row: row.rank):
+        commonest[row.lang].append(row.word)
     return commonest
 
 
-def _with_histograms(texts: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
+def _references(histograms: DataFrame, commonest: Mapping[str, list[str]]) -> list[Reference]:
+    own_words = F.try_element_at(constant(commonest, "map<string, array<string>>"), F.col("lang"))
+    teaching = histograms.where(F.col("lang").isin(*commonest) & (F.col("n_words") > 0))
+    shares = computed_once(teaching, shares=F.concat(_class_shares(), _word_shares(own_words)))
+    # Rounded shares have few distinct values, so their exact median needs little memory.
+    bins = _CLASSES + max(map(len, commonest.values()), default=0)
+    medians = F.array(*[F.median(F.round(F.get("shares", number), 3)) for number in range(bins)])
+
+    references = []
+    for lang, typical in sorted(shares.groupBy("lang").agg(medians).collect()):
+        words = {word: share for word, share in zip(commonest[lang], typical[_CLASSES:]) if share}
+        word_shares = _normalized([*words.values(), max(0.0, 1 - sum(words.values()))])
+        if any(typical[:_CLASSES]):
+            references.append(Reference(lang, _normalized(typical[:_CLASSES]), list(words), word_shares))
+    return references
+
+
+def _normalized(shares: Sequence[float]) -> list[float]:
+    return [share / sum(shares) for share in shares]
+
+
+def _measured(texts: DataFrame, word_lists: Iterable[list[str]]) -> DataFrame:
+    """The COUNTS and both histograms in place of the `text`."""
+    counts = {
+        "word_chars": F.col("n_chars") - class_count("white_space"),
+        "n_symbols": class_count("symbols").cast("long"),
+        "n_dup_lines": duplicate_lines(F.col("text")).cast("long"),
+    }
+    return with_repeated_words(_with_histograms(texts, word_lists), "words").withColumns(counts).drop("text", "words")
+
+
+def _with_histograms(texts: DataFrame, word_lists: Iterable[list[str]]) -> DataFrame:
     rows = computed_once(texts, words=words_of(F.col("text")), n_chars=F.length("text").cast("long"))
-    rows = with_word_counts(with_class_counts(rows, "text"), "words", sorted(vocabulary))
+    rows = with_word_counts(with_class_counts(rows, "text"), "words", sorted(set().union(*word_lists)))
     return rows.withColumn("n_words", F.size("words").cast("long"))
 
 
@@ -158,26 +176,23 @@ def _word_shares(words: Column) -> Column:
     return F.transform(F.array_append(counts, others), lambda count: count / F.col("n_words"))
 
 
-def _judged(
-    docs: DataFrame, references: Sequence[Reference] | None, rules: QualityRules, text_column: str, lang_column: str
-) -> tuple[Carried, DataFrame]:
+def _judged(texts: DataFrame, references: Sequence[Reference] | None, rules: QualityRules) -> DataFrame:
     if references is None:
-        references = fit_references(docs, text_column, lang_column)
-    carried = Carried(docs, text=F.coalesce(text_column, F.lit("")), lang=F.col(lang_column).cast("string"))
-    text, n_words, n_chars = F.col("text"), F.col("n_words"), F.col("n_chars")
+        # Fitting and judging need the same histograms, so those are made once and stored.
+        commonest = _commonest_words(texts, rules)
+        rows = materialize(_measured(texts, commonest.values()), "histograms")
+        return _with_verdict(rows, _references(rows, commonest), rules)
+    return _with_verdict(_measured(texts, [reference.words for reference in references]), references, rules)
 
-    vocabulary = {word for reference in references for word in reference.words}
-    rows = with_repeated_words(_with_histograms(carried.rows, vocabulary), "words")
 
+def _with_verdict(rows: DataFrame, references: Sequence[Reference], rules: QualityRules) -> DataFrame:
+    n_words, n_chars = F.col("n_words"), F.col("n_chars")
     has_reference = F.coalesce(F.col("lang").isin([reference.lang for reference in references]), F.lit(True))
     distances = F.transform(constant(list(map(asdict, references)), f"array<{_REFERENCE_TYPE}>"), _distances)
     rows = computed_once(rows, distances=F.when(has_reference & (n_words > 0), distances))
     nearest, enough_words = F.array_min("distances"), n_words >= rules.word_guard_words
     rows = rows.withColumns(
         {
-            "word_chars": n_chars - class_count("white_space"),
-            "n_symbols": class_count("symbols").cast("long"),
-            "n_dup_lines": duplicate_lines(text).cast("long"),
             "nearest_lang": F.when(enough_words, nearest["lang"]),
             "word_distance": F.when(enough_words, nearest["words"]),
             "class_distance": F.when(n_chars >= rules.class_guard_chars, F.array_min("distances.classes")),
@@ -194,7 +209,7 @@ def _judged(
         .when(_exceeds("class_distance", rules.max_class_distance, class_bins, n_words / 2), "odd_characters")
         .when(_exceeds("word_distance", rules.max_word_distance, word_bins, n_words), "odd_words")
     )
-    return carried, rows.withColumns({"base_failed": too_short | repetitive, "kept": reason.isNull(), "reason": reason})
+    return rows.withColumns({"base_failed": too_short | repetitive, "kept": reason.isNull(), "reason": reason})
 
 
 def _distances(reference: Column) -> Column:
