@@ -69,13 +69,13 @@ def drop_near_duplicates(
     Rows that tie on the id are told apart by their contents, so that reruns keep the same one.
     """
     leaders = _leaders(_members(docs, id_column, text_column, shingle_words), max_distance, BUCKET_LIMIT)
-    survivors = leaders.where(F.col("value") == F.col("leader.value")).select("leader.identity")
+    survivors = leaders.where(F.col("value") == F.col("leader.value")).select("leader.identity.*")
     other_columns = F.struct("*").dropFields(text_column).cast("string")
     carried = Carried(docs, identity=_identity(id_column, text_column), tie=F.xxhash64(other_columns))
     # Spark applies a rank limit in each task before the shuffle too, so a much repeated row doesn't pile up.
-    copy_number = F.row_number().over(Window.partitionBy("identity").orderBy("tie"))
-    unrepeated = carried.rows.withColumn("copy", copy_number).where(F.col("copy") == 1)
-    return carried.restore(unrepeated.join(survivors, "identity", "left_semi"))
+    copy_number = F.row_number().over(Window.partitionBy(survivors.columns).orderBy("tie"))
+    unrepeated = carried.rows.select("*", "identity.*").withColumn("copy", copy_number).where(F.col("copy") == 1)
+    return carried.restore(unrepeated.join(survivors, survivors.columns, "left_semi"))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Columns:
@@ -95,13 +95,13 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Columns
 
 
 def _identity(id_column: str, text_column: str) -> Column:
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    return F.struct(F.xxhash64(id_column).alias("id_hash"), F.xxhash64(text_column).alias("text_hash"))
 
 
 def _members(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
-    texts = docs.select(_identity(id_column, text_column).alias("identity"), utf8(text_column).alias("text"))
+    texts = docs.select(id_column, _identity(id_column, text_column), utf8(text_column)).toDF("id", "identity", "text")
     hashed = per_text(texts, "text", partial(fingerprints, shingle_words=shingle_words), "value long")
-    return materialize(hashed.select("identity.id", "identity", "value"), "fingerprints")
+    return materialize(hashed.drop("text"), "fingerprints")
 
 
 def _leaders(members: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
