@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fareledger.catalog import QUERIES, purpose
 from fareledger.jobs.build import ChecksFailed, build
 from fareledger.jobs.daily import DailyJob, days_without_success, run_log
-from fareledger.jobs.repair import repair_zone
 from fareledger.jobs.text_files import build_from_exports
 from fareledger.jobs.warehouse import Warehouse
 from fareledger.operators.checks import ERROR
@@ -80,8 +79,7 @@ def run_missed(spark: SparkSession, args: Namespace) -> int:
 
 def run_repair(spark: SparkSession, args: Namespace) -> int:
     """Compare the daily job's landed folders with the complete logs, mend those that differ, and print them."""
-    job = DailyJob(spark, args.input, args.output)
-    mended = repair_zone(job.zone, {source: job.as_sent(source) for source in EVENT_LOGS}).where("repaired")
+    mended = DailyJob(spark, args.input, args.output).repair().where("repaired")
     mended.orderBy("source_name", "created_date").show(mended.count(), truncate=False)
     return 0
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fareledger.jobs.build import ChecksFailed, build
 from fareledger.jobs.ingest import Delivery, ingest, land_new_rows, read_cursors, up_to_cursor
 from fareledger.jobs.reference_data import current_lookups, sync_reference
+from fareledger.jobs.repair import repair_zone
 from fareledger.operators.checks import ERROR
 from fareledger.operators.frames import literal_rows
 from fareledger.operators.freshness import windows_without_success
@@ -34,6 +35,7 @@ FAILED = "failed"
 SKIPPED = "skipped"
 PUBLISHED = "published"
 HELD_BACK = "held_back"
+REPAIRING = "repairing"
 
 
 @dataclass(frozen=True)
@@ -75,14 +77,14 @@ class DailyJob:
             if cursors[source] is None or self.zone.cursor(source) is not None:
                 return
             if source in EVENT_LOGS:
-                land_new_rows(self.zone, source, up_to_cursor(self.as_sent(source), source, cursors[source]))
+                land_new_rows(self.zone, source, up_to_cursor(self._as_sent(source), source, cursors[source]))
             self.zone.advance(source, cursors[source])
 
         for_each(self._spark, SOURCE_TABLES, catch_up)
 
     def run(self) -> RunResult:
-        """One run. After a run that never ended, the next rebuilds even if it finds nothing more to land."""
-        interrupted = (self.runs.last() or {}).get("status") in (STARTED, FAILED)
+        """One run. After a repair, or a run that never ended, it rebuilds even if it finds nothing more to land."""
+        interrupted = (self.runs.last() or {}).get("status") in (STARTED, FAILED, REPAIRING)
         self._record(STARTED)
         with self._step("ingest"):
             deliveries = for_each(self._spark, SOURCE_TABLES, self._ingest)
@@ -97,15 +99,20 @@ class DailyJob:
             verdict = self._build()
         return RunResult(deliveries, verdict)
 
-    def as_sent(self, source: str) -> DataFrame:
+    def repair(self) -> DataFrame:
+        """Mend the landed folders that differ from the input's complete logs, and report on all folders."""
+        self._record(REPAIRING)
+        return repair_zone(self.zone, {source: self._as_sent(source) for source in EVENT_LOGS})
+
+    def _as_sent(self, source: str) -> DataFrame:
         """A source with the fields that it really has: landing keeps even those that no model knows yet."""
         path = ParquetTables(self._spark, self._input_dir).path(SOURCE_TABLES[source])
         return self._spark.read.option("mergeSchema", True).parquet(path)
 
     def _ingest(self, source: str) -> Delivery:
         if source == REFERENCE_DATA:
-            return sync_reference(self.zone, self.as_sent(source), ParquetTables(self._spark, self._input_dir))
-        return ingest(self.zone, source, self.as_sent(source), self._lookback)
+            return sync_reference(self.zone, self._as_sent(source), ParquetTables(self._spark, self._input_dir))
+        return ingest(self.zone, source, self._as_sent(source), self._lookback)
 
     def _log_schema_changes(self, source: str, delivery: Delivery) -> None:
         landed = self.zone.landed_schema(source, delivery.first_date)

@@ -174,6 +174,12 @@ def test_a_crashed_build_is_recorded_and_made_up_for_although_nothing_is_new(job
     assert rows_of(silent_days, "events", "stale_windows")[:2] == [(0, 1), (0, 2)]
 
 
+def test_the_run_after_a_repair_rebuilds_although_nothing_is_new(job):
+    assert all(values_of(job.repair(), "repaired"))
+    assert {delivery.new_records for delivery in job.run().deliveries.values()} == {0}
+    assert rows_of(job.warehouse.read("net_bookings_mart")) == AGENCY_MART
+
+
 def test_a_new_column_lands_and_is_logged_while_failed_checks_hold_the_marts_back(job, tmp_path, caplog):
     drifted = arrow_table(PAYMENTS, [payment(None, "G1")]).append_column("risk", [[0.5]])
     pq.write_table(drifted, tmp_path / "in" / "payments.parquet")
