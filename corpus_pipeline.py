@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all the documents that the one before it kept. Its result is written as Parquet and read again, so
-a lost executor never costs more than the stage that is running. A stage treats null, empty, long and repeated rows
-and empty tables as its operator does, and all but the last pass on every column that they are given.
+a lost executor never costs more than the stage that is running. Every stage takes long texts whole, and gives no
+rows for no rows. All but the last pass on every column that they are given, whatever its name and nulls included.
 """
 
 from __future__ import annotations
@@ -24,27 +24,45 @@ from fareledger.sources.store import TableStore
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or unlike any language. Null and empty texts are too short."""
+    """Drop the documents that are too short, repetitive or unlike any language.
+
+    Null and empty texts are too short. A document without a language is held to the nearest. Repeated rows stay or
+    go together.
+    """
     return keep_good_documents(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of exact and near copies."""
+    """Keep one document, that with the least id, of each group of exact and near copies.
+
+    Null, empty and wordless texts form one group. Null ids rank last, and of repeated or tied rows exactly one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of the passages that still repeat, and count the characters anew."""
+    """Cut out every occurrence of the passages that still repeat, and count the characters anew.
+
+    Null and empty texts stay as they are. A document that has nothing left goes, as do all copies of a repeated row
+    of 400 bytes or more. Ids play no part.
+    """
     return remove_repeated_passages(docs, length_column="n_chars")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the folder's `benchmark` table."""
+    """Drop the documents of which a twentieth or more comes from the folder's `benchmark` table.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is just the end id. Repeated rows and rows without an id are packed like any other, and a
+    tie between sequences goes to the older.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
 
 
