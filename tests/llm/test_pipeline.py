@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from fareledger.llm.queries import read_table
 from fareledger.scratch import materialize
@@ -35,6 +37,17 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert values_of(corpus_pipeline.packing(spark, docs, folder).where("piece = 0"), "doc_id") == [*texts, None]
 
 
+@pytest.mark.parametrize(
+    ("stage", "null_or_empty", "copies"),
+    [("quality_rules", 0, 20), ("near_dedup", 1, 1), ("passage_dedup", 3, 0), ("decontamination", 3, 20)],
+)
+def test_a_stage_on_odd_rows_that_no_earlier_stage_has_cleaned(spark, odd_dir, stage, null_or_empty, copies):
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, read_table(spark, odd_dir, "documents"), odd_dir)
+    texts = values_of(kept, "text")
+    assert (texts.count(None) + texts.count(""), texts.count(prose("copy"))) == (null_or_empty, copies)
+    assert {prose("long", 60_000), prose("no id"), prose("same id")} <= set(texts)
+
+
 def test_no_rows_and_that_a_second_run_repeats_no_stage(spark, no_rows_dir, tmp_path):
     for _ in range(2):
         assert corpus_pipeline.run(spark, no_rows_dir, str(tmp_path)).isEmpty()
