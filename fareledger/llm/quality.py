@@ -96,7 +96,14 @@ def judge_quality(
     """
     carried = _carried(docs, text_column, lang_column)
     carried.drop(text_column)
-    return carried.restore(_judged(carried.rows, references, rules), *COUNTS, *VERDICT)
+    if references is None:
+        # Fitting and judging need the same histograms, so those are made once and stored.
+        commonest = _commonest_words(carried.rows, rules)
+        measured = materialize(_measured(carried.rows, commonest.values()), "histograms")
+        references = _references(measured, commonest)
+    else:
+        measured = _measured(carried.rows, [reference.words for reference in references])
+    return carried.restore(_with_verdict(measured, references, rules), *COUNTS, *VERDICT)
 
 
 def keep_good_documents(
@@ -106,9 +113,12 @@ def keep_good_documents(
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged."""
+    """The rows that `judge_quality` keeps, unchanged. Fitting reads them once more, rather than store their texts."""
+    if references is None:
+        references = fit_references(docs, rules, text_column, lang_column)
     carried = _carried(docs, text_column, lang_column)
-    return carried.restore(_judged(carried.rows, references, rules).where("kept"))
+    measured = _measured(carried.rows, [reference.words for reference in references])
+    return carried.restore(_with_verdict(measured, references, rules).where("kept"))
 
 
 def _carried(docs: DataFrame, text_column: str, lang_column: str) -> Carried:
@@ -176,15 +186,6 @@ def _word_shares(words: Column) -> Column:
     return F.transform(F.array_append(counts, others), lambda count: count / F.col("n_words"))
 
 
-def _judged(texts: DataFrame, references: Sequence[Reference] | None, rules: QualityRules) -> DataFrame:
-    if references is None:
-        # Fitting and judging need the same histograms, so those are made once and stored.
-        commonest = _commonest_words(texts, rules)
-        rows = materialize(_measured(texts, commonest.values()), "histograms")
-        return _with_verdict(rows, _references(rows, commonest), rules)
-    return _with_verdict(_measured(texts, [reference.words for reference in references]), references, rules)
-
-
 def _with_verdict(rows: DataFrame, references: Sequence[Reference], rules: QualityRules) -> DataFrame:
     n_words, n_chars = F.col("n_words"), F.col("n_chars")
     has_reference = F.coalesce(F.col("lang").isin([reference.lang for reference in references]), F.lit(True))
