@@ -11,6 +11,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 SPACE = ord(" ")
+WHITE_SPACE = b" \t\n\v\f\r"
 
 # The golden ratio as a 64-bit fraction, the usual multiplier of multiplicative hashing.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)

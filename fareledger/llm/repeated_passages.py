@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from fareledger.llm.batches import bounds_of, enumerate_items, flat_bytes, slices_of
 from fareledger.llm.collection_bwt import build_index
 from fareledger.llm.files import new_folder, working_files
-from fareledger.llm.frames import Carried, Columns, hashed_group, map_batches, map_groups, utf8, with_fields
+from fareledger.llm.frames import Carried, Columns, computed_once, hashed_group, map_batches, map_groups, per_text, utf8
 from fareledger.llm.segments import cut_segments
 from fareledger.llm.spans import SPANS_TYPE, merged_spans
+from fareledger.llm.word_codes import CODE_BYTES, text_ranges, word_codes
 from fareledger.operators.frames import union_all
 from fareledger.operators.joins import salted_join
 from fareledger.scratch import materialize, materialized, temporary_folder
@@ -40,6 +41,7 @@ COLLECTION_BYTES = 1 << 19
 _SYMBOL_BYTES = 16
 
 _VARIANT = ["anchor", "digest"]
+_RANGE_KINDS = ("ranges", "code_ranges")
 
 # Every step's result is stored, so its shuffle files can go as soon as it ends.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -58,7 +60,7 @@ def find_repeated_passages(
     rows are copies of each other, and ids play no part. No rows give no rows. Input columns named like results
     are replaced. `collection_bytes` bounds a task's memory, at about 200 times that, and changes no result.
     """
-    carried, rows = _cut(docs, text_column, min_bytes, collection_bytes, whole_characters=False)
+    carried, rows = _cut(docs, text_column, min_bytes, None, collection_bytes, whole_characters=False)
     return carried.restore(rows.withColumn("kept_bytes", F.coalesce("rest", "content")), "repeated_spans", "kept_bytes")
 
 
@@ -68,13 +70,18 @@ def remove_repeated_passages(
     min_bytes: int = MIN_BYTES,
     collection_bytes: int = COLLECTION_BYTES,
     length_column: str | None = None,
+    min_words: int | None = None,
 ) -> DataFrame:
     """The rows with the spans of `find_repeated_passages` cut out, and a cut text's new length in `length_column`.
 
+    With `min_words`, every run of that many words that also starts anywhere else is cut too, however few bytes it
+    has. Those are found by a second search, over the texts' `word_codes`, so white space and the case of A-Z may
+    differ. Both rules judge the input, not what the other leaves.
+
     A character that a cut divides goes entirely, and so does a row that has nothing left. A text without repeats
     stays as it is, even if that is null or empty.
     """
-    carried, rows = _cut(docs, text_column, min_bytes, collection_bytes, whole_characters=True)
+    carried, rows = _cut(docs, text_column, min_bytes, min_words, collection_bytes, whole_characters=True)
     rest = F.col("rest").cast("string")
     updates = {text_column: rest, **({length_column: F.length(rest)} if length_column else {})}
     updated = {carried.name_of(name): F.coalesce(value, carried.name_of(name)) for name, value in updates.items()}
@@ -82,38 +89,67 @@ def remove_repeated_passages(
 
 
 def _cut(
-    docs: DataFrame, text_column: str, window: int, collection_bytes: int, whole_characters: bool
+    docs: DataFrame,
+    text_column: str,
+    min_bytes: int,
+    min_words: int | None,
+    collection_bytes: int,
+    whole_characters: bool,
 ) -> tuple[Carried, DataFrame]:
-    """The rows with their `content`, its `repeated_spans` and, if there are any, the `rest` of it."""
-    texts = docs.select(utf8(text_column).alias("content"), F.lit(1).cast("long").alias("copies"))
-    with default_settings(docs.sparkSession, _PROMPT_CLEANUP):
-        ranges = _repeated_ranges(texts, window, max(1, 2 * window // 5), collection_bytes)
-    spans = ranges.distinct().groupBy("source").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    """The rows with their `content`, its `repeated_spans` and, if anything is cut, the `rest` of it."""
+    ranges = _ranges_to_cut(docs.select(utf8(text_column).alias("content")), min_bytes, min_words, collection_bytes)
+    lists = [F.collect_list(name).alias(name) for name in _RANGE_KINDS]
+    spans = ranges.distinct().groupBy("source").agg(*lists)
 
     carried = Carried(docs)
     content = utf8(carried.name_of(text_column))
     # Short texts have no spans. Their key is one that matches nothing and that spreads them, however alike they are.
-    source = F.when(F.length(content) >= window, _source(content)).otherwise(utf8(F.hex(F.spark_partition_id())))
-    copied_texts = ranges.where(F.col("start") == 0)
+    shortest = min(min_bytes, 2 * min_words - 1) if min_words else min_bytes
+    source = F.when(F.length(content) >= shortest, _source(content)).otherwise(utf8(F.hex(F.spark_partition_id())))
+    # A text of `min_bytes` that has copies repeats from its start. Copies of a shorter one show only in the rows.
+    copied_texts = ranges.where(F.col("ranges.start") == 0) if shortest == min_bytes else None
     rows = salted_join(carried.rows.withColumn("source", source), spans, ["source"], "left", copied_texts, spread_by=())
-    rows = rows.withColumns(
-        {"content": content, "repeated_spans": merged_spans(F.coalesce("ranges", F.array().cast(SPANS_TYPE)))}
-    )
+    in_bytes, in_codes = (merged_spans(F.coalesce(name, F.array().cast(SPANS_TYPE))) for name in _RANGE_KINDS)
+    rows = rows.withColumns({"content": content, "repeated_spans": in_bytes, "code_spans": in_codes})
 
-    def rest(contents: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(contents.to_pylist(), spans.to_pylist())
-        return pa.array([content and _without(content, cuts, whole_characters) for content, cuts in pairs], pa.binary())
+    def rest(contents: pa.Array, spans: pa.Array, code_spans: pa.Array) -> pa.Array:
+        texts = zip(contents.to_pylist(), _pairs(spans), _pairs(code_spans))
+        cut = (text and _without(text, own + text_ranges(text, coded), whole_characters) for text, own, coded in texts)
+        return pa.array(cut, pa.binary())
 
     touched = F.when(F.isnotnull("ranges"), F.col("content"))
-    return carried, with_fields(rows, F.struct(F.arrow_udf(rest, "binary")(touched, "repeated_spans").alias("rest")))
+    return carried, computed_once(rows, rest=F.arrow_udf(rest, "binary")(touched, "repeated_spans", "code_spans"))
+
+
+def _pairs(spans: pa.Array) -> list[list[tuple[int, int]]]:
+    return [[(span["start"], span["end"]) for span in own] for own in spans.to_pylist()]
 
 
-def _without(content: bytes, spans: list[dict[str, int]], whole_characters: bool) -> bytes:
-    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(content)]
-    pieces = (content[start:end] for start, end in zip(starts, ends))
+def _without(content: bytes, cuts: list[tuple[int, int]], whole_characters: bool) -> bytes:
+    """With their starts and their ends each sorted on their own, cuts that overlap leave nothing between them."""
+    starts, ends = map(sorted, zip((0, 0), *cuts, (len(content), len(content))))
+    pieces = (content[end:start] for end, start in zip(ends, starts[1:]))
     return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
 
 
+def _ranges_to_cut(texts: DataFrame, min_bytes: int, min_words: int | None, collection_bytes: int) -> DataFrame:
+    """Rows with a text's `source` and one repeat: in `ranges` of its bytes, or in `code_ranges` of its word codes."""
+
+    def search(spelled: DataFrame, window: int) -> DataFrame:
+        found = _repeated_ranges(spelled, window, max(1, 2 * window // 5), collection_bytes)
+        return found.select("source", F.struct("start", "end").alias("ranges"))
+
+    texts = texts.withColumns({"source": _source("content"), "copies": F.lit(1).cast("long")})
+    with default_settings(texts.sparkSession, _PROMPT_CLEANUP):
+        in_bytes = search(texts, min_bytes)
+        in_codes = in_bytes.limit(0)
+        if min_words:
+            coded = per_text(texts, "content", lambda contents: {"codes": word_codes(contents)}, "codes binary")
+            with materialized(coded.select("source", "copies", F.col("codes").alias("content")), "codes") as stored:
+                in_codes = search(stored, min_words * CODE_BYTES)
+    return union_all([in_bytes, in_codes.withColumnRenamed("ranges", "code_ranges")])
+
+
 def _source(content: Column | str) -> Column:
     """What identifies a text: 128 bits of its SHA-256."""
     return F.substring(F.unhex(F.sha2(content, 256)), 1, 16)
@@ -127,7 +163,7 @@ def _repeated_ranges(texts: DataFrame, window: int, gram: int, collection_bytes:
     ends at the latest when the gram is the whole window, because an anchor then has one distinct segment.
     """
     spark = texts.sparkSession
-    texts = texts.where(F.length("content") >= window).withColumn("source", _source("content"))
+    texts = texts.where(F.length("content") >= window)
     with (
         _shared_segments(texts, window, gram) as shared,
         materialized(_variants(shared.where("varied"), texts), "variants") as variants,
@@ -141,8 +177,8 @@ def _repeated_ranges(texts: DataFrame, window: int, gram: int, collection_bytes:
             marked = salted_join(variants, crowded, ["anchor"], "left", spread_by=["digest"])
             variants, heavy = marked.where(F.isnull("size")), materialize(marked.where(F.isnotnull("size")), "crowded")
             longer_gram = window - (window - gram) // 6
-            finer = _repeated_ranges(heavy.select("content", "copies"), window, longer_gram, collection_bytes)
-            owners = heavy.select(*_VARIANT, _source("content").alias("source"))
+            owners = heavy.withColumn("source", _source("content"))
+            finer = _repeated_ranges(owners.select(texts.columns), window, longer_gram, collection_bytes)
             repeats.append(finer.join(owners, "source").select(*_VARIANT, "start", "end"))
 
         collection = hashed_group(total or 0, collection_bytes, "anchor").alias("collection")

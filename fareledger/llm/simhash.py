@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fareledger.llm.batches import Words
+from fareledger.llm.batches import WHITE_SPACE, Words
 from fareledger.llm.covering_lsh import BUCKET_LIMIT, spanning_links
 from fareledger.llm.frames import Carried, Columns, per_text, utf8
 from fareledger.operators.components import connected_components
@@ -26,7 +26,6 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
-_WHITE_SPACE = b" \t\n\v\f\r"
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -80,7 +79,7 @@ def drop_near_duplicates(
 
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Columns:
     """Each text's SimHash as a signed `value`."""
-    text, shingles = Words(texts, _WHITE_SPACE).windows(shingle_words)
+    text, shingles = Words(texts, WHITE_SPACE).windows(shingle_words)
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(text))
     n_shingles = np.bincount(text, minlength=len(texts))
 

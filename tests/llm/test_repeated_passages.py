@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 from os.path import commonprefix
@@ -34,6 +35,19 @@ def brute_force(texts, window):
         yield [{"start": run[0], "end": run[-1] + 1} for run in runs], np.frombuffer(data, np.uint8)[~removed].tobytes()
 
 
+def brute_force_removal(texts, min_bytes, min_words):
+    """What is left of each text, from a count of all windows of bytes and of all windows of words."""
+    contents = [text.encode() for text in texts]
+    words = [list(re.finditer(rb"\S+", data.lower())) for data in contents]
+    runs = [[own[first : first + min_words] for first in range(len(own) - min_words + 1)] for own in words]
+    counts = Counter(tuple(word[0] for word in run) for own in runs for run in own)
+    for data, own, (spans, _) in zip(contents, runs, brute_force(texts, min_bytes)):
+        cuts = [range(span["start"], span["end"]) for span in spans]
+        cuts += [range(run[0].start(), run[-1].end()) for run in own if counts[tuple(word[0] for word in run)] > 1]
+        removed = set().union(*cuts)
+        yield bytes(byte for place, byte in enumerate(data) if place not in removed).decode(errors="ignore")
+
+
 def flat(strings):
     return np.frombuffer(b"".join(strings), np.uint8), bounds_of([len(each) for each in strings])
 
@@ -98,5 +112,21 @@ def test_removal_keeps_whole_characters_and_other_columns(spark):
     assert rows_of(cleaned, "doc_id", "text") == [(0, "start  end"), (2, None), (3, ""), (4, prose(2))]
 
 
+def test_runs_of_words_are_cut_however_few_bytes_they_have(spark):
+    def short_words(stem, count):
+        return " ".join(f"{stem}{number}" for number in range(count))
+
+    enough, too_few, long_words = short_words("é", 51), short_words("b", 50), short_words("c" * 30, 20)
+    wrapped, own, letters = short_words("d", 60), short_words("e", 51), " ".join(prose("letters").replace(" ", "")[:51])
+    texts = [f"one {enough} two", f"three\n{enough}\nfour", f"five {too_few} six", f"seven {too_few} eight"]
+    texts += [f"1 {wrapped} 2", "3 " + wrapped.upper().replace(" ", " \n") + " 4", f"5 {own} 6 {own} 7"]
+    texts += [f"8 {long_words} {enough} 9", f"10 {long_words} 11", f"{letters} 12", f"13 {letters}"]
+    texts += [prose("clean", 5000), *[short_words("f", 40)] * 30]
+    cleaned = remove_repeated_passages(documents(spark, [*texts, None, "", " " * 200, enough]), min_words=51)
+    found = [row["text"] for row in records(cleaned, "doc_id")]
+    assert found == [*brute_force_removal(texts, 400, 51), None, "", " " * 200]
+    assert found[:7] == ["one  two", "three\n\nfour", *texts[2:4], "1  2", "3  4", "5  6  7"]
+
+
 def test_no_rows(spark, no_rows_dir):
     assert repeated_passage_report(spark, no_rows_dir).isEmpty()
