@@ -22,6 +22,9 @@ from fareledger.scratch import release_scratch
 from fareledger.session import create_session
 from fareledger.sources.store import TableStore
 
+# Fifty words of prose are mostly under 400 bytes, so the byte rule alone would leave such passages in.
+PASSAGE_WORDS = 51
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or unlike any language.
@@ -41,12 +44,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of the passages that still repeat, and count the characters anew.
+    """Cut out every occurrence of the passages that still repeat, if they have 400 bytes or over 50 words.
 
-    Null and empty texts stay as they are. A document that has nothing left goes, as do all copies of a repeated row
-    of 400 bytes or more. Ids play no part.
+    The characters of a cut text are counted anew. Null and empty texts stay as they are. A document that has nothing
+    left goes, as do all copies of a repeated row that is such a passage. Ids play no part.
     """
-    return remove_repeated_passages(docs, length_column="n_chars")
+    return remove_repeated_passages(docs, length_column="n_chars", min_words=PASSAGE_WORDS)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
