@@ -4,7 +4,7 @@ import corpus_pipeline
 from fareledger.llm.queries import read_table
 from fareledger.scratch import materialize
 from tests.datasets import rows_of, values_of
-from tests.llm.corpus import prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import documents, prose, with_clashing_columns, write_corpus
 
 
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -48,6 +48,14 @@ def test_a_stage_on_odd_rows_that_no_earlier_stage_has_cleaned(spark, odd_dir, s
     assert {prose("long", 60_000), prose("no id"), prose("same id")} <= set(texts)
 
 
+@pytest.mark.parametrize(("n_words", "is_cut"), [(50, False), (51, True)])
+def test_a_shared_passage_under_400_bytes_is_cut_from_51_words_on(spark, n_words, is_cut):
+    passage = " ".join(f"w{number}" for number in range(n_words))
+    kept = corpus_pipeline.passage_dedup(spark, documents(spark, [f"a {passage} b", f"c {passage} d"]), "")
+    left = "" if is_cut else passage
+    assert values_of(kept, "text") == [f"a {left} b", f"c {left} d"]
+
+
 def test_no_rows_and_that_a_second_run_repeats_no_stage(spark, no_rows_dir, tmp_path):
     for _ in range(2):
         assert corpus_pipeline.run(spark, no_rows_dir, str(tmp_path)).isEmpty()
