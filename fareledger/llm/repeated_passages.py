@@ -5,9 +5,9 @@ are cut into short segments, such that equal windows always lie in segments with
 are dealt to collections of bounded size. Each task builds its collections' suffix and common-prefix arrays column
 by column. Two neighbouring suffixes that share a whole window mark a repeat.
 
-Segments are counted by hash before any of their bytes move. An anchor that occurs once can't hold a repeat, and
-identical segments are indexed as one string with a number of copies. An anchor that has nothing but copies of one
-segment leaves nothing to compare.
+Segments are counted by hash before any of their bytes move. An anchor that occurs once can't hold a repeat, and two
+copies of a segment show all that a million would, so no more than two enter a collection. Every range that is cut
+comes from the common prefixes of an index.
 """
 
 from __future__ import annotations
@@ -166,10 +166,10 @@ def _repeated_ranges(texts: DataFrame, window: int, gram: int, collection_bytes:
     texts = texts.where(F.length("content") >= window)
     with (
         _shared_segments(texts, window, gram) as shared,
-        materialized(_variants(shared.where("varied"), texts), "variants") as variants,
+        materialized(_variants(shared, texts), "variants") as variants,
         temporary_folder(spark, "columns") as work_dir,
     ):
-        sizes = variants.groupBy("anchor").agg(F.sum("length").alias("size"))
+        sizes = variants.groupBy("anchor").agg(F.sum(F.col("length") * F.col("copies")).alias("size"))
         total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
         repeats = []
         if gram < window and (largest or 0) > collection_bytes:
@@ -187,15 +187,14 @@ def _repeated_ranges(texts: DataFrame, window: int, gram: int, collection_bytes:
         found = map_groups(collections, "collection", search, "anchor long, digest long, start long, end long")
         repeats.append(materialize(found, "segment-repeats"))
 
-        within = salted_join(shared.where("varied"), union_all(repeats), _VARIANT, "inner")
-        whole = shared.where(~F.col("varied")).withColumns({"start": F.lit(0), "end": F.col("length")})
+        placed = salted_join(shared, union_all(repeats), _VARIANT, "inner")
         edges = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-        return materialize(union_all([within, whole]).select("source", *edges), "repeats")
+        return materialize(placed.select("source", *edges), "repeats")
 
 
 @contextmanager
 def _shared_segments(texts: DataFrame, window: int, gram: int) -> Iterator[DataFrame]:
-    """The segments whose anchor occurs more than once, and whether it is `varied`: whether those segments differ."""
+    """The segments that may hold a repeat: their anchor occurs more than once, or they are periodic."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in (batch[part] for batch in batches for part in slices_of(batch["content"])):
@@ -205,17 +204,16 @@ def _shared_segments(texts: DataFrame, window: int, gram: int) -> Iterator[DataF
     schema = "source binary, offset int, length int, anchor long, digest long, periodic boolean, copies long"
     with ExitStack() as stored:
         with materialized(map_batches(texts, cut, schema), "segments") as segments:
-            copies, differ = F.sum("copies"), F.min("digest") != F.max("digest")
-            varied = F.when(differ, True).when(copies > 1, False).when(F.bool_or("periodic"), True)
-            anchors = segments.groupBy("anchor").agg(varied.alias("varied")).where(F.isnotnull("varied"))
+            may_repeat = ((F.sum("copies") > 1) | F.bool_or("periodic")).alias("may_repeat")
+            anchors = segments.groupBy("anchor").agg(may_repeat).where("may_repeat").select("anchor")
             shared = stored.enter_context(materialized(salted_join(segments, anchors, ["anchor"], "inner"), "shared"))
         yield shared
 
 
 def _variants(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct segment with its number of `copies` and its `content`, which one of its texts supplies."""
+    """Each distinct segment with the `copies` to index, one or two, and its `content`, from one of its texts."""
     place = F.min(F.struct("source", "offset", "length")).alias("place")
-    wanted = segments.groupBy(_VARIANT).agg(F.sum("copies").alias("copies"), place)
+    wanted = segments.groupBy(_VARIANT).agg(F.least(F.sum("copies"), F.lit(2)).alias("copies"), place)
     suppliers = texts.select("source", "content").dropDuplicates(["source"])
     content = F.substring("content", F.col("place.offset") + 1, F.col("place.length")).alias("content")
     supplied = suppliers.join(wanted, F.col("source") == F.col("place.source"))
@@ -223,12 +221,13 @@ def _variants(segments: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _search_collection(segments: pa.Table, window: int, work_dir: str) -> Columns:
-    """The maximal runs of repeated windows in each of these distinct segments.
+    """The maximal runs of repeated windows in each of these distinct segments. Second copies are indexed last.
 
     A symbol stands for `width` bytes. Each segment is read from each of its first `width` offsets as a string of its
     own, so that a suffix starts at every byte, and a window is a whole number of symbols.
     """
-    data, bounds = flat_bytes(segments["content"].combine_chunks())
+    contents = segments["content"].combine_chunks()
+    data, bounds = flat_bytes(pa.concat_arrays([contents, contents.filter(segments["copies"].to_numpy() > 1)]))
     width = max(divisor for divisor in range(1, _SYMBOL_BYTES + 1) if window % divisor == 0)
     n_windows = np.diff(bounds) - window + 1
     owners, phases = enumerate_items(np.minimum(n_windows, width))
@@ -243,8 +242,8 @@ def _search_collection(segments: pa.Table, window: int, work_dir: str) -> Column
     is_repeated = np.zeros(len(data), bool)
     twins = np.flatnonzero(index.common >= window // width)
     is_repeated[offsets[index.starts[np.append(twins - 1, twins)]]] = True
-    segment, start = enumerate_items(n_windows)
-    found = is_repeated[bounds[segment] + start] | (segments["copies"].to_numpy() > 1)[segment]
+    segment, start = enumerate_items(n_windows[: len(segments)])
+    found = is_repeated[bounds[segment] + start]
     segment, start = segment[found], start[found]
     opens_run = (np.diff(segment, prepend=-1) != 0) | (np.diff(start, prepend=0) != 1)
     return {
