@@ -37,8 +37,8 @@ from fareledger.session import default_settings
 MIN_BYTES = 400
 COLLECTION_BYTES = 1 << 19
 
-# The most bytes that one symbol of the index stands for. Wider symbols mean fewer rounds.
-_SYMBOL_BYTES = 16
+# The most bytes that one symbol of the index stands for. Wider symbols mean fewer rounds, but more memory.
+_SYMBOL_BYTES = 80
 
 _VARIANT = ["anchor", "digest"]
 _RANGE_KINDS = ("ranges", "code_ranges")
@@ -58,7 +58,7 @@ def find_repeated_passages(
 
     A null text counts as empty, and one shorter than `min_bytes` has no spans. Long texts count whole. Repeated
     rows are copies of each other, and ids play no part. No rows give no rows. Input columns named like results
-    are replaced. `collection_bytes` bounds a task's memory, at about 200 times that, and changes no result.
+    are replaced. `collection_bytes` bounds a task's memory, at about 300 times that, and changes no result.
     """
     carried, rows = _cut(docs, text_column, min_bytes, None, collection_bytes, whole_characters=False)
     return carried.restore(rows.withColumn("kept_bytes", F.coalesce("rest", "content")), "repeated_spans", "kept_bytes")
