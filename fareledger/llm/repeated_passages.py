@@ -109,8 +109,9 @@ def _cut(
     # A text of `min_bytes` that has copies repeats from its start. Copies of a shorter one show only in the rows.
     copied_texts = ranges.where(F.col("ranges.start") == 0) if shortest == min_bytes else None
     rows = salted_join(carried.rows.withColumn("source", source), spans, ["source"], "left", copied_texts, spread_by=())
-    in_bytes, in_codes = (merged_spans(F.coalesce(name, F.array().cast(SPANS_TYPE))) for name in _RANGE_KINDS)
-    rows = rows.withColumns({"content": content, "repeated_spans": in_bytes, "code_spans": in_codes})
+    in_bytes, in_codes = (F.coalesce(name, F.array().cast(SPANS_TYPE)) for name in _RANGE_KINDS)
+    # Ranges of codes aren't merged: the white space between two that only touch is part of neither repeat.
+    rows = rows.withColumns({"content": content, "repeated_spans": merged_spans(in_bytes), "code_spans": in_codes})
 
     def rest(contents: pa.Array, spans: pa.Array, code_spans: pa.Array) -> pa.Array:
         texts = zip(contents.to_pylist(), _pairs(spans), _pairs(code_spans))
