@@ -37,8 +37,10 @@ class PhraseSearch:
         for part in slices_of(listed):
             blocks = _Blocks(Words(listed[part], b" "))
             ends = blocks.words.bounds[1:]
-            for shift in reversed(range(longest_shift)):
-                self._shifts[blocks.hashes(ends - shift, self._block) >> self._unused_bits] = shift
+            for shift in range(longest_shift):
+                # Phrases of any slice can share a slot, and only the least of their shifts passes none of them.
+                slots = blocks.hashes(ends - shift, self._block) >> self._unused_bits
+                self._shifts[slots] = np.minimum(self._shifts[slots], shift)
             keys.append(self._bucket_keys(blocks, ends))
         entries = sorted(zip(np.concatenate(keys).tolist(), phrases))
         self._keys = np.array([key for key, _ in entries], np.uint64)

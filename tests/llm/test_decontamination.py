@@ -1,8 +1,10 @@
+import random
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fareledger.llm.batches import Words
+from fareledger.llm.batches import SLICE_ROWS, Words
 from fareledger.llm.decontamination import RESULTS, drop_contaminated, find_contamination
 from fareledger.llm.queries import benchmark_contamination, read_table
 from fareledger.llm.wu_manber import PhraseSearch
@@ -24,6 +26,16 @@ def test_the_search_finds_every_occurrence(texts, length, data):
     assert list(found) == [window for window in windows if window[2] in phrases]
 
 
+def test_overlapping_phrases_from_many_slices_are_all_found():
+    texts = [prose(number, 100).lower().encode().split() for number in range(100)]
+    windows = [(n, at, b" ".join(text[at : at + 13])) for n, text in enumerate(texts) for at in range(len(text) - 12)]
+    phrases = {phrase for n, _, phrase in windows if n % 10}
+    assert len(phrases) > 3 * SLICE_ROWS
+    search = PhraseSearch(random.Random(1).sample(sorted(phrases), len(phrases)), 13)
+    found = search.occurrences(Words(pa.array(map(b" ".join, texts), pa.binary()), b" "))
+    assert list(found) == [window for window in windows if window[2] in phrases]
+
+
 def test_odd_rows_match_sql_without_a_shuffle(spark, odd_dir):
     found = benchmark_contamination(spark, odd_dir)
     assert_matches_sql(found, sql_for("benchmark_contamination"), odd_dir)
