@@ -39,7 +39,7 @@ _REFERENCE_TYPE = "struct<lang string, class_shares array<double>, words array<s
 class QualityRules:
     """The limits that a document must keep. A histogram is judged only if the text reaches that histogram's guard.
 
-    The last three settings shape the references and bound their size. Beyond `max_languages`, the smallest get none.
+    The last two settings shape the references: how many words each has, and how many documents a language needs.
     """
 
     min_words: int = 10
@@ -50,7 +50,6 @@ class QualityRules:
     max_word_distance: float = 0.22
     common_words: int = 24
     min_reference_documents: int = 10
-    max_languages: int = 256
 
 
 @dataclass(frozen=True)
@@ -90,9 +89,10 @@ def judge_quality(
     their histogram of character classes, or of common words, is too far from the nearest reference's. Each limit
     is widened by the distance that chance alone gives a text of that length. `reason` names the first rule broken.
 
-    A distance is null, and rejects nothing, below its length guard or if the document names a language that has
-    no reference. A null text counts as empty; long texts count whole. Repeated rows are judged alike, ties go to
-    the first language by name, and no rows give no rows. Input columns named like results are replaced.
+    The language that a document names plays no part in its verdict, so text in a language without a reference must
+    resemble one that has. A distance is null, and rejects nothing, below its length guard or if there is no reference
+    at all. A null text counts as empty; long texts count whole. Repeated rows are judged alike, ties go to the first
+    language by name, and no rows give no rows. Input columns named like results are replaced.
     """
     carried = _carried(docs, text_column, lang_column)
     carried.drop(text_column)
@@ -128,7 +128,7 @@ def _carried(docs: DataFrame, text_column: str, lang_column: str) -> Carried:
 def _commonest_words(texts: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
     """Each language's most frequent words, from exact counts. Every task keeps only its own top before they meet."""
     sizes = texts.dropna(subset="lang").groupBy("lang").count().where(F.col("count") >= rules.min_reference_documents)
-    commonest = {row.lang: [] for row in sizes.orderBy(F.desc("count"), "lang").take(rules.max_languages)}
+    commonest = {row.lang: [] for row in sorted(sizes.collect())}
 
     words = texts.where(F.col("lang").isin(*commonest)).select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     counts = words.where(F.octet_length("word") <= _LONGEST_COMMON_WORD).groupBy("lang", "word").count()
@@ -188,9 +188,8 @@ def _word_shares(words: Column) -> Column:
 
 def _with_verdict(rows: DataFrame, references: Sequence[Reference], rules: QualityRules) -> DataFrame:
     n_words, n_chars = F.col("n_words"), F.col("n_chars")
-    has_reference = F.coalesce(F.col("lang").isin([reference.lang for reference in references]), F.lit(True))
     distances = F.transform(constant(list(map(asdict, references)), f"array<{_REFERENCE_TYPE}>"), _distances)
-    rows = computed_once(rows, distances=F.when(has_reference & (n_words > 0), distances))
+    rows = computed_once(rows, distances=F.when(n_words > 0, distances))
     nearest, enough_words = F.array_min("distances"), n_words >= rules.word_guard_words
     rows = rows.withColumns(
         {

@@ -75,10 +75,24 @@ def test_each_rule_and_its_guard(spark, references):
     assert [(row["reason"], row["kept"]) for row in records(judged, "doc_id")] == [(why, not why) for _, why in cases]
 
 
-def test_a_language_without_a_reference_is_not_held_to_another(spark, references):
+def test_a_language_without_a_reference_is_held_to_the_nearest(spark, references):
+    # The junk is made up for the test.
+    clean = prose(1, 300)
+    rare = " ".join(word for word in clean.split() if len(word) > 4)
+    reasons = {clean: None, clean.upper(): "odd_characters", rare: "odd_words"}
+    cases = [(text, lang) for text in reasons for lang in ("xx", None, "en")]
+    judged = records(judge_quality(table(spark, [(n, *case) for n, case in enumerate(cases)]), references), "doc_id")
+    assert [(row["reason"], row["kept"]) for row in judged] == [(reasons[text], text == clean) for text, _ in cases]
+
+
+def test_each_of_many_languages_gets_a_reference(spark):
+    langs = [f"l{number:03}" for number in range(300)]
+    fitted = fit_references(table(spark, [(n, f"{lang} word", lang) for n, lang in enumerate(langs * 10)]))
+    assert [(reference.lang, reference.words) for reference in fitted] == [(lang, [lang, "word"]) for lang in langs]
+
+
+def test_without_any_reference_there_is_no_distance(spark):
     shouted = prose(1, 300).upper()
-    judged = judge_quality(table(spark, [(0, shouted, "xx"), (1, shouted, None)]), references)
-    assert rows_of(judged, "doc_id", "kept") == [(0, True), (1, False)]
     assert rows_of(judge_quality(table(spark, [(0, shouted)])), "kept", "class_distance") == [(True, None)]
 
 
