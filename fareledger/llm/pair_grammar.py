@@ -1,7 +1,8 @@
 """Re-Pair grammar compression of token ids: Larsson and Moffat, "Off-line dictionary-based compression" (2000).
 
 Frequent pairs of neighbouring symbols are replaced by new symbols, over and over. Each round here replaces a whole
-band of the most frequent pairs at once, and where two occurrences overlap, the more frequent pair wins.
+band of the most frequent pairs at once, and where two occurrences overlap, the more frequent pair wins. The most
+frequent of all is therefore always replaced, and the rounds go on until no pair has enough uses left for a rule.
 """
 
 from __future__ import annotations
@@ -18,9 +19,6 @@ MIN_USES = 5
 # Each round admits pairs down to this fraction of the frequency that the round before asked for.
 _BAND = 1 / 8
 
-# Once all pairs with MIN_USES are admitted, a round that saves less than this share of the symbols is the last.
-_LEAST_GAIN = 0.01
-
 _SLOT_BITS = 19
 # The golden ratio as a 32-bit fraction, the usual multiplier of multiplicative hashing.
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
@@ -85,15 +83,14 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> tuple[Grammar, np.nda
         symbols = symbols.take(stays.nonzero()[0])
         rules.append(np.column_stack(np.divmod(chosen[pays], base)).astype(np.uint32))
         lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32))
-        if wanted == min_uses and len(places) < _LEAST_GAIN * before:
-            break
     symbol_type = np.min_scalar_type(len(lengths))
     return Grammar(terminals, np.concatenate(rules).astype(symbol_type), lengths), symbols.astype(symbol_type)
 
 
 def _frequent_pairs(pairs: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that occur at least `min_uses` times, and how often."""
-    ordered = np.sort(pairs)
+    """The pairs that occur at least `min_uses` times without overlapping themselves, and how often."""
+    ordered = np.delete(pairs, _every_other(pairs[1:] == pairs[:-1]) + 1)
+    ordered.sort()
     later = ordered[min_uses - 1 :]
     surplus = later[later == ordered[: len(later)]]
     firsts = np.append(len(surplus) > 0, surplus[1:] != surplus[:-1]).nonzero()[0]
@@ -115,9 +112,18 @@ def _disjoint_occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.nda
     places = (chosen.take(ranks) == pairs).nonzero()[0]
     ranks = ranks.take(places)
 
-    # In a run of one symbol all pairs have the same rank, and every other one gives way.
-    priorities = 2 * ranks + (places & 1).astype(np.int32)
-    overlaps, next_wins = np.diff(places) == 1, priorities[1:] > priorities[:-1]
-    loses = np.append(overlaps & next_wins, False) | np.append(False, overlaps & ~next_wins)
-    winners = (~loses).nonzero()[0]
+    # Down a slope of ranks, or along a run of one symbol, only every other pair gives way. If all but the highest
+    # did, a long slope would take a round for each of its pairs.
+    overlaps, next_wins = np.diff(places) == 1, ranks[1:] > ranks[:-1]
+    wins = np.ones(len(places), bool)
+    wins[_every_other(overlaps & ~next_wins) + 1] = False
+    wins[::-1][_every_other((overlaps & next_wins)[::-1]) + 1] = False
+    winners = wins.nonzero()[0]
     return places.take(winners), ranks.take(winners)
+
+
+def _every_other(flags: np.ndarray) -> np.ndarray:
+    """The first, third, fifth and so on of the places in each run of true flags."""
+    places = flags.nonzero()[0].astype(np.int32)
+    run_starts = np.maximum.accumulate(places * (np.diff(places, prepend=np.int32(-2)) > 1))
+    return places.compress((places - run_starts) & 1 == 0)

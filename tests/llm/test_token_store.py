@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fareledger.llm.pair_grammar import compress
+from fareledger.llm.pair_grammar import MIN_USES, compress
 from fareledger.llm.queries import STORE_TOKENIZER, stored_tokens
 from fareledger.llm.token_shards import Shard, encode_shard
 from fareledger.llm.token_store import read_documents, read_token_range, write_token_store
@@ -47,6 +47,29 @@ def test_rules_nest_and_record_their_lengths():
     assert len(compress(np.zeros(100_000, "<u4"))[1]) < 50
 
 
+def test_a_passage_that_is_a_small_part_of_its_shard_becomes_one_symbol():
+    passage, *others = np.split(np.random.default_rng(1).permutation(50_100).astype("<u4"), range(100, 50_000, 10_000))
+    ids = np.concatenate([part for other in others for part in (passage, other)])
+    grammar, symbols = compress(ids)
+    assert len(symbols) == 50_000 + 5 and (grammar.expand(symbols, 0, len(ids)) == ids).all()
+
+
+def test_a_passage_of_ascending_ids_gets_a_shallow_grammar():
+    grammar, symbols = compress(np.tile(np.arange(4000, dtype="<u4"), 5))
+    depths = [0] * len(grammar.terminals)
+    for left, right in grammar.rules.tolist():
+        depths.append(1 + max(depths[left], depths[right]))
+    assert len(symbols) == 5 and max(depths) < 30
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(PHRASES, st.integers(1, 8)), min_size=1))
+def test_no_pair_is_left_with_enough_uses_for_a_rule(repeats):
+    symbols = compress(np.concatenate([np.tile(phrase, times) for phrase, times in repeats]).astype("<u4"))[1]
+    text = "".join(map(chr, symbols))
+    assert all(text.count(text[at : at + 2]) < MIN_USES for at in range(len(text) - 1))
+
+
 def test_more_symbols_than_two_bytes_can_number():
     ids = np.tile(np.random.default_rng(1).permutation(70_000).astype("<u4"), 5)
     assert (shard_of(ids).ids(1000, 349_000) == ids[1000:349_000]).all()
