@@ -165,16 +165,17 @@ def mark_kept(copies: DataFrame, airlines: DataFrame) -> DataFrame:
     return prefer_home_source(copies, airlines, "carrier", "source_feed", "copy_count", "kept")
 
 
-def surviving_keys(logs: Tables, airlines: DataFrame) -> DataFrame:
+def surviving_keys(logs: Tables, airlines: DataFrame, min_copies: int = 1) -> DataFrame:
     """Just the keys of the deduplicated bookings, without reading any fare or itinerary.
 
     Deduplication needs only the newest event's carrier, and time, status and carrier lead both feeds' tie orders.
+    References that fewer than `min_copies` feeds captured are left out.
     """
     deciding = ("pnr", FEED_STATES.time, "raw_status", "carrier")
     events = {feed: snapshots(logs[feed], feed).select(*deciding) for feed in BOOKING_FEEDS}
     states = fold(FEED_STATES.from_events(events, ["pnr"]), ["pnr"], FEED_STATES.rules)
     copies = FEED_STATES.unstack(states, "source_feed", first_seen="booking_made_at", copy_count="copy_count")
-    return mark_kept(copies, airlines).where("kept").select(*BOOKING_KEY)
+    return mark_kept(copies.where(F.col("copy_count") >= min_copies), airlines).where("kept").select(*BOOKING_KEY)
 
 
 def add_departure_date(copies: DataFrame, airports: DataFrame) -> DataFrame:

@@ -120,6 +120,14 @@ class Models:
     def booking_keys(self) -> DataFrame:
         return bookings.surviving_keys(self.tables, self.tables["airlines"])
 
+    @cached_property
+    def contested_keys(self) -> DataFrame:
+        """The `booking_keys` whose reference both feeds captured. No others can be counted twice.
+
+        They are picked as the collapse yields them, so a task that regroups them holds no entry for any other.
+        """
+        return bookings.surviving_keys(self.tables, self.tables["airlines"], min_copies=2)
+
     @cached_property
     def judged_copies(self) -> DataFrame:
         return bookings.mark_kept(self.copies, self.tables["airlines"])

@@ -130,7 +130,7 @@ def check_airline_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_cross_feed_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """References that would be counted once per feed."""
-    return double_counted(Models.open(spark, data_dir).booking_keys)
+    return double_counted(Models.open(spark, data_dir).contested_keys)
 
 
 def check_fx_complete(spark: SparkSession, data_dir: str) -> DataFrame:

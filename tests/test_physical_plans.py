@@ -7,11 +7,12 @@ import pytest
 from fareledger.jobs.ingest import since_cursor
 from fareledger.learning.currency import infer_currencies
 from fareledger.plans.models import LAYERS, Models
-from fareledger.quality.suite import double_counted
+from fareledger.quality.suite import check_cross_feed_double_count, double_counted
 from fareledger.reports.variances import top_variances
-from fareledger.sources.schemas import EVENT_LOGS
+from fareledger.sources.schemas import EVENT_LOGS, GDS, LCC
 from fareledger.sources.tables import TIME_COLUMN
-from tests.datasets import rows_of
+from tests.datasets import rows_of, write_tables
+from tests.rows import LOOKUPS, gds, lcc
 
 
 @pytest.fixture
@@ -64,6 +65,21 @@ def test_orphans_and_double_counts_read_no_fare_or_itinerary(models, plan_of):
         assert "carrier" in schemas and not re.search(r"segments|fare|route|amount", schemas)
 
 
+def test_the_search_for_double_counts_holds_only_references_of_both_feeds(spark, tmp_path, configured):
+    def steps(plan):
+        return [plan, *[step for n in range(plan.children().size()) for step in steps(plan.children().apply(n))]]
+
+    logs = {
+        GDS: [gds("twice"), gds("once"), gds(None), *[gds(f"G{number}") for number in range(50)]],
+        LCC: [lcc("twice"), lcc("once", carrier="AA"), lcc(None), *[lcc(f"L{number}") for number in range(50)]],
+    }
+    configured({"spark.sql.adaptive.enabled": "false"})
+    found = check_cross_feed_double_count(spark, write_tables(tmp_path, {**LOOKUPS, **logs}))
+    assert {row.pnr for row in found.collect()} == {"twice", None}
+    hashed = [step for step in steps(found._jdf.queryExecution().executedPlan()) if step.nodeName() == "HashAggregate"]
+    assert {step.metrics().apply("numOutputRows").value() for step in hashed} == {3}
+
+
 def test_learned_tables_that_are_too_large_to_broadcast_are_joined_with_salts(models, plan_of, monkeypatch):
     expected = rows_of(infer_currencies(models.tables))
     monkeypatch.setattr("fareledger.operators.joins.BROADCAST_LIMIT_BYTES", 0)
