@@ -18,7 +18,7 @@ from fareledger.operators.frames import union_all
 from fareledger.plans.bookings import FEED_STATES, event_states, to_bookings
 from fareledger.plans.settlement import LEDGER_RULES, REPORT_COLUMNS, REPORT_KEY, ledger_entries, settle
 from fareledger.plans.staging import stage_gateway
-from fareledger.sources.schemas import EVENT_LOGS, PAYMENTS
+from fareledger.sources.schemas import EVENT_LOGS, FLIGHT_FIELDS, GDS, LCC, PAYMENTS
 from fareledger.sources.store import Revision, TableStore
 from fareledger.sources.tables import ParquetTables, Tables
 
@@ -29,7 +29,7 @@ REPORT = KeyedTable("payment_reconciliation", REPORT_KEY)
 def account_entries(logs: Tables) -> DataFrame:
     """Each raw row of the three logs as a one-event account. A payment without a reference belongs to none."""
     payments = ledger_entries(stage_gateway(logs[PAYMENTS])).where(F.isnotnull("pnr"))
-    return union_all([event_states(logs), payments])
+    return union_all([event_states({GDS: _without_itinerary(logs[GDS]), LCC: logs[LCC]}), payments])
 
 
 def reconcile_batch(revision: Revision, entries: DataFrame, lookups: Tables) -> tuple[DataFrame, DataFrame]:
@@ -54,3 +54,13 @@ def incremental_reconciliation(spark: SparkSession, data_dir: str, output_dir: s
 
     apply_months(store, tables, EVENT_LOGS, apply)
     return REPORT.read(store.begin())
+
+
+def _without_itinerary(gds_events: DataFrame) -> DataFrame:
+    """Raw GDS events with their legs blanked, so that no batch decodes, sorts, shuffles or stores those.
+
+    No column of the report comes from them, and they break a tie only between events that agree on all that it
+    uses. The low-cost feed ranks its flight before its fare, so it has to keep it.
+    """
+    types = {field.name: field.dataType for field in gds_events.schema}
+    return gds_events.withColumns({name: F.lit(None).cast(types[name]) for name in ("segments", *FLIGHT_FIELDS)})

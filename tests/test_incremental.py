@@ -1,5 +1,6 @@
 """Maintained tables equal rebuilt ones, however the events are split up and wherever a run stops."""
 
+import re
 from datetime import date
 from unittest.mock import patch
 
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from fareledger.incremental.booking_state import upsert_booking_state
 from fareledger.incremental.net_bookings import incremental_net_bookings, update_mart
-from fareledger.incremental.reconciliation import incremental_reconciliation
+from fareledger.incremental.reconciliation import account_entries, incremental_reconciliation
 from fareledger.incremental.revenue_journal import revenue_journal, unbalanced_slices
 from fareledger.plans.bookings import event_states
 from fareledger.plans.models import Models
 from fareledger.sources.schemas import GDS, LCC, PAYMENTS
 from fareledger.sources.store import Revision, TableStore
+from fareledger.sources.tables import ParquetTables
 from tests.datasets import arrow_table, frames, rows_of, write_tables
 from tests.rows import LOOKUPS, export_lines, gds, lcc, payment, rate, utc
 
@@ -96,6 +98,25 @@ def test_a_resumed_reconciliation_counts_no_payment_twice(spark, tmp_path):
     ]
 
 
+def test_accounts_read_no_gds_itinerary(spark, empty_dir, configured, capsys):
+    configured({"spark.sql.maxMetadataStringLength": "2000"})
+    account_entries(ParquetTables(spark, empty_dir)).explain()
+    schemas = " ".join(re.findall(r"ReadSchema: (.*)", capsys.readouterr().out))
+    assert "fare" in schemas and not re.search(r"segments|flight_no|origin|destination|departure_local", schemas)
+
+
+def test_tied_events_with_other_itineraries_reconcile_as_in_a_rebuild(spark, tmp_path):
+    tables = {
+        **LOOKUPS,
+        GDS: [gds("G", fare=(1, 1, "PKR"), departs="2026-06-13 09:00"), gds("G", departs="2026-06-12 09:00"), gds("G")],
+        LCC: [lcc("L", amount=7, route="ZZZ-KHI"), lcc("L", amount=9, route="AAA-KHI")],
+    }
+    data_dir = write_tables(tmp_path / "in", tables)
+    report = incremental_reconciliation(spark, data_dir).drop("last_changed_month")
+    assert rows_of(report, "booking_ref", "fare_amount_pkr") == [("G", 1000), ("L", 7)]
+    assert rows_of(report) == rows_of(Models.open(spark, data_dir).payment_reconciliation)
+
+
 def test_a_month_that_was_not_over_is_continued(spark, tmp_path):
     payments = [payment("1", "G", 400), payment("2", "G", 600, at="2026-05-20")]
     for arrived, settled in [(1, 400), (2, 1000)]:
