@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareledger.llm.decontamination import drop_contaminated
 from fareledger.llm.packing import pack_documents
 from fareledger.llm.quality import keep_good_documents
-from fareledger.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_table
+from fareledger.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, PASSAGE_WORDS, read_table
 from fareledger.llm.repeated_passages import remove_repeated_passages
 from fareledger.llm.simhash import drop_near_duplicates
 from fareledger.llm.tokens import tokenizer_file
@@ -22,9 +22,6 @@ from fareledger.scratch import release_scratch
 from fareledger.session import create_session
 from fareledger.sources.store import TableStore
 
-# Fifty words of prose are mostly under 400 bytes, so the byte rule alone would leave such passages in.
-PASSAGE_WORDS = 51
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or unlike any language.

@@ -21,6 +21,9 @@ from fareledger.llm.warc import read_archives, resolve_revisits, write_archives
 from fareledger.operators.frames import literal_rows
 from fareledger.scratch import scratch_folder
 
+# Fifty words of prose are mostly under 400 bytes, so the byte rule alone would miss such passages.
+PASSAGE_WORDS = 51
+
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
@@ -64,13 +67,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and a digest of what is left without them."""
-    return find_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    """How much of each document lies in repeated passages, and a digest of what is left without them.
+
+    Passages are removed from 400 bytes on. `n_repeated_words` counts the words in repeated passages of over 50 words,
+    however few bytes they have.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_repeated_passages(docs, min_words=PASSAGE_WORDS).select(
         "doc_id",
         F.length(utf8("text")).cast("long").alias("n_bytes"),
         total_length("repeated_spans").alias("n_removed"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        total_length("repeated_word_spans").alias("n_repeated_words"),
     )
 
 

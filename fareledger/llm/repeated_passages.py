@@ -28,7 +28,7 @@ from fareledger.llm.files import new_folder, working_files
 from fareledger.llm.frames import Carried, Columns, computed_once, hashed_group, map_batches, map_groups, per_text, utf8
 from fareledger.llm.segments import cut_segments
 from fareledger.llm.spans import SPANS_TYPE, merged_spans
-from fareledger.llm.word_codes import CODE_BYTES, text_ranges, word_codes
+from fareledger.llm.word_codes import CODE_BYTES, text_ranges, word_codes, word_ranges
 from fareledger.operators.frames import union_all
 from fareledger.operators.joins import salted_join
 from fareledger.scratch import materialize, materialized, temporary_folder
@@ -48,7 +48,11 @@ _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "t
 
 
 def find_repeated_passages(
-    docs: DataFrame, text_column: str = "text", min_bytes: int = MIN_BYTES, collection_bytes: int = COLLECTION_BYTES
+    docs: DataFrame,
+    text_column: str = "text",
+    min_bytes: int = MIN_BYTES,
+    collection_bytes: int = COLLECTION_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add to every row its `repeated_spans`, and the `kept_bytes` that are left without them.
 
@@ -56,12 +60,20 @@ def find_repeated_passages(
     any document. All occurrences count, the first and overlapping ones too; none crosses from one text to another.
     The spans are the maximal runs of such bytes, from 0 and in order. They may begin or end within a character.
 
-    A null text counts as empty, and one shorter than `min_bytes` has no spans. Long texts count whole. Repeated
+    With `min_words`, the rows also get `repeated_word_spans`: the maximal ranges of words, numbered from 0, that
+    lie in a run of that many words that also starts anywhere else, however few bytes it has. White space and the
+    case of A-Z may differ. These ranges are only reported, and change neither of the other two results.
+
+    A null text counts as empty, and one shorter than `min_bytes` has no byte spans. Long texts count whole. Repeated
     rows are copies of each other, and ids play no part. No rows give no rows. Input columns named like results
     are replaced. `collection_bytes` bounds a task's memory, at about 300 times that, and changes no result.
     """
-    carried, rows = _cut(docs, text_column, min_bytes, None, collection_bytes, whole_characters=False)
-    return carried.restore(rows.withColumn("kept_bytes", F.coalesce("rest", "content")), "repeated_spans", "kept_bytes")
+    carried, rows = _with_spans(docs, text_column, min_bytes, min_words, collection_bytes)
+    rows = _cut(rows, F.array().cast(SPANS_TYPE), whole_characters=False)
+    results = {"kept_bytes": F.coalesce("rest", "content")}
+    if min_words:
+        results["repeated_word_spans"] = word_ranges(merged_spans(F.col("code_spans")))
+    return carried.restore(rows.withColumns(results), "repeated_spans", *results)
 
 
 def remove_repeated_passages(
@@ -81,22 +93,18 @@ def remove_repeated_passages(
     A character that a cut divides goes entirely, and so does a row that has nothing left. A text without repeats
     stays as it is, even if that is null or empty.
     """
-    carried, rows = _cut(docs, text_column, min_bytes, min_words, collection_bytes, whole_characters=True)
+    carried, rows = _with_spans(docs, text_column, min_bytes, min_words, collection_bytes)
+    rows = _cut(rows, F.col("code_spans"), whole_characters=True)
     rest = F.col("rest").cast("string")
     updates = {text_column: rest, **({length_column: F.length(rest)} if length_column else {})}
     updated = {carried.name_of(name): F.coalesce(value, carried.name_of(name)) for name, value in updates.items()}
     return carried.restore(rows.where(~rest.eqNullSafe("")).withColumns(updated))
 
 
-def _cut(
-    docs: DataFrame,
-    text_column: str,
-    min_bytes: int,
-    min_words: int | None,
-    collection_bytes: int,
-    whole_characters: bool,
+def _with_spans(
+    docs: DataFrame, text_column: str, min_bytes: int, min_words: int | None, collection_bytes: int
 ) -> tuple[Carried, DataFrame]:
-    """The rows with their `content`, its `repeated_spans` and, if anything is cut, the `rest` of it."""
+    """The rows with their `content`, its `repeated_spans`, and the `code_spans` that repeat in its word codes."""
     ranges = _ranges_to_cut(docs.select(utf8(text_column).alias("content")), min_bytes, min_words, collection_bytes)
     lists = [F.collect_list(name).alias(name) for name in _RANGE_KINDS]
     spans = ranges.distinct().groupBy("source").agg(*lists)
@@ -112,6 +120,11 @@ def _cut(
     in_bytes, in_codes = (F.coalesce(name, F.array().cast(SPANS_TYPE)) for name in _RANGE_KINDS)
     # Ranges of codes aren't merged: the white space between two that only touch is part of neither repeat.
     rows = rows.withColumns({"content": content, "repeated_spans": merged_spans(in_bytes), "code_spans": in_codes})
+    return carried, rows
+
+
+def _cut(rows: DataFrame, in_codes: Column, whole_characters: bool) -> DataFrame:
+    """Add the `rest` of the `content` without its `repeated_spans` and these ranges of codes, if anything is cut."""
 
     def rest(contents: pa.Array, spans: pa.Array, code_spans: pa.Array) -> pa.Array:
         texts = zip(contents.to_pylist(), _pairs(spans), _pairs(code_spans))
@@ -119,7 +132,7 @@ def _cut(
         return pa.array(cut, pa.binary())
 
     touched = F.when(F.isnotnull("ranges"), F.col("content"))
-    return carried, computed_once(rows, rest=F.arrow_udf(rest, "binary")(touched, "repeated_spans", "code_spans"))
+    return computed_once(rows, rest=F.arrow_udf(rest, "binary")(touched, "repeated_spans", in_codes))
 
 
 def _pairs(spans: pa.Array) -> list[list[tuple[int, int]]]:
@@ -136,18 +149,18 @@ def _without(content: bytes, cuts: list[tuple[int, int]], whole_characters: bool
 def _ranges_to_cut(texts: DataFrame, min_bytes: int, min_words: int | None, collection_bytes: int) -> DataFrame:
     """Rows with a text's `source` and one repeat: in `ranges` of its bytes, or in `code_ranges` of its word codes."""
 
-    def search(spelled: DataFrame, window: int) -> DataFrame:
-        found = _repeated_ranges(spelled, window, max(1, 2 * window // 5), collection_bytes)
+    def search(spelled: DataFrame, window: int, gram: int, unit: int) -> DataFrame:
+        found = _repeated_ranges(spelled, window * unit, max(1, gram) * unit, unit, collection_bytes)
         return found.select("source", F.struct("start", "end").alias("ranges"))
 
     texts = texts.withColumns({"source": _source("content"), "copies": F.lit(1).cast("long")})
     with default_settings(texts.sparkSession, _PROMPT_CLEANUP):
-        in_bytes = search(texts, min_bytes)
+        in_bytes = search(texts, min_bytes, 2 * min_bytes // 5, unit=1)
         in_codes = in_bytes.limit(0)
         if min_words:
             coded = per_text(texts, "content", lambda contents: {"codes": word_codes(contents)}, "codes binary")
             with materialized(coded.select("source", "copies", F.col("codes").alias("content")), "codes") as stored:
-                in_codes = search(stored, min_words * CODE_BYTES)
+                in_codes = search(stored, min_words, min_words // 5, unit=CODE_BYTES)
     return union_all([in_bytes, in_codes.withColumnRenamed("ranges", "code_ranges")])
 
 
@@ -156,17 +169,19 @@ def _source(content: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(content, 256)), 1, 16)
 
 
-def _repeated_ranges(texts: DataFrame, window: int, gram: int, collection_bytes: int) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, window: int, gram: int, unit: int, collection_bytes: int) -> DataFrame:
     """A stored table of ranges (`source`, `start`, `end`) that cover just the repeated bytes of these weighted texts.
 
     An anchor with more distinct segments than a collection holds, such as the edge of a passage that a great many
     documents share, is searched as a corpus of its own with longer grams. That divides it further each time, and
     ends at the latest when the gram is the whole window, because an anchor then has one distinct segment.
+
+    Windows start every `unit` bytes, so that none begins within a word's code.
     """
     spark = texts.sparkSession
     texts = texts.where(F.length("content") >= window)
     with (
-        _shared_segments(texts, window, gram) as shared,
+        _shared_segments(texts, window, gram, unit) as shared,
         materialized(_variants(shared, texts), "variants") as variants,
         temporary_folder(spark, "columns") as work_dir,
     ):
@@ -177,13 +192,13 @@ def _repeated_ranges(texts: DataFrame, window: int, gram: int, collection_bytes:
             crowded = sizes.where(F.col("size") > collection_bytes)
             marked = salted_join(variants, crowded, ["anchor"], "left", spread_by=["digest"])
             variants, heavy = marked.where(F.isnull("size")), materialize(marked.where(F.isnotnull("size")), "crowded")
-            longer_gram = window - (window - gram) // 6
+            longer_gram = window - (window - gram) // (6 * unit) * unit
             owners = heavy.withColumn("source", _source("content"))
-            finer = _repeated_ranges(owners.select(texts.columns), window, longer_gram, collection_bytes)
+            finer = _repeated_ranges(owners.select(texts.columns), window, longer_gram, unit, collection_bytes)
             repeats.append(finer.join(owners, "source").select(*_VARIANT, "start", "end"))
 
         collection = hashed_group(total or 0, collection_bytes, "anchor").alias("collection")
-        search = partial(_search_collection, window=window, work_dir=new_folder(spark, work_dir))
+        search = partial(_search_collection, window=window, unit=unit, work_dir=new_folder(spark, work_dir))
         collections = variants.select(collection, *_VARIANT, "copies", "content")
         found = map_groups(collections, "collection", search, "anchor long, digest long, start long, end long")
         repeats.append(materialize(found, "segment-repeats"))
@@ -194,12 +209,12 @@ def _repeated_ranges(texts: DataFrame, window: int, gram: int, collection_bytes:
 
 
 @contextmanager
-def _shared_segments(texts: DataFrame, window: int, gram: int) -> Iterator[DataFrame]:
+def _shared_segments(texts: DataFrame, window: int, gram: int, unit: int) -> Iterator[DataFrame]:
     """The segments that may hold a repeat: their anchor occurs more than once, or they are periodic."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in (batch[part] for batch in batches for part in slices_of(batch["content"])):
-            found = cut_segments(*flat_bytes(rows["content"]), window, gram)
+            found = cut_segments(*flat_bytes(rows["content"]), window, gram, unit)
             yield {name: rows[name].take(found.text) for name in ("source", "copies")} | found._asdict()
 
     schema = "source binary, offset int, length int, anchor long, digest long, periodic boolean, copies long"
@@ -221,32 +236,37 @@ def _variants(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return supplied.select(*_VARIANT, "copies", "place.length", content)
 
 
-def _search_collection(segments: pa.Table, window: int, work_dir: str) -> Columns:
-    """The maximal runs of repeated windows in each of these distinct segments. Second copies are indexed last.
+def _search_collection(segments: pa.Table, window: int, unit: int, work_dir: str) -> Columns:
+    """The maximal runs of overlapping repeated windows in each of these distinct segments.
+
+    A symbol stands for `width` bytes. Each segment is read from each `unit` of its first `width` bytes as a string of
+    its own, so that a suffix starts at every unit, and a window is a whole number of symbols.
 
-    A symbol stands for `width` bytes. Each segment is read from each of its first `width` offsets as a string of its
-    own, so that a suffix starts at every byte, and a window is a whole number of symbols.
+    Second copies are indexed last. A segment's first and last windows overlap and so cover all of it, which is why
+    a second copy needs only the strings that hold those two.
     """
-    contents = segments["content"].combine_chunks()
-    data, bounds = flat_bytes(pa.concat_arrays([contents, contents.filter(segments["copies"].to_numpy() > 1)]))
-    width = max(divisor for divisor in range(1, _SYMBOL_BYTES + 1) if window % divisor == 0)
-    n_windows = np.diff(bounds) - window + 1
-    owners, phases = enumerate_items(np.minimum(n_windows, width))
-    lengths = (np.diff(bounds)[owners] - phases) // width
+    data, bounds = flat_bytes(segments["content"].combine_chunks())
+    width = max(divisor for divisor in range(unit, _SYMBOL_BYTES + 1, unit) if window % divisor == 0)
+    n_windows = (np.diff(bounds) - window) // unit + 1
+    owners, phases = enumerate_items(np.minimum(n_windows, width // unit))
+    lengths = (np.diff(bounds)[owners] - unit * phases) // width
     strings, columns = enumerate_items(lengths)
-    offsets = (bounds[owners] + phases)[strings] + width * columns
+    offsets = (bounds[owners] + unit * phases)[strings] + width * columns
     grams = pa.py_buffer(sliding_window_view(data, width)[offsets])
     symbols = pa.Array.from_buffers(pa.binary(width), len(offsets), [None, grams]).dictionary_encode().indices
+    holds_an_end = (phases == 0) | (phases == (n_windows[owners] - 1) % (width // unit))
+    has_copy = holds_an_end & (segments["copies"].to_numpy()[owners] > 1)
+    symbols, offsets = (np.append(values, values[has_copy[strings]]) for values in (symbols.to_numpy(), offsets))
     with working_files(work_dir) as files:
-        index = build_index(symbols.to_numpy(), bounds_of(lengths), files)
+        index = build_index(symbols, bounds_of(np.append(lengths, lengths[has_copy])), files)
 
     is_repeated = np.zeros(len(data), bool)
     twins = np.flatnonzero(index.common >= window // width)
     is_repeated[offsets[index.starts[np.append(twins - 1, twins)]]] = True
-    segment, start = enumerate_items(n_windows[: len(segments)])
-    found = is_repeated[bounds[segment] + start]
-    segment, start = segment[found], start[found]
-    opens_run = (np.diff(segment, prepend=-1) != 0) | (np.diff(start, prepend=0) != 1)
+    segment, place = enumerate_items(n_windows)
+    found = is_repeated[bounds[segment] + unit * place]
+    segment, start = segment[found], unit * place[found]
+    opens_run = (np.diff(segment, prepend=-1) != 0) | (np.diff(start, prepend=0) >= window)
     return {
         **{name: segments[name].to_numpy()[segment[opens_run]] for name in _VARIANT},
         "start": start[opens_run],

@@ -32,20 +32,23 @@ class Segments(NamedTuple):
     periodic: np.ndarray
 
 
-def cut_segments(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Segments:
-    """Segments of at most `2 * window - gram` bytes that hold each window of each text exactly once."""
+def cut_segments(data: np.ndarray, bounds: np.ndarray, window: int, gram: int, unit: int = 1) -> Segments:
+    """Segments of at most `2 * window - gram` bytes that hold each window of each text exactly once.
+
+    Windows and grams start every `unit` bytes. It must divide their lengths, those of the texts, and eight.
+    """
     if len(data) < window:
         return Segments(*np.zeros((5, 0), np.int64), np.zeros(0, bool))
-    changes, anchors = map(np.concatenate, zip(*_anchor_changes(data, window, gram)))
+    changes, anchors = map(np.concatenate, zip(*_anchor_changes(data, window, gram, unit)))
     firsts = np.union1d(changes, bounds[bounds < len(data)])
     texts = np.searchsorted(bounds, firsts, "right") - 1
-    ends = np.minimum(np.append(firsts[1:], len(data)), bounds[texts + 1] - window + 1)
+    ends = np.minimum(np.append(firsts[1:], len(data)), bounds[texts + 1] - window + unit)
 
     # In periodic text one anchor can last for ever, so long runs are divided.
-    most_windows = window - gram + 1
-    run, part = enumerate_items(-(-np.maximum(ends - firsts, 0) // most_windows))
-    starts = firsts[run] + part * most_windows
-    stops = np.minimum(starts + most_windows, ends[run]) + window - 1
+    longest_run = window - gram + unit
+    run, part = enumerate_items(-(-np.maximum(ends - firsts, 0) // longest_run))
+    starts = firsts[run] + part * longest_run
+    stops = np.minimum(starts + longest_run, ends[run]) + window - unit
     whole = data.tobytes()
     contents = [whole[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
     return Segments(
@@ -64,22 +67,22 @@ def _core_recurs(segment: bytes, window: int) -> bool:
     return segment.find(segment[core_start:window], core_start + 1) >= 0
 
 
-def _anchor_changes(data: np.ndarray, window: int, gram: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _anchor_changes(data: np.ndarray, window: int, gram: int, unit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The windows whose anchor differs from that of the window before, and their anchors."""
     last = None
     for first in range(0, len(data) - window + 1, _STRETCH):
-        anchors = _gram_hashes(data[first : first + _STRETCH + window - 1], gram)
-        for step in _doubling_steps(1, window - gram + 1):
+        anchors = _gram_hashes(data[first : first + _STRETCH + window - 1], gram, unit)
+        for step in _doubling_steps(1, (window - gram) // unit + 1):
             anchors = np.minimum(anchors[:-step], anchors[step:])
         changed = np.flatnonzero(np.append(anchors[0] != last, anchors[1:] != anchors[:-1]))
-        yield first + changed, anchors[changed]
+        yield first + unit * changed, anchors[changed]
         last = anchors[-1]
 
 
-def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+def _gram_hashes(data: np.ndarray, gram: int, unit: int) -> np.ndarray:
     width = min(gram, 8)
-    hashes = scramble(eight_bytes_at(data)[: len(data) - width + 1] & np.uint64(256**width - 1))
-    for step in _doubling_steps(width, gram):
+    hashes = scramble(eight_bytes_at(data)[: len(data) - width + 1 : unit] & np.uint64(256**width - 1))
+    for step in _doubling_steps(width // unit, gram // unit):
         hashes = scramble(hashes[:-step]) + hashes[step:]
     return hashes
 

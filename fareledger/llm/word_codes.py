@@ -6,6 +6,8 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from fareledger.llm.batches import WHITE_SPACE, Words, binary_array
@@ -23,6 +25,15 @@ def word_codes(texts: pa.Array) -> pa.Array:
     return binary_array(codes[distinct.indices.to_numpy()], words.bounds * CODE_BYTES).cast(pa.binary())
 
 
+def word_ranges(code_ranges: Column) -> Column:
+    """Ranges of whole codes in a text's `word_codes`, as ranges of its words, numbered from 0."""
+
+    def in_words(span: Column) -> Column:
+        return F.struct(*[(span[edge] / CODE_BYTES).cast("long").alias(edge) for edge in ("start", "end")])
+
+    return F.transform(code_ranges, in_words)
+
+
 def text_ranges(text: bytes, code_ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Where in a text the words lie whose codes are wholly inside each of these ranges of its `word_codes`."""
     if not code_ranges:

@@ -17,7 +17,7 @@ from fareledger.llm.queries import repeated_passage_report
 from fareledger.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from fareledger.llm.segments import cut_segments
 from tests.datasets import rows_of
-from tests.llm.corpus import documents, prose, records, with_clashing_columns
+from tests.llm.corpus import documents, prose, records, with_clashing_columns, write_corpus
 
 STRINGS = st.lists(st.lists(st.integers(0, 2), max_size=40).map(bytes), max_size=6)
 
@@ -48,6 +48,15 @@ def brute_force_removal(texts, min_bytes, min_words):
         yield bytes(byte for place, byte in enumerate(data) if place not in removed).decode(errors="ignore")
 
 
+def brute_force_words(texts, min_words):
+    """The numbers of each text's words that lie in a repeated run, from a count of all windows of words."""
+    words = [tuple((text or "").encode().lower().split()) for text in texts]
+    runs = [[hash(own[first : first + min_words]) for first in range(len(own) - min_words + 1)] for own in words]
+    counts = Counter(run for own in runs for run in own)
+    for own in runs:
+        yield sorted({first + word for first, run in enumerate(own) if counts[run] > 1 for word in range(min_words)})
+
+
 def flat(strings):
     return np.frombuffer(b"".join(strings), np.uint8), bounds_of([len(each) for each in strings])
 
@@ -84,9 +93,32 @@ def test_odd_rows_match_brute_force(spark, odd_dir, odd_rows):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, (spans, kept) in zip(ids, [len((t or "").encode()) for t in texts], brute_force(texts, 400))
     ]
+    expected = [(*row, len(words)) for row, words in zip(expected, brute_force_words(texts, 51))]
     assert Counter(rows_of(repeated_passage_report(spark, odd_dir))) == Counter(expected)
 
 
+def test_the_report_counts_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    enough, too_few = (" ".join(f"{stem}{number}" for number in range(count)) for stem, count in (("a", 51), ("b", 50)))
+    texts = [f"one {enough} two", enough.upper().replace(" ", "\n"), f"three {too_few}", f"{too_few} four"]
+    texts += [prose("clean", 2000), None]
+    report = repeated_passage_report(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
+    assert [tuple(row.values()) for row in records(report, "doc_id")] == [
+        (doc_id, len(data), 0, 0, hashlib.sha256(data).hexdigest(), 51 if doc_id < 2 else 0)
+        for doc_id, data in enumerate((text or "").encode() for text in texts)
+    ]
+
+
+def test_word_spans_of_a_passage_in_many_texts_leave_the_byte_results_alone(spark):
+    common = prose("common", 30)
+    texts = [f"{prose(seed, seed % 20)} {common} {prose(-seed - 100, seed % 7)}" for seed in range(60)]
+    texts += ["z " * 21, "y " * 22, "x w " * 40, f"{prose('long', 20_000)} {common}", *[prose("copy")] * 3, None, ""]
+    found = records(find_repeated_passages(documents(spark, texts), collection_bytes=4000, min_words=21), "doc_id")
+    spans = [[(span["start"], span["end"]) for span in row["repeated_word_spans"]] for row in found]
+    assert [[word for span in own for word in range(*span)] for own in spans] == list(brute_force_words(texts, 21))
+    assert all(end < start for own in spans for (_, end), (start, _) in pairwise(own))
+    assert [(row["repeated_spans"], row["kept_bytes"]) for row in found] == list(brute_force(texts, 400))
+
+
 @pytest.mark.parametrize(("window", "collection_bytes"), [(400, 1 << 19), (48, 600), (13, 1 << 19)])
 def test_limits_overlaps_and_a_passage_in_many_texts(spark, window, collection_bytes):
     chance = random.Random(window)
