@@ -3,6 +3,10 @@
 Frequent pairs of neighbouring symbols are replaced by new symbols, over and over. Each round here replaces a whole
 band of the most frequent pairs at once, and where two occurrences overlap, the more frequent pair wins. The most
 frequent of all is therefore always replaced, and the rounds go on until no pair has enough uses left for a rule.
+
+A round counts exactly only where it may find something. At first, counts by hash rule out the pairs below the band.
+Once the band holds all frequent pairs, it is enough to look where the round before found one, and beside its new
+symbols, because no other pair can gain uses.
 """
 
 from __future__ import annotations
@@ -61,57 +65,99 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> tuple[Grammar, np.nda
     symbols = (is_used.cumsum() - 1).astype(np.uint32).take(ids)
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(len(terminals), np.uint32)
 
-    wanted = len(symbols)
+    wanted, live = len(symbols), None
     while len(symbols) > min_uses:
         base, before = len(lengths), len(symbols)
-        pairs = np.multiply(symbols[:-1], base, dtype=np.uint32 if base < 1 << 16 else np.uint64)
-        pairs += symbols[1:]
-        frequent, counts = _frequent_pairs(pairs, min_uses)
+        if live is None:
+            live = _crowded_places(symbols, base, wanted, min_uses)
+        pairs = _numbered(symbols.take(live), symbols[1:].take(live), base)
+        frequent, counts = _frequent_pairs(pairs, live, min_uses)
         if not len(frequent):
             break
-        wanted = max(min_uses, int(min(wanted, counts.max()) * _BAND))
+        wanted = _next_band(wanted, counts, min_uses)
         admitted = (counts >= wanted).nonzero()[0]
         chosen = frequent[admitted[counts[admitted].argsort(kind="stable")]]
 
-        places, ranks = _disjoint_occurrences(pairs, chosen)
+        found, ranks = _candidates(pairs, chosen)
+        exact = (chosen.take(ranks) == pairs.take(found)).nonzero()[0]
+        found = live.take(found)
+        places, ranks = _disjoint_occurrences(found.take(exact), ranks.take(exact))
         pays = np.bincount(ranks, minlength=len(chosen)) >= min_uses
         replaced = pays.take(ranks)
         places = places[replaced]
         symbols[places] = (base - 1 + pays.cumsum()).take(ranks[replaced])
         stays = np.ones(before, bool)
         stays[places + 1] = False
-        symbols = symbols.take(stays.nonzero()[0])
+        # Indexing by a mask is the faster way only where the mask has few gaps.
+        symbols = symbols[stays] if 32 * len(places) < before else symbols.compress(stays)
+        live = _live_places(found, places, stays) if wanted == min_uses else None
         rules.append(np.column_stack(np.divmod(chosen[pays], base)).astype(np.uint32))
         lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32))
     symbol_type = np.min_scalar_type(len(lengths))
     return Grammar(terminals, np.concatenate(rules).astype(symbol_type), lengths), symbols.astype(symbol_type)
 
 
-def _frequent_pairs(pairs: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that occur at least `min_uses` times without overlapping themselves, and how often."""
-    ordered = np.delete(pairs, _every_other(pairs[1:] == pairs[:-1]) + 1)
+def _numbered(left: np.ndarray, right: np.ndarray, base: int) -> np.ndarray:
+    """One number for each pair of symbols below `base`."""
+    pairs = np.multiply(left, base, dtype=np.uint32 if base < 1 << 16 else np.uint64)
+    pairs += right
+    return pairs
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return pairs.astype(np.uint32, copy=False) * _GOLDEN_RATIO >> 32 - _SLOT_BITS
+
+
+def _next_band(wanted: int, counts: np.ndarray, min_uses: int) -> int:
+    """The uses that a round asks for, given its pairs' counts and what the round before asked for."""
+    return max(min_uses, int(min(wanted, counts.max(initial=0)) * _BAND))
+
+
+def _crowded_places(symbols: np.ndarray, base: int, wanted: int, min_uses: int) -> np.ndarray:
+    """Where the pairs start whose slot has enough uses for the next band. No pair has more uses than its slot."""
+    pairs = _numbered(symbols[:-1], symbols[1:], base)
+    slots, uses = _slots(pairs).astype(np.intp), np.zeros(1 << _SLOT_BITS, np.uint32)
+    np.add.at(uses, slots, np.uint32(1))
+    # The band that the pairs of one slot would give is no higher than the true one.
+    fullest = (slots == uses.argmax()).nonzero()[0]
+    least = _next_band(wanted, _frequent_pairs(pairs.take(fullest), fullest, min_uses)[1], min_uses)
+    return (uses >= least).take(slots).nonzero()[0]
+
+
+def _live_places(found: np.ndarray, replaced: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    """Among the symbols that stay, where the found pairs that are left start, and where those with a new symbol do."""
+    left_over = found.compress(stays.take(found) & stays[1:].take(found))
+    new = replaced - np.arange(len(replaced))
+    is_live = np.zeros(len(stays) - len(replaced), bool)
+    is_live[left_over - replaced.searchsorted(left_over)] = is_live[new] = is_live[new - 1] = True
+    return is_live[:-1].nonzero()[0]
+
+
+def _frequent_pairs(pairs: np.ndarray, places: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs at these places that occur at least `min_uses` times without overlapping themselves, and how often."""
+    ordered = np.delete(pairs, _every_other((pairs[1:] == pairs[:-1]) & (np.diff(places) == 1)) + 1)
     ordered.sort()
     later = ordered[min_uses - 1 :]
-    surplus = later[later == ordered[: len(later)]]
-    firsts = np.append(len(surplus) > 0, surplus[1:] != surplus[:-1]).nonzero()[0]
-    return surplus[firsts], np.diff(firsts, append=len(surplus)) + min_uses - 1
+    has_enough = later == ordered[: len(later)]
+    is_bound = np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])
+    firsts, lasts = (has_enough & is_bound[: len(later)]).nonzero()[0], (has_enough & is_bound[min_uses:]).nonzero()[0]
+    return ordered[firsts], lasts - firsts + min_uses
 
 
-def _disjoint_occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of chosen pairs of which no two overlap, and each one's rank among the chosen. Higher ranks win.
+def _candidates(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs hash to the slot of a chosen one, and that one's rank among the chosen.
 
-    They are found through a hash table without chaining: a pair that loses its slot waits for the next round.
+    The table has no chaining: a chosen pair that loses its slot is still found, but waits for the next round.
     """
+    table = np.zeros(1 << _SLOT_BITS, np.min_scalar_type(len(chosen)))
+    table[_slots(chosen)] = np.arange(1, len(chosen) + 1)
+    entries = table.take(_slots(pairs))
+    found = (entries > 0).nonzero()[0]
+    return found, entries.take(found) - 1
 
-    def slots(keys: np.ndarray) -> np.ndarray:
-        return keys.astype(np.uint32, copy=False) * _GOLDEN_RATIO >> 32 - _SLOT_BITS
-
-    table = np.full(1 << _SLOT_BITS, -1, np.int32)
-    table[slots(chosen)] = np.arange(len(chosen))
-    ranks = table.take(slots(pairs))
-    places = (chosen.take(ranks) == pairs).nonzero()[0]
-    ranks = ranks.take(places)
 
+def _disjoint_occurrences(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs at these places, some of which no two overlap, and their ranks. Higher ranks win."""
     # Down a slope of ranks, or along a run of one symbol, only every other pair gives way. If all but the highest
     # did, a long slope would take a round for each of its pairs.
     overlaps, next_wins = np.diff(places) == 1, ranks[1:] > ranks[:-1]

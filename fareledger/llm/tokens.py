@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import string
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 
@@ -21,21 +21,25 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fareledger.llm.batches import SPACE, binary_array, flat_bytes
+from fareledger.llm.batches import SPACE, binary_array, bounds_of, flat_bytes, slices_of
 
 MAX_DEFINITION_BYTES = 64 << 20
 ENCODE_SLICE_BYTES = 6 << 20
 ID_TYPE = np.dtype("<u4")
 
 _CACHE_BYTES = 48 << 20
+# Small enough for the search for cuts to stay in the processor's cache.
+_CUT_SLICE_BYTES = 128 << 10
 _NOTHING = pa.array([], pa.large_binary())
 
 # Latin and Cyrillic letters, less the dotted capital I. A word of these is a single piece for the model, and is
 # normalized letter by letter, so it can skip the steps before the model.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x130), *range(0x131, 0x250), *range(0x400, 0x482)])))
-_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+_PLAIN_WORD = f"^ ?[{_PLAIN_LETTERS}]+$"
 
 _WORD_ENDINGS = ".,;:!? \n"
+# These end a word of letters as well, unless they occur in one of the tokenizer's added tokens.
+_OTHER_ENDINGS = "\"#$%&'()*+-/<=>@" + string.digits
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # The normalizer and pre-tokenizer steps, as far as they matter, of the tokenizers whose texts may be cut.
@@ -50,8 +54,9 @@ _WORDWISE_PIPELINES = (
     ],
 )
 
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_ENDS_WORD = np.isin(np.arange(256), list(_WORD_ENDINGS.encode()))
+# Whether two bytes, read as one big-endian number, end in a plain letter.
+_LETTER_CODES = [int.from_bytes(letter.encode()) for letter in _PLAIN_LETTERS]
+_ENDS_IN_LETTER = np.isin(np.arange(1 << 16), _LETTER_CODES) | np.isin(np.arange(1 << 16) & 0xFF, _LETTER_CODES)
 # Control characters, and the first UTF-8 bytes of all white space.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -76,7 +81,11 @@ class Encoder:
         self._wordwise = _is_wordwise(json.loads(definition))
         self._known_words = self._known_ids = _NOTHING
         if self._wordwise:
-            self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in f" {_PLAIN_LETTERS}"}
+            spelling = {ord(letter): self._as_the_model_sees(letter) for letter in f" {_PLAIN_LETTERS}"}
+            self._spelling = pa.array([spelling.get(point, "") for point in range(max(spelling) + 1)])
+            added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+            endings = set(_WORD_ENDINGS + _OTHER_ENDINGS) - set(added)
+            self._ends_word = np.isin(np.arange(256), list(map(ord, endings)))
             # The model only ever gets words that are new to it, so its own cache would be pure cost.
             self._tokenizer.model._resize_cache(0)
 
@@ -86,7 +95,9 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._wordwise:
-            is_cut[_safe_cuts(data)] = True
+            for rows in slices_of(texts, _CUT_SLICE_BYTES):
+                part = slice(bounds[rows.start], bounds[rows.stop])
+                is_cut[part][_safe_cuts(data[part], is_cut[part], self._ends_word)] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         ids, word_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
@@ -102,21 +113,28 @@ class Encoder:
         entries[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
 
         unknown = np.flatnonzero(entries < 0)
-        new_words = words.take(unknown)
-        ids, ends = array("I"), array("q", [0])
-        for word in new_words.to_pylist():
-            ids.extend(self._tokenize(word.decode(errors="replace")))
-            ends.append(len(ids))
-        new_ids = binary_array(np.array(ids, ID_TYPE), np.array(ends) * ID_TYPE.itemsize)
-        entries[unknown] = len(self._known_words) + np.arange(len(unknown))
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        is_plain = self._wordwise & _are_plain(words.take(unknown))
+        plain, other = unknown[is_plain], unknown[~is_plain]
+        entries[np.append(plain, other)] = len(self._known_words) + np.arange(len(unknown))
+        plain, other = words.take(plain), words.take(other)
+        self._known_ids = pa.concat_arrays([self._known_ids, self._plain_ids(plain), self._other_ids(other)])
+        self._known_words = pa.concat_arrays([self._known_words, plain, other])
         return self._known_ids.take(entries)
 
-    def _tokenize(self, word: str) -> list[int]:
-        if self._wordwise and _PLAIN_WORD.fullmatch(word):
-            return [token.id for token in self._tokenizer.model.tokenize(word.translate(self._spelling))]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+    def _plain_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of plain words, which are spelled for the model all at once."""
+        if not len(words):
+            return _NOTHING
+        letters = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        first_letters = bounds_of(pc.utf8_length(words.view(pa.large_string())).to_numpy())
+        data, letter_bounds = flat_bytes(self._spelling.take(letters))
+        spelled = binary_array(data, letter_bounds.take(first_letters)).view(pa.large_string())
+        tokenized = map(self._tokenizer.model.tokenize, spelled.to_numpy(zero_copy_only=False))
+        return _as_bytes([token.id for token in tokens] for tokens in tokenized)
+
+    def _other_ids(self, words: pa.Array) -> pa.Array:
+        texts = (word.decode(errors="replace") for word in words.to_pylist())
+        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
 
     def _as_the_model_sees(self, letter: str) -> str:
         normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -130,13 +148,31 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _as_bytes(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, ends = array("I"), array("q", [0])
+    for id_list in id_lists:
+        ids.fromlist(id_list)
+        ends.append(len(ids))
+    return binary_array(np.array(ids, ID_TYPE), np.array(ends) * ID_TYPE.itemsize)
+
+
+def _are_plain(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+
+def _safe_cuts(data: np.ndarray, starts_text: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
     """Before a space that starts a word, where a word of letters ends, and after a lone line break."""
     places = np.flatnonzero(data[1:-1] < ord("A")) + 1
-    before, here, word_follows = data[places - 1], data[places], ~_MAY_BE_BLANK[data[places + 1]]
-    cut_before = (here == SPACE) & word_follows | _ENDS_WORD[here] & _IS_LETTER[before]
+    word_follows = ~_MAY_BE_BLANK.take(data[1:].take(places))
+    starts_word = (data.take(places) == SPACE) & word_follows
+    starts, rest = places.compress(starts_word), np.flatnonzero(~starts_word)
+    places, word_follows = places.take(rest), word_follows.take(rest)
+
+    before, here = data.take(places - 1), data.take(places)
+    last_two = data.take(places - 2, mode="clip").astype(np.uint16) << 8 | before
+    cut_before = ends_word.take(here) & _ENDS_IN_LETTER.take(last_two) & ~starts_text.take(places - 1)
     cut_after = (here == ord("\n")) & word_follows & (before > SPACE) & (before < 0x80)
-    return np.append(places[cut_before], places[cut_after] + 1)
+    return np.concatenate([starts, places[cut_before], places[cut_after] + 1])
 
 
 def _is_wordwise(definition: dict) -> bool:
@@ -154,6 +190,8 @@ def _is_wordwise(definition: dict) -> bool:
         token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_WORD_ENDINGS)
         for token in definition.get("added_tokens", [])
     )
+    # Plain words skip the search for added tokens, so none may be a word.
+    has_word_token = any(token["content"].isalpha() for token in definition.get("added_tokens", []))
     model = definition["model"]
     varies = definition.get("truncation") or definition.get("padding") or model.get("dropout")
-    return is_known and model["type"] == "BPE" and not has_spanning_token and not varies
+    return is_known and model["type"] == "BPE" and not has_spanning_token and not has_word_token and not varies

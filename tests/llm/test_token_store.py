@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from fareledger.llm import pair_grammar
 from fareledger.llm.pair_grammar import MIN_USES, compress
 from fareledger.llm.queries import STORE_TOKENIZER, stored_tokens
 from fareledger.llm.token_shards import Shard, encode_shard
@@ -70,6 +72,23 @@ def test_no_pair_is_left_with_enough_uses_for_a_rule(repeats):
     assert all(text.count(text[at : at + 2]) < MIN_USES for at in range(len(text) - 1))
 
 
+def test_pairs_that_are_too_rare_for_a_rule_are_not_sorted_in_every_round():
+    passage, *others = np.split(np.random.default_rng(1).permutation(50_500).astype("<u4"), range(500, 50_000, 10_000))
+    ids = np.concatenate([part for other in others for part in (passage, other)])
+    with patch.object(pair_grammar, "_frequent_pairs", wraps=pair_grammar._frequent_pairs) as counting:
+        symbols = compress(ids)[1]
+    assert len(symbols) == 50_000 + 5
+    assert sum(len(call.args[0]) for call in counting.call_args_list) < len(ids) / 4
+
+
+def test_pairs_that_share_a_slot_all_get_their_rule():
+    ids = np.random.default_rng(1).integers(100, size=40_000).astype("<u4")
+    with patch.object(pair_grammar, "_SLOT_BITS", 8):
+        grammar, symbols = compress(ids)
+    uses = Counter((left, right) for left, right in pairwise(symbols.tolist()) if left != right)
+    assert max(uses.values()) < MIN_USES and (grammar.expand(symbols, 0, len(ids)) == ids).all()
+
+
 def test_more_symbols_than_two_bytes_can_number():
     ids = np.tile(np.random.default_rng(1).permutation(70_000).astype("<u4"), 5)
     assert (shard_of(ids).ids(1000, 349_000) == ids[1000:349_000]).all()

@@ -1,4 +1,5 @@
 import json
+import string
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -40,5 +41,34 @@ def test_cutting_texts_into_words_changes_no_id(name, texts):
     assert_same_ids(texts, *encoders(name))
 
 
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORE_TOKENIZER])
+def test_any_sign_after_any_letter_changes_no_id(name):
+    signs = [*string.punctuation, *string.whitespace, "12", "'s", "=\u0338", "<|endoftext|>"]
+    texts = [" ".join(f"a{letter}{sign}{letter}" for sign in signs) for letter in map(chr, range(0x500))]
+    assert_same_ids(texts, *encoders(name))
+
+
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORE_TOKENIZER])
+def test_a_word_is_tokenized_once_whatever_sign_follows_it(name):
+    words, signs = [f" {letter}{end}" for letter in string.ascii_lowercase for end in ("at", "é", "ж")], ".,!)*-\"7"
+    encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    assert_same_ids([word + sign for word in words for sign in signs] + words, encoder, encoders(name)[1])
+    assert len(encoder._known_words) == len(words) + len(signs)
+
+
+@pytest.mark.parametrize("added", [["c++", "mp3"], ["flacfile"]])
+def test_added_tokens_are_found_among_signs(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(STORE_TOKENIZER))
+    tokenizer.add_tokens(added)
+    assert_same_ids(["c++ plays MP3 (or a flacfile) but no mp4 files"], Encoder(tokenizer.to_str()), tokenizer)
+
+
+def test_bytes_of_two_texts_never_make_one_letter():
+    # Corrupted text, made up for the test: the two bytes of an accented letter lie in different texts.
+    texts, (encoder, tokenizer) = [b"caf\xc3", b"\xa9. More"], encoders(STORE_TOKENIZER)
+    expected = [tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts), end_id=7)[0].tolist() == [*expected[0], 7, *expected[1], 7]
+
+
 def test_a_tokenizer_that_depends_on_context_gets_whole_texts():
     assert_same_ids([prose(1), *ODD_TEXTS], *encoders(PACKING_TOKENIZER, add_prefix_space=True))
